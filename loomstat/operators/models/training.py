@@ -1,0 +1,90 @@
+"""Data-parallel training of small networks: every task runs Adam on its own rows, and the weights are averaged."""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from loomstat.functions.hashing import DEFAULT_SEED, random_key
+from loomstat.operators.batches import passes_over
+from loomstat.parallel import task_count
+from loomstat.sizing import small_table
+
+Weights = list[np.ndarray]
+# Takes the weights and a mini-batch; returns its mean loss and one gradient per weight array.
+Gradients = Callable[[Weights, pa.RecordBatch], tuple[float, Weights]]
+
+# A task with fewer rows takes too few steps between two averagings to learn anything.
+_MIN_ROWS_PER_TASK = 1000
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train."""
+
+    epochs: int = 10
+    batch_size: int = 32
+    learning_rate: float = 0.001
+    seed: int = DEFAULT_SEED
+
+
+@dataclass(frozen=True)
+class Trained:
+    """The weights after training, and the mean training loss of every epoch."""
+
+    weights: Weights
+    losses: list[float]
+
+    def loss_history(self, spark: SparkSession) -> DataFrame:
+        """One row per ``epoch`` with its ``loss``."""
+        return small_table(spark, enumerate(self.losses, start=1), "epoch int, loss double")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights as a Parquet table with one row per array."""
+        rows = [(index, list(values.shape), values.ravel()) for index, values in enumerate(self.weights)]
+        small_table(spark, rows, "layer int, shape array<int>, weights array<float>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Trained":
+        """Read what ``save`` wrote."""
+        layers = spark.read.parquet(path).toArrow().sort_by("layer")
+        return cls([w.values.to_numpy().reshape(s.as_py()) for s, w in zip(layers["shape"], layers["weights"])], [])
+
+
+def dense_layer(random: np.random.Generator, n_inputs: int, n_outputs: int) -> Weights:
+    """Glorot-uniform weights and zero biases."""
+    bound = math.sqrt(6 / (n_inputs + n_outputs))
+    return [random.uniform(-bound, bound, (n_inputs, n_outputs)).astype(np.float32), np.zeros(n_outputs, np.float32)]
+
+
+def train_network(rows: DataFrame, n_rows: int, weights: Weights, gradients: Gradients, schedule: Schedule) -> Trained:
+    """Train on ``rows``, which are dealt to the tasks and ordered at random by their ``id``. An epoch is one pass."""
+    tasks = min(max(n_rows // _MIN_ROWS_PER_TASK, 1), task_count(rows.sparkSession))
+    order = random_key("id", seed=schedule.seed)
+    losses = []
+    with passes_over(rows.repartition(tasks, order).sortWithinPartitions(order)) as passes:
+        for _ in range(schedule.epochs if n_rows else 0):
+            n_seen, loss, *sums = passes.sum_partitions(lambda batches: _local_epoch(batches, weights, gradients, schedule))
+            weights = [(total / n_seen).astype(np.float32) for total in sums]
+            losses.append(loss / n_seen)
+    return Trained(weights, losses)
+
+
+def _local_epoch(batches: Iterator[pa.RecordBatch], start: Weights, gradients: Gradients, schedule: Schedule) -> list:
+    """Adam (Kingma and Ba, 2015) over one task's rows; returns their count, and loss and weights times that count."""
+    weights = [values.copy() for values in start]
+    means, squares = ([np.zeros_like(values) for values in start] for _ in range(2))
+    minibatches = (batch.slice(at, schedule.batch_size) for batch in batches for at in range(0, len(batch), schedule.batch_size))
+    n_seen, total_loss = 0, 0.0
+    for step, minibatch in enumerate(minibatches, start=1):
+        loss, slopes = gradients(weights, minibatch)
+        rate = schedule.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for values, mean, square, slope in zip(weights, means, squares, slopes):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
+        n_seen, total_loss = n_seen + len(minibatch), total_loss + float(loss) * len(minibatch)
+    return [n_seen, total_loss, *(n_seen * values for values in weights)]
