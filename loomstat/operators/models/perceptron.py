@@ -15,7 +15,7 @@ from loomstat.operators.features import class_at, class_index, class_sizes
 from loomstat.operators.models.training import Schedule, Trained, Weights, dense_layer, train_network
 
 # Outputs are cut to this many decimals, which hides that a matrix product's last bits depend on the batch.
-_OUTPUT_DECIMALS = 10
+OUTPUT_DECIMALS = 10
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Perceptron:
 
         @F.arrow_udf(ArrayType(DoubleType()))
         def probabilities(batch: pa.Array) -> pa.Array:
-            return to_lists(softmax_rows(encode(batch) @ second + second_bias).round(_OUTPUT_DECIMALS))
+            return to_lists(softmax_rows(encode(batch) @ second + second_bias).round(OUTPUT_DECIMALS))
 
         predicted = class_at(argmax("probabilities", 0), self.classes)
         best = {"predicted": predicted, "confidence": F.when(predicted.isNotNull(), F.array_max("probabilities"))}

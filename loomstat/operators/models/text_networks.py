@@ -1,0 +1,167 @@
+"""Networks over ``token_ids`` that start from pretrained word vectors: a classifier and a next-token model."""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from loomstat.operators.batches import scatter_sum, sigmoid, softmax_rows, to_lists
+from loomstat.operators.features import class_index
+from loomstat.operators.models.perceptron import OUTPUT_DECIMALS, perceptron_gradients
+from loomstat.operators.models.training import Schedule, Trained, Weights, dense_layer, train_network
+
+_SCORING_ROWS = 256
+
+
+def fine_tune_classifier(df: DataFrame, id_column: str, label: str, classes: Sequence, embedding: np.ndarray, schedule: Schedule, n_hidden: int = 64) -> Trained:
+    """Train a hidden layer and a softmax on the mean of a text's word vectors, and adjust the vectors with them."""
+    random = np.random.default_rng(schedule.seed)
+    head = dense_layer(random, embedding.shape[1], n_hidden) + dense_layer(random, n_hidden, max(len(classes), 1))
+
+    def gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
+        rows, tokens, shares = _bag(batch["token_ids"])
+        pooled = scatter_sum(rows, weights[0][tokens] * shares, batch.num_rows)
+        loss, head_slopes, at_hidden = perceptron_gradients(weights[1:], pooled, batch["y"].to_numpy())
+        return loss, [_spread_to_rows(weights[0], tokens, (at_hidden @ weights[1].T)[rows] * shares), *head_slopes]
+
+    rows = df.dropna(subset=label).select(F.col(id_column).alias("id"), "token_ids", class_index(label, classes).alias("y"))
+    return train_network(rows, rows.count(), [embedding, *head], gradients, schedule)
+
+
+def class_probabilities(classifier: Trained) -> Column:
+    """The probability of each class for a row's ``token_ids``."""
+    embedding, first, first_bias, second, second_bias = classifier.weights
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def probabilities(texts: pa.Array) -> pa.Array:
+        rows, tokens, shares = _bag(texts)
+        pooled = np.stack([np.bincount(rows, axis[tokens] * shares[:, 0], len(texts)) for axis in embedding.T], axis=1)
+        logits = np.maximum(pooled @ first + first_bias, 0) @ second + second_bias
+        return to_lists(softmax_rows(logits).round(OUTPUT_DECIMALS))
+
+    return probabilities("token_ids")
+
+
+def _bag(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token occurrence: its text's row, its id, and its share of that text."""
+    rows = pc.list_parent_indices(texts).to_numpy()
+    return rows, texts.flatten().to_numpy(), 1 / np.bincount(rows)[rows, None]
+
+
+def _spread_to_rows(embedding: np.ndarray, tokens: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    gradient = np.zeros_like(embedding)
+    used, positions = np.unique(tokens, return_inverse=True)
+    gradient[used] = scatter_sum(positions, slopes, len(used))
+    return gradient
+
+
+def train_next_token_model(df: DataFrame, id_column: str, embedding: np.ndarray, schedule: Schedule, n_hidden: int = 64) -> Trained:
+    """Train an LSTM to predict each of a row's ``token_ids``, of which there are at least two, from those before it.
+
+    The output layer first picks a group of ids and then an id within it (Goodman, 2001). That is an exact
+    distribution at the cost of two softmaxes over the square root of the vocabulary.
+    """
+    random = np.random.default_rng(schedule.seed)
+    n_tokens, n_inputs = embedding.shape
+    side = math.isqrt(n_tokens - 1) + 1
+    members = [np.stack(layers) for layers in zip(*(dense_layer(random, n_hidden, side) for _ in range(side)))]
+    start = [embedding, *dense_layer(random, n_inputs + n_hidden, 4 * n_hidden), *dense_layer(random, n_hidden, side), *members]
+    rows = df.select(F.col(id_column).alias("id"), "token_ids")
+    return train_network(rows, rows.count(), start, next_token_gradients, schedule)
+
+
+def next_token_gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
+    """The mean cross-entropy per token of a batch, and its gradients through all time steps."""
+    unrolled = _Unrolled(weights, batch["token_ids"])
+    return unrolled.losses.mean(), unrolled.gradients()
+
+
+def sequence_log_probability(model: Trained) -> Column:
+    """The log-probability of all of a row's ``token_ids`` after the first."""
+    weights = model.weights
+
+    @F.arrow_udf(DoubleType())
+    def log_probability(texts: pa.Array) -> pa.Array:
+        parts = (_Unrolled(weights, texts.slice(start, _SCORING_ROWS)) for start in range(0, len(texts), _SCORING_ROWS))
+        return pa.array(np.concatenate([-np.bincount(part.rows, part.losses) for part in parts]))
+
+    return log_probability("token_ids")
+
+
+class _Unrolled:
+    """One forward pass. Sequences are taken longest first, so each time step works on a prefix of the one before."""
+
+    def __init__(self, weights: Weights, texts: pa.Array):
+        self._weights = weights
+        embedding, kernel, bias = weights[:3]
+        ids, lengths = texts.flatten().to_numpy(), pc.list_value_length(texts).to_numpy()
+        order, starts = np.argsort(-lengths, kind="stable"), np.cumsum(lengths) - lengths
+        active = [order[lengths[order] > step + 1] for step in range(lengths.max() - 1)]
+        places = [starts[rows] + step for step, rows in enumerate(active)]
+        self.rows, self._inputs = np.concatenate(active), ids[np.concatenate(places)]
+        self._steps, outputs = [], []
+        hidden = cell = np.zeros((len(lengths), len(bias) // 4), bias.dtype)
+        for place in places:
+            joined, before = np.hstack([embedding[ids[place]], hidden[: len(place)]]), cell[: len(place)]
+            write, keep, show, proposal = np.split(joined @ kernel + bias, 4, axis=1)
+            write, keep, show, proposal = sigmoid(write), sigmoid(keep + 1), sigmoid(show), np.tanh(proposal)
+            cell = keep * before + write * proposal
+            hidden = show * np.tanh(cell)
+            outputs.append(hidden)
+            self._steps.append((joined, before, write, keep, show, proposal, np.tanh(cell)))
+        self._outputs = np.concatenate(outputs)
+        self._score(ids[np.concatenate(places) + 1])
+
+    def _score(self, targets: np.ndarray) -> None:
+        to_group, group_bias, to_member, member_bias = self._weights[3:]
+        groups, members = np.divmod(targets, len(group_bias))
+        self._by_group = {group: np.flatnonzero(groups == group) for group in np.unique(groups)}
+        logits = member_bias[groups]
+        for group, at in self._by_group.items():
+            logits[at] += self._outputs[at] @ to_member[group]
+        self._at_group, self._at_member = softmax_rows(self._outputs @ to_group + group_bias), softmax_rows(logits)
+        everyone = np.arange(len(targets))
+        self.losses = -np.log(np.maximum(self._at_group[everyone, groups] * self._at_member[everyone, members], 1e-30))
+        self._at_group[everyone, groups] -= 1
+        self._at_member[everyone, members] -= 1
+
+    def gradients(self) -> Weights:
+        """The gradient of the mean loss for each weight array."""
+        embedding, kernel, bias, to_group, _, to_member, member_bias = self._weights
+        at_group, at_member = self._at_group / len(self.losses), self._at_member / len(self.losses)
+        at_outputs, member_slopes, member_bias_slopes = at_group @ to_group.T, np.zeros_like(to_member), np.zeros_like(member_bias)
+        for group, at in self._by_group.items():
+            at_outputs[at] += at_member[at] @ to_member[group].T
+            member_slopes[group], member_bias_slopes[group] = self._outputs[at].T @ at_member[at], at_member[at].sum(axis=0)
+        at_gates = self._through_time(at_outputs, kernel[embedding.shape[1] :])
+        return [
+            _spread_to_rows(embedding, self._inputs, at_gates @ kernel[: embedding.shape[1]].T),
+            np.concatenate([step[0] for step in self._steps]).T @ at_gates,
+            at_gates.sum(axis=0),
+            self._outputs.T @ at_group,
+            at_group.sum(axis=0),
+            member_slopes,
+            member_bias_slopes,
+        ]
+
+    def _through_time(self, at_outputs: np.ndarray, recurrent: np.ndarray) -> np.ndarray:
+        later_hidden, later_cell = np.zeros((2, *self._steps[0][1].shape), at_outputs.dtype)
+        at_gates, end = [], len(at_outputs)
+        for _, before, write, keep, show, proposal, squashed in reversed(self._steps):
+            n = len(before)
+            at_hidden = at_outputs[end - n : end] + later_hidden[:n]
+            at_cell = at_hidden * show * (1 - squashed**2) + later_cell[:n]
+            gates = [
+                at_cell * proposal * write * (1 - write),
+                at_cell * before * keep * (1 - keep),
+                at_hidden * squashed * show * (1 - show),
+                at_cell * write * (1 - proposal**2),
+            ]
+            at_gates.append(np.hstack(gates))
+            later_hidden[:n], later_cell[:n], end = at_gates[-1] @ recurrent.T, at_cell * keep, end - n
+        return np.concatenate(at_gates[::-1])

@@ -14,6 +14,8 @@ from loomstat.workspace import materialize
 
 LIKE_RATING = 3.5
 ITEMS_PER_BLOCK = 1000
+# A frequent set of n items implies about 3^n rules. Beyond this size the job stops instead of filling the disks.
+MAX_SET_SIZE = 20
 
 
 def rated_pairs(interactions: DataFrame, like_rating: float = LIKE_RATING) -> DataFrame:
@@ -79,7 +81,9 @@ def mine_rules(
     # Half a basket below the count, so that no floating-point product decides which sets are frequent.
     share = min((min_count - 0.5) / (baskets.count() or 1), 1.0)
     mined = FPGrowth(minSupport=share, numPartitions=task_count(df.sparkSession)).fit(baskets).freqItemsets
-    item_sets = materialize(mined.select(F.sort_array("items").alias("items"), "freq"))
+    too_large = F.raise_error(f"a frequent set has over {MAX_SET_SIZE} items, which gives billions of rules; raise min_support")
+    checked = F.when(F.size("items") > MAX_SET_SIZE, too_large).otherwise(F.sort_array("items"))
+    item_sets = materialize(mined.select(checked.alias("items"), "freq"))
 
     def side(bit: int) -> Column:
         return F.filter("items", lambda _, index: F.bit_get("mask", index) == bit)

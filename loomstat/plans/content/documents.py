@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.markup import html_paragraph_text
-from loomstat.functions.text import lead_summary, render_template
+from loomstat.functions.text import index_terms, lead_summary, render_template
 from loomstat.operators.hooks import Model
 from loomstat.operators.text.answering import TextStep, ask_about_key_terms, synthesize
 from loomstat.operators.text.extraction import split_into_chunks
+from loomstat.operators.text.tfidf import fit_terms, tfidf
 from loomstat.parallel import spread
 from loomstat.sources.files import read_table
 from loomstat.workspace import materialize, new_folder
@@ -33,6 +34,12 @@ def chunk_documents(spark: SparkSession, data_dir: str, size: int = 500) -> Data
     return split_into_chunks(spread(read_table(spark, data_dir, "documents")), ["doc_id"], "text", size)
 
 
+def document_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's unit-length TF-IDF vector over the collection's thousand most frequent terms."""
+    documents, terms = read_table(spark, data_dir, "documents"), index_terms("text")
+    return tfidf(documents, ["doc_id"], terms, fit_terms(documents, terms))
+
+
 def research_synthesis(
     spark: SparkSession,
     data_dir: str,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.operators import features
+from loomstat.operators import cleaning, features
 from loomstat.operators.distributions import group_summary, histogram, kernel_density
 from loomstat.operators.models.regression import estimate_treatment_effect
-from loomstat.operators.sampling import oversample, undersample
+from loomstat.operators.sampling import oversample, split_random, undersample
 from loomstat.operators.selection import rank_features
 from loomstat.operators.significance import chi_square_test
 from loomstat.plans.credit.applicants import CATEGORIES, ID, LABEL, NUMBERS, read_applicants
@@ -72,6 +72,27 @@ def credit_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications that were entered more than once under different ids, with their number of ``copies``."""
+    return cleaning.dedupe_rows(read_table(spark, data_dir, "credit_applicants"), ID).where("copies > 1")
+
+
+def numeric_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicants' numbers for models that need them complete and on one scale, split 80 to 20 at random.
+
+    Rows with an extreme amount are dropped, gaps take their column's mean, and every feature becomes a z-score.
+    """
+    numbers = cleaning.select_by_type(read_applicants(spark, data_dir), "number")
+    names = [name for name in numbers.columns if name not in (ID, LABEL)]
+    return (
+        numbers.transform(cleaning.null_non_finite)
+        .transform(cleaning.treat_outliers, ["amount"], "drop")
+        .transform(cleaning.impute_missing, names, "mean")
+        .transform(features.standardize, names)
+        .transform(split_random, ID)
+    )
+
+
 def class_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two training sets with equally large classes, by 'under' and by 'over' sampling, as lists of applicants."""
     applicants = read_applicants(spark, data_dir).select(LABEL, ID)

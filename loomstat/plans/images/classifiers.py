@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.functions.arrays import argmax, softmax
+from loomstat.functions.arrays import argmax, normalize_array, softmax
 from loomstat.functions.numbers import or_zero
 from loomstat.operators import hooks
 from loomstat.operators.batches import to_matrix
@@ -66,6 +66,12 @@ def softmax_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumns({"l1_penalty": F.lit(l1), "l2_penalty": F.lit(l2), "loss": F.col("cross_entropy") + l1 + l2})
 
 
+def normalized_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole images with their pixels scaled to between -1 and 1, as training input for other frameworks."""
+    whole = spread(read_table(spark, data_dir, "glyph_images")).where(has_all_pixels())
+    return whole.select(ID, "is_test", LABEL, normalize_array("pixels", WHITE, 0.5, 0.5).cast("array<float>").alias("inputs"))
+
+
 def stripe_model(images: np.ndarray) -> np.ndarray:
     """A model without weights, for trying a deployment: logit k is the mean of every tenth value from the k-th."""
     return np.stack([images[:, k::N_CLASSES].mean(axis=1) for k in range(N_CLASSES)], axis=1)

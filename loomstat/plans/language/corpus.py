@@ -1,11 +1,15 @@
 """What a corpus of sentences holds: its speakers, terms, sentiment, names and misspellings."""
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.numbers import for_ranking
 from loomstat.functions.text import LETTERS, index_terms, tokenize
 from loomstat.operators.frequencies import QUARTILES, melt, summarize
+from loomstat.operators.hooks import map_column
 from loomstat.operators.joins import with_totals
 from loomstat.operators.text import lexicon
 from loomstat.operators.text.spelling import char_ngram_model, spell_correct
@@ -57,6 +61,21 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.extract_entities(read_sentences(spark, data_dir), [ID], tokenize("sentence"), words)
 
 
+def casefold(texts: pd.Series) -> pd.Series:
+    """Unicode case folding, which Spark has no function for."""
+    return texts.str.casefold()
+
+
+def mapped_sentences(spark: SparkSession, data_dir: str, function: Callable[[pd.Series], pd.Series] = casefold) -> DataFrame:
+    """Every sentence as rewritten by the caller's pandas function; by default its caseless form, for matching."""
+    return map_column(spread(read_sentences(spark, data_dir)), "sentence", function, "mapped", "string").select(ID, "mapped")
+
+
+def character_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The character trigrams of the corpus's words, which say what its spellings look like."""
+    return char_ngram_model(read_sentences(spark, data_dir), F.array_join(tokenize("sentence", LETTERS), " "))
+
+
 def lemmatized_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence as base forms with their word class, so that inflections of a word count together."""
     lemmas = lexicon.lemma_table(read_table(spark, data_dir, "lexicon"), with_word_class=True)
@@ -65,7 +84,6 @@ def lemmatized_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word that the lexicon lacks, the lexicon word one edit away that looks most like the corpus."""
-    sentences, tokens = read_sentences(spark, data_dir), tokenize("sentence", LETTERS)
-    words = spread(sentences).select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    dictionary = read_table(spark, data_dir, "lexicon").select("word")
-    return spell_correct(words, dictionary, char_ngram_model(sentences, F.array_join(tokens, " ")))
+    tokens = spread(read_sentences(spark, data_dir)).select(F.explode(tokenize("sentence", LETTERS)).alias("word"))
+    words = tokens.groupBy("word").agg(F.count("*").alias("occurrences"))
+    return spell_correct(words, read_table(spark, data_dir, "lexicon").select("word"), character_model(spark, data_dir))

@@ -1,0 +1,68 @@
+"""Networks on the sentence corpus that start from the lexicon's pretrained word vectors."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loomstat.functions.arrays import argmax
+from loomstat.functions.text import tokenize
+from loomstat.operators.batches import to_matrix
+from loomstat.operators.evaluation import classification_report
+from loomstat.operators.features import class_at, class_sizes
+from loomstat.operators.models import text_networks
+from loomstat.operators.models.training import Schedule, Trained
+from loomstat.operators.sampling import is_held_out
+from loomstat.operators.text.vocabulary import align_embeddings, build_vocabulary, encode_sequences
+from loomstat.plans.language.sentences import ID, VECTOR_SIZE, VOTES, read_sentences, read_word_vectors
+from loomstat.plans.language.sequences import SEQUENCE_TOKENS, VOCABULARY_SIZE
+from loomstat.sizing import small_table
+from loomstat.sources.sinks import save_reports, sink_parquet
+from loomstat.workspace import materialize, new_folder
+
+
+def text_model_fine_tuning(spark: SparkSession, data_dir: str, epochs: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Fine-tune the word vectors under a small classifier of up-votes, save it, and classify the held-out rows.
+
+    The saved model is its ``vocabulary``, ``classes`` and ``weights``; reports give its losses and measures.
+    """
+    output_dir = output_dir or new_folder(spark, "text-classifier")
+    encoded, embedding = _encode(read_sentences(spark, data_dir).where(F.col(VOTES).isNotNull()), data_dir, output_dir)
+    train, held_out = encoded.where(~is_held_out(ID)), encoded.where(is_held_out(ID))
+    classes = list(class_sizes(train, VOTES))
+    trained = text_networks.fine_tune_classifier(train, ID, VOTES, classes, embedding, Schedule(epochs, 64, 0.005))
+    trained.save(spark, f"{output_dir}/weights")
+    scored = held_out.withColumn("p", text_networks.class_probabilities(Trained.load(spark, f"{output_dir}/weights")))
+    predicted = class_at(argmax("p", 0), classes).cast("int").alias("predicted")
+    predictions = materialize(scored.select(ID, VOTES, predicted, F.array_max("p").alias("confidence")))
+    save_reports(
+        output_dir,
+        classes=small_table(spark, enumerate(classes), f"output int, {VOTES} int"),
+        training_loss=trained.loss_history(spark),
+        classification_report=classification_report(predictions, VOTES, "predicted"),
+    )
+    return predictions
+
+
+def recurrent_language_model(spark: SparkSession, data_dir: str, epochs: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Train and save an LSTM that predicts the next token, and give every held-out sentence's perplexity under it."""
+    output_dir = output_dir or new_folder(spark, "next-token-model")
+    encoded, embedding = _encode(read_sentences(spark, data_dir), data_dir, output_dir)
+    start, end = (F.lit([SEQUENCE_TOKENS.index(mark)]) for mark in ("<start>", "<end>"))
+    marked = encoded.select(ID, F.concat(start, "token_ids", end).alias("token_ids"))
+    trained = text_networks.train_next_token_model(marked.where(~is_held_out(ID)), ID, embedding, Schedule(epochs, 128, 0.01))
+    trained.save(spark, f"{output_dir}/weights")
+    save_reports(output_dir, training_loss=trained.loss_history(spark))
+    scored = marked.where(is_held_out(ID)).select(
+        ID, (F.size("token_ids") - 1).alias("n_predicted"), text_networks.sequence_log_probability(trained).alias("log_probability")
+    )
+    return scored.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_predicted")))
+
+
+def _encode(sentences: DataFrame, data_dir: str, output_dir: str) -> tuple[DataFrame, np.ndarray]:
+    """The sentences' ``token_ids`` under the saved training vocabulary, and that vocabulary's starting vectors."""
+    tokens = tokenize("sentence")
+    counted = build_vocabulary(sentences.where(~is_held_out(ID)), tokens, SEQUENCE_TOKENS, VOCABULARY_SIZE)
+    vocabulary = sink_parquet(counted, f"{output_dir}/vocabulary")
+    vectors = align_embeddings(vocabulary, read_word_vectors(sentences.sparkSession, data_dir), VECTOR_SIZE)
+    embedding = to_matrix(vectors.toArrow().sort_by("token_id")["vector"], np.float32)
+    return materialize(encode_sequences(sentences, [ID, VOTES], tokens, vocabulary, SEQUENCE_TOKENS.index("<unk>"))), embedding
