@@ -45,12 +45,7 @@ def parse_date(text: ColumnLike) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def calendar_features(time: ColumnLike) -> list[Column]:
+def calendar_features(time: ColumnLike, prefix: str = "") -> list[Column]:
     """``year``, ``month``, ``day`` and ``day_of_week``, which runs from 0 (Monday) to 6."""
-    date = column(time).cast("date")
-    return [
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
-        F.dayofmonth(date).alias("day"),
-        F.weekday(date).alias("day_of_week"),
-    ]
+    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth, "day_of_week": F.weekday}
+    return [part(column(time).cast("date")).alias(prefix + name) for name, part in parts.items()]

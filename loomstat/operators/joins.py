@@ -10,8 +10,8 @@ from loomstat.functions.columns import column
 from loomstat.functions.numbers import ratio_or_zero
 from loomstat.functions.text import json_text
 from loomstat.parallel import task_count
-from loomstat.sizing import fits_in_memory, is_plainly_small
-from loomstat.workspace import materialize
+from loomstat.sizing import fits_in_memory
+from loomstat.workspace import rereadable
 
 _MIN_SALTS = 32
 _MAX_SALTS = 1024
@@ -25,11 +25,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self._on = list(on)
-        self._table = table
-        self.is_broadcast = is_plainly_small(table)
-        if not self.is_broadcast:
-            self._table = materialize(table)
-            self.is_broadcast = fits_in_memory(self._table)
+        self._table = rereadable(table)
+        self.is_broadcast = fits_in_memory(self._table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""

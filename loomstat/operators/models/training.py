@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ _MIN_ROWS_PER_TASK = 1000
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train."""
+    """How long and how fast to train. The learning rate falls linearly over the epochs, so that the weights settle."""
 
     epochs: int = 10
     batch_size: int = 32
@@ -66,14 +67,15 @@ def train_network(rows: DataFrame, n_rows: int, weights: Weights, gradients: Gra
     order = random_key("id", seed=schedule.seed)
     losses = []
     with passes_over(rows.repartition(tasks, order).sortWithinPartitions(order)) as passes:
-        for _ in range(schedule.epochs if n_rows else 0):
-            n_seen, loss, *sums = passes.sum_partitions(lambda batches: _local_epoch(batches, weights, gradients, schedule))
+        for epoch in range(schedule.epochs if n_rows else 0):
+            slowed = replace(schedule, learning_rate=schedule.learning_rate * (1 - epoch / schedule.epochs))
+            n_seen, loss, *sums = passes.sum_partitions(partial(_local_epoch, weights, gradients, slowed))
             weights = [(total / n_seen).astype(np.float32) for total in sums]
             losses.append(loss / n_seen)
     return Trained(weights, losses)
 
 
-def _local_epoch(batches: Iterator[pa.RecordBatch], start: Weights, gradients: Gradients, schedule: Schedule) -> list:
+def _local_epoch(start: Weights, gradients: Gradients, schedule: Schedule, batches: Iterator[pa.RecordBatch]) -> list:
     """Adam (Kingma and Ba, 2015) over one task's rows; returns their count, and loss and weights times that count."""
     weights = [values.copy() for values in start]
     means, squares = ([np.zeros_like(values) for values in start] for _ in range(2))

@@ -113,7 +113,7 @@ def _interactions(df: DataFrame, id_column: str, degree: int = 2, columns: Names
 
 
 def _time_features(df: DataFrame, id_column: str, column: str) -> DataFrame:
-    return df.select("*", *calendar_features(column))
+    return df.select("*", *calendar_features(column, prefix=f"{column}_"))
 
 
 BUILT_IN_STEPS: Mapping[str, Step] = {

@@ -14,8 +14,6 @@ from loomstat.functions.columns import column
 BROADCAST_SETTING = "spark.loomstat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
-# Plans are estimated from compressed file sizes, which understate the size in memory by up to this factor.
-_COMPRESSION_MARGIN = 16
 _WORD_BYTES = 8
 
 
@@ -27,17 +25,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimiser's estimate of the size of ``df``. It runs no job."""
+    """The optimiser's estimate of the size of ``df``: free, and good enough to choose a number of tasks."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_plainly_small(df: DataFrame) -> bool:
-    """Whether file statistics alone put ``df`` far below the broadcast limit."""
-    return estimated_bytes(df) * _COMPRESSION_MARGIN < broadcast_limit(df.sparkSession)
-
-
 def fits_in_memory(df: DataFrame) -> bool:
-    """Whether ``df`` is below the broadcast limit, measured by one pass over it."""
+    """Whether ``df`` is below the broadcast limit. Its rows are measured, because estimates can be far too low."""
     limit = broadcast_limit(df.sparkSession)
     if limit <= 0:
         return False

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from loomstat.errors import InputError
 from loomstat.operators.validation import require_columns
 from loomstat.sources.arff import scan_arff
-from loomstat.sources.storage import require_content
+from loomstat.sources.storage import require_content, require_path
 
 Schema = StructType | str | None
 
@@ -84,10 +84,13 @@ READERS: Mapping[str, Callable[..., DataFrame]] = {
 def load_dataset(
     spark: SparkSession, path: str, file_type: str, schema: Schema = None, required: Sequence[str] = (), **options
 ) -> DataFrame:
-    """Read files of any supported type, refusing unknown types, empty inputs and missing columns."""
+    """Read files of any supported type, refusing unknown types and missing columns.
+
+    Empty files are refused too, unless a declared schema says which columns their zero rows have.
+    """
     if file_type not in READERS:
         raise InputError(f"unsupported file type '{file_type}'; choose from {', '.join(READERS)}")
-    require_content(spark, path)
+    (require_content if schema is None else require_path)(spark, path)
     return require_columns(READERS[file_type](spark, path, schema, **options), required)
 
 

@@ -42,6 +42,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rereadable(df: DataFrame) -> DataFrame:
+    """``df`` itself if reading it again is only a scan, and otherwise its materialized copy."""
+    return materialize(df) if "Exchange" in df._jdf.queryExecution().executedPlan().toString() else df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while the block makes several passes over it."""

@@ -4,18 +4,28 @@ import inspect
 import json
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.sizing import small_table
 
 
+# Settings under which even tiny tables take the paths meant for huge ones, in a time zone with summer time.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as 'sf0.01'."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
@@ -26,6 +36,32 @@ def table(schema: str, *rows) -> DataFrame:
     return small_table(SparkSession.active(), [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+def sample_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """A table of a data folder in pandas, read without Spark."""
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def frame_of(df: DataFrame, *order: str) -> pd.DataFrame:
+    """A result in pandas, sorted by the given columns."""
+    return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def run_all(spark: SparkSession, jobs: Mapping[str, Callable], data_dir: str) -> dict[str, Future]:
+    """Run jobs side by side, as they mostly wait on small stages. Each future holds a result table and its plan."""
+
+    def run(job: Callable) -> tuple[pa.Table, str]:
+        result = job(spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
