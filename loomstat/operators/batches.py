@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.workspace import cached
+from loomstat.workspace import cached, materialize
 
 Sums = list[np.ndarray]
 
 _SUMS_SCHEMA = "part bigint, sums binary"
 # No task, and no final fetch, adds up more partial sums than this.
-_FAN_IN = 64
+_FAN_IN = 16
 _CELLS_PER_SLICE = 1 << 20
 
 
@@ -120,6 +120,6 @@ class Passes:
 
 @contextmanager
 def passes_over(rows: DataFrame) -> Iterator[Passes]:
-    """Cache ``rows`` for the passes made inside the block."""
-    with cached(rows) as kept:
+    """Cache ``rows`` for the passes made inside the block. A lost executor's share is reread from a checkpoint."""
+    with cached(materialize(rows)) as kept:
         yield Passes.over(kept)

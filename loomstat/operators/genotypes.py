@@ -64,16 +64,20 @@ def validation_report(parsed: DataFrame, n_errors: int = 10) -> DataFrame:
     )
 
 
+def first_calls(calls: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per sample and rsid of the markers, the call with the lowest ``line_no``. No other call reaches the shuffle."""
+    on_panel = join_lookup(calls, markers.select("rsid"), ["rsid"], "left_semi").groupBy("sample_id", "rsid")
+    return on_panel.agg(F.min("line_no").alias("line_no"), F.min_by("genotype", "line_no").alias("genotype"))
+
+
 def marker_details(calls: DataFrame, markers: DataFrame) -> DataFrame:
     """Per sample and called marker, the ``genotype`` and ``n_alleles``, its letters that equal the marker's allele.
 
-    Of a sample's calls for one rsid the lowest ``line_no`` counts, even if it is a no-call. Calls outside the
-    panel are dropped before the shuffle.
+    Only a sample's first call for an rsid counts, even if it is a no-call.
     """
-    on_panel = join_lookup(calls, markers.select("rsid"), ["rsid"], "left_semi")
-    first = on_panel.groupBy("sample_id", "rsid").agg(F.min_by("genotype", "line_no").alias("genotype"))
-    called = join_lookup(first.where(F.col("genotype") != NO_CALL), markers, ["rsid"])
-    return called.withColumn("n_alleles", F.size(F.filter(F.split("genotype", ""), lambda letter: letter == F.col("allele"))))
+    called = join_lookup(first_calls(calls, markers).where(F.col("genotype") != NO_CALL), markers, ["rsid"])
+    matching = F.filter(F.split("genotype", ""), lambda letter: letter == F.col("allele"))
+    return called.withColumn("n_alleles", F.size(matching))
 
 
 def trait_scores(samples: DataFrame, calls: DataFrame, markers: DataFrame) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.errors import InputError
-from loomstat.functions.arrays import array_literal, array_sum
 from loomstat.functions.hashing import DEFAULT_SEED
-from loomstat.operators.batches import Passes, passes_over, scatter_sum, sigmoid
+from loomstat.operators.batches import Passes, passes_over, sigmoid
 from loomstat.operators.features import Scaling
 from loomstat.operators.joins import join_lookup
 from loomstat.operators.models.optimize import descend_together
+from loomstat.operators.models.sparse import SparseBatch, sparse_logits, sparse_rows
 from loomstat.operators.recommend.catalog import ItemFeaturizer, engagement_scores
 from loomstat.operators.sampling import is_leading, shuffled
-from loomstat.parallel import spread
 from loomstat.sizing import small_table
 from loomstat.sources.storage import read_lines, write_text
 from loomstat.sources.versions import Versions
@@ -45,8 +44,7 @@ class EngagementModel:
 
     def score(self, texts: DataFrame) -> DataFrame:
         """The ``score`` of every ``content_id`` of ``item_texts``."""
-        weights = array_literal(np.array(self.weights))
-        logit = array_sum(F.transform("entries", lambda entry: F.get(weights, entry["index"]) * entry["value"]))
+        logit = sparse_logits(np.array([self.weights]))[0]
         return _feature_rows(texts, self.featurizer).select("content_id", (1 / (1 + F.exp(-logit))).alias("score"))
 
     @classmethod
@@ -90,7 +88,7 @@ def train_engagement_model(
     penalties = np.array([np.repeat([trial["counter_penalty"], trial["term_penalty"], 0], widths) for trial in trials])
     versions = Versions(spark, path)
     folder = versions.new_folder()
-    with passes_over(spread(_feature_rows(texts, featurizer).join(targets, "content_id"), "content_id")) as passes:
+    with passes_over(_feature_rows(texts, featurizer).join(targets, "content_id")) as passes:
         weights = _fit(passes, penalties, max_passes, f"{folder}/checkpoints")
         losses = _held_out_losses(passes, weights)
     best = int(np.argmin(losses))
@@ -103,12 +101,8 @@ def train_engagement_model(
 
 
 def _feature_rows(texts: DataFrame, featurizer: ItemFeaturizer) -> DataFrame:
-    """Per item, its ``entries`` of feature ``index`` and ``value`` in a fixed order, ending in the bias's 1."""
-    names = featurizer.names
-    indexes = small_table(texts.sparkSession, enumerate(names), "index int, feature string")
-    bias = F.struct(F.lit(len(names)).alias("index"), F.lit(1.0).alias("value"))
-    entries = F.array_append(F.sort_array(F.collect_list(F.struct("index", "value"))), bias)
-    return join_lookup(featurizer.transform(texts), indexes, ["feature"]).groupBy("content_id").agg(entries.alias("entries"))
+    indexes = small_table(texts.sparkSession, enumerate(featurizer.names), "index int, feature string")
+    return sparse_rows(join_lookup(featurizer.transform(texts), indexes, ["feature"]), ["content_id"])
 
 
 def _fit(passes: Passes, penalties: np.ndarray, max_passes: int, checkpoints: str) -> np.ndarray:
@@ -142,14 +136,7 @@ def _held_out_losses(passes: Passes, weights: np.ndarray) -> list[float]:
 def _cross_entropy_terms(batch: pa.RecordBatch, role: str, weights: np.ndarray) -> list[np.ndarray]:
     """For the items of one role: their number and, per trial, the loss, its gradient and its Hessian's diagonal."""
     batch = batch.filter(pc.equal(batch["role"], role))
-    items = pc.list_parent_indices(batch["entries"]).to_numpy()
-    indexes, values = (field.to_numpy() for field in batch["entries"].flatten().flatten())
-    values, targets, n_features = values[:, None], batch["target"].to_numpy()[:, None], weights.shape[1]
-    logits = scatter_sum(items, values * weights.T[indexes], batch.num_rows)
-    predictions = sigmoid(logits)
-    return [
-        np.array(batch.num_rows),
-        (np.logaddexp(0, logits) - targets * logits).sum(axis=0),
-        scatter_sum(indexes, values * (predictions - targets)[items], n_features).T,
-        scatter_sum(indexes, values**2 * (predictions * (1 - predictions))[items], n_features).T,
-    ]
+    rows, targets = SparseBatch(batch["entries"]), batch["target"].to_numpy()[:, None]
+    logits = rows.logits(weights)
+    losses = (np.logaddexp(0, logits) - targets * logits).sum(axis=0)
+    return [np.array(batch.num_rows), losses, *rows.derivatives(sigmoid(logits), targets, weights.shape[1] - 1)]

@@ -17,19 +17,28 @@ TextStep = Callable[[Column], Column]
 
 
 def answer_questions(df: DataFrame, keys: Sequence[str], load_model: Callable[[], Model] | None = None) -> DataFrame:
-    """Per row of ``keys``, the ``answer`` to its ``question`` from its ``context``, or the model's ``error``.
+    """For each of a row's ``questions``: its ``index``, the ``question``, and the ``answer`` from the row's ``context``.
 
-    A language model gets batches of prompts and returns their answers. Without one, the answer is quoted: it is the
-    first sentence that shares the most terms with the question, and null if none shares any.
+    A language model gets batches of prompts and returns their answers; where it fails, there is an ``error``.
+    Without one, the answer is quoted: it is the first sentence that shares the most terms with the question, and
+    null if none shares any. A row without questions stays, with nulls.
     """
+    asked = F.posexplode_outer("questions").alias("index", "question")
     if load_model is not None:
         prompt = F.when(F.col("question").isNotNull() & (F.col("context") != ""), render_template(PROMPT))
-        return batch_inference(df.select(*keys, prompt.alias("prompt")), "prompt", load_model, "answer", "string")
-    parsed = df.select(*keys, split_sentences("context").alias("sentences"), computed_once(index_terms("question")).alias("asked"))
-    shared = F.transform("sentences", lambda sentence: F.size(F.array_intersect(index_terms(sentence), "asked")))
-    most = F.nullif(F.array_max("shared"), F.lit(0))
-    quoted = F.try_element_at("sentences", F.array_position("shared", most).cast("int"))
-    return parsed.withColumn("shared", computed_once(shared)).select(*keys, quoted.alias("answer"), F.lit(None).cast("string").alias("error"))
+        prompts = df.select(*keys, "context", asked).withColumn("prompt", prompt).drop("context")
+        return batch_inference(prompts, "prompt", load_model, "answer", "string")
+    shared = F.transform("terms", lambda terms: F.size(F.array_intersect(terms, "wanted")))
+    best = F.array_position("shared", F.nullif(F.array_max("shared"), F.lit(0))).cast("int")
+    return (
+        df.withColumn("sentences", split_sentences("context"))
+        .withColumn("terms", computed_once(F.transform("sentences", index_terms)))
+        .select("*", asked)
+        .withColumn("wanted", computed_once(index_terms("question")))
+        .withColumn("shared", computed_once(shared))
+        .select(*keys, "index", "question", F.try_element_at("sentences", best).alias("answer"))
+        .withColumn("error", F.lit(None).cast("string"))
+    )
 
 
 def ask_about_key_terms(summary: Column, n: int = 3) -> Column:
@@ -51,8 +60,8 @@ def synthesize(
     of them assembled as the ``synthesis``. ``ask`` writes one question per line.
     """
     summarized = spread(df, id_column).select(id_column, F.col(text).alias("context"), summarize(F.col(text)).alias("summary"))
-    asked = summarized.select("*", F.posexplode_outer(question_list(ask(F.col("summary")))).alias("index", "question"))
-    answered = answer_questions(asked, [id_column, "summary", "index", "question"], load_model)
+    asked = summarized.withColumn("questions", question_list(ask(F.col("summary"))))
+    answered = answer_questions(asked, [id_column, "summary"], load_model)
     exchange = render_template("Q{number}: {question}\nA{number}: {answer}", missing="")
 
     def in_order(value: Column | str) -> Column:

@@ -1,10 +1,11 @@
 """Continuing a table of prompts by random draws from an n-gram model."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.functions.columns import computed_once
 from loomstat.functions.hashing import DEFAULT_SEED, random_key
 from loomstat.operators.joins import Lookup
 from loomstat.operators.ordering import running_total
@@ -26,27 +27,28 @@ def complete_prompts(
 
     Each ``prompt`` is a context of ``grams`` (``context``, ``token``, ``n``). Tokens are drawn in proportion to
     their counts, or uniformly without ``weighted``. All prompts advance together, by one join per token: a
-    context's successors hold consecutive tickets, filed in pages, so a draw meets a single row however many
+    context's successors hold consecutive tickets, filed in pages, so a draw meets one page of them however many
     successors the context has.
     """
     tickets = grams.select("context", "token", (F.col("n") if weighted else F.lit(1)).alias("n"))
     ticketed = running_total(tickets, ["token"], {"end": F.col("n")}, ["context"]).drop("end_total")
     totals = Lookup(ticketed.groupBy("context").agg(F.sum("n").alias("n_tickets")), ["context"])
     pages = Lookup(_ticket_pages(ticketed, totals), ["context", "page"])
-    walks = totals.join(prompts.withColumn("context", F.col("prompt")), "left").withColumns(
-        {"prompt_known": F.col("n_tickets").isNotNull(), "drawn": F.array().cast("array<string>")}
-    )
-    stopped = []
-    for step in range(max_tokens):
+    walks = totals.join(prompts.withColumn("context", F.col("prompt")), "left")
+    stopped, draws = [], [f"_draw_{step}" for step in range(max_tokens)]
+    for step, draw in enumerate(draws):
         if not pages.is_broadcast:
             walks = materialize(walks)
             stopped.append(walks.where("n_tickets IS NULL"))
             walks = walks.where("n_tickets IS NOT NULL")
-        walks = _draw(walks, pages, random_key(id_column, F.lit(step), seed=seed))
-    completion = F.array_remove("drawn", END)
-    reason = F.when(F.array_contains("drawn", END), "end").when(F.size("drawn") == max_tokens, "limit").otherwise("unseen")
-    return reduce(DataFrame.unionByName, stopped, walks).select(
-        *prompts.columns, "prompt_known", completion.alias("completion"), reason.alias("stop_reason")
+        walks = _draw(walks, pages, random_key(id_column, F.lit(step), seed=seed), draw)
+    finished = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stopped, walks)
+    reason = F.when(F.array_contains("drawn", END), "end").when(F.size("drawn") == max_tokens, "limit")
+    return finished.withColumn("drawn", computed_once(F.array_compact(F.array(*draws)))).select(
+        *prompts.columns,
+        (F.size("drawn") > 0).alias("prompt_known"),
+        F.array_remove("drawn", END).alias("completion"),
+        reason.otherwise("unseen").alias("stop_reason"),
     )
 
 
@@ -55,22 +57,21 @@ def _ticket_pages(ticketed: DataFrame, totals: Lookup) -> DataFrame:
     shifted = F.regexp_replace(F.concat_ws(" ", "context", "token"), r"\A[^ ]* ", "")
     leads_to = F.when(F.col("token") != END, F.when(F.col("context") == "", "").otherwise(shifted))
     linked = totals.join(ticketed.withColumns({"origin": F.col("context"), "context": leads_to}), "left")
-    first_page, last_page = (F.expr(f"({ticket}) div {_TICKETS_PER_PAGE}") for ticket in ("`end` - n", "`end` - 1"))
-    return (
-        linked.withColumn("page", F.explode(F.sequence(first_page, last_page)))
-        .groupBy("origin", "page")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "token", "context", "n_tickets"))).alias("successors"))
-        .withColumnRenamed("origin", "context")
+    first, last = F.col("end") - F.col("n"), F.col("end") - 1
+    return linked.select(
+        F.col("origin").alias("context"),
+        F.explode(F.sequence(_page_of(first), _page_of(last))).alias("page"),
+        F.struct(first.alias("first"), last.alias("last"), "token", "context", "n_tickets").alias("successor"),
     )
 
 
-def _draw(walks: DataFrame, pages: Lookup, randomness: Column) -> DataFrame:
-    ticketed = walks.withColumn("ticket", F.pmod(randomness, "n_tickets"))
-    opened = pages.join(ticketed.withColumn("page", F.expr(f"ticket div {_TICKETS_PER_PAGE}")), "left")
-    winner = F.get(F.filter("successors", lambda successor: successor["end"] > F.col("ticket")), 0)
-    moves = {
-        "drawn": F.concat("drawn", F.array_compact(F.array("winner.token"))),
-        "context": F.col("winner.context"),
-        "n_tickets": F.col("winner.n_tickets"),
-    }
-    return opened.withColumn("winner", winner).withColumns(moves).select(*walks.columns)
+def _page_of(ticket: Column) -> Column:
+    return F.call_function("div", ticket, F.lit(_TICKETS_PER_PAGE))
+
+
+def _draw(walks: DataFrame, pages: Lookup, randomness: Column, output: str) -> DataFrame:
+    ticket, successor = F.pmod(randomness, "n_tickets"), F.col("successor")
+    opened = pages.join(walks.withColumn("page", _page_of(ticket)), "left")
+    won = opened.where(ticket.isNull() | ticket.between(successor["first"], successor["last"]))
+    kept = [name for name in walks.columns if name not in ("context", "n_tickets")]
+    return won.select(*kept, successor["token"].alias(output), "successor.context", "successor.n_tickets")

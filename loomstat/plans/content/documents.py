@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.functions.columns import computed_once
 from loomstat.functions.markup import html_paragraph_text
 from loomstat.functions.text import index_terms, lead_summary, render_template
 from loomstat.operators.hooks import Model
@@ -23,7 +24,7 @@ def page_summary_digest(
 ) -> DataFrame:
     """Summarise the paragraphs of every stored page that has any, and write a text digest of urls and summaries."""
     pages = spread(read_table(spark, data_dir, "pages"))
-    contents = materialize(pages.select("page_id", "url", html_paragraph_text("html").alias("content")))
+    contents = pages.select("page_id", "url", computed_once(html_paragraph_text("html")).alias("content"))
     summaries = materialize(contents.where(F.col("content") != "").withColumn("summary", summarize(F.col("content"))))
     summaries.select(render_template(DIGEST_ENTRY)).write.text(output_dir or new_folder(spark, "page-digest"))
     return summaries

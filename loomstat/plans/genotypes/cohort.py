@@ -25,16 +25,16 @@ OTHER_FINDINGS = (("elevated", ">", 0.5), ("typical", "<=", 0.5))
 
 
 def load_genotype_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
-    """Load raw files into the table ``calls``. Invalid lines go to ``quarantine`` with their sample and reason."""
-    parsed = materialize(genotypes.parse_genotype_lines(scan_genotype_files(spark, path)))
-    calls, _ = concurrently(
-        spark,
-        [
-            lambda: sink_parquet(genotypes.clean_genotypes(parsed), f"{output_dir}/calls"),
-            lambda: sink_parquet(genotypes.rejected_lines(parsed), f"{output_dir}/quarantine"),
-        ],
-    )
-    return calls
+    """Load raw files in one pass into the table ``status=clean`` under ``output_dir``, and return it.
+
+    Invalid lines go to ``status=quarantined``, as they were written and with their sample and reason.
+    """
+    lines = genotypes.parse_genotype_lines(scan_genotype_files(spark, path)).where("is_data")
+    is_valid = F.col("reason").isNull()
+    sorted_out = {"raw_line": F.when(~is_valid, F.col("raw_line")), "status": F.when(is_valid, "clean").otherwise("quarantined")}
+    lines.withColumns(sorted_out).drop("is_data").write.partitionBy("status").parquet(output_dir)
+    stored = scan_parquet(spark, output_dir, f"{genotypes.clean_genotypes(lines).schema.toDDL()}, status string")
+    return stored.where(F.col("status") == "clean").drop("status")
 
 
 def genotype_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +55,22 @@ def report_cohort(spark: SparkSession, lines_path: str, panel_path: str, report_
     are written beside the records. The trait scores are returned.
     """
     lines, panel = scan_parquet(spark, lines_path), scan_parquet(spark, panel_path)
-    parsed, samples = concurrently(
-        spark, [lambda: materialize(genotypes.parse_genotype_lines(lines)), lambda: materialize(_samples(lines))]
-    )
+    parsed = genotypes.parse_genotype_lines(lines)
     calls = genotypes.clean_genotypes(parsed)
+    on_panel, variants, _ = concurrently(
+        spark,
+        [
+            lambda: materialize(genotypes.first_calls(calls, panel)),
+            lambda: materialize(genotypes.variant_summary(_samples(lines), calls)),
+            lambda: save_reports(report_path, quarantine=genotypes.rejected_lines(parsed)),
+        ],
+    )
     scores, totals, ancestry = concurrently(
         spark,
         [
-            lambda: materialize(genotypes.trait_scores(samples, calls, _markers(panel, "trait"))),
-            lambda: materialize(_variant_totals(samples, calls, panel)),
-            lambda: materialize(genotypes.population_shares(calls, _markers(panel, "ancestry"))),
+            lambda: materialize(genotypes.trait_scores(variants.select("sample_id"), on_panel, _markers(panel, "trait"))),
+            lambda: genotypes.archaic_share(variants, on_panel, _markers(panel, "archaic")),
+            lambda: genotypes.population_shares(on_panel, _markers(panel, "ancestry")),
         ],
     )
     sections = {"traits": scores, "ancestry": ancestry, "findings": genotypes.apply_finding_rules(scores, standard_rules(panel))}
@@ -73,7 +79,7 @@ def report_cohort(spark: SparkSession, lines_path: str, panel_path: str, report_
         for name, rows in sections.items()
     )
     records = reduce(lambda report, section: report.join(section, "sample_id", "left"), nested, totals)
-    save_reports(report_path, samples=records, quarantine=genotypes.rejected_lines(parsed))
+    save_reports(report_path, samples=records)
     return scores
 
 
@@ -85,7 +91,8 @@ def ancestry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each sample's file covers, and its share of the archaic markers."""
-    return _variant_totals(*_read_cohort(spark, data_dir))
+    samples, calls, panel = _read_cohort(spark, data_dir)
+    return genotypes.archaic_share(genotypes.variant_summary(samples, calls), calls, _markers(panel, "archaic"))
 
 
 def trait_findings(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
@@ -131,7 +138,3 @@ def _samples(lines: DataFrame) -> DataFrame:
 
 def _markers(panel: DataFrame, name: str) -> DataFrame:
     return panel.where(F.col("panel") == name).select("marker_id", "category", "trait", "rsid", "allele", "weight")
-
-
-def _variant_totals(samples: DataFrame, calls: DataFrame, panel: DataFrame) -> DataFrame:
-    return genotypes.archaic_share(genotypes.variant_summary(samples, calls), calls, _markers(panel, "archaic"))

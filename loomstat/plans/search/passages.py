@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomstat.operators.hooks import Model
 from loomstat.operators.search.terms import retrieve_passages
@@ -20,8 +21,9 @@ def rag_answers(spark: SparkSession, data_dir: str, load_model: Callable[[], Mod
 
     ``load_model`` supplies the language model. Without one, the best matching sentence of the passages is quoted.
     """
-    retrieved = _retrieve(spark, data_dir).withColumnRenamed("text", "question")
-    return answer_questions(retrieved, ["item_id", "question", "sources"], load_model)
+    retrieved = _retrieve(spark, data_dir).withColumn("questions", F.array("text"))
+    answered = answer_questions(retrieved, ["item_id", "sources"], load_model)
+    return answered.select("item_id", "question", "answer", "sources", "error")
 
 
 def _retrieve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ PLANTED = {
     },
     "housing_blocks": {"longitude": [None, math.nan, 500.0], "median_income": [None, math.nan], "area_type": [None, "", "a,b"]},
     "voted_sentences": {"sentence": TEXTS, "up_votes": [None, 9], "accents": ["unknown", ""], "sense_id": [None, -1]},
+    "taggings": {"taggable_type": ["Content ", "content"]},
     "genotype_lines": {"raw_line": GENOTYPE_LINES},
     "marker_panel": {"clinical_json": [None, "[1]", '{"significance": null}', '{"significance": "a\\u00e9\\n"}']},
     "starred_repos": {"readme": [*TEXTS, "A: 1\n\nA: 2:3\n\n\n: x\n\n Here are\nHere are\nQ: Q: why\n Question:\n"], "topics": [None, [None, "a", "a"]]},

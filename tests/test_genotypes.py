@@ -14,7 +14,7 @@ def test_every_data_line_is_loaded_or_quarantined(spark, tmp_path):
     (tmp_path / "sample_4.txt").write_text("\n".join(lines))
     calls = load_genotype_files(spark, f"{tmp_path}/sample_4.txt", f"{tmp_path}/out")
     assert rows_of(calls) == [(4, "rs1", "1", 5, genotype) for genotype in ("--", "AG", "AG", "DI")]
-    assert sorted(pd.read_parquet(tmp_path / "out/quarantine").reason) == ["chromosome", "fields", "genotype", "genotype"]
+    assert sorted(pd.read_parquet(tmp_path / "out/status=quarantined").reason) == ["chromosome", "fields", "genotype", "genotype"]
 
 
 def test_trait_scores_worked_case(either_size):

@@ -113,7 +113,7 @@ def test_year_codes_must_follow_their_bracket_directly():
 
 
 def test_answers_are_quoted_or_come_from_the_model():
-    asked = table("id int, question string, context string", (1, "Do cats purr?", "Dogs bark. Cats purr! Cats nap."), (2, "Why?", "No."), (3, "How?", ""))
+    asked = table("id int, questions array<string>, context string", (1, ["Do cats purr?"], "Dogs bark. Cats purr! Cats nap."), (2, ["Why?"], "No."), (3, ["How?"], ""))
     assert rows_of(answer_questions(asked, ["id"]), "answer") == [(None,), (None,), ("Cats purr!",)]
     echoed = answer_questions(asked, ["id"], lambda: lambda prompts: [prompt.splitlines()[-2] for prompt in prompts.to_pylist()])
     assert rows_of(echoed, "id", "answer") == [(1, "Question: Do cats purr?"), (2, "Question: Why?"), (3, None)]
