@@ -22,16 +22,11 @@ def has_length(values: ColumnLike, length: int) -> Column:
     return F.array_size(column(values)).eqNullSafe(length)
 
 
-def has_no_nulls(values: ColumnLike) -> Column:
-    """Whether every element is present."""
-    return F.forall(column(values), F.isnotnull)
-
-
 def is_finite_vector(values: ColumnLike, length: int) -> Column:
     """Whether the array holds exactly ``length`` finite numbers."""
     values = column(values)
     extremes = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
-    return has_length(values, length) & extremes & has_no_nulls(values)
+    return has_length(values, length) & extremes & F.forall(values, F.isnotnull)
 
 
 def zero_non_finite(values: ColumnLike) -> Column:

@@ -59,7 +59,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def scatter_sum(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
     """A matrix of ``n_rows`` in which row i is the sum of the ``values`` whose entry in ``rows`` is i."""
-    return np.stack([np.bincount(rows, weights, n_rows) for weights in values.T], axis=1)
+    width = values.shape[1]
+    cells = rows[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), n_rows * width).reshape(n_rows, width)
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:

@@ -6,13 +6,13 @@ which collapses hot ones before the shuffle, and the counts are then ranked acro
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.columns import column
 from loomstat.functions.numbers import is_finite
-from loomstat.operators.joins import group_key, join_lookup
-from loomstat.operators.ordering import running_total
+from loomstat.operators.joins import join_lookup
+from loomstat.operators.ordering import PIECE, cut_into_slices
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # How many interquartile ranges outside the quartiles a value must lie to be an outlier.
@@ -43,7 +43,8 @@ def fences(q1: Column | float, q3: Column | float) -> tuple[Column | float, Colu
 
 def quantiles(frequencies: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     """Linearly interpolated quantiles per group, from a table of distinct ``value`` and count ``n``."""
-    return _ranked(frequencies, by).groupBy(*map(column, by)).agg(*_quantile_columns(probabilities))
+    located = _locate(cut_into_slices(frequencies, ["value"], by), probabilities)
+    return located.select(*(F.col("_group")[name].alias(name) for name in by), *probabilities)
 
 
 def summarize(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,14 +53,11 @@ def summarize(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     ``std`` is the sample deviation, and ``skew`` and ``kurtosis`` (excess) are corrected for sample size. Moments
     are taken about the mean in a second pass, so they stay accurate far from zero.
     """
-    ranked = _ranked(frequencies, by).withColumn("_by", group_key(by))
+    sliced = cut_into_slices(frequencies, ["value"], by)
     value, count = F.col("value"), F.col("n")
-    centres = ranked.groupBy("_by").agg(
-        *_quantile_columns(QUARTILES), (F.sum(value * count) / F.sum(count)).alias("mean")
-    )
     is_inside = value.between(*fences(F.col("q1"), F.col("q3")))
     sums = (
-        join_lookup(ranked.select("_by", *map(column, by), "value", "n"), centres, ["_by"])
+        join_lookup(sliced, _locate(sliced, QUARTILES), ["_group"])
         .groupBy(*map(column, by), "mean", *QUARTILES)
         .agg(
             F.sum(count).alias("n"),
@@ -75,21 +73,37 @@ def summarize(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     return sums.withColumns(_shape()).drop("_m2", "_m3", "_m4")
 
 
-def _ranked(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
-    return running_total(frequencies, ["value"], {"_seen": F.col("n")}, by)
-
+def _locate(sliced: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """Each group's quantiles and ``mean``. Only the pieces that hold a quantile are sorted."""
+    value, count = F.col("value"), F.col("n")
+    indexes = {name: (F.col("_total") - 1) * float(probability) for name, probability in probabilities.items()}
+    piece = Window.partitionBy(*PIECE)
+    if sliced.rdd.getNumPartitions() > 1:
+        placed = join_lookup(sliced, _pieces_holding(sliced, list(indexes.values())), PIECE)
+    else:
+        placed = sliced.withColumns({"_before": F.lit(0), "_total": F.sum(count).over(piece), "_sum": F.sum(value * count).over(piece)})
+    ranked = placed.withColumn("_seen", F.col("_before") + F.sum(count).over(piece.orderBy(value)))
 
-def _quantile_columns(probabilities: Mapping[str, float]) -> list[Column]:
     def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("_seen") > index, F.col("value")))
+        return F.min(F.when(F.col("_seen") > index, value))
 
-    columns = []
-    for name, probability in probabilities.items():
-        index = (F.col("_seen_total") - 1) * float(probability)
+    def interpolated(index: Column) -> Column:
         below, above = value_at(F.floor(index)), value_at(F.ceil(index))
-        between = below + (above - below) * F.max(index % 1)
-        columns.append(F.when(below == above, below).otherwise(between).alias(name))
-    return columns
+        return F.when(below == above, below).otherwise(below + (above - below) * F.max(index % 1))
+
+    mean = F.max(F.col("_sum") / F.col("_total")).alias("mean")
+    return ranked.groupBy("_group").agg(mean, *(interpolated(index).alias(name) for name, index in indexes.items()))
+
+
+def _pieces_holding(sliced: DataFrame, indexes: Sequence[Column]) -> DataFrame:
+    group, size, before = Window.partitionBy("_group"), F.col("_size"), F.col("_before")
+    pieces = sliced.groupBy(*PIECE).agg(F.sum("n").alias("_size"), F.sum(F.col("value") * F.col("n")).alias("_sum"))
+    places = {
+        "_before": F.sum(size).over(group.orderBy("_slice")) - size,
+        "_total": F.sum(size).over(group),
+        "_sum": F.sum("_sum").over(group),
+    }
+    return pieces.withColumns(places).where(F.exists(F.array(*indexes), lambda at: at.between(before - 1, before + size)))
 
 
 def _shape() -> dict[str, Column]:

@@ -1,13 +1,14 @@
 """Running the caller's own Python functions and models over a table, in Arrow batches."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from loomstat.functions.columns import column
@@ -17,6 +18,9 @@ from loomstat.operators.ordering import top_k_per_group
 from loomstat.parallel import spread
 
 Model = Callable[[pa.Array], pa.Array | np.ndarray | Sequence]
+GroupFunction = Callable[[pa.Table], Iterable[dict]]
+
+_RESULT_ROWS = 2048
 
 
 def map_column(df: DataFrame, name: str, function: Callable[[pd.Series], pd.Series], output: str, dtype: str) -> DataFrame:
@@ -24,12 +28,31 @@ def map_column(df: DataFrame, name: str, function: Callable[[pd.Series], pd.Seri
     return df.withColumn(output, F.pandas_udf(lambda values: function(values), dtype)(column(name)))
 
 
-def apply_groups(df: DataFrame, by: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call ``function`` once per group, on an Arrow table of its rows.
+def apply_groups(df: DataFrame, by: Sequence[str], function: GroupFunction, schema: str) -> DataFrame:
+    """Call ``function`` once per group, on an Arrow table of its rows; it returns any number of result records.
 
+    Many groups share one exchange with Python, which for small groups is many times faster than ``applyInArrow``.
     A group must fit one task, so aggregate the input down to what the function needs first.
     """
-    return spread(df, *by).groupBy(*by).applyInArrow(lambda rows: function(rows), schema)
+    result_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
+        for batch in batches:
+            rows, start = batch.drop_columns(["_is_last"]), 0
+            for end in np.flatnonzero(batch["_is_last"]).tolist():
+                yield pa.Table.from_batches([*held, rows.slice(start, end + 1 - start)])
+                held, start = [], end + 1
+            if start < rows.num_rows:
+                held.append(rows.slice(start))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = chain.from_iterable(map(function, groups(batches)))
+        while ready := list(islice(records, _RESULT_ROWS)):
+            yield pa.RecordBatch.from_pylist(ready, result_schema)
+
+    is_last = F.lead(F.lit(False), 1, True).over(Window.partitionBy(*by).orderBy(*by))
+    return spread(df, *by).withColumn("_is_last", is_last).mapInArrow(run, schema)
 
 
 def score_candidates(

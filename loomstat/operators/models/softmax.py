@@ -114,6 +114,8 @@ def _fit(passes: Passes, fits: Sequence[tuple[float, int]], n_classes: int, n_fe
         return np.zeros(shape)
     is_penalised = np.tile(np.append(np.ones(n_features), 0), n_classes)
     use_hessian = len(is_penalised) <= _MAX_NEWTON_PARAMETERS
+    # Adding one amount to all biases changes nothing. Without curvature of its own that direction would never settle.
+    stiffness = np.diag(is_penalised + 1e-6) + np.outer(1 - is_penalised, 1 - is_penalised) if use_hessian else 1
 
     def objective(points: np.ndarray) -> list[np.ndarray]:
         def data_terms(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -125,13 +127,7 @@ def _fit(passes: Passes, fits: Sequence[tuple[float, int]], n_classes: int, n_fe
             return [np.stack(term) for term in zip(*terms)]
 
         loss, gradient, curvature = passes.sum_batches(data_terms)
-        # Adding one amount to all biases changes nothing, so they need a little curvature of their own.
-        stiffness = is_penalised + 1e-8
-        return [
-            loss + 0.5 * points**2 @ is_penalised,
-            gradient + points * is_penalised,
-            curvature + (np.diag(stiffness) if use_hessian else stiffness),
-        ]
+        return [loss + 0.5 * points**2 @ is_penalised, gradient + points * is_penalised, curvature + stiffness]
 
     searches = minimize_together(objective, np.zeros((len(fits), len(is_penalised))), _TOLERANCE, _MAX_PASSES)
     return np.stack([search.trial for search in searches]).reshape(shape)

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from loomstat.operators.batches import scatter_sum, sigmoid, softmax_rows, to_lists
+from loomstat.operators.batches import scatter_sum, softmax_rows, to_lists
 from loomstat.operators.features import class_index
 from loomstat.operators.models.perceptron import OUTPUT_DECIMALS, perceptron_gradients
-from loomstat.operators.models.training import Schedule, Trained, Weights, dense_layer, train_network
+from loomstat.operators.models.training import RowGradient, Schedule, Trained, Weights, dense_layer, train_network
 
 _SCORING_ROWS = 256
 
@@ -23,11 +23,11 @@ def fine_tune_classifier(df: DataFrame, id_column: str, label: str, classes: Seq
     random = np.random.default_rng(schedule.seed)
     head = dense_layer(random, embedding.shape[1], n_hidden) + dense_layer(random, n_hidden, max(len(classes), 1))
 
-    def gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
+    def gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, list]:
         rows, tokens, shares = _bag(batch["token_ids"])
         pooled = scatter_sum(rows, weights[0][tokens] * shares, batch.num_rows)
         loss, head_slopes, at_hidden = perceptron_gradients(weights[1:], pooled, batch["y"].to_numpy())
-        return loss, [_spread_to_rows(weights[0], tokens, (at_hidden @ weights[1].T)[rows] * shares), *head_slopes]
+        return loss, [_per_token(tokens, (at_hidden @ weights[1].T)[rows] * shares), *head_slopes]
 
     rows = df.dropna(subset=label).select(F.col(id_column).alias("id"), "token_ids", class_index(label, classes).alias("y"))
     return train_network(rows, rows.count(), [embedding, *head], gradients, schedule)
@@ -53,11 +53,9 @@ def _bag(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, texts.flatten().to_numpy(), 1 / np.bincount(rows)[rows, None]
 
 
-def _spread_to_rows(embedding: np.ndarray, tokens: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-    gradient = np.zeros_like(embedding)
+def _per_token(tokens: np.ndarray, slopes: np.ndarray) -> RowGradient:
     used, positions = np.unique(tokens, return_inverse=True)
-    gradient[used] = scatter_sum(positions, slopes, len(used))
-    return gradient
+    return RowGradient(used, scatter_sum(positions, slopes, len(used)))
 
 
 def train_next_token_model(df: DataFrame, id_column: str, embedding: np.ndarray, schedule: Schedule, n_hidden: int = 64) -> Trained:
@@ -75,7 +73,7 @@ def train_next_token_model(df: DataFrame, id_column: str, embedding: np.ndarray,
     return train_network(rows, rows.count(), start, next_token_gradients, schedule)
 
 
-def next_token_gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
+def next_token_gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, list]:
     """The mean cross-entropy per token of a batch, and its gradients through all time steps."""
     unrolled = _Unrolled(weights, batch["token_ids"])
     return unrolled.losses.mean(), unrolled.gradients()
@@ -93,6 +91,10 @@ def sequence_log_probability(model: Trained) -> Column:
     return log_probability("token_ids")
 
 
+def _gate(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
 class _Unrolled:
     """One forward pass. Sequences are taken longest first, so each time step works on a prefix of the one before."""
 
@@ -109,7 +111,7 @@ class _Unrolled:
         for place in places:
             joined, before = np.hstack([embedding[ids[place]], hidden[: len(place)]]), cell[: len(place)]
             write, keep, show, proposal = np.split(joined @ kernel + bias, 4, axis=1)
-            write, keep, show, proposal = sigmoid(write), sigmoid(keep + 1), sigmoid(show), np.tanh(proposal)
+            write, keep, show, proposal = _gate(write), _gate(keep + 1), _gate(show), np.tanh(proposal)
             cell = keep * before + write * proposal
             hidden = show * np.tanh(cell)
             outputs.append(hidden)
@@ -130,9 +132,9 @@ class _Unrolled:
         self._at_group[everyone, groups] -= 1
         self._at_member[everyone, members] -= 1
 
-    def gradients(self) -> Weights:
+    def gradients(self) -> list:
         """The gradient of the mean loss for each weight array."""
-        embedding, kernel, bias, to_group, _, to_member, member_bias = self._weights
+        embedding, kernel, _, to_group, _, to_member, member_bias = self._weights
         at_group, at_member = self._at_group / len(self.losses), self._at_member / len(self.losses)
         at_outputs, member_slopes, member_bias_slopes = at_group @ to_group.T, np.zeros_like(to_member), np.zeros_like(member_bias)
         for group, at in self._by_group.items():
@@ -140,7 +142,7 @@ class _Unrolled:
             member_slopes[group], member_bias_slopes[group] = self._outputs[at].T @ at_member[at], at_member[at].sum(axis=0)
         at_gates = self._through_time(at_outputs, kernel[embedding.shape[1] :])
         return [
-            _spread_to_rows(embedding, self._inputs, at_gates @ kernel[: embedding.shape[1]].T),
+            _per_token(self._inputs, at_gates @ kernel[: embedding.shape[1]].T),
             np.concatenate([step[0] for step in self._steps]).T @ at_gates,
             at_gates.sum(axis=0),
             self._outputs.T @ at_group,

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,20 @@ from loomstat.parallel import task_count
 from loomstat.sizing import small_table
 
 Weights = list[np.ndarray]
-# Takes the weights and a mini-batch; returns its mean loss and one gradient per weight array.
-Gradients = Callable[[Weights, pa.RecordBatch], tuple[float, Weights]]
+# Takes the weights and a mini-batch; returns its mean loss and an array or a RowGradient per weight array.
+Gradients = Callable[[Weights, pa.RecordBatch], tuple[float, list]]
 
 # A task with fewer rows takes too few steps between two averagings to learn anything.
 _MIN_ROWS_PER_TASK = 1000
+# Keeps decaying averages out of the subnormal numbers, with which processors are many times slower.
+_FLOOR = 1e-24
+
+
+class RowGradient(NamedTuple):
+    """The gradient of only some ``rows`` of a weight array, such as the word vectors that a batch uses."""
+
+    rows: np.ndarray
+    slopes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -85,8 +95,9 @@ def _local_epoch(start: Weights, gradients: Gradients, schedule: Schedule, batch
         loss, slopes = gradients(weights, minibatch)
         rate = schedule.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, mean, square, slope in zip(weights, means, squares, slopes):
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope * slope - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
+            at, slope = slope if isinstance(slope, RowGradient) else (..., slope)
+            mean[at] = new_mean = 0.9 * mean[at] + (0.1 * slope + _FLOOR)
+            square[at] = new_square = 0.999 * square[at] + (0.001 * slope * slope + _FLOOR)
+            values[at] -= rate * new_mean / (np.sqrt(new_square) + 1e-8)
         n_seen, total_loss = n_seen + len(minibatch), total_loss + float(loss) * len(minibatch)
     return [n_seen, total_loss, *(n_seen * values for values in weights)]

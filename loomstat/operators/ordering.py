@@ -10,7 +10,7 @@ from loomstat.functions.numbers import or_zero
 from loomstat.operators.joins import group_key
 from loomstat.workspace import materialize
 
-_PIECE = ("_group", "_slice")
+PIECE = ("_group", "_slice")
 
 
 def top_k_per_group(
@@ -35,6 +35,16 @@ def top_array_values(df: DataFrame, name: str, by: Sequence[str] = (), k: int =
     return top_k_per_group(elements.groupBy(*by, "element").count(), by, [F.desc("count"), "element"], k)
 
 
+def cut_into_slices(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_group`` and ``_slice``, the number of the row's range when all are sorted by group and ``order``.
+
+    A large group spans many slices, and its part of one slice is a piece. Where ranges end depends on a sample, so
+    the result is stored: a task that is repeated then finds the same cut.
+    """
+    ranged = df.repartitionByRange(*map(column, by), *order)
+    return materialize(ranged.withColumns({"_group": group_key(by), "_slice": F.spark_partition_id()}))
+
+
 def running_total(
     df: DataFrame,
     order: Sequence[ColumnLike],
@@ -47,32 +57,31 @@ def running_total(
     Every entry of ``sums`` adds two columns: ``name``, the sum up to and including the row, and ``name_total``,
     the sum over the group. Every entry of ``earlier_max`` adds the largest value among the group's earlier rows.
 
-    The rows are cut into ranges, the slices, and stored so that the cut cannot change. Each slice is summed on
-    its own, and a group that spans several slices gets the sums of its other pieces added.
+    Each slice is summed by its own task, and a group that spans several gets the sums of its other pieces added.
     """
     earlier_max = earlier_max or {}
-    ranged = df.repartitionByRange(*map(column, by), *order)
-    sliced = materialize(ranged.withColumns({"_group": group_key(by), "_slice": F.spark_partition_id()}))
-    piece = Window.partitionBy(*_PIECE).orderBy(*order)
+    sliced = cut_into_slices(df, order, by)
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    piece = Window.partitionBy(*PIECE).orderBy(*order)
     so_far, earlier, whole = (
         piece.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1, Window.unboundedFollowing)
     )
     local = {name: or_zero(F.sum(value).over(so_far)) for name, value in sums.items()}
     local |= {f"{name}_total": or_zero(F.sum(value).over(whole)) for name, value in sums.items()}
     local |= {name: F.max(value).over(earlier) for name, value in earlier_max.items()}
-    summed = sliced.withColumns(local)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return summed.drop(*_PIECE)
+    if n_slices == 1:
+        return sliced.withColumns(local).drop(*PIECE)
 
+    summed = sliced.repartitionById(n_slices, "_slice").withColumns(local)
     # Only the first and last group of a slice can span slices, so this table has at most two rows per slice.
     carried = F.broadcast(_other_pieces(sliced, sums, earlier_max))
     completed = {name: F.col(name) + or_zero(F.col("_carry")[name]) for name in local if name not in earlier_max}
     completed |= {name: F.greatest(name, F.col("_carry")[name]) for name in earlier_max}
-    return summed.join(carried, list(_PIECE), "left").withColumns(completed).drop(*_PIECE, "_carry")
+    return summed.join(carried, list(PIECE), "left").withColumns(completed).drop(*PIECE, "_carry")
 
 
 def _other_pieces(sliced: DataFrame, sums: Mapping[str, Column], earlier_max: Mapping[str, Column]) -> DataFrame:
-    pieces = sliced.groupBy(*_PIECE).agg(
+    pieces = sliced.groupBy(*PIECE).agg(
         *(or_zero(F.sum(value)).alias(name) for name, value in sums.items()),
         *(F.max(value).alias(name) for name, value in earlier_max.items()),
     )
@@ -84,7 +93,7 @@ def _other_pieces(sliced: DataFrame, sums: Mapping[str, Column], earlier_max: Ma
         *((F.sum(name).over(whole) - F.col(name)).alias(f"{name}_total") for name in sums),
         *(F.max(name).over(earlier).alias(name) for name in earlier_max),
     )
-    placed = pieces.select(*_PIECE, carry.alias("_carry"), F.count("*").over(whole).alias("_pieces"))
+    placed = pieces.select(*PIECE, carry.alias("_carry"), F.count("*").over(whole).alias("_pieces"))
     return placed.where(F.col("_pieces") > 1).drop("_pieces")
 
 

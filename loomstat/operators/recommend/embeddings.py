@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.hashing import DEFAULT_SEED, random_key, uniform
 from loomstat.operators.batches import Passes, to_lists, to_matrix
-from loomstat.parallel import task_count
+from loomstat.parallel import spread, task_count
 from loomstat.sizing import small_table
 from loomstat.workspace import cached, materialize
 
@@ -47,7 +47,7 @@ def factorize(cooccurrence: DataFrame, rank: int = 50, iterations: int = 3, seed
         items = tiles.groupBy(F.col("source").alias("id"), "source_band").agg(
             F.count("*").alias("n_partners"), F.collect_set("target_band").cast("array<bigint>").alias("target_bands")
         )
-        items, whitening = items.withColumn("image", start), np.eye(width)
+        items, whitening = materialize(spread(items).withColumn("image", start)), np.eye(width)
         for _ in range(iterations):
             items = materialize(_multiply(tiles, items, whitening))
             whitening, to_vectors, eigenvalues = _rayleigh_ritz(items, rank)

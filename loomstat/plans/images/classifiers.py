@@ -45,7 +45,7 @@ def image_mlp_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     """Classify the test images from their pixels with a small network; reports give its losses and accuracy."""
     images = read_table(spark, data_dir, "glyph_images")
     network = _train_on_pixels(images, 128, Schedule(epochs=8, learning_rate=0.002))
-    scored = materialize(network.predict(images.where(F.col("is_test") & has_all_pixels()), "pixels").drop("pixels", "features"))
+    scored = materialize(network.predict(spread(images).where(F.col("is_test") & has_all_pixels()), "pixels").drop("pixels", "features"))
     true_class = F.when(F.col(LABEL).isNotNull(), or_zero(F.get("probabilities", class_index(LABEL, network.classes))))
     save_reports(
         output_dir,

@@ -1,8 +1,9 @@
 """The table of 28 x 28 glyph images, each delivered with an embedding of 32 features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loomstat.functions.arrays import has_length, has_no_nulls, zero_non_finite
+from loomstat.functions.arrays import has_length, zero_non_finite
 from loomstat.sources.files import read_table
 
 ID, LABEL = "image_id", "class_label"
@@ -18,4 +19,5 @@ def read_featured_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def has_all_pixels() -> Column:
     """Whether an image is whole."""
-    return has_length("pixels", N_PIXELS) & has_no_nulls("pixels")
+    # A search for a value that no 16-bit pixel can have gives null exactly if a pixel is null, and it is fast.
+    return has_length("pixels", N_PIXELS) & F.array_contains("pixels", 1 << 16).isNotNull()

@@ -1,6 +1,6 @@
 """Users' activity, and the service's experiments and response times."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from datetime import datetime
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.hashing import DEFAULT_SEED
 from loomstat.functions.times import days_between
-from loomstat.operators.hooks import apply_groups
+from loomstat.operators.hooks import GroupFunction, apply_groups
 from loomstat.operators.recommend.history import active_users
 from loomstat.operators.sampling import sample_eligible
 from loomstat.operators.significance import t_test
@@ -32,15 +32,15 @@ def sample_eligible_users(spark: SparkSession, data_dir: str, n: int = 1, seed:
     return drawn.withColumnRenamed("n_rows", "n_interactions")
 
 
-def build_basket(items: pa.Table) -> pa.Table:
+def build_basket(items: pa.Table) -> Iterator[dict]:
     """One user's number of rows, and their items in order of first use."""
     content_ids = items["content_id"].to_numpy()
     basket = content_ids[np.lexsort((content_ids, items["first_use"].to_numpy()))]
-    return pa.table({"user_id": items["user_id"][:1], "n_rows": [items["n_rows"].to_numpy().sum()], "basket": [basket]})
+    yield {"user_id": items["user_id"][0].as_py(), "n_rows": items["n_rows"].to_numpy().sum(), "basket": basket}
 
 
 def user_baskets(
-    spark: SparkSession, data_dir: str, per_user: Callable[[pa.Table], pa.Table] = build_basket, schema: str = BASKET_SCHEMA
+    spark: SparkSession, data_dir: str, per_user: GroupFunction = build_basket, schema: str = BASKET_SCHEMA
 ) -> DataFrame:
     """Apply a function to each user's use of the service; by default it collects their items as a basket.
 

@@ -12,9 +12,10 @@ INTERACTION_SCHEMA = """
 """
 
 
-def interaction_stream(spark: SparkSession, inbox: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, oldest first. A backlog is taken in batches of bounded size."""
-    return spark.readStream.schema(INTERACTION_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
+def interaction_stream(spark: SparkSession, inbox: str, max_batch_bytes: int | None = 64 << 30) -> DataFrame:
+    """The Parquet files that appear in ``inbox``, oldest first, in batches of at most ``max_batch_bytes``."""
+    limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(INTERACTION_SCHEMA).options(**limits).parquet(inbox)
 
 
 class StreamJob(ABC):

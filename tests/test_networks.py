@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loomstat.operators import hooks
 from loomstat.operators.models import text_networks
 from loomstat.operators.models.perceptron import perceptron_gradients
-from loomstat.operators.models.training import Schedule, Trained
+from loomstat.operators.models.training import RowGradient, Schedule, Trained
 from loomstat.plans.images import classifiers
 from loomstat.plans.language.networks import recurrent_language_model, text_model_fine_tuning
 from tests.support import frame_of, report_rows, rows_of, sample_frame, table
@@ -18,9 +18,10 @@ def assert_gradients_match_differences(loss_and_gradients, shapes):
     random = np.random.default_rng(0)
     weights = [random.normal(size=shape) for shape in shapes]
     for index, gradient in enumerate(loss_and_gradients(weights)[1]):
-        nudge = 1e-6 * random.normal(size=gradient.shape)
+        nudge = 1e-6 * random.normal(size=weights[index].shape)
+        rows, gradient = gradient if isinstance(gradient, RowGradient) else (..., gradient)
         higher, lower = (loss_and_gradients([*weights[:index], weights[index] + sign * nudge, *weights[index + 1 :]])[0] for sign in (1, -1))
-        assert (higher - lower) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
+        assert (higher - lower) / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-5)
 
 
 def test_perceptron_gradients():
