@@ -65,7 +65,9 @@ def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace nulls and NaN by a constant per column. A column that is filled with text becomes text."""
 
     def filled(name: str, value: object) -> Column:
-        present = F.when(~F.isnan(column(name)), column(name)) if is_floating(df.schema[name].dataType) else column(name)
+        present = column(name)
+        if is_floating(df.schema[name].dataType):
+            present = F.when(~F.isnan(present), present)
         return F.coalesce(present.cast("string") if isinstance(value, str) else present, F.lit(value))
 
     return df.withColumns({name: filled(name, value) for name, value in values.items()})

@@ -47,7 +47,8 @@ def kernel_density(df: DataFrame, names: Sequence[str], by: Sequence[str] = (),
     values = join_lookup(spread(frequencies).withColumn("_curve", group_key(keys)), curves, ["_curve"])
     on_grid = values.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("start") + (F.col("end") - F.col("start")) * F.col("point_no") / (points - 1)
-    kernel = F.exp(-0.5 * F.pow((x - F.col("value")) / F.col("bandwidth"), 2)) / F.col("bandwidth") / math.sqrt(math.tau)
+    distance = (x - F.col("value")) / F.col("bandwidth")
+    kernel = F.exp(-0.5 * distance * distance) / F.col("bandwidth") / math.sqrt(math.tau)
     density = zero_below(F.sum(kernel * F.col("n")) / F.sum("n"), _DENSITY_FLOOR)
     return on_grid.groupBy(*keys, "point_no", x.alias("x"), "bandwidth").agg(density.alias("density"))
 

@@ -65,7 +65,8 @@ def table_drift(old: DataFrame, new: DataFrame, alpha: float = 0.05) -> DataFram
             lambda: categorical_drift(old, new, [name for name in names if name in others]),
         ],
     )
-    tests = numeric.withColumn("kind", F.lit("numeric")).unionByName(categorical.withColumn("kind", F.lit("categorical")))
+    tests = numeric.withColumn("kind", F.lit("numeric"))
+    tests = tests.unionByName(categorical.withColumn("kind", F.lit("categorical")))
     listed = schema_drift(old, new).join(tests, "column_name", "left").fillna(0, ["n_old", "n_new"])
     in_old, in_new = F.col("n_old") > 0, F.col("n_new") > 0
     kind = F.when(in_old & in_new, F.col("kind")).when(in_new, "added").when(in_old, "removed").otherwise("empty")

@@ -88,7 +88,8 @@ def binary_diagnostics(df: DataFrame, is_positive: Column, models: dict[str, Col
             F.count_if(~says_positive & is_positive).alias("fn"),
         )
 
-    counts = df.agg(F.array(*(confusion(*model) for model in models.items())).alias("models")).select(F.inline("models"))
+    confusions = F.array(*(confusion(name, says_positive) for name, says_positive in models.items()))
+    counts = df.agg(confusions.alias("models")).select(F.inline("models"))
     tp, fp, tn, fn = (F.col(name).cast("double") for name in ("tp", "fp", "tn", "fn"))
     return counts.withColumns(
         {

@@ -97,7 +97,7 @@ def interaction_features(df: DataFrame, names: Sequence[str], degree: int = 2) -
 
 def label_encode(df: DataFrame, name: str, output: str) -> DataFrame:
     """Add the position, from 0, of each value among the column's sorted distinct values, however many there are."""
-    levels = with_position(df.select(column(name)).where(column(name).isNotNull()).distinct(), [column(name)], name="_code")
+    levels = with_position(_distinct_values(df, name), [column(name)], name="_code")
     codes = levels.select(column(name), (F.col("_code") - 1).alias(output))
     return join_lookup(df, codes, [name], "left").select(*map(column, df.columns), column(output))
 
@@ -105,7 +105,7 @@ def label_encode(df: DataFrame, name: str, output: str) -> DataFrame:
 def one_hot(df: DataFrame, name: str, output: str, levels: Sequence | None = None) -> DataFrame:
     """Add an array with a 0/1 flag per level, by default the sorted distinct values. Unseen values are all 0."""
     if levels is None:
-        distinct = df.select(column(name)).where(column(name).isNotNull()).distinct()
+        distinct = _distinct_values(df, name)
         levels = sorted(row[0] for row in collect_bounded(distinct, MAX_INDICATORS, f"levels of {name}"))
     flags = F.transform(F.lit(list(levels)), lambda level: column(name).eqNullSafe(level).cast("int"))
     return df.withColumn(output, flags)
@@ -125,3 +125,7 @@ def class_index(label: str, classes: Sequence) -> Column:
 def class_at(index: Column | str, classes: Sequence) -> Column:
     """The inverse of ``class_index``."""
     return F.get(F.lit(list(classes)), column(index).cast("int"))
+
+
+def _distinct_values(df: DataFrame, name: str) -> DataFrame:
+    return df.select(column(name)).where(column(name).isNotNull()).distinct()

@@ -81,7 +81,9 @@ def _locate(sliced: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     if sliced.rdd.getNumPartitions() > 1:
         placed = join_lookup(sliced, _pieces_holding(sliced, list(indexes.values())), PIECE)
     else:
-        placed = sliced.withColumns({"_before": F.lit(0), "_total": F.sum(count).over(piece), "_sum": F.sum(value * count).over(piece)})
+        placed = sliced.withColumns(
+            {"_before": F.lit(0), "_total": F.sum(count).over(piece), "_sum": F.sum(value * count).over(piece)}
+        )
     ranked = placed.withColumn("_seen", F.col("_before") + F.sum(count).over(piece.orderBy(value)))
 
     def value_at(index: Column) -> Column:
@@ -103,7 +105,8 @@ def _pieces_holding(sliced: DataFrame, indexes: Sequence[Column]) -> DataFrame:
         "_total": F.sum(size).over(group),
         "_sum": F.sum("_sum").over(group),
     }
-    return pieces.withColumns(places).where(F.exists(F.array(*indexes), lambda at: at.between(before - 1, before + size)))
+    holds_one = F.exists(F.array(*indexes), lambda index: index.between(before - 1, before + size))
+    return pieces.withColumns(places).where(holds_one)
 
 
 def _shape() -> dict[str, Column]:

@@ -58,7 +58,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def validation_report(parsed: DataFrame, n_errors: int = 10) -> DataFrame:
     """Per sample its data lines, how many are invalid, and the first errors by ``line_no``."""
-    counts = parsed.groupBy("sample_id").agg(F.count_if("is_data").alias("n_lines"), F.count("reason").alias("n_invalid"))
+    counts = parsed.groupBy("sample_id").agg(
+        F.count_if("is_data").alias("n_lines"), F.count("reason").alias("n_invalid")
+    )
     return counts.join(first_errors(parsed, "sample_id", "line_no", n_errors), "sample_id", "left").withColumns(
         {"first_errors": F.coalesce("first_errors", F.array()), "is_valid": F.col("n_invalid") == 0}
     )
@@ -149,7 +151,8 @@ def apply_finding_rules(scores: DataFrame, rules: DataFrame) -> DataFrame:
     """
     # The window sees one row per trait of the panel.
     category = Window.partitionBy("sample_id", "category")
-    with_rivals = scores.withColumn("scores", F.map_from_entries(F.collect_list(F.struct("trait", "score")).over(category)))
+    score_by_trait = F.map_from_entries(F.collect_list(F.struct("trait", "score")).over(category))
+    with_rivals = scores.withColumn("scores", score_by_trait)
     score, bar = F.col("score"), F.coalesce("threshold", F.try_element_at("scores", "rival"))
     comparisons = {">": score > bar, ">=": score >= bar, "<": score < bar, "<=": score <= bar}
     is_met = F.coalesce(*(F.when(F.col("comparison") == sign, holds) for sign, holds in comparisons.items()))

@@ -18,7 +18,8 @@ _EDGE_SCHEMA = "low bigint, high bigint"
 def undirected_edges(df: DataFrame, source: str, target: str) -> DataFrame:
     """The distinct edges between integer nodes as ``low`` <= ``high``, stored for the operators below."""
     ends = df.select(F.col(source).cast("bigint"), F.col(target).cast("bigint")).dropna()
-    return materialize(ends.select(F.least(source, target).alias("low"), F.greatest(source, target).alias("high")).distinct())
+    ordered = ends.select(F.least(source, target).alias("low"), F.greatest(source, target).alias("high"))
+    return materialize(ordered.distinct())
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ GroupFunction = Callable[[pa.Table], Iterable[dict]]
 _RESULT_ROWS = 2048
 
 
-def map_column(df: DataFrame, name: str, function: Callable[[pd.Series], pd.Series], output: str, dtype: str) -> DataFrame:
+def map_column(
+    df: DataFrame, name: str, function: Callable[[pd.Series], pd.Series], output: str, dtype: str
+) -> DataFrame:
     """Add the column ``output``, computed from ``name`` by a function on pandas series."""
     return df.withColumn(output, F.pandas_udf(lambda values: function(values), dtype)(column(name)))
 

@@ -35,7 +35,8 @@ def isolation_forest(
     sample_size = max(min(sample_size, n_rows), 1)
     depth = max(math.ceil(math.log2(sample_size)), 1)
     draws = points.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))
-    drawn = draws.withColumn("draw", uniform("id", "tree", seed=seed)).where(F.col("draw") < draw_rate(sample_size, n_rows))
+    draws = draws.withColumn("draw", uniform("id", "tree", seed=seed))
+    drawn = draws.where(F.col("draw") < draw_rate(sample_size, n_rows))
 
     def grow(key: tuple, sample: pa.Table) -> pa.Table:
         tree = _grow_tree(to_matrix(sample["vector"]), depth, np.random.default_rng([seed, key[0].as_py()]))
@@ -100,7 +101,9 @@ def outlier_factors(points: DataFrame, k: int = 20, contamination: float = 0.1)
     k_distances = links.groupBy("id").agg(F.max("score").alias("reach"))
     density = 1 / (F.avg(F.greatest("score", "reach")) + _REACH_GUARD)
     densities = materialize(
-        with_neighbour(k_distances, "reach").groupBy("id").agg(F.max("score").alias("k_distance"), density.alias("density"))
+        with_neighbour(k_distances, "reach")
+        .groupBy("id")
+        .agg(F.max("score").alias("k_distance"), density.alias("density"))
     )
     around = with_neighbour(densities, "density").groupBy("id").agg(F.avg("density").alias("around"))
     factors = points.select("id").join(densities, "id", "left").join(around, "id", "left")

@@ -60,7 +60,8 @@ def mlp_classifier(
     start = dense_layer(random, n_inputs, n_hidden) + dense_layer(random, n_hidden, max(len(sizes), 1))
 
     def gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
-        loss, slopes, _ = perceptron_gradients(weights, to_matrix(batch["x"], np.float32) / scale, batch["y"].to_numpy())
+        x, y = to_matrix(batch["x"], np.float32) / scale, batch["y"].to_numpy()
+        loss, slopes, _ = perceptron_gradients(weights, x, y)
         return loss, slopes
 
     rows = df.dropna(subset=label).select(id_column, inputs, class_index(label, sizes)).toDF("id", "x", "y")

@@ -42,7 +42,10 @@ class SoftmaxModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``predicted`` class, ties to the lower, and its probability as ``confidence``."""
-        best = {"predicted": class_at(argmax("probabilities", 0), self.classes), "confidence": F.array_max("probabilities")}
+        best = {
+            "predicted": class_at(argmax("probabilities", 0), self.classes),
+            "confidence": F.array_max("probabilities"),
+        }
         return self.with_probabilities(df).withColumns(best)
 
     def probability_of(self, label: str) -> Column:
@@ -79,25 +82,29 @@ def search_softmax_grid(df: DataFrame, label: str, n_features: int, grid: Sequen
     classes = list(class_sizes(df, label))
     fits = [(c, fold) for c in grid for fold in (*range(folds), TEST_FOLD)]
     with passes_over(_examples(df, label, classes)) as passes:
-        weights = _fit(passes, fits, len(classes), n_features)
-
-        def held_out_hits(batch: pa.RecordBatch) -> list[np.ndarray]:
-            x, y, fold = _unpack(batch)
-            hits = [(x[fold == out] @ w.T).argmax(axis=1) == y[fold == out] for (_, out), w in zip(fits, weights)]
-            return [np.array([[len(hit), hit.sum()] for hit in hits])]
-
-        (counts,) = passes.sum_batches(held_out_hits) or [np.zeros((len(fits), 2), int)]
-    trials = [[(n, hits / n if n else None) for n, hits in trial] for trial in counts.reshape(len(grid), -1, 2).tolist()]
-    best = int(np.argmax([round(sum(accuracy or 0 for _, accuracy in trial[:folds]), 12) for trial in trials]))
-    rows = [
-        (index + 1, fold, float(grid[index]), n, accuracy, index == best, trial[folds][1] if index == best else None)
-        for index, trial in enumerate(trials)
-        for fold, (n, accuracy) in enumerate(trial[:folds])
-    ]
+        measured = _held_out_accuracies(passes, fits, _fit(passes, fits, len(classes), n_features))
+    totals = [sum(measured[c, fold][1] or 0 for fold in range(folds)) for c in grid]
+    best_trial = int(np.argmax(np.round(totals, 12))) + 1
+    rows = []
+    for trial, c in enumerate(grid, start=1):
+        test_accuracy = measured[c, TEST_FOLD][1] if trial == best_trial else None
+        rows += [(trial, fold, c, *measured[c, fold], trial == best_trial, test_accuracy) for fold in range(folds)]
     schema = "trial int, fold int, c double, n_rows bigint, accuracy double, is_best boolean, test_accuracy double"
     return small_table(df.sparkSession, rows, schema)
 
 
+def _held_out_accuracies(passes: Passes, fits: Sequence[tuple[float, int]], weights: np.ndarray) -> dict[tuple, tuple]:
+    """For every fit, the size of the fold that it left out and its accuracy there."""
+
+    def count_hits(batch: pa.RecordBatch) -> list[np.ndarray]:
+        x, y, fold = _unpack(batch)
+        hits = [(x[fold == out] @ own.T).argmax(axis=1) == y[fold == out] for (_, out), own in zip(fits, weights)]
+        return [np.array([[len(is_hit), is_hit.sum()] for is_hit in hits])]
+
+    (counts,) = passes.sum_batches(count_hits) or [np.zeros((len(fits), 2), int)]
+    return {fit: (n, n_hits / n if n else None) for fit, (n, n_hits) in zip(fits, counts.tolist())}
+
+
 def _examples(df: DataFrame, label: str, classes: Sequence) -> DataFrame:
     labelled = spread(df.where(column(label).isNotNull()))
     return labelled.select(F.array_append("features", 1.0).alias("x"), class_index(label, classes).alias("y"), "fold")

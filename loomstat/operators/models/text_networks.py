@@ -18,7 +18,15 @@ from loomstat.operators.models.training import RowGradient, Schedule, Trained, W
 _SCORING_ROWS = 256
 
 
-def fine_tune_classifier(df: DataFrame, id_column: str, label: str, classes: Sequence, embedding: np.ndarray, schedule: Schedule, n_hidden: int = 64) -> Trained:
+def fine_tune_classifier(
+    df: DataFrame,
+    id_column: str,
+    label: str,
+    classes: Sequence,
+    embedding: np.ndarray,
+    schedule: Schedule,
+    n_hidden: int = 64,
+) -> Trained:
     """Train a hidden layer and a softmax on the mean of a text's word vectors, and adjust the vectors with them."""
     random = np.random.default_rng(schedule.seed)
     head = dense_layer(random, embedding.shape[1], n_hidden) + dense_layer(random, n_hidden, max(len(classes), 1))
@@ -29,7 +37,8 @@ def fine_tune_classifier(df: DataFrame, id_column: str, label: str, classes: Seq
         loss, head_slopes, at_hidden = perceptron_gradients(weights[1:], pooled, batch["y"].to_numpy())
         return loss, [_per_token(tokens, (at_hidden @ weights[1].T)[rows] * shares), *head_slopes]
 
-    rows = df.dropna(subset=label).select(F.col(id_column).alias("id"), "token_ids", class_index(label, classes).alias("y"))
+    rows = df.dropna(subset=label).select(id_column, "token_ids", class_index(label, classes))
+    rows = rows.toDF("id", "token_ids", "y")
     return train_network(rows, rows.count(), [embedding, *head], gradients, schedule)
 
 
@@ -58,7 +67,9 @@ def _per_token(tokens: np.ndarray, slopes: np.ndarray) -> RowGradient:
     return RowGradient(used, scatter_sum(positions, slopes, len(used)))
 
 
-def train_next_token_model(df: DataFrame, id_column: str, embedding: np.ndarray, schedule: Schedule, n_hidden: int = 64) -> Trained:
+def train_next_token_model(
+    df: DataFrame, id_column: str, embedding: np.ndarray, schedule: Schedule, n_hidden: int = 64
+) -> Trained:
     """Train an LSTM to predict each of a row's ``token_ids``, of which there are at least two, from those before it.
 
     The output layer first picks a group of ids and then an id within it (Goodman, 2001). That is an exact
@@ -68,7 +79,12 @@ def train_next_token_model(df: DataFrame, id_column: str, embedding: np.ndarray,
     n_tokens, n_inputs = embedding.shape
     side = math.isqrt(n_tokens - 1) + 1
     members = [np.stack(layers) for layers in zip(*(dense_layer(random, n_hidden, side) for _ in range(side)))]
-    start = [embedding, *dense_layer(random, n_inputs + n_hidden, 4 * n_hidden), *dense_layer(random, n_hidden, side), *members]
+    start = [
+        embedding,
+        *dense_layer(random, n_inputs + n_hidden, 4 * n_hidden),
+        *dense_layer(random, n_hidden, side),
+        *members,
+    ]
     rows = df.select(F.col(id_column).alias("id"), "token_ids")
     return train_network(rows, rows.count(), start, next_token_gradients, schedule)
 
@@ -136,10 +152,12 @@ class _Unrolled:
         """The gradient of the mean loss for each weight array."""
         embedding, kernel, _, to_group, _, to_member, member_bias = self._weights
         at_group, at_member = self._at_group / len(self.losses), self._at_member / len(self.losses)
-        at_outputs, member_slopes, member_bias_slopes = at_group @ to_group.T, np.zeros_like(to_member), np.zeros_like(member_bias)
+        at_outputs = at_group @ to_group.T
+        member_slopes, member_bias_slopes = np.zeros_like(to_member), np.zeros_like(member_bias)
         for group, at in self._by_group.items():
             at_outputs[at] += at_member[at] @ to_member[group].T
-            member_slopes[group], member_bias_slopes[group] = self._outputs[at].T @ at_member[at], at_member[at].sum(axis=0)
+            member_slopes[group] = self._outputs[at].T @ at_member[at]
+            member_bias_slopes[group] = at_member[at].sum(axis=0)
         at_gates = self._through_time(at_outputs, kernel[embedding.shape[1] :])
         return [
             _per_token(self._inputs, at_gates @ kernel[: embedding.shape[1]].T),

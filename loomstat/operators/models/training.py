@@ -89,7 +89,9 @@ def _local_epoch(start: Weights, gradients: Gradients, schedule: Schedule, batch
     """Adam (Kingma and Ba, 2015) over one task's rows; returns their count, and loss and weights times that count."""
     weights = [values.copy() for values in start]
     means, squares = ([np.zeros_like(values) for values in start] for _ in range(2))
-    minibatches = (batch.slice(at, schedule.batch_size) for batch in batches for at in range(0, len(batch), schedule.batch_size))
+    minibatches = (
+        batch.slice(at, schedule.batch_size) for batch in batches for at in range(0, len(batch), schedule.batch_size)
+    )
     n_seen, total_loss = 0, 0.0
     for step, minibatch in enumerate(minibatches, start=1):
         loss, slopes = gradients(weights, minibatch)

@@ -21,7 +21,8 @@ def cross_validate(df: DataFrame, folds: int, train_and_predict: Trainer, measur
     def held_out(fold: int) -> DataFrame:
         return train_and_predict(df.where(F.col("fold") != fold), df.where(F.col("fold") == fold))
 
-    predicted = reduce(DataFrame.unionByName, concurrently(df.sparkSession, [partial(held_out, f) for f in range(folds)]))
+    per_fold = concurrently(df.sparkSession, [partial(held_out, fold) for fold in range(folds)])
+    predicted = reduce(DataFrame.unionByName, per_fold)
     return predicted.groupBy("fold").agg(F.count("*").alias("n_rows"), measure.alias("score"))
 
 
@@ -31,8 +32,10 @@ def settings_grid(choices: Mapping[str, Sequence], n_trials: int | None = None,
     return grid if n_trials is None or n_trials >= len(grid) else random.Random(seed).sample(grid, n_trials)
 
 
-def tune_model(df: DataFrame, folds: int, train_and_predict: Trainer, measure: Column, trials: Sequence[dict]) -> DataFrame:
-    """``cross_validate`` for every ``trial``'s ``settings``. The highest ``mean_score`` ``is_best``, ties to the first."""
+def tune_model(
+    df: DataFrame, folds: int, train_and_predict: Trainer, measure: Column, trials: Sequence[dict]
+) -> DataFrame:
+    """``cross_validate`` for every ``trial``'s ``settings``. The first with the top ``mean_score`` ``is_best``."""
     scores = [
         cross_validate(df, folds, partial(train_and_predict, **settings), measure).select(
             F.lit(number).alias("trial"),
@@ -42,5 +45,6 @@ def tune_model(df: DataFrame, folds: int, train_and_predict: Trainer, measure: C
         for number, settings in enumerate(trials, start=1)
     ]
     # The windows see one row per trial and fold.
-    averaged = reduce(DataFrame.union, scores).withColumn("mean_score", F.avg("score").over(Window.partitionBy("trial")))
+    mean_score = F.avg("score").over(Window.partitionBy("trial"))
+    averaged = reduce(DataFrame.union, scores).withColumn("mean_score", mean_score)
     return averaged.withColumn("is_best", F.rank().over(Window.orderBy(F.desc("mean_score"), "trial")) == 1)

@@ -28,7 +28,8 @@ def pivot_preferences(rated: DataFrame, items: list[int], width: int) -> DataFra
     """One row per user, with 1 in ``item_1`` to ``item_<width>`` where they like that one of ``items``, else 0."""
     listed = [*items, *[None] * (width - len(items))]
     likes = (F.col("liked") & F.col("content_id").eqNullSafe(item) for item in listed)
-    return rated.groupBy("user_id").agg(*(F.max(like).cast("int").alias(f"item_{n}") for n, like in enumerate(likes, 1)))
+    flags = (F.max(like).cast("int").alias(f"item_{number}") for number, like in enumerate(likes, start=1))
+    return rated.groupBy("user_id").agg(*flags)
 
 
 def cooccurrence_counts(pairs: DataFrame, block_size: int = ITEMS_PER_BLOCK) -> DataFrame:
@@ -57,10 +58,16 @@ def cooccurrence_counts(pairs: DataFrame, block_size: int = ITEMS_PER_BLOCK) ->
 def _block_pairs(blocks: DataFrame) -> DataFrame:
     block, keys, tasks = F.col("block"), ["user_id", "first", "second"], task_count(blocks.sparkSession)
     as_first = blocks.where(block < F.col("n_blocks") - 1).select(
-        "user_id", block.alias("first"), F.explode(F.sequence(block + 1, F.col("n_blocks") - 1)).alias("second"), "items"
+        "user_id",
+        block.alias("first"),
+        F.explode(F.sequence(block + 1, F.col("n_blocks") - 1)).alias("second"),
+        "items",
     )
     as_second = blocks.where(block > 0).select(
-        "user_id", F.explode(F.sequence(F.lit(0), block - 1)).alias("first"), block.alias("second"), F.col("items").alias("others")
+        "user_id",
+        F.explode(F.sequence(F.lit(0), block - 1)).alias("first"),
+        block.alias("second"),
+        F.col("items").alias("others"),
     )
     return as_first.repartition(tasks, *keys).join(as_second.repartition(tasks, *keys).hint("merge"), keys)
 
@@ -68,22 +75,10 @@ def _block_pairs(blocks: DataFrame) -> DataFrame:
 def mine_rules(
     df: DataFrame, basket: str, item: str, min_support: float = 0.01, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Rules ``antecedent`` => ``consequent``, both sorted arrays, from every division of every frequent item set.
-
-    Infrequent items are removed before baskets are formed, so a basket holds at most the frequent items, of which
-    there are no more than the mean basket size over ``min_support``.
-    """
+    """Rules ``antecedent`` => ``consequent``, both sorted arrays, from every division of every frequent item set."""
     pairs = materialize(df.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
     n_all = pairs.select("basket").distinct().count() or 1
-    min_count = max(math.ceil(Fraction(str(min_support)) * n_all), 1)
-    frequent = pairs.groupBy("item").count().where(F.col("count") >= min_count).select("item")
-    baskets = materialize(join_lookup(pairs, frequent, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("items")))
-    # Half a basket below the count, so that no floating-point product decides which sets are frequent.
-    share = min((min_count - 0.5) / (baskets.count() or 1), 1.0)
-    mined = FPGrowth(minSupport=share, numPartitions=task_count(df.sparkSession)).fit(baskets).freqItemsets
-    too_large = F.raise_error(f"a frequent set has over {MAX_SET_SIZE} items, which gives billions of rules; raise min_support")
-    checked = F.when(F.size("items") > MAX_SET_SIZE, too_large).otherwise(F.sort_array("items"))
-    item_sets = materialize(mined.select(checked.alias("items"), "freq"))
+    item_sets = _frequent_item_sets(pairs, max(math.ceil(Fraction(str(min_support)) * n_all), 1))
 
     def side(bit: int) -> Column:
         return F.filter("items", lambda _, index: F.bit_get("mask", index) == bit)
@@ -101,3 +96,19 @@ def mine_rules(
         confidence.alias("confidence"),
         (confidence * n_all / F.col("n_consequent")).alias("lift"),
     )
+
+
+def _frequent_item_sets(pairs: DataFrame, min_count: int) -> DataFrame:
+    """Infrequent items are removed before baskets are formed, so a basket holds at most the frequent items.
+
+    Of these there are no more than the mean basket size over the minimum support, however large the table is.
+    """
+    frequent = pairs.groupBy("item").count().where(F.col("count") >= min_count).select("item")
+    kept = join_lookup(pairs, frequent, ["item"])
+    baskets = materialize(kept.groupBy("basket").agg(F.collect_list("item").alias("items")))
+    # Half a basket below the count, so that no floating-point product decides which sets are frequent.
+    share = min((min_count - 0.5) / (baskets.count() or 1), 1.0)
+    mined = FPGrowth(minSupport=share, numPartitions=task_count(pairs.sparkSession)).fit(baskets).freqItemsets
+    complaint = f"a frequent set has over {MAX_SET_SIZE} items, which gives billions of rules; raise min_support"
+    checked = F.when(F.size("items") > MAX_SET_SIZE, F.raise_error(complaint)).otherwise(F.sort_array("items"))
+    return materialize(mined.select(checked.alias("items"), "freq"))

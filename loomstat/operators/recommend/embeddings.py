@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loomstat.functions.hashing import DEFAULT_SEED, random_key, uniform
@@ -64,8 +64,8 @@ def factorize(cooccurrence: DataFrame, rank: int = 50, iterations: int = 3, seed
 def _tiles(counts: DataFrame, n_pairs: int) -> DataFrame:
     tasks = task_count(counts.sparkSession)
     n_bands = math.ceil(math.sqrt(max(2 * n_pairs / _ENTRIES_PER_TILE, tasks)))
-    directions = F.explode(F.array(F.array("item_a", "item_b"), F.array("item_b", "item_a")).cast("array<array<bigint>>"))
-    entries = counts.select(directions.alias("ends"), "n_users").selectExpr("ends[0] source", "ends[1] target", "n_users")
+    a, b = (F.col(name).cast("bigint") for name in ("item_a", "item_b"))
+    entries = counts.select(a, b, "n_users").union(counts.select(b, a, "n_users")).toDF("source", "target", "n_users")
     bands = {f"{end}_band": F.pmod(random_key(end), F.lit(n_bands)) for end in ("source", "target")}
     return entries.withColumns(bands).repartition(tasks, *bands)
 
@@ -85,10 +85,18 @@ def _multiply(tiles: DataFrame, items: DataFrame, whitening: np.ndarray) -> Data
         parts, own = parts.sort_by("id"), own.sort_by("id")
         image = np.add.reduceat(to_matrix(parts["part"]), np.searchsorted(parts["id"], own["id"]))
         basis = to_matrix(own["image"]) @ whitening
-        return own.drop_columns(["image", "bucket"]).append_column("basis", to_lists(basis)).append_column("image", to_lists(image))
+        return (
+            own.drop_columns(["image", "bucket"])
+            .append_column("basis", to_lists(basis))
+            .append_column("image", to_lists(image))
+        )
 
-    def buckets(df: DataFrame):
-        return df.withColumn("bucket", F.pmod(random_key("id"), F.lit(4 * tasks))).repartition(tasks, "bucket").groupBy("bucket")
+    def buckets(df: DataFrame) -> GroupedData:
+        return (
+            df.withColumn("bucket", F.pmod(random_key("id"), F.lit(4 * tasks)))
+            .repartition(tasks, "bucket")
+            .groupBy("bucket")
+        )
 
     bands = ["source_band", "target_band"]
     routed = items.select("id", "image", "source_band", F.explode("target_bands").alias("target_band"))

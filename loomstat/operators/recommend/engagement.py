@@ -59,7 +59,9 @@ class EngagementModel:
         return cls(ItemFeaturizer(scalings, features["idf"]), **saved)
 
 
-def training_targets(interactions: DataFrame, items: DataFrame, held_out: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+def training_targets(
+    interactions: DataFrame, items: DataFrame, held_out: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The ``target`` of each item with enough interactions, and its ``role``: 'train' or 'validation'."""
     role = F.when(is_leading(held_out), "validation").otherwise("train")
     ordered = shuffled(engagement_scores(interactions, items), "content_id", seed=seed)
@@ -112,14 +114,19 @@ def _fit(passes: Passes, penalties: np.ndarray, max_passes: int, checkpoints: st
 
     def objective(points: np.ndarray) -> list[np.ndarray]:
         _, loss, gradient, curvature = passes.sum_batches(lambda batch: _cross_entropy_terms(batch, "train", points))
-        return [loss + 0.5 * (penalties * points**2).sum(axis=1), gradient + penalties * points, curvature + penalties + 1e-9]
+        return [
+            loss + 0.5 * (penalties * points**2).sum(axis=1),
+            gradient + penalties * points,
+            curvature + penalties + 1e-9,
+        ]
 
     weights = np.zeros_like(penalties)
     weights[:, -1] = np.log(mean_target / max(1 - mean_target, 1e-6))
     for number, searches in enumerate(descend_together(objective, weights, _TOLERANCE, max_passes)):
         weights = np.stack([search.best for search in searches])
         if number % _PASSES_PER_CHECKPOINT == 0:
-            write_text(passes.rows.sparkSession, f"{checkpoints}/pass-{number + 1:03d}.json", json.dumps(weights.tolist()))
+            path = f"{checkpoints}/pass-{number + 1:03d}.json"
+            write_text(passes.rows.sparkSession, path, json.dumps(weights.tolist()))
     return weights
 
 

@@ -38,15 +38,14 @@ def personalized_lists(
         return F.when(score.isNotNull(), F.struct(*fields))
 
     users = scored_history.groupBy("user_id").agg(F.collect_list(entry(F.col("score") * boost, True)).alias("own"))
-    users = users.withColumn("leaders", leaders.agg(F.sort_array(F.collect_list(entry(F.col("score"), False)))).scalar())
+    best_overall = leaders.agg(F.sort_array(F.collect_list(entry(F.col("score"), False))))
+    users = users.withColumn("leaders", best_overall.scalar())
     needed = F.slice("leaders", 1, k + F.size("own"))
     unseen = F.filter(needed, lambda leader: ~F.array_contains("own.content_id", leader["content_id"]))
     lists = F.create_map(F.lit("boosted"), F.sort_array(F.concat("own", unseen)), F.lit("unseen"), unseen)
-    return (
-        users.select("user_id", F.explode(lists).alias("list_name", "items"))
-        .select("user_id", "list_name", F.posexplode(F.slice("items", 1, k)).alias("index", "item"))
-        .select("user_id", "list_name", (F.col("index") + 1).alias("rank"), "item.content_id", "item.score", "item.familiar")
-    )
+    listed = users.select("user_id", F.explode(lists).alias("list_name", "items"))
+    placed = listed.select("user_id", "list_name", F.posexplode(F.slice("items", 1, k)).alias("index", "item"))
+    return placed.select("user_id", "list_name", (F.col("index") + 1).alias("rank"), "item.*").drop("order")
 
 
 def cold_start_lists(
@@ -66,7 +65,8 @@ def cold_start_lists(
     ceilings = F.lit(list(range(max(pool_size - k, 0) + 1, pool_size + 1))).cast("array<bigint>")
     positions = F.sort_array(F.aggregate(ceilings, F.array().cast("array<bigint>"), pick))
     drawn = spread(users).select("user_id", F.posexplode(positions).alias("index", "position"))
-    return join_lookup(drawn, pool, ["position"]).select("user_id", (F.col("index") + 1).alias("rank"), "content_id", "score")
+    items = join_lookup(drawn, pool, ["position"])
+    return items.select("user_id", (F.col("index") + 1).alias("rank"), "content_id", "score")
 
 
 def popular_items(interactions: DataFrame, k: int = LIST_SIZE, min_interactions: int = 10) -> DataFrame:
@@ -93,7 +93,8 @@ def recommend(interactions: DataFrame, scores: DataFrame, history: DataFrame, k:
     )
     boosted = personalized_lists(scores, history, k).where(F.col("list_name") == "boosted")
     personalized = join_lookup(boosted, scores.withColumnRenamed("score", "base_score"), ["content_id"])
-    cold = cold_start_lists(scores, users.join(history, "user_id", "left_anti"), k).withColumn("base_score", F.col("score"))
+    newcomers = users.join(history, "user_id", "left_anti")
+    cold = cold_start_lists(scores, newcomers, k).withColumn("base_score", F.col("score"))
     served = materialize(_from_source(personalized, "personalized").union(_from_source(cold, "cold_start")))
     unserved = users.join(served.where("rank = 1"), "user_id", "left_anti")
     if unserved.isEmpty():

@@ -1,6 +1,6 @@
 """Splits, class balancing, draws and synthetic tables. No result depends on row order or partitioning."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -134,7 +134,7 @@ def synthesize_table(df: DataFrame, n_rows: int | None = None, seed: int = DEFAU
     return rows.select("row_no", *map(column, df.columns))
 
 
-def _class_size(df: DataFrame, label: str, extreme) -> Column:
+def _class_size(df: DataFrame, label: str, extreme: Callable[[str], Column]) -> Column:
     return df.groupBy(column(label)).count().agg(extreme("count")).scalar()
 
 

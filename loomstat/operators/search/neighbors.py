@@ -13,17 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from loomstat.functions.arrays import dot
+from loomstat.functions.arrays import array_literal, dot
 from loomstat.functions.hashing import random_key
 from loomstat.functions.numbers import TIE_DECIMALS, TIE_TOLERANCE, ratio_or_zero
 from loomstat.operators.batches import row_slices, squared_distances, to_matrix
+from loomstat.operators.joins import join_lookup
 from loomstat.operators.models.clustering import rough_centres
 from loomstat.operators.ordering import top_k_per_group
 from loomstat.operators.sampling import draw_rows
 from loomstat.parallel import spread, task_count
+from loomstat.sizing import collect_bounded
 from loomstat.workspace import materialize
 
 MAX_CELLS = 32_768
@@ -31,6 +33,7 @@ MAX_BROADCAST_QUERIES = 4096
 
 _ROWS_PER_CELL = 1024
 _TILE_ROWS = 8192
+_MIN_TILE_QUERIES = 64
 _CALIBRATION_QUERIES = 1000
 
 
@@ -231,35 +234,46 @@ def _route(df: DataFrame, centres: np.ndarray, choose: Callable[[pa.RecordBatch,
     return routed.select(*df.columns, F.explode("cells").alias("cell"))
 
 
-def _search_tiles(queries: DataFrame, corpus: DataFrame, ranking: _Ranking) -> DataFrame:
-    def shards(side: int) -> Column:
-        return F.ceil(F.count_if(F.col("side") == side) / _TILE_ROWS)
+def _shard_counts(queries: DataFrame, corpus: DataFrame) -> np.ndarray:
+    """Into how many parts each cell's queries (first row) and candidates (second row) are cut."""
+    sides = queries.select(F.lit(0).alias("side"), "cell").union(corpus.select(F.lit(1), "cell"))
+    counts = collect_bounded(sides.groupBy("side", "cell").count(), 2 * MAX_CELLS, "cells")
+    sizes = np.ones((2, max((cell for _, cell, _ in counts), default=0) + 1))
+    for side, cell, count in counts:
+        sizes[side, cell] = count
+    per_core = sizes[0].sum() / queries.sparkSession.sparkContext.defaultParallelism
+    return np.ceil(sizes / [[min(max(per_core / 2, _MIN_TILE_QUERIES), _TILE_ROWS)], [_TILE_ROWS]])
+
 
-    sides = queries.select("cell", F.lit(0).alias("side")).union(corpus.select("cell", F.lit(1)))
-    # One row per cell, so at most MAX_CELLS.
-    grid = F.broadcast(sides.groupBy("cell").agg(shards(0).alias("rows"), shards(1).alias("cols")).where("rows * cols > 0"))
+def _search_tiles(queries: DataFrame, corpus: DataFrame, ranking: _Ranking) -> DataFrame:
+    """Compare every query with the candidates of its ``cell``, in tiles of a ``row`` and a ``col`` of shards."""
+    shards = {
+        axis: F.get(array_literal(counts), "cell").cast("int")
+        for axis, counts in zip(("row", "col"), _shard_counts(queries, corpus))
+    }
 
-    def tiled(df: DataFrame, own: str, other: str):
+    def tiled(df: DataFrame, own: str, other: str) -> GroupedData:
         # Both sides may stem from one table, so their columns get new identities.
-        placed = df.join(grid, "cell").select(
+        placed = df.select(
             *(F.col(name).alias(name) for name in df.columns),
-            F.pmod(random_key("id"), f"{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1)).alias(other),
+            F.pmod(random_key("id", seed=own), shards[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), shards[other] - 1)).alias(other),
         )
         return placed.repartition(task_count(df.sparkSession), "cell", "row", "col").groupBy("cell", "row", "col")
 
     def search(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return ranking.best(tile_queries, candidates) if tile_queries.num_rows and candidates.num_rows else pa.table({})
 
-    return tiled(queries, "row", "col").cogroup(tiled(corpus, "col", "row")).applyInArrow(search, _found_schema(queries))
+    tiles = tiled(queries, "row", "col").cogroup(tiled(corpus, "col", "row"))
+    return tiles.applyInArrow(search, _found_schema(queries))
 
 
 def _calibrate(queries: DataFrame, corpus: DataFrame, centres: np.ndarray, ranking: _Ranking, recall: float) -> float:
     """The smallest share of the radius that reaches the cells of ``recall`` of some queries' true neighbours."""
     trial = draw_rows(queries, "id", _CALIBRATION_QUERIES).toArrow()
     found = _scan(trial, corpus, ranking, _found_schema(queries)).where("id != neighbor_id")
-    truth = F.broadcast(_ranked(found, ranking.k - 1).select(F.col("id").alias("query"), F.col("neighbor_id").alias("id")))
-    wanted = corpus.join(truth, "id").select("query", "cell").toArrow()
+    truth = _ranked(found, ranking.k - 1).select("id", "neighbor_id").toDF("query", "id")
+    wanted = join_lookup(corpus, truth, ["id"]).select("query", "cell").toArrow()
     rows = pc.index_in(wanted["query"], trial["id"]).to_numpy()
     borders, _ = _border_distances(to_matrix(trial["vector"]), centres)
     needed = borders[rows, wanted["cell"].to_numpy()] / ranking.widened(trial["radius"].to_numpy())[rows]

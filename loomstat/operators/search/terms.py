@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -40,7 +40,7 @@ def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Se
     offered = materialize(join_lookup(postings, wanted, ["term"]).groupBy(*keys, "block").agg(entries))
     n_shards = math.ceil(max(offered.count() / DOCUMENTS_PER_SHARD, 2 * tasks) / n_blocks)
 
-    def tiles(df: DataFrame, ids: Sequence[str], shard):
+    def tiles(df: DataFrame, ids: Sequence[str], shard: Column) -> GroupedData:
         placed = df.select(*ids, "block", shard.alias("shard"), "entries.term", "entries.weight")
         return placed.repartition(tasks, "block", "shard").groupBy("block", "shard")
 
@@ -54,7 +54,8 @@ def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Se
     schema = StructType([*fields, StructField("score", DoubleType()), StructField("_key", DoubleType())])
     query_tiles = tiles(asked, [query_id], F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     document_tiles = tiles(offered, keys, F.pmod(random_key(*keys), F.lit(n_shards)).cast("int"))
-    ranked = top_k_per_group(query_tiles.cogroup(document_tiles).applyInArrow(search, schema), [query_id], ["_key", *keys], k)
+    found = query_tiles.cogroup(document_tiles).applyInArrow(search, schema)
+    ranked = top_k_per_group(found, [query_id], ["_key", *keys], k)
     return ranked.select(query_id, "rank", *keys, "score")
 
 

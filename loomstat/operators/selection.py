@@ -36,7 +36,8 @@ def rank_features(
     ranked = scores.fillna(0, ["n", "mutual_info"])
     for rank, score in {"mi_rank": "mutual_info", "f_rank": "f_score"}.items():
         ranked = with_position(ranked, [for_ranking(score).desc_nulls_last(), "feature"], name=rank)
-    return ranked.select("feature", "n", "mutual_info", "f_score", *(F.col(r).cast("int") for r in ("mi_rank", "f_rank")))
+    ranks = (F.col(rank).cast("int") for rank in ("mi_rank", "f_rank"))
+    return ranked.select("feature", "n", "mutual_info", "f_score", *ranks)
 
 
 def _feature_counts(df: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
@@ -52,7 +53,8 @@ def _feature_counts(df: DataFrame, label: str, numbers: Sequence[str], categorie
         .select("*", F.posexplode(F.lit(list(sizes.values())).cast("array<bigint>")).alias("_class", "size"))
     )
     ones = or_zero(F.try_element_at("ones", "_class"))
-    indicators = levels.select("_class", "feature", F.posexplode(F.array(F.col("size") - ones, ones)).alias("value", "n"))
+    zeros_and_ones = F.array(F.col("size") - ones, ones)
+    indicators = levels.select("_class", "feature", F.posexplode(zeros_and_ones).alias("value", "n"))
     return number_frequencies(labelled, numbers, ["_class"], "feature").unionByName(indicators.where("n > 0"))
 
 

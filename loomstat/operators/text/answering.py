@@ -17,7 +17,7 @@ TextStep = Callable[[Column], Column]
 
 
 def answer_questions(df: DataFrame, keys: Sequence[str], load_model: Callable[[], Model] | None = None) -> DataFrame:
-    """For each of a row's ``questions``: its ``index``, the ``question``, and the ``answer`` from the row's ``context``.
+    """For each of a row's ``questions``: its ``index``, the ``question`` and the ``answer`` from the ``context``.
 
     A language model gets batches of prompts and returns their answers; where it fails, there is an ``error``.
     Without one, the answer is quoted: it is the first sentence that shares the most terms with the question, and
@@ -43,8 +43,9 @@ def answer_questions(df: DataFrame, keys: Sequence[str], load_model: Callable[[]
 
 def ask_about_key_terms(summary: Column, n: int = 3) -> Column:
     """A question list that needs no model: one line for each of the ``n`` longest terms of the summary."""
-    by_length = F.transform(F.array_distinct(index_terms(summary)), lambda term: F.struct((-F.length(term)).alias("order"), term.alias("term")))
-    lines = F.transform(F.slice(F.sort_array(by_length), 1, n), lambda key: F.format_string("Q: What about %s?", key["term"]))
+    terms = F.array_distinct(index_terms(summary))
+    longest = F.slice(F.array_sort(terms, lambda left, right: F.length(right) - F.length(left)), 1, n)
+    lines = F.transform(longest, lambda term: F.format_string("Q: What about %s?", term))
     return F.array_join(lines, "\n")
 
 
@@ -59,9 +60,11 @@ def synthesize(
     """Per text: its ``summary``, the ``questions`` asked about that, their ``answers`` from the whole text, and all
     of them assembled as the ``synthesis``. ``ask`` writes one question per line.
     """
-    summarized = spread(df, id_column).select(id_column, F.col(text).alias("context"), summarize(F.col(text)).alias("summary"))
+    texts = spread(df, id_column).select(id_column, F.col(text).alias("context"))
+    summarized = texts.withColumn("summary", summarize(F.col("context")))
     asked = summarized.withColumn("questions", question_list(ask(F.col("summary"))))
     answered = answer_questions(asked, [id_column, "summary"], load_model)
+    opening = render_template("Summary: {summary}", missing="")
     exchange = render_template("Q{number}: {question}\nA{number}: {answer}", missing="")
 
     def in_order(value: Column | str) -> Column:
@@ -74,6 +77,6 @@ def synthesize(
             in_order("question").alias("questions"),
             in_order("answer").alias("answers"),
             F.count("error").cast("int").alias("n_errors"),
-            F.concat_ws("\n\n", render_template("Summary: {summary}", missing=""), in_order(exchange)).alias("synthesis"),
+            F.concat_ws("\n\n", opening, in_order(exchange)).alias("synthesis"),
         )
     )

@@ -34,7 +34,8 @@ def lemma_table(lexicon: DataFrame, with_word_class: bool = False) -> DataFrame:
 
 def lemmatize(df: DataFrame, keys: Sequence[str], tokens: Column, lemmas: DataFrame) -> DataFrame:
     """Per row of ``keys``, its ``lemmas`` in order. A token without one stands for itself."""
-    return translate_tokens(df, keys, tokens, lemmas, F.coalesce("lemma", "token")).withColumnRenamed("tokens", "lemmas")
+    translated = translate_tokens(df, keys, tokens, lemmas, F.coalesce("lemma", "token"))
+    return translated.withColumnRenamed("tokens", "lemmas")
 
 
 def sentiment(df: DataFrame, keys: Sequence[str], tokens: Column, lexicon: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def extract_entities(df: DataFrame, keys: Sequence[str], tokens: Column, lexicon
     Only runs as long as some name are formed, and each is matched by one equi-join.
     """
     names = lexicon.dropna(subset="entity_type").select(F.col("word").alias("entity"), "entity_type")
-    lengths = collect_bounded(names.select(F.size(F.split("entity", " "))).distinct(), _MAX_NAME_LENGTHS, "name lengths")
+    word_counts = names.select(F.size(F.split("entity", " "))).distinct()
+    lengths = collect_bounded(word_counts, _MAX_NAME_LENGTHS, "name lengths")
     runs = (
         spread(df)
         .select(*keys, computed_once(tokens).alias("_tokens"))

@@ -26,7 +26,8 @@ def ngrams(df: DataFrame, tokens: Column, n: int, pad: bool, keep: Sequence[str]
     """One row per gram. With ``pad``, rows that have tokens get n - 1 start marks and one end mark."""
     listed = df.select(*keep, computed_once(tokens).alias("_tokens")).where(F.size("_tokens") > 0)
     if pad:
-        listed = listed.withColumn("_tokens", computed_once(F.concat(F.lit([START] * (n - 1)), "_tokens", F.lit([END]))))
+        marked = F.concat(F.lit([START] * (n - 1)), "_tokens", F.lit([END]))
+        listed = listed.withColumn("_tokens", computed_once(marked))
     placed = listed.select("*", F.posexplode("_tokens").alias("_at", "token")).where(F.col("_at") >= n - 1)
     before = [F.get("_tokens", F.col("_at") - back) for back in range(n - 1, 0, -1)]
     return placed.select(*keep, F.concat_ws(" ", *before).alias("context"), "token")
@@ -79,7 +80,8 @@ def split_perplexities(df: DataFrame, tokens: Column, padding: Mapping[int, bool
 
     contexts = _counts_by_split(df, tokens, padding).groupBy("gram_size", "context")
     parts = contexts.agg(F.array(*map(context_part, SPLITS)).alias("parts")).select("gram_size", F.inline("parts"))
-    blanks = small_table(df.sparkSession, [(size, split, 0, 0, 0.0) for size in padding for split in SPLITS], parts.schema)
+    zeros = [(size, split, 0, 0, 0.0) for size in padding for split in SPLITS]
+    blanks = small_table(df.sparkSession, zeros, parts.schema)
     return (
         parts.union(blanks)
         .groupBy("gram_size", "split")
@@ -105,7 +107,9 @@ def tune_lambda(df: DataFrame, tokens: Column, sizes: Sequence[int], strengths:
     counts = materialize(_counts_by_split(df, tokens, dict.fromkeys({1, *sizes}, False)))
     n_tokens = counts.where("gram_size = 1 AND train > 0").count() or None
     fitted = counts.withColumn("refit", F.col("train") + F.col("validation"))
-    totals = fitted.groupBy("gram_size", "context").agg(*(F.sum(fit).alias(f"{fit}_total") for fit in ("train", "refit")))
+    totals = fitted.groupBy("gram_size", "context").agg(
+        *(F.sum(fit).alias(f"{fit}_total") for fit in ("train", "refit"))
+    )
     alike = (
         join_lookup(fitted.where("validation + test > 0"), totals, ["gram_size", "context"])
         .groupBy("gram_size", "train", "train_total", "refit", "refit_total")

@@ -29,6 +29,10 @@ class Overlap:
     run_score: Callable[[Column], Column]
     with_examples: bool = False
 
+    def gloss(self) -> Column:
+        """The text of a sense that contexts are compared with."""
+        return F.concat_ws(" ", "definition", "examples") if self.with_examples else F.col("definition")
+
 
 def sum_of_lengths(run: Column) -> Column:
     """The summed lengths of all parts of a run."""
@@ -62,31 +66,30 @@ def sense_by_overlap(
     methods: Mapping[str, Overlap] = OVERLAPS,
     n: int = 3,
 ) -> DataFrame:
-    """Per context and ``method``, the ``n`` senses with the highest ``score``, and their ``share`` of all scores.
-
-    Equal lemmas are paired by a join. Pairs whose positions differ by the same amount and follow each other form
-    a run.
-    """
-    lemma_lookup = Lookup(lemmas, ["token"])
-    texts = [
-        F.struct(F.lit(name).alias("method"), F.concat_ws(" ", "definition", *["examples"] * method.with_examples).alias("text"))
-        for name, method in methods.items()
-    ]
+    """Per context and ``method``, the ``n`` senses with the highest ``score``, and their ``share`` of all scores."""
+    lemma_lookup, sense = Lookup(lemmas, ["token"]), [id_column, "method", "sense_no"]
+    texts = (F.struct(F.lit(name).alias("method"), method.gloss().alias("text")) for name, method in methods.items())
     glosses = senses.select("target", "sense_no", F.inline(F.array(*texts)))
     gloss_lemmas = _placed_lemmas(glosses, ["target", "method", "sense_no"], lemma_lookup, "gloss_at")
     context_lemmas = _placed_lemmas(spread(contexts, id_column), [id_column, "target"], lemma_lookup, "at")
-    sense = [id_column, "method", "sense_no"]
-    pairs = join_lookup(context_lemmas, gloss_lemmas, ["target", "lemma"]).withColumn("shift", F.expr("at - gloss_at"))
-    run_no = F.col("at") - F.row_number().over(Window.partitionBy(*sense, "shift").orderBy("at"))
-    runs = pairs.withColumn("run_no", run_no).groupBy(*sense, "shift", "run_no").agg(F.count_if(F.col("at") > 0).alias("length"))
+    runs = _run_lengths(join_lookup(context_lemmas, gloss_lemmas, ["target", "lemma"]), sense)
     length = F.col("length")
-    worth = F.coalesce(*(F.when((F.col("method") == name) & (length > 0), m.run_score(length)) for name, m in methods.items()))
-    scores = runs.groupBy(*sense).agg(or_zero(F.sum(worth)).alias("score"))
-    shares = scores.withColumn("share", ratio_or_zero("score", F.sum("score").over(Window.partitionBy(id_column, "method"))))
+    worth = F.coalesce(*(F.when(F.col("method") == name, method.run_score(length)) for name, method in methods.items()))
+    scores = runs.groupBy(*sense).agg(or_zero(F.sum(F.when(length > 0, worth))).alias("score"))
+    total = F.sum("score").over(Window.partitionBy(id_column, "method"))
+    shares = scores.withColumn("share", ratio_or_zero("score", total))
     ranked = top_k_per_group(shares, [id_column, "method"], [F.desc("score"), "sense_no"], n)
     return ranked.select(id_column, "method", "rank", "sense_no", "score", "share")
 
 
+def _run_lengths(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pairs of equal lemmas form a run if their two positions differ by the same amount and follow each other."""
+    shifted = pairs.withColumn("shift", F.col("at") - F.col("gloss_at"))
+    run_no = F.col("at") - F.row_number().over(Window.partitionBy(*by, "shift").orderBy("at"))
+    runs = shifted.withColumn("run_no", run_no).groupBy(*by, "shift", "run_no")
+    return runs.agg(F.count_if(F.col("lemma") != _ANCHOR).alias("length"))
+
+
 def _placed_lemmas(df: DataFrame, keep: Sequence[str], lemmas: Lookup, position: str) -> DataFrame:
     tokens = df.select(*keep, F.posexplode(F.concat(F.lit([_ANCHOR]), tokenize("text"))).alias(position, "token"))
     return lemmas.join(tokens, "left").select(*keep, position, F.coalesce("lemma", "token").alias("lemma"))

@@ -9,9 +9,12 @@ from loomstat.functions.text import sorted_list, split_sentences
 from loomstat.operators.hooks import Model, batch_inference
 from loomstat.operators.joins import join_lookup
 from loomstat.parallel import spread
+from loomstat.workspace import materialize
 
 
-def translate_texts(df: DataFrame, id_column: str, text: str, load_model: Callable[[], Model], max_length: int = 1000) -> DataFrame:
+def translate_texts(
+    df: DataFrame, id_column: str, text: str, load_model: Callable[[], Model], max_length: int = 1000
+) -> DataFrame:
     """Per row, the ``translation`` of its text, or null and the first ``error`` if the model failed on a part of it.
 
     Such models take a limited input, so texts are split into sentences, and longer ones at spaces into segments of
@@ -21,11 +24,10 @@ def translate_texts(df: DataFrame, id_column: str, text: str, load_model: Callab
     longest = F.lit(rf"(?s)[^ ].{{0,{max_length - 1}}}(?= |\z)|[^ ]{{{max_length}}}")
     pieces = F.flatten(F.transform(split_sentences(text), lambda sentence: F.regexp_extract_all(sentence, longest, 0)))
     segments = spread(df).select(id_column, F.posexplode_outer(pieces).alias("index", "segment"))
-    distinct = spread(segments.select("segment").dropna().distinct(), "segment").sortWithinPartitions(F.length("segment"))
-    translated = batch_inference(distinct.withColumn("input", F.col("segment")), "input", load_model, "output", "string")
+    distinct = spread(segments.select("segment").dropna().distinct(), "segment")
+    inputs = distinct.sortWithinPartitions(F.length("segment")).withColumn("input", F.col("segment"))
+    translated = materialize(batch_inference(inputs, "input", load_model, "output", "string"))
     error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("index")))
-    return (
-        join_lookup(segments, translated, ["segment"], "left")
-        .groupBy(id_column)
-        .agg(F.when(error.isNull(), F.array_join(sorted_list("output", "index"), " ")).alias("translation"), error.alias("error"))
-    )
+    translation = F.when(error.isNull(), F.array_join(sorted_list("output", "index"), " "))
+    texts = join_lookup(segments, translated, ["segment"], "left").groupBy(id_column)
+    return texts.agg(translation.alias("translation"), error.alias("error"))

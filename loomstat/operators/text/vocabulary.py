@@ -87,7 +87,9 @@ def align_embeddings(
     drawn = F.transform(positions, lambda position: (std * normal("token", position, seed=seed)).cast("float"))
     wanted = join_lookup(vectors, vocabulary.select("token"), ["token"], "left_semi")
     return vocabulary.join(wanted, "token", "left").select(
-        *vocabulary.columns, F.col("vector").isNotNull().alias("pretrained"), F.coalesce("vector", drawn).alias("vector")
+        *vocabulary.columns,
+        F.col("vector").isNotNull().alias("pretrained"),
+        F.coalesce("vector", drawn).alias("vector"),
     )
 
 
@@ -97,7 +99,8 @@ def mean_vectors(df: DataFrame, keys: Sequence[str], tokens: Column, vectors: Da
     Word vectors that fit in memory are sent to the rows, so nothing is shuffled. Larger tables are joined.
     """
     if fits_in_memory(vectors):
-        return spread(df).select(*keys, computed_once(_mean_of_known(tokens, vectors.toArrow(), dimensions)).alias("vector"))
+        mean = _mean_of_known(tokens, vectors.toArrow(), dimensions)
+        return spread(df).select(*keys, computed_once(mean).alias("vector"))
     occurrences = spread(df).select(*keys, F.explode_outer(tokens).alias("token"))
     means = F.array(*(F.avg(F.col("vector")[index]) for index in range(dimensions)))
     joined = join_lookup(occurrences, vectors, ["token"], "left")

@@ -24,7 +24,8 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def validate_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``reason``, the name of the first rule that is not true for the row, or null if all hold."""
-    return df.withColumn("reason", F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())))
+    failures = (F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())
+    return df.withColumn("reason", F.coalesce(*failures))
 
 
 def first_errors(validated: DataFrame, by: str, position: str, k: int = 10) -> DataFrame:

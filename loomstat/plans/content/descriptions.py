@@ -15,7 +15,9 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description as lower-case letters without stop words, ready for a summariser."""
     words = clean_words("description", stop_word_list(read_table(spark, data_dir, "lexicon")))
     items = spread(read_table(spark, data_dir, "content_catalog")).select("content_id", words.alias("words"))
-    return items.select("content_id", F.array_join("words", " ").alias("cleaned"), or_zero(F.array_size("words")).alias("n_words"))
+    return items.select(
+        "content_id", F.array_join("words", " ").alias("cleaned"), or_zero(F.array_size("words")).alias("n_words")
+    )
 
 
 def topic_model(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH fitted AS (
     SELECT quantile_cont(amount, 0.75) AS q3, avg(amount) AS mean, nullif(stddev_samp(amount), 0) AS sd,
-           list_sort(list_distinct(list(purpose))) AS purposes, list_sort(list_distinct(list(employment))) AS employments
+           list_sort(list_distinct(list(purpose))) AS purposes,
+           list_sort(list_distinct(list(employment))) AS employments
     FROM credit_applicants
 )
 SELECT obs_id, (amount > q3)::INT AS high_credit, age::BIGINT * amount AS age_amount,

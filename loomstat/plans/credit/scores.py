@@ -13,6 +13,7 @@ from loomstat.operators.models.tabular import TrainingTable
 from loomstat.operators.models.trees import decision_tree
 from loomstat.parallel import concurrently
 from loomstat.plans.credit.applicants import CORE_NUMBERS, ID, LABEL, good_or_bad, is_good, read_applicants
+from loomstat.sizing import small_table
 from loomstat.sources.files import read_table
 from loomstat.sources.sinks import save_reports
 from loomstat.workspace import materialize
@@ -36,7 +37,8 @@ def binary_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     applicants = drop_missing(good_or_bad(read_applicants(spark, data_dir)), ["bureau_score", "chk_acct"])
     score = F.col("bureau_score")
     rules = {"account": F.col("chk_acct") >= 2, "bureau": score > 0.5, "bureau_strict": score > DEFAULT_CUTOFF}
-    return evaluation.compare_models(evaluation.binary_diagnostics(applicants, is_good(), rules), F.col("tp") + F.col("tn"))
+    measures = evaluation.binary_diagnostics(applicants, is_good(), rules)
+    return evaluation.compare_models(measures, F.col("tp") + F.col("tn"))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,10 @@ def logistic_cutoff_study(spark: SparkSession, data_dir: str, output_dir: str |
     applicants = _complete_applicants(spark, data_dir)
     fits, tree = concurrently(
         spark,
-        [partial(fit_logistic_models, applicants), lambda: decision_tree(TrainingTable.prepare(applicants, LABEL, CORE_NUMBERS))],
+        [
+            partial(fit_logistic_models, applicants),
+            lambda: decision_tree(TrainingTable.prepare(applicants, LABEL, CORE_NUMBERS)),
+        ],
     )
     scored = applicants.withColumns({name: fit.probability() for name, fit in fits.items()})
     scores = melt(scored, [LABEL], list(fits), "double", "model")
@@ -76,12 +81,11 @@ def logistic_cutoff_study(spark: SparkSession, data_dir: str, output_dir: str |
     cheapest = costs.where("is_best").select(
         "model", F.col("cost").cast("double").alias("min_cost"), (F.col("threshold_percent") / 100).alias("cost_cutoff")
     )
+    models = small_table(spark, [(name, tree.table.n_rows) for name in fits], "model string, n bigint")
     return (
-        measures.where(F.col("model").isin(*fits))
-        .join(curve.groupBy("model").agg(*_best_separation()), "model", "left")
+        models.join(curve.groupBy("model").agg(*_best_separation()), "model", "left")
+        .join(measures.select("model", "accuracy", "sensitivity", "specificity"), "model", "left")
         .join(cheapest, "model", "left")
-        .withColumn("n", F.lit(tree.table.n_rows).cast("bigint"))
-        .select("model", "n", "auc", "youden", "best_cutoff", "accuracy", "sensitivity", "specificity", "min_cost", "cost_cutoff")
     )
 
 
@@ -96,10 +100,15 @@ def _complete_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coefficient_table(spark: SparkSession, fits: dict[str, LogisticFit]) -> DataFrame:
-    return reduce(DataFrame.union, (fit.coefficients(spark).select(F.lit(name).alias("model"), "*") for name, fit in fits.items()))
+    tables = (fit.coefficients(spark).select(F.lit(name).alias("model"), "*") for name, fit in fits.items())
+    return reduce(DataFrame.union, tables)
 
 
 def _best_separation() -> list[Column]:
     youden = F.col("tpr") - F.col("fpr")
     preference = F.struct(F.col("cutoff").isNotNull(), "is_best", youden, -F.col("score"))
-    return [F.max("auc").alias("auc"), F.max(youden).alias("youden"), F.max_by("cutoff", preference).alias("best_cutoff")]
+    return [
+        F.max("auc").alias("auc"),
+        F.max(youden).alias("youden"),
+        F.max_by("cutoff", preference).alias("best_cutoff"),
+    ]

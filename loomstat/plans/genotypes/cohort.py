@@ -1,8 +1,6 @@
 """Loading, checking and scoring the genotype files of a cohort. Nothing here has clinical meaning."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators import genotypes
@@ -10,7 +8,7 @@ from loomstat.operators.joins import enrich_annotations
 from loomstat.parallel import concurrently
 from loomstat.sources.files import read_table, scan_parquet
 from loomstat.sources.lines import scan_genotype_files
-from loomstat.sources.sinks import save_reports, sink_parquet
+from loomstat.sources.sinks import save_reports
 from loomstat.workspace import materialize, new_folder
 
 # Where each annotation lies: the column with a service's JSON answer, and the path of keys inside it.
@@ -31,7 +29,10 @@ def load_genotype_files(spark: SparkSession, path: str, output_dir: str) -> Data
     """
     lines = genotypes.parse_genotype_lines(scan_genotype_files(spark, path)).where("is_data")
     is_valid = F.col("reason").isNull()
-    sorted_out = {"raw_line": F.when(~is_valid, F.col("raw_line")), "status": F.when(is_valid, "clean").otherwise("quarantined")}
+    sorted_out = {
+        "raw_line": F.when(~is_valid, F.col("raw_line")),
+        "status": F.when(is_valid, "clean").otherwise("quarantined"),
+    }
     lines.withColumns(sorted_out).drop("is_data").write.partitionBy("status").parquet(output_dir)
     stored = scan_parquet(spark, output_dir, f"{genotypes.clean_genotypes(lines).schema.toDDL()}, status string")
     return stored.where(F.col("status") == "clean").drop("status")
@@ -65,21 +66,17 @@ def report_cohort(spark: SparkSession, lines_path: str, panel_path: str, report_
             lambda: save_reports(report_path, quarantine=genotypes.rejected_lines(parsed)),
         ],
     )
+    samples = variants.select("sample_id")
     scores, totals, ancestry = concurrently(
         spark,
         [
-            lambda: materialize(genotypes.trait_scores(variants.select("sample_id"), on_panel, _markers(panel, "trait"))),
+            lambda: materialize(genotypes.trait_scores(samples, on_panel, _markers(panel, "trait"))),
             lambda: genotypes.archaic_share(variants, on_panel, _markers(panel, "archaic")),
             lambda: genotypes.population_shares(on_panel, _markers(panel, "ancestry")),
         ],
     )
-    sections = {"traits": scores, "ancestry": ancestry, "findings": genotypes.apply_finding_rules(scores, standard_rules(panel))}
-    nested = (
-        rows.groupBy("sample_id").agg(F.sort_array(F.collect_list(F.struct(*rows.columns[1:]))).alias(name))
-        for name, rows in sections.items()
-    )
-    records = reduce(lambda report, section: report.join(section, "sample_id", "left"), nested, totals)
-    save_reports(report_path, samples=records)
+    findings = genotypes.apply_finding_rules(scores, standard_rules(panel))
+    save_reports(report_path, samples=_with_lists(totals, traits=scores, ancestry=ancestry, findings=findings))
     return scores
 
 
@@ -110,9 +107,9 @@ def variant_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_rules(panel: DataFrame) -> DataFrame:
-    """The threshold findings for every trait of a panel, and 'favoured' where the first stamina trait beats the second."""
+    """Threshold findings for every trait of a panel, and 'favoured' if the first stamina trait beats the second."""
 
-    def listed(findings: tuple):
+    def listed(findings: tuple) -> Column:
         rules = F.array(*(F.struct(*map(F.lit, finding), F.lit(None)) for finding in findings))
         return rules.cast("array<struct<finding string, comparison string, threshold double, rival string>>")
 
@@ -122,7 +119,9 @@ def standard_rules(panel: DataFrame) -> DataFrame:
     stamina = traits.where(F.col("category") == "stamina").withColumns(
         {"place": F.row_number().over(by_name), "rival": F.lead("trait").over(by_name)}
     )
-    contest = stamina.where("place = 1").select("category", "trait", F.lit("favoured"), F.lit(">"), F.lit(None), "rival")
+    contest = stamina.where("place = 1").select(
+        "category", "trait", F.lit("favoured"), F.lit(">"), F.lit(None), "rival"
+    )
     return traits.select("*", F.inline(thresholds)).union(contest)
 
 
@@ -138,3 +137,11 @@ def _samples(lines: DataFrame) -> DataFrame:
 
 def _markers(panel: DataFrame, name: str) -> DataFrame:
     return panel.where(F.col("panel") == name).select("marker_id", "category", "trait", "rsid", "allele", "weight")
+
+
+def _with_lists(samples: DataFrame, **sections: DataFrame) -> DataFrame:
+    """Nest each section's rows, of which a sample has no more than the panel has traits, under their sample."""
+    for name, rows in sections.items():
+        entries = F.sort_array(F.collect_list(F.struct(*rows.drop("sample_id").columns)))
+        samples = samples.join(rows.groupBy("sample_id").agg(entries.alias(name)), "sample_id", "left")
+    return samples

@@ -5,7 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from loomstat.sources.files import read_table
 
 ID, AREA, INCOME, VALUE = "block_id", "area_type", "median_income", "median_house_value"
-NUMBERS = ("longitude", "latitude", "median_age", "total_rooms", "total_bedrooms", "population", "households", INCOME, VALUE)
+NUMBERS = (
+    "longitude",
+    "latitude",
+    "median_age",
+    "total_rooms",
+    "total_bedrooms",
+    "population",
+    "households",
+    INCOME,
+    VALUE,
+)
 SCHEMA = ", ".join([f"{ID} bigint", *(f"{name} double" for name in NUMBERS), f"{AREA} string"])
 
 

@@ -31,7 +31,8 @@ def predict_house_values(spark: SparkSession, csv_path: str, output_dir: str | N
     features = [name for name in blocks.columns if name not in (ID, VALUE)]
     forest = random_forest(TrainingTable.prepare(split.where("is_train"), VALUE, features, classify=False), max_depth=7)
     predicted = forest.predict(split, "predicted").select(ID, F.col(VALUE).alias("actual"), "is_train", "predicted")
-    return with_totals(materialize(predicted), test_mse=mean_squared_error(F.when(~F.col("is_train"), F.col("actual")), "predicted"))
+    test_actual = F.when(~F.col("is_train"), F.col("actual"))
+    return with_totals(materialize(predicted), test_mse=mean_squared_error(test_actual, "predicted"))
 
 
 def polynomial_fits(spark: SparkSession, data_dir: str) -> DataFrame:

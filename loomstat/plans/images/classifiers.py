@@ -16,7 +16,16 @@ from loomstat.operators.models.perceptron import Perceptron, mlp_classifier
 from loomstat.operators.models.softmax import nearest_mean_model, softmax_regression
 from loomstat.operators.models.training import Schedule
 from loomstat.parallel import spread
-from loomstat.plans.images.glyphs import ID, LABEL, N_CLASSES, N_FEATURES, N_PIXELS, WHITE, has_all_pixels, read_featured_images
+from loomstat.plans.images.glyphs import (
+    ID,
+    LABEL,
+    N_CLASSES,
+    N_FEATURES,
+    N_PIXELS,
+    WHITE,
+    has_all_pixels,
+    read_featured_images,
+)
 from loomstat.sources.files import read_table
 from loomstat.sources.sinks import save_reports
 from loomstat.workspace import materialize
@@ -45,7 +54,8 @@ def image_mlp_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     """Classify the test images from their pixels with a small network; reports give its losses and accuracy."""
     images = read_table(spark, data_dir, "glyph_images")
     network = _train_on_pixels(images, 128, Schedule(epochs=8, learning_rate=0.002))
-    scored = materialize(network.predict(spread(images).where(F.col("is_test") & has_all_pixels()), "pixels").drop("pixels", "features"))
+    test = spread(images).where(F.col("is_test") & has_all_pixels())
+    scored = materialize(network.predict(test, "pixels").drop("pixels", "features"))
     true_class = F.when(F.col(LABEL).isNotNull(), or_zero(F.get("probabilities", class_index(LABEL, network.classes))))
     save_reports(
         output_dir,
@@ -63,13 +73,16 @@ def softmax_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = model.with_probabilities(spread(images.where("is_test"))).agg(
         F.count("*").alias("n_test"), log_loss(model.probability_of(LABEL)).alias("cross_entropy")
     )
-    return measured.withColumns({"l1_penalty": F.lit(l1), "l2_penalty": F.lit(l2), "loss": F.col("cross_entropy") + l1 + l2})
+    return measured.withColumns(
+        {"l1_penalty": F.lit(l1), "l2_penalty": F.lit(l2), "loss": F.col("cross_entropy") + l1 + l2}
+    )
 
 
 def normalized_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole images with their pixels scaled to between -1 and 1, as training input for other frameworks."""
     whole = spread(read_table(spark, data_dir, "glyph_images")).where(has_all_pixels())
-    return whole.select(ID, "is_test", LABEL, normalize_array("pixels", WHITE, 0.5, 0.5).cast("array<float>").alias("inputs"))
+    inputs = normalize_array("pixels", WHITE, 0.5, 0.5).cast("array<float>")
+    return whole.select(ID, "is_test", LABEL, inputs.alias("inputs"))
 
 
 def stripe_model(images: np.ndarray) -> np.ndarray:
@@ -77,7 +90,9 @@ def stripe_model(images: np.ndarray) -> np.ndarray:
     return np.stack([images[:, k::N_CLASSES].mean(axis=1) for k in range(N_CLASSES)], axis=1)
 
 
-def batch_inference(spark: SparkSession, data_dir: str, model: Callable[[np.ndarray], np.ndarray] = stripe_model) -> DataFrame:
+def batch_inference(
+    spark: SparkSession, data_dir: str, model: Callable[[np.ndarray], np.ndarray] = stripe_model
+) -> DataFrame:
     """Run ``model``, from a matrix of pixels between -1 and 1 to one of logits, over every image.
 
     Missing and malformed images, and those on which the model fails, get an ``error`` and do not stop the job.
@@ -86,11 +101,14 @@ def batch_inference(spark: SparkSession, data_dir: str, model: Callable[[np.ndar
     def on_raw_pixels(pixels) -> np.ndarray:
         return model((to_matrix(pixels) / WHITE - 0.5) / 0.5)
 
-    scored = _run_on_pixels(read_table(spark, data_dir, "glyph_images"), lambda: on_raw_pixels, "logits", "array<double>")
+    images = read_table(spark, data_dir, "glyph_images")
+    scored = _run_on_pixels(images, lambda: on_raw_pixels, "logits", "array<double>")
     return scored.select(ID, argmax("logits").alias("predicted"), softmax("logits").alias("probabilities"), "error")
 
 
-def image_feature_extraction(spark: SparkSession, data_dir: str, load_model: Callable[[], hooks.Model] | None = None) -> DataFrame:
+def image_feature_extraction(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], hooks.Model] | None = None
+) -> DataFrame:
     """Turn every image into the ``embedding`` of a frozen network, for linear models and similarity search.
 
     ``load_model`` supplies a pretrained network. Without one, a network with 512 hidden units is first trained on

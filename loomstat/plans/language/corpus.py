@@ -24,9 +24,10 @@ from loomstat.workspace import materialize
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who spoke the corpus and how long their sentences are, to see whom it represents."""
     sentences = read_sentences(spark, data_dir)
-    measured = fill_speakers(spread(sentences)).withColumns({"length": F.size(tokenize("sentence", lower=False)), "all": F.lit("all")})
+    length = F.size(tokenize("sentence", lower=False))
+    measured = fill_speakers(spread(sentences)).withColumns({"length": length, "all": F.lit("all")})
     groups = melt(measured, ["length"], [*SPEAKER_COLUMNS, "all"], "string", "attribute")
-    lengths = groups.groupBy("attribute", F.col("value").alias("level"), F.col("length").alias("value")).agg(F.count("*").alias("n"))
+    lengths = groups.groupBy("attribute", "value", "length").count().toDF("attribute", "level", "value", "n")
     return summarize(lengths, ["attribute", "level"]).select(
         "attribute",
         F.col("level").alias("value"),
@@ -51,7 +52,8 @@ def sentiment_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     words = read_table(spark, data_dir, "lexicon")
     scores = materialize(lexicon.sentiment(read_sentences(spark, data_dir), [ID], tokenize("sentence"), words))
     share = F.count("*") / scores.agg(F.count("*")).scalar()
-    save_reports(output_dir, polarity_shares=scores.groupBy(for_ranking("polarity").alias("polarity")).agg(share.alias("share")))
+    shares = scores.groupBy(for_ranking("polarity").alias("polarity")).agg(share.alias("share"))
+    save_reports(output_dir, polarity_shares=shares)
     return with_totals(scores, corpus_mean=F.avg("polarity"))
 
 
@@ -66,9 +68,12 @@ def casefold(texts: pd.Series) -> pd.Series:
     return texts.str.casefold()
 
 
-def mapped_sentences(spark: SparkSession, data_dir: str, function: Callable[[pd.Series], pd.Series] = casefold) -> DataFrame:
+def mapped_sentences(
+    spark: SparkSession, data_dir: str, function: Callable[[pd.Series], pd.Series] = casefold
+) -> DataFrame:
     """Every sentence as rewritten by the caller's pandas function; by default its caseless form, for matching."""
-    return map_column(spread(read_sentences(spark, data_dir)), "sentence", function, "mapped", "string").select(ID, "mapped")
+    sentences = spread(read_sentences(spark, data_dir))
+    return map_column(sentences, "sentence", function, "mapped", "string").select(ID, "mapped")
 
 
 def character_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH ordered AS (
     WHERE len(tokens) > 0
 ), sentences AS (
     SELECT tokens,
-           CASE WHEN place <= 7 * n // 10 THEN 'train' WHEN place <= 8 * n // 10 THEN 'validation' ELSE 'test' END AS split
+           CASE WHEN place <= 7 * n // 10 THEN 'train' WHEN place <= 8 * n // 10 THEN 'validation'
+           ELSE 'test' END AS split
     FROM ordered
 ), placed AS (
     SELECT split, gram_size, if(gram_size = 3, ['<s>', '<s>'] || tokens || ['</s>'], tokens) AS t,

@@ -5,7 +5,8 @@ WITH ordered AS (
     WHERE len(tokens) > 0
 ), sentences AS (
     SELECT tokens,
-           CASE WHEN place <= 7 * n // 10 THEN 'train' WHEN place <= 8 * n // 10 THEN 'validation' ELSE 'test' END AS split
+           CASE WHEN place <= 7 * n // 10 THEN 'train' WHEN place <= 8 * n // 10 THEN 'validation'
+           ELSE 'test' END AS split
     FROM ordered
 ), grams AS (
     SELECT split, 1 AS gram_size, '' AS context, unnest(tokens) AS token FROM sentences
@@ -13,7 +14,8 @@ WITH ordered AS (
     SELECT split, 2, unnest(tokens[:len(tokens) - 1]), unnest(tokens[2:]) FROM sentences
 ), counted AS (
     SELECT split, gram_size,
-           if(split = 'test', count(*) FILTER (split <> 'test') OVER gram, count(*) FILTER (split = 'train') OVER gram) AS n,
+           if(split = 'test', count(*) FILTER (split <> 'test') OVER gram,
+           count(*) FILTER (split = 'train') OVER gram) AS n,
            if(split = 'test', count(*) FILTER (split <> 'test') OVER lead, count(*) FILTER (split = 'train') OVER lead)
                AS total,
            (SELECT nullif(count(DISTINCT token), 0) FROM grams WHERE split = 'train') AS n_tokens

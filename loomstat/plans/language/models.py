@@ -18,7 +18,8 @@ SMOOTHING_TENTHS = range(1, 21)
 
 def unigram_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's count and its share of the corpus."""
-    return ngrams.ngram_model(read_sentences(spark, data_dir), tokenize("sentence", lower=False), 1, pad=False).drop("context")
+    model = ngrams.ngram_model(read_sentences(spark, data_dir), tokenize("sentence", lower=False), 1, pad=False)
+    return model.drop("context")
 
 
 def trigram_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def language_model_smoothing_search(spark: SparkSession, data_dir: str) -> DataF
     """Choose the add-lambda smoothing of unigram and bigram models on validation text, and test the choice."""
     strengths = [tenths / 10 for tenths in SMOOTHING_TENTHS]
     trials = ngrams.tune_lambda(_split_corpus(spark, data_dir), tokenize("sentence", lower=False), [1, 2], strengths)
-    return trials.withColumn("strength", F.rint(10 * F.col("strength")).cast("int")).withColumnRenamed("strength", "lambda_tenths")
+    tenths = F.rint(10 * F.col("strength")).cast("int")
+    return trials.withColumn("strength", tenths).withColumnRenamed("strength", "lambda_tenths")
 
 
 def sentence_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:

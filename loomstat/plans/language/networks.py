@@ -20,7 +20,9 @@ from loomstat.sources.sinks import save_reports, sink_parquet
 from loomstat.workspace import materialize, new_folder
 
 
-def text_model_fine_tuning(spark: SparkSession, data_dir: str, epochs: int = 3, output_dir: str | None = None) -> DataFrame:
+def text_model_fine_tuning(
+    spark: SparkSession, data_dir: str, epochs: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Fine-tune the word vectors under a small classifier of up-votes, save it, and classify the held-out rows.
 
     The saved model is its ``vocabulary``, ``classes`` and ``weights``; reports give its losses and measures.
@@ -29,7 +31,8 @@ def text_model_fine_tuning(spark: SparkSession, data_dir: str, epochs: int = 3,
     encoded, embedding = _encode(read_sentences(spark, data_dir).where(F.col(VOTES).isNotNull()), data_dir, output_dir)
     train, held_out = encoded.where(~is_held_out(ID)), encoded.where(is_held_out(ID))
     classes = list(class_sizes(train, VOTES))
-    trained = text_networks.fine_tune_classifier(train, ID, VOTES, classes, embedding, Schedule(epochs, 64, 0.005))
+    schedule = Schedule(epochs, batch_size=64, learning_rate=0.005)
+    trained = text_networks.fine_tune_classifier(train, ID, VOTES, classes, embedding, schedule)
     trained.save(spark, f"{output_dir}/weights")
     scored = held_out.withColumn("p", text_networks.class_probabilities(Trained.load(spark, f"{output_dir}/weights")))
     predicted = class_at(argmax("p", 0), classes).cast("int").alias("predicted")
@@ -43,17 +46,23 @@ def text_model_fine_tuning(spark: SparkSession, data_dir: str, epochs: int = 3,
     return predictions
 
 
-def recurrent_language_model(spark: SparkSession, data_dir: str, epochs: int = 3, output_dir: str | None = None) -> DataFrame:
+def recurrent_language_model(
+    spark: SparkSession, data_dir: str, epochs: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Train and save an LSTM that predicts the next token, and give every held-out sentence's perplexity under it."""
     output_dir = output_dir or new_folder(spark, "next-token-model")
     encoded, embedding = _encode(read_sentences(spark, data_dir), data_dir, output_dir)
     start, end = (F.lit([SEQUENCE_TOKENS.index(mark)]) for mark in ("<start>", "<end>"))
     marked = encoded.select(ID, F.concat(start, "token_ids", end).alias("token_ids"))
-    trained = text_networks.train_next_token_model(marked.where(~is_held_out(ID)), ID, embedding, Schedule(epochs, 128, 0.01))
+    train, held_out = marked.where(~is_held_out(ID)), marked.where(is_held_out(ID))
+    schedule = Schedule(epochs, batch_size=128, learning_rate=0.01)
+    trained = text_networks.train_next_token_model(train, ID, embedding, schedule)
     trained.save(spark, f"{output_dir}/weights")
     save_reports(output_dir, training_loss=trained.loss_history(spark))
-    scored = marked.where(is_held_out(ID)).select(
-        ID, (F.size("token_ids") - 1).alias("n_predicted"), text_networks.sequence_log_probability(trained).alias("log_probability")
+    scored = held_out.select(
+        ID,
+        (F.size("token_ids") - 1).alias("n_predicted"),
+        text_networks.sequence_log_probability(trained).alias("log_probability"),
     )
     return scored.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_predicted")))
 
@@ -65,4 +74,5 @@ def _encode(sentences: DataFrame, data_dir: str, output_dir: str) -> tuple[DataF
     vocabulary = sink_parquet(counted, f"{output_dir}/vocabulary")
     vectors = align_embeddings(vocabulary, read_word_vectors(sentences.sparkSession, data_dir), VECTOR_SIZE)
     embedding = to_matrix(vectors.toArrow().sort_by("token_id")["vector"], np.float32)
-    return materialize(encode_sequences(sentences, [ID, VOTES], tokens, vocabulary, SEQUENCE_TOKENS.index("<unk>"))), embedding
+    encoded = encode_sequences(sentences, [ID, VOTES], tokens, vocabulary, SEQUENCE_TOKENS.index("<unk>"))
+    return materialize(encoded), embedding

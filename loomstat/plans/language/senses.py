@@ -1,6 +1,6 @@
 """Which of its dictionary senses a marked word has in its sentence."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,9 @@ from loomstat.sources.sinks import save_reports
 from loomstat.workspace import materialize
 
 
-def word_sense_overlap(spark: SparkSession, data_dir: str, methods: Mapping[str, senses.Overlap] = senses.OVERLAPS) -> DataFrame:
+def word_sense_overlap(
+    spark: SparkSession, data_dir: str, methods: Mapping[str, senses.Overlap] = senses.OVERLAPS
+) -> DataFrame:
     """Rank each marked word's senses by the runs of words that its sentence shares with their glosses."""
     return _by_overlap(_marked_sentences(spark, data_dir), data_dir, methods)
 
@@ -33,7 +35,9 @@ def shared_word_share(pairs: pd.DataFrame) -> pd.Series:
     return pd.Series([len(left & right) / (len(left | right) or 1) for left, right in sets], dtype=float)
 
 
-def word_sense_custom(spark: SparkSession, data_dir: str, score=shared_word_share) -> DataFrame:
+def word_sense_custom(
+    spark: SparkSession, data_dir: str, score: Callable[[pd.DataFrame], pd.Series] = shared_word_share
+) -> DataFrame:
     """Rank each marked word's senses by any Python function of the sentence's and the definition's words."""
     contexts = _marked_sentences(spark, data_dir).select(ID, "target", tokenize("text").alias("words"))
     glosses = senses.sense_table(read_table(spark, data_dir, "lexicon"))
@@ -56,7 +60,8 @@ def evaluate_word_senses(
     identity = F.unhex(F.sha2(F.to_json(F.struct("target", "label", "text")), 256))
     examples = materialize(distinct.agg(F.count("*").alias("copies")).withColumn(ID, identity))
     by_embedding = _by_embedding(examples, data_dir, n=1).withColumn("method", F.lit("embedding"))
-    predictions = _by_overlap(examples, data_dir, senses.OVERLAPS, n=1).unionByName(by_embedding, allowMissingColumns=True)
+    by_overlap = _by_overlap(examples, data_dir, senses.OVERLAPS, n=1)
+    predictions = by_overlap.unionByName(by_embedding, allowMissingColumns=True)
     measured = senses.sense_accuracy(examples, ID, predictions, [*senses.OVERLAPS, "embedding"])
     n_rejected = rejected.agg(F.count("*")).scalar().alias("n_rejected")
     return measured.select("method", "n_examples", n_rejected, "n_predicted", "n_correct", "accuracy")

@@ -10,6 +10,7 @@ from loomstat.parallel import spread
 from loomstat.plans.language.sentences import ID, VECTOR_SIZE, read_sentences
 from loomstat.sources.files import read_table
 from loomstat.sources.lines import scan_word_vectors
+from loomstat.workspace import materialize
 
 VOCABULARY_SIZE = 10_000
 # The reserved tokens, in the order of their ids, for classifiers and for next-token models.
@@ -39,6 +40,8 @@ def next_token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_embedding_matrix(spark: SparkSession, data_dir: str, vectors_path: str) -> DataFrame:
     """The corpus vocabulary with a starting vector for every id, from the text file of pretrained vectors or random."""
-    known = vocabulary.build_vocabulary(read_sentences(spark, data_dir), tokenize("sentence"), SEQUENCE_TOKENS, VOCABULARY_SIZE)
+    sentences = read_sentences(spark, data_dir)
+    known = vocabulary.build_vocabulary(sentences, tokenize("sentence"), SEQUENCE_TOKENS, VOCABULARY_SIZE)
     vectors = vocabulary.usable_vectors(scan_word_vectors(spark, vectors_path, VECTOR_SIZE), VECTOR_SIZE)
-    return vocabulary.align_embeddings(known, vectors, VECTOR_SIZE).withColumn("token_id", F.col("token_id").cast("int"))
+    matrix = vocabulary.align_embeddings(materialize(known), vectors, VECTOR_SIZE)
+    return matrix.withColumn("token_id", F.col("token_id").cast("int"))

@@ -17,7 +17,8 @@ WITH sentences AS (
                          head || letter || tail]) AS candidate
     FROM cuts
 ), spelled AS (
-    SELECT word, candidate, unnest([('^^' || candidate || '$')[i:i + 2] FOR i IN range(1, length(candidate) + 2)]) AS gram
+    SELECT word, candidate,
+           unnest([('^^' || candidate || '$')[i:i + 2] FOR i IN range(1, length(candidate) + 2)]) AS gram
     FROM (SELECT DISTINCT * FROM edits WHERE candidate IN (SELECT word FROM lexicon))
 ), scored AS (
     SELECT word, candidate, sum(ln(coalesce(p, 1e-6))) AS score, max(score) OVER (PARTITION BY word) AS best

@@ -15,7 +15,8 @@ WITH pairs AS (
     GROUP BY text
 ), similarities AS (
     SELECT sentence_id, sense_no, coalesce(list_dot_product(a.vector, b.vector)
-           / nullif(sqrt(list_dot_product(a.vector, a.vector) * list_dot_product(b.vector, b.vector)), 0), 0) AS similarity
+           / nullif(sqrt(list_dot_product(a.vector, a.vector) * list_dot_product(b.vector, b.vector)), 0), 0)
+           AS similarity
     FROM pairs LEFT JOIN means a ON a.text = sentence LEFT JOIN means b ON b.text = sense.definition
 )
 SELECT sentence_id, row_number() OVER (PARTITION BY sentence_id ORDER BY round(similarity, 9) DESC, sense_no) AS rank,

@@ -4,7 +4,8 @@ WITH pairs AS (
     FROM voted_sentences JOIN lexicon ON word = split_part(lower(lemma_pos), '.', 1)
 ), glosses AS (
     SELECT sentence_id, sentence, sense_no, unnest(['linear', 'squared']) AS method,
-           unnest([concat(sense.definition), concat(sense.definition, ' ', array_to_string(sense.examples, ' '))]) AS gloss
+           unnest([concat(sense.definition),
+           concat(sense.definition, ' ', array_to_string(sense.examples, ' '))]) AS gloss
     FROM pairs
 ), tokens AS (
     SELECT text, unnest(words) AS word, generate_subscripts(words, 1) AS place

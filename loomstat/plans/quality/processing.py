@@ -138,7 +138,11 @@ def run_processing(spark: SparkSession, config_path: str, plugins: Mapping[str,
     shape and summary statistics of the result, and its location.
     """
     config = RunConfig.read(spark, config_path)
-    steps = {**BUILT_IN_STEPS, **{name: pkgutil.resolve_name(at) for name, at in config.plugins.items()}, **(plugins or {})}
+    steps = {
+        **BUILT_IN_STEPS,
+        **{name: pkgutil.resolve_name(at) for name, at in config.plugins.items()},
+        **(plugins or {}),
+    }
     if unknown := [name for name, _ in config.transformations() if name not in steps]:
         raise InputError(f"unknown steps: {', '.join(unknown)}")
     table = _transform(spark, config, steps)

@@ -35,10 +35,8 @@ def approximate_profile(spark: SparkSession, data_dir: str, table: str = "intera
 
 def column_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every column of the main tables for nulls and repeats, and give each table's pass rate."""
-    checks = (
-        profiling.check_expectations(spread(read_table(spark, data_dir, table))).select(F.lit(table).alias("dataset"), "*")
-        for table in CHECKED_TABLES
-    )
+    tables = {name: spread(read_table(spark, data_dir, name)) for name in CHECKED_TABLES}
+    checks = (profiling.check_expectations(tables[name]).select(F.lit(name).alias("dataset"), "*") for name in tables)
     return reduce(DataFrame.union, checks)
 
 
@@ -50,4 +48,5 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in for the starred repositories that keeps their value ranges but no link between columns."""
-    return synthesize_table(read_table(spark, data_dir, "starred_repos").select("stars", "forks", "created_at", "repo_language"))
+    repos = read_table(spark, data_dir, "starred_repos")
+    return synthesize_table(repos.select("stars", "forks", "created_at", "repo_language"))

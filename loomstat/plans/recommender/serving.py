@@ -37,7 +37,8 @@ def recommend_all_users(
         log.warning("recommending popular items only: %s", error)
         scores = small_table(spark, [], "content_id bigint, score double")
     interactions = read_table(spark, data_dir, "interactions")
-    lists = recommend(interactions, scores, familiar_items(interactions, read_table(spark, data_dir, "content_catalog")))
+    history = familiar_items(interactions, read_table(spark, data_dir, "content_catalog"))
+    lists = recommend(interactions, scores, history)
     return sink_parquet(lists, output_dir or new_folder(spark, "recommendations"))
 
 
@@ -45,8 +46,11 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's most used items, with counts, last use, title, tags and a score from 0 to 1."""
     catalog = read_table(spark, data_dir, "content_catalog").select("content_id", "title")
     described = catalog.join(item_tags(read_table(spark, data_dir, "taggings"), distinct=False), "content_id", "left")
-    history = join_lookup(familiar_items(read_table(spark, data_dir, "interactions"), catalog), described, ["content_id"])
-    return history.select("user_id", "content_id", "n_interactions", "last_interaction", "title", "tags", "interaction_score")
+    familiar = familiar_items(read_table(spark, data_dir, "interactions"), catalog)
+    history = join_lookup(familiar, described, ["content_id"])
+    return history.select(
+        "user_id", "content_id", "n_interactions", "last_interaction", "title", "tags", "interaction_score"
+    )
 
 
 def recommend_personalized(spark: SparkSession, data_dir: str) -> DataFrame:

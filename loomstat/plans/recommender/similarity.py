@@ -44,11 +44,14 @@ def preference_matrix(spark: SparkSession, data_dir: str, width: int = 10, outpu
     rated = materialize(rated_pairs(read_table(spark, data_dir, "interactions")))
     leading = rated.where("liked").groupBy("content_id").count().orderBy(F.desc("count"), "content_id").take(width)
     legend = [(f"item_{number}", *item) for number, item in enumerate(leading, start=1)]
-    save_reports(output_dir, columns=small_table(spark, legend, "column_name string, content_id bigint, n_users bigint"))
+    columns = small_table(spark, legend, "column_name string, content_id bigint, n_users bigint")
+    save_reports(output_dir, columns=columns)
     return pivot_preferences(rated, [item["content_id"] for item in leading], width)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of the form "users who take these items also take those", with support, confidence and lift."""
     rules = mine_rules(read_table(spark, data_dir, "interactions"), "user_id", "content_id")
-    return rules.withColumns({side: F.array_join(F.col(side).cast("array<string>"), ",") for side in ("antecedent", "consequent")})
+    return rules.withColumns(
+        {side: F.array_join(F.col(side).cast("array<string>"), ",") for side in ("antecedent", "consequent")}
+    )

@@ -32,7 +32,8 @@ def interest_score(as_of: datetime) -> Column:
 
 def starred_repo_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Four ranked lists per user: the most starred and most interesting repositories, languages and top topics."""
-    repos = materialize(_read_starred(spark, data_dir, ["repo_name", "repo_language", "stars", "forks", "topics", "created_at"]))
+    columns = ["repo_name", "repo_language", "stars", "forks", "topics", "created_at"]
+    repos = materialize(_read_starred(spark, data_dir, columns))
 
     def best(value: Column) -> DataFrame:
         scored = repos.select(*KEYS, F.col("repo_name").alias("subject"), value.alias("value"))
@@ -45,20 +46,20 @@ def starred_repo_report(spark: SparkSession, data_dir: str, as_of: datetime = DE
         "language": with_position(languages, [F.desc("value"), "subject"], [USER], "rank"),
         "topic": top_array_values(repos, "topics", [USER]).withColumnsRenamed({"element": "subject", "count": "value"}),
     }
-    lists = (
-        ranked.select(USER, F.lit(name).alias("section"), F.col("rank").cast("int"), "subject", F.col("value").cast("double"))
-        for name, ranked in sections.items()
-    )
+    entry = [F.col("rank").cast("int"), "subject", F.col("value").cast("double")]
+    lists = (ranked.select(USER, F.lit(name).alias("section"), *entry) for name, ranked in sections.items())
     return reduce(DataFrame.union, lists)
 
 
 def starred_repo_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each user a Markdown digest with the opening sentences of every readme, and return its entries."""
-    repos = _read_starred(spark, data_dir, ["repo_name", "url", "description", "readme"]).withColumn("summary", lead_summary("readme"))
+    repos = _read_starred(spark, data_dir, ["repo_name", "url", "description", "readme"])
+    repos = repos.withColumn("summary", lead_summary("readme"))
     entries = materialize(repos.select(*KEYS, "summary", render_template(DIGEST_ENTRY).alias("entry")))
     totals = entries.groupBy(USER).agg(F.count("*").alias("total_repos"))
     # A heading has no repo_id, and nulls sort first.
-    lines = entries.unionByName(totals.select(USER, render_template(DIGEST_HEADING).alias("entry")), allowMissingColumns=True)
+    headings = totals.select(USER, render_template(DIGEST_HEADING).alias("entry"))
+    lines = entries.unionByName(headings, allowMissingColumns=True)
     sink_text_partitioned(lines, output_dir or new_folder(spark, "digests"), USER, "entry", ["repo_id"])
     return with_totals(entries, [USER], total_repos=F.count("*"))
 

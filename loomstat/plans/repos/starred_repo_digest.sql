@@ -3,7 +3,8 @@ WITH repos AS (
     FROM starred_repos
 )
 SELECT user_login, repo_id, coalesce(nullif(rtrim(regexp_extract(flat, '^(.*?[.!?] ){3}'), ' '), ''), flat) AS summary,
-       format(E'- [{}]({})\n  - Description: {}\n  - Key points: {}', repo_name, url, coalesce(description, 'None'), summary)
+       format(E'- [{}]({})\n  - Description: {}\n  - Key points: {}',
+           repo_name, url, coalesce(description, 'None'), summary)
            AS entry,
        count(*) OVER (PARTITION BY user_login) AS total_repos
 FROM repos

@@ -13,7 +13,8 @@ WITH repos AS (
     GROUP BY user_login, topic
 )
 SELECT user_login, section,
-       row_number() OVER (PARTITION BY user_login, section ORDER BY value DESC, repo_id, subject) AS rank, subject, value
+       row_number() OVER (PARTITION BY user_login, section ORDER BY value DESC, repo_id,
+           subject) AS rank, subject, value
 FROM entries
 WHERE subject IS NOT NULL
 QUALIFY size IS NULL OR rank <= size

@@ -33,7 +33,8 @@ def search_index_build(spark: SparkSession, data_dir: str, index_dir: str | None
 def keyword_search(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The five best listings for every sub-category's name by TF-IDF, from the index in ``index_dir`` or a new one."""
     index = SearchIndex.load(spark, index_dir) if index_dir else _build_index(spark, data_dir, None)
-    return index.search(read_table(spark, data_dir, "product_listings").select(F.col("sub_category").alias("query")), "query")
+    queries = read_table(spark, data_dir, "product_listings").select(F.col("sub_category").alias("query"))
+    return index.search(queries, "query")
 
 
 def search_metadata_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -42,7 +43,9 @@ def search_metadata_upsert(spark: SparkSession, data_dir: str, store_dir: str |
     store = MetadataStore(spark, store_dir or new_folder(spark, "listing-metadata"))
     for (crawl,) in sorted(collect_bounded(listings.select("crawl").distinct(), MAX_CRAWLS, "crawls")):
         store.update_metadata(listings.where(F.col("crawl") == crawl), ID, METADATA_KEYS, patch=crawl)
-    return store.read().select(F.col("document_id").alias(ID), "meta_key", "meta_value", F.col("patch").cast("int").alias("crawl"))
+    return store.read().select(
+        F.col("document_id").alias(ID), "meta_key", "meta_value", F.col("patch").cast("int").alias("crawl")
+    )
 
 
 def semantic_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -55,9 +58,11 @@ def search_evaluation(spark: SparkSession, data_dir: str, k: int = 10, output_di
     """How well the search by meaning finds each sub-category's own listings; a report gives the mean measures."""
     documents = materialize(_latest_listings(spark, data_dir, ["product_name", "sub_category"]))
     relevant = documents.groupBy(F.col("sub_category").alias("query")).agg(F.count("*").alias("n_relevant"))
-    results = _search_by_meaning(documents, data_dir, k).withColumn("is_relevant", F.col("query") == F.col("sub_category"))
+    is_relevant = F.col("query") == F.col("sub_category")
+    results = _search_by_meaning(documents, data_dir, k).withColumn("is_relevant", is_relevant)
     measures = materialize(retrieval_metrics(results.join(relevant, "query"), "query", k))
-    save_reports(output_dir, means=measures.agg(*(F.avg(name).alias(name) for name in ("precision", "recall", "f1", "ndcg"))))
+    means = (F.avg(name).alias(name) for name in ("precision", "recall", "f1", "ndcg"))
+    save_reports(output_dir, means=measures.agg(*means))
     return measures
 
 
@@ -75,7 +80,8 @@ def _search_by_meaning(documents: DataFrame, data_dir: str, k: int) -> DataFrame
     vectors = read_word_vectors(documents.sparkSession, data_dir)
 
     def embedded(texts: DataFrame) -> DataFrame:
-        return mean_vectors(texts.toDF("id", "text"), ["id"], tokenize("text"), vectors, VECTOR_SIZE).dropna(subset="vector")
+        means = mean_vectors(texts.toDF("id", "text"), ["id"], tokenize("text"), vectors, VECTOR_SIZE)
+        return means.dropna(subset="vector")
 
     queries = documents.select("sub_category", "sub_category").distinct()
     hits = vector_search(embedded(queries), embedded(documents.select(ID, "product_name")), k)

@@ -27,4 +27,5 @@ def rag_answers(spark: SparkSession, data_dir: str, load_model: Callable[[], Mod
 
 
 def _retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retrieve_passages(read_table(spark, data_dir, "benchmark"), "item_id", read_table(spark, data_dir, "documents"))
+    questions, documents = (read_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return retrieve_passages(questions, "item_id", documents)

@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT vec_id, label, [if(isfinite(x), x::DOUBLE, 0) FOR x IN embedding] AS v, sqrt(list_dot_product(v, v)) AS length
+    SELECT vec_id, label, [if(isfinite(x), x::DOUBLE, 0) FOR x IN embedding] AS v,
+           sqrt(list_dot_product(v, v)) AS length
     FROM embeddings
     WHERE len(embedding) = 64
 ), pairs AS (

@@ -1,7 +1,6 @@
 """Neighbours within a collection of stored vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loomstat.functions.arrays import has_length, zero_non_finite
 from loomstat.operators.joins import join_lookup
@@ -17,11 +16,13 @@ def similar_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     embeddings = read_table(spark, data_dir, "embeddings")
     complete = embeddings.where(has_length("embedding", EMBEDDING_SIZE))
     found = nearest_neighbors(complete.select("vec_id", zero_non_finite("embedding")).toDF("id", "vector"), k, "cosine")
-    labelled = join_lookup(found, embeddings.select("vec_id", "label").toDF("neighbor_id", "neighbor_label"), ["neighbor_id"])
-    return labelled.select(F.col("id").alias("vec_id"), "rank", "neighbor_id", "neighbor_label", F.col("score").alias("similarity"))
+    labels = embeddings.select("vec_id", "label").toDF("neighbor_id", "neighbor_label")
+    labelled = join_lookup(found.toDF("vec_id", "rank", "neighbor_id", "similarity"), labels, ["neighbor_id"])
+    return labelled.select("vec_id", "rank", "neighbor_id", "neighbor_label", "similarity")
 
 
 def approximate_neighbors(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.95) -> DataFrame:
     """Near neighbours of every image by its features, searching only as widely as ``recall`` needs."""
     points = read_featured_images(spark, data_dir).select("image_id", "features").toDF("id", "vector")
-    return nearest_neighbors(points, k, decimals=None, recall=recall).toDF("image_id", "rank", "neighbor_id", "distance")
+    found = nearest_neighbors(points, k, decimals=None, recall=recall)
+    return found.toDF("image_id", "rank", "neighbor_id", "distance")

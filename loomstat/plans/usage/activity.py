@@ -55,7 +55,7 @@ def user_baskets(
 
 
 def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days users go before they first mark a favourite; those who never do are censored at their last visit."""
+    """How many days users go until their first favourite; those without one are censored at their last visit."""
     users = (
         read_table(spark, data_dir, "interactions")
         .dropna(subset="user_id")

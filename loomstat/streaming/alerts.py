@@ -15,7 +15,9 @@ STREAK_LENGTH = 5
 REQUEST_COLUMNS = ("received_at", "interaction_id", "user_id", "is_error")
 
 _REQUEST_SCHEMA = "received_at timestamp_ntz, interaction_id bigint, user_id bigint, is_error boolean"
-_ALERT_SCHEMA = "interaction_id bigint, user_id bigint, alert_no bigint, streak_start timestamp_ntz, alert_at timestamp_ntz"
+_ALERT_SCHEMA = """
+    interaction_id bigint, user_id bigint, alert_no bigint, streak_start timestamp_ntz, alert_at timestamp_ntz
+"""
 
 
 def failure_streaks(requests: DataFrame, length: int = STREAK_LENGTH) -> tuple[DataFrame, DataFrame]:
@@ -37,9 +39,10 @@ def failure_streaks(requests: DataFrame, length: int = STREAK_LENGTH) -> tuple[D
             F.max("received_at").alias("alert_at"),
         )
     )
-    alerts = with_position(streaks, ["run", "part"], ["user_id"], "alert_no")
+    numbered = with_position(streaks, ["run", "part"], ["user_id"], "alert_no")
+    alerts = numbered.select("interaction_id", "user_id", "alert_no", "streak_start", "alert_at")
     still_open = failures.where(is_left_over & (F.col("run") == F.col("run_total")))
-    return alerts.select("interaction_id", "user_id", "alert_no", "streak_start", "alert_at"), still_open.select(*REQUEST_COLUMNS)
+    return alerts, still_open.select(*REQUEST_COLUMNS)
 
 
 class FailureAlerts(StreamJob):
@@ -89,6 +92,6 @@ class FailureAlerts(StreamJob):
         """The undecided requests are written last: a step that stops before that is repeated from the same state."""
         alerts, still_open = failure_streaks(settled, self._length)
         earlier = self._alerts.read().groupBy("user_id").agg(F.max("alert_no").alias("earlier"))
-        numbered = join_lookup(alerts, earlier, ["user_id"], "left").withColumn("alert_no", F.col("alert_no") + or_zero("earlier"))
-        self._alerts.upsert(numbered, step)
+        continued = join_lookup(alerts, earlier, ["user_id"], "left")
+        self._alerts.upsert(continued.withColumn("alert_no", F.col("alert_no") + or_zero("earlier")), step)
         still_open.union(held_back).write.parquet(self._undecided.new_folder(step))

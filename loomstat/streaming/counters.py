@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.numbers import finite, or_zero
+from loomstat.functions.times import moment
 from loomstat.operators.joins import join_lookup, with_totals
 from loomstat.operators.ordering import top_k_per_group
 from loomstat.operators.recommend.catalog import MIN_INTERACTIONS
@@ -34,7 +35,9 @@ class ExperimentCounters(StreamJob):
         super().__init__(spark, path)
         self._redelivery_window = redelivery_window
         schema = "test_name string, variant string, impressions bigint, successes bigint"
-        self._counters = KeyedTable(spark, f"{path}/counters", schema, ["test_name", "variant"], _sums("impressions", "successes"))
+        self._counters = KeyedTable(
+            spark, f"{path}/counters", schema, ["test_name", "variant"], _sums("impressions", "successes")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         impressions = stream.where(F.col("test_name").isNotNull()).select(
@@ -46,7 +49,8 @@ class ExperimentCounters(StreamJob):
         )
         if self._redelivery_window is None:
             return impressions.dropDuplicates(["interaction_id"])
-        return impressions.withWatermark("received_at", self._redelivery_window).dropDuplicatesWithinWatermark(["interaction_id"])
+        recent = impressions.withWatermark("received_at", self._redelivery_window)
+        return recent.dropDuplicatesWithinWatermark(["interaction_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if number > self._counters.last_applied():
@@ -67,7 +71,9 @@ class RequestMetrics(StreamJob):
         super().__init__(spark, path)
         measures = ["n_requests", "n_errors", "n_timed", "latency_sum", *LATENCY_BUCKETS]
         columns = ", ".join(f"{name} {'double' if name == 'latency_sum' else 'bigint'}" for name in measures)
-        self._hours = KeyedTable(spark, f"{path}/hours", f"window_start timestamp_ntz, {columns}", ["window_start"], _sums(*measures))
+        self._hours = KeyedTable(
+            spark, f"{path}/hours", f"window_start timestamp_ntz, {columns}", ["window_start"], _sums(*measures)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latency = finite("latency_s")
@@ -88,7 +94,7 @@ class RequestMetrics(StreamJob):
 
 
 class TrendingItems(StreamJob):
-    """The ``k`` most used items of every sliding window. A batch re-ranks only the windows that it touches."""
+    """The ``k`` most used items of every sliding window. A batch re-ranks only the span of windows it touches."""
 
     def __init__(self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours", k: int = 10):
         super().__init__(spark, path)
@@ -115,7 +121,10 @@ class TrendingItems(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._counts.upsert(batch, number)
-        touched = join_lookup(self._counts.read(), self._counts.written_by(number).select("window_start").distinct(), ["window_start"])
+        first, last = self._counts.written_by(number).agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
+            return
+        touched = self._counts.read().where(F.col("window_start").between(moment(first), moment(last)))
         ranked = top_k_per_group(touched, ["window_start"], [F.desc("n_interactions"), "content_id"], self._k)
         self._ranking.upsert(ranked.withColumn("batch", F.lit(number)), number)
 

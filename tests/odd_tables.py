@@ -18,22 +18,57 @@ TEXTS = [
     "Ünï\u0301code\u00a0雲石 🙂 x_1 A",
     "nov riz nov riz nov riz nov",
 ]
-SCRAPED_NUMBERS = [None, "", " 12 ", "1e3", "-.5", "7.", "1,299", "NaN", "1e999", "12\n", "\t3", "٣", "9223372036854775807"]
-GENOTYPE_LINES = ["", " \t", "#x", " #x", "rs1\t01\t5\tAA", "rs1\t1\t00\tAA", "RS1\t1\t5\tAA", "rs1\tmt\t5\tdi \r", "i2\tX\t5\tID"]
+SCRAPED_NUMBERS = [
+    None,
+    "",
+    " 12 ",
+    "1e3",
+    "-.5",
+    "7.",
+    "1,299",
+    "NaN",
+    "1e999",
+    "12\n",
+    "\t3",
+    "٣",
+    "9223372036854775807",
+]
+GENOTYPE_LINES = [
+    "",
+    " \t",
+    "#x",
+    " #x",
+    "rs1\t01\t5\tAA",
+    "rs1\t1\t00\tAA",
+    "RS1\t1\t5\tAA",
+    "rs1\tmt\t5\tdi \r",
+    "i2\tX\t5\tID",
+]
 
 # Per table, the values that replace a tenth of each column.
 PLANTED = {
     "interactions": {
         "user_id": [None],
         "content_id": [None, -3],
-        "created_at": [datetime(2024, 3, 2), datetime(2024, 4, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 9, 6)],
+        "created_at": [
+            datetime(2024, 3, 2),
+            datetime(2024, 4, 1),
+            datetime(2024, 3, 10, 2, 30),
+            datetime(2024, 4, 9, 6),
+        ],
         "is_favorite": [None],
         "rating": [math.nan, 3.5, 5.0],
         "shared_by": [1, -7],
         "test_variant": [None, "unknown", "A"],
         "latency_s": [*NON_FINITE, 0.1, 5.0],
     },
-    "content_catalog": {"title": TEXTS, "description": TEXTS, "category": [None, ""], "like_count": [None, -4], "total_interactions": [None, 0]},
+    "content_catalog": {
+        "title": TEXTS,
+        "description": TEXTS,
+        "category": [None, ""],
+        "like_count": [None, -4],
+        "total_interactions": [None, 0],
+    },
     "product_listings": {
         "product_name": [*TEXTS, "é" * 300],
         "sub_category": [None, ""],
@@ -49,12 +84,19 @@ PLANTED = {
         "bureau_score": [*NON_FINITE, 0.07, 0.29, 1.0, -0.5],
         "response": [None, 2],
     },
-    "housing_blocks": {"longitude": [None, math.nan, 500.0], "median_income": [None, math.nan], "area_type": [None, "", "a,b"]},
+    "housing_blocks": {
+        "longitude": [None, math.nan, 500.0],
+        "median_income": [None, math.nan],
+        "area_type": [None, "", "a,b"],
+    },
     "voted_sentences": {"sentence": TEXTS, "up_votes": [None, 9], "accents": ["unknown", ""], "sense_id": [None, -1]},
     "taggings": {"taggable_type": ["Content ", "content"]},
     "genotype_lines": {"raw_line": GENOTYPE_LINES},
     "marker_panel": {"clinical_json": [None, "[1]", '{"significance": null}', '{"significance": "a\\u00e9\\n"}']},
-    "starred_repos": {"readme": [*TEXTS, "A: 1\n\nA: 2:3\n\n\n: x\n\n Here are\nHere are\nQ: Q: why\n Question:\n"], "topics": [None, [None, "a", "a"]]},
+    "starred_repos": {
+        "readme": [*TEXTS, "A: 1\n\nA: 2:3\n\n\n: x\n\n Here are\nHere are\nQ: Q: why\n Question:\n"],
+        "topics": [None, [None, "a", "a"]],
+    },
     "glyph_images": {
         "class_label": [None, 11],
         "pixels": [None, [], [None] * 784, [0] * 784],
@@ -67,9 +109,18 @@ PLANTED = {
     "orders": {"o_custkey": [None, -1]},
 }
 # Per table, the column in which a third of the rows share one value.
-HOT_COLUMNS = {"interactions": "user_id", "voted_sentences": "sentence", "housing_blocks": "median_age", "embeddings": "embedding"}
+HOT_COLUMNS = {
+    "interactions": "user_id",
+    "voted_sentences": "sentence",
+    "housing_blocks": "median_age",
+    "embeddings": "embedding",
+}
 # The tables that may repeat rows, with the columns that identify a row.
-REPEATABLE = {"interactions": ["interaction_id"], "product_listings": ["listing_id", "crawl"], "starred_repos": ["user_login", "repo_id"]}
+REPEATABLE = {
+    "interactions": ["interaction_id"],
+    "product_listings": ["listing_id", "crawl"],
+    "starred_repos": ["user_login", "repo_id"],
+}
 
 
 def write_odd_tables(source: str, target: Path) -> str:

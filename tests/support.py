@@ -115,7 +115,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     floats_last = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    found, wanted = (sorted(zip(*(side[name].to_pylist() for name in floats_last)), key=_sort_key) for side in (actual, expected))
+    found, wanted = (
+        sorted(zip(*(side[name].to_pylist() for name in floats_last)), key=_sort_key) for side in (actual, expected)
+    )
     for row, other in zip(found, wanted):
         assert row == other or _is_close(row, other), f"{floats_last}: {row} != {other}"
 

@@ -18,7 +18,9 @@ from tests.support import table
 
 
 def evaluate(function, dtype, values):
-    return [row[0] for row in table(f"x {dtype}", *[(value,) for value in values]).select(function(F.col("x"))).collect()]
+    return [
+        row[0] for row in table(f"x {dtype}", *[(value,) for value in values]).select(function(F.col("x"))).collect()
+    ]
 
 
 def assert_maps(function, dtype, cases):
@@ -27,19 +29,27 @@ def assert_maps(function, dtype, cases):
 
 def test_parse_number_takes_only_finite_ascii_decimals():
     accepted = {" 4.5 ": 4.5, "-.5": -0.5, "7.": 7.0, "+1E2": 100.0}
-    refused = dict.fromkeys([None, "", ".", "1,299", "¤9", "NaN", "Infinity", "1e999", "0x1p3", "1d", "\t3", "3\n", "٣"])
+    refused = dict.fromkeys(
+        [None, "", ".", "1,299", "¤9", "NaN", "Infinity", "1e999", "0x1p3", "1d", "\t3", "3\n", "٣"]
+    )
     assert_maps(numbers.parse_number, "string", accepted | refused)
 
 
 def test_parse_whole_number_is_exact_to_64_bits():
     accepted = {"12": 12, "12.0": 12, "1.2e1": 12, "1200e-2": 12, "-0.0": 0, "0e999999999999": 0, " 007 ": 7}
     limits = {"9223372036854775807": 2**63 - 1, "-9.223372036854775808e18": -(2**63)}
-    refused = dict.fromkeys([None, "12.5", "9223372036854775808", "1e19", "1.00000000000000000000001", "1e99999999999", "many"])
+    refused = dict.fromkeys(
+        [None, "12.5", "9223372036854775808", "1e19", "1.00000000000000000000001", "1e99999999999", "many"]
+    )
     assert_maps(numbers.parse_whole_number, "string", accepted | limits | refused)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,20}\.?[0-9]{0,3}(e[+-]?[0-9]{1,2})?", fullmatch=True), min_size=20, max_size=40))
+@given(
+    st.lists(
+        st.from_regex(r"[+-]?[0-9]{1,20}\.?[0-9]{0,3}(e[+-]?[0-9]{1,2})?", fullmatch=True), min_size=20, max_size=40
+    )
+)
 def test_parse_whole_number_agrees_with_exact_arithmetic(texts):
     exact = [Decimal(value) for value in texts]
     wanted = [int(value) if value == int(value) and -(2**63) <= value < 2**63 else None for value in exact]
@@ -53,7 +63,11 @@ def test_parse_date_takes_only_real_padded_days():
 
 def test_time_arithmetic_ignores_summer_time(as_if_huge):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 0, 7)
-    micros = evaluate(lambda x: times.micros_between(times.moment(datetime(2024, 3, 9, 2, 30)), x), "timestamp_ntz", [skipped_in_new_york])
+    micros = evaluate(
+        lambda x: times.micros_between(times.moment(datetime(2024, 3, 9, 2, 30)), x),
+        "timestamp_ntz",
+        [skipped_in_new_york],
+    )
     assert micros == [times.MICROS_PER_DAY + 7]
     moments = [skipped_in_new_york, datetime(1901, 5, 6), None]
     assert evaluate(lambda x: times.from_micros(times.to_micros(x)), "timestamp_ntz", moments) == moments
@@ -62,18 +76,28 @@ def test_time_arithmetic_ignores_summer_time(as_if_huge):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("aZé雲🙂_1 .\n ́", max_size=30), min_size=20, max_size=40))
 def test_tokens_and_chunks_agree_with_python(texts):
-    assert evaluate(text.tokenize, "string", texts) == [regex.findall(r"[\p{L}\p{N}]+", value.lower()) for value in texts]
+    assert evaluate(text.tokenize, "string", texts) == [
+        regex.findall(r"[\p{L}\p{N}]+", value.lower()) for value in texts
+    ]
     chunks = [[value[start : start + 4] for start in range(0, len(value), 4)] for value in texts]
     assert evaluate(lambda x: text.chunk_text(x, 4), "string", texts) == chunks
 
 
 def test_lead_summary_ends_sentences_only_before_white_space():
-    cases = {None: "", " \n": "", "A.b. C!\n\nD? E.": "A.b. C! D?", "One. Two": "One. Two", "A. B. C. D. E": "A. B. C. D."}
+    cases = {
+        None: "",
+        " \n": "",
+        "A.b. C!\n\nD? E.": "A.b. C! D?",
+        "One. Two": "One. Two",
+        "A. B. C. D. E": "A. B. C. D.",
+    }
     assert_maps(text.lead_summary, "string", cases)
 
 
 def test_text_cleaning():
-    assert evaluate(lambda x: text.clean_words(x, ["the"]), "string", ["The café's the 2nd nd"]) == [["cafs", "nd", "nd"]]
+    assert evaluate(
+        lambda x: text.clean_words(x, ["the"]), "string", ["The café's the 2nd nd"]
+    ) == [["cafs", "nd", "nd"]]
     assert_maps(text.normalize_text, "string", {"Don't «STOP»_now": "dont «stop»now"})
     assert_maps(text.fold_accents, "string", {"Üné № ﬁ": "Une No fi", None: None})
     assert_maps(text.strip, "string", {"\t\x0b a b\r\n": "a b", " a": " a"})
@@ -81,9 +105,13 @@ def test_text_cleaning():
 
 def test_templates_and_json():
     row = table("`a.b` int, name string", (1, None))
-    rendered = row.select(text.render_template("{a.b}: {name} {{x}}"), text.row_to_json(["a.b", "name"]), column("a.b")).first()
+    rendered = row.select(
+        text.render_template("{a.b}: {name} {{x}}"), text.row_to_json(["a.b", "name"]), column("a.b")
+    ).first()
     assert tuple(rendered) == ("1: None {x}", '{"a.b":"1","name":"N/A"}', 1)
-    cases = {'{"a": {"b": "\\u00e9"}}': "é"} | dict.fromkeys([None, "{}", '{"a": {"b": 1}}', '{"a": {"b": "x"}', '{"a": "b"}'])
+    cases = {'{"a": {"b": "\\u00e9"}}': "é"} | dict.fromkeys(
+        [None, "{}", '{"a": {"b": 1}}', '{"a": {"b": "x"}', '{"a": "b"}']
+    )
     assert_maps(lambda x: text.json_text(x, "a.b"), "string", cases)
 
 
@@ -103,16 +131,26 @@ def test_paragraph_text():
 def test_array_functions():
     assert evaluate(arrays.softmax, "array<double>", [[1000.0, 1000.0, -1000.0]]) == [[0.5, 0.5, 0.0]]
     assert evaluate(arrays.argmax, "array<double>", [[1.0, 2.0 - 1e-12, 2.0], None]) == [1, None]
-    assert evaluate(lambda x: arrays.cosine(x, F.lit([3.0, 4.0])), "array<double>", [[4.0, 3.0], [0.0, 0.0], None]) == [0.96, 0, 0]
-    assert evaluate(lambda x: arrays.normalize_array(x, 10, 0.5, 0.5), "array<double>", [[0.0, 10.0, math.nan, None]]) == [[-1, 1, 0, 0]]
+    assert evaluate(
+        lambda x: arrays.cosine(x, F.lit([3.0, 4.0])), "array<double>", [[4.0, 3.0], [0.0, 0.0], None]
+    ) == [0.96, 0, 0]
+    assert evaluate(
+        lambda x: arrays.normalize_array(x, 10, 0.5, 0.5), "array<double>", [[0.0, 10.0, math.nan, None]]
+    ) == [[-1, 1, 0, 0]]
     vectors = [[1.0, 2.0], [1.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], None]
     assert evaluate(lambda x: arrays.is_finite_vector(x, 2), "array<float>", vectors) == [True] + [False] * 5
 
 
 def test_tails_match_published_critical_values():
-    assert evaluate(lambda x: tails.chi_square_tail(x, F.lit(10)), "double", [18.307038, 0.0, 500.0]) == pytest.approx([0.05, 1, 0])
-    assert evaluate(lambda x: tails.student_two_sided(x, F.lit(4)), "double", [-2.776445, 0.0]) == pytest.approx([0.05, 1])
-    assert evaluate(lambda x: tails.student_two_sided(x, F.lit(10**9)), "double", [1.959964]) == pytest.approx([0.05], rel=1e-5)
+    assert evaluate(
+        lambda x: tails.chi_square_tail(x, F.lit(10)), "double", [18.307038, 0.0, 500.0]
+    ) == pytest.approx([0.05, 1, 0])
+    assert evaluate(
+        lambda x: tails.student_two_sided(x, F.lit(4)), "double", [-2.776445, 0.0]
+    ) == pytest.approx([0.05, 1])
+    assert evaluate(
+        lambda x: tails.student_two_sided(x, F.lit(10**9)), "double", [1.959964]
+    ) == pytest.approx([0.05], rel=1e-5)
     assert evaluate(tails.normal_two_sided, "double", [2.5758293, None]) == [pytest.approx(0.01), None]
     assert evaluate(tails.kolmogorov_tail, "double", [1.3580986, 0.16, 0.0, 9.0]) == pytest.approx([0.05, 1, 1, 0])
 

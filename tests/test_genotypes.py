@@ -3,24 +3,44 @@
 import pandas as pd
 
 from loomstat.operators import genotypes
-from loomstat.plans.genotypes.cohort import genotype_trait_report, genotype_validation_report, load_genotype_files, trait_findings
+from loomstat.plans.genotypes.cohort import (
+    genotype_trait_report,
+    genotype_validation_report,
+    load_genotype_files,
+    trait_findings,
+)
 from tests.support import report_rows, rows_of, table
 
 MARKERS = "marker_id int, category string, trait string, rsid string, allele string, weight double"
 
 
 def test_every_data_line_is_loaded_or_quarantined(spark, tmp_path):
-    lines = ["# comment", " \t", *(f"rs1\t1\t5\t{genotype}" for genotype in ("AG", "--", "DI", " ag\r", "ID", "AGT")), "rs1\t23\t0\tZ", "rs1"]
+    lines = [
+        "# comment",
+        " \t",
+        *(f"rs1\t1\t5\t{genotype}" for genotype in ("AG", "--", "DI", " ag\r", "ID", "AGT")),
+        "rs1\t23\t0\tZ",
+        "rs1",
+    ]
     (tmp_path / "sample_4.txt").write_text("\n".join(lines))
     calls = load_genotype_files(spark, f"{tmp_path}/sample_4.txt", f"{tmp_path}/out")
     assert rows_of(calls) == [(4, "rs1", "1", 5, genotype) for genotype in ("--", "AG", "AG", "DI")]
-    assert sorted(pd.read_parquet(tmp_path / "out/status=quarantined").reason) == ["chromosome", "fields", "genotype", "genotype"]
+    assert sorted(pd.read_parquet(tmp_path / "out/status=quarantined").reason) == [
+        "chromosome",
+        "fields",
+        "genotype",
+        "genotype",
+    ]
 
 
 def test_trait_scores_worked_case(either_size):
     markers = table(MARKERS, (1, "c", "t", "rs1", "A", 1.0), (2, "c", "t", "rs2", "T", 0.8))
     read = [(1, 1, "rs1", "AA"), (1, 2, "rs2", "CC"), (2, 1, "rs2", "--"), (2, 2, "rs2", "TT"), (2, 3, "rs1", "AA")]
-    scores = genotypes.trait_scores(table("sample_id int", 1, 2, 3), table("sample_id int, line_no int, rsid string, genotype string", *read), markers)
+    scores = genotypes.trait_scores(
+        table("sample_id int", 1, 2, 3),
+        table("sample_id int, line_no int, rsid string, genotype string", *read),
+        markers,
+    )
     assert rows_of(scores.drop("category", "trait")) == [
         (1, 2, 0.5, "Moderate Risk", "High", ["rs1:AA:2", "rs2:CC:0"]),
         (2, 1, 0.5, "Moderate Risk", "Moderate", ["rs1:AA:2"]),
@@ -31,12 +51,23 @@ def test_trait_scores_worked_case(either_size):
 def test_the_report_has_one_record_per_sample(spark, small_dir, tmp_path):
     scores = genotype_trait_report(spark, small_dir, str(tmp_path))
     records, validation = report_rows(tmp_path / "samples"), genotype_validation_report(spark, small_dir).collect()
-    assert {record["sample_id"]: record["n_variants"] for record in records} == {row.sample_id: row.n_lines - row.n_invalid for row in validation}
-    assert sum(len(record["traits"]) for record in records) == scores.count() and all(record["findings"] for record in records)
+    assert {record["sample_id"]: record["n_variants"] for record in records} == {
+        row.sample_id: row.n_lines - row.n_invalid for row in validation
+    }
+    assert (
+        sum(len(record["traits"]) for record in records) == scores.count()
+        and all(record["findings"] for record in records)
+    )
     assert len(report_rows(tmp_path / "quarantine")) == sum(row.n_invalid for row in validation)
 
 
 def test_findings_follow_the_callers_rules(spark, small_dir):
     marker = spark.read.parquet(f"{small_dir}/marker_panel.parquet").where("panel = 'trait'").first()
-    rules = table(genotypes.RULE_SCHEMA, (marker.category, marker.trait, "always", ">=", 0.0, None), (marker.category, marker.trait, "never", ">", None, marker.trait))
-    assert rows_of(trait_findings(spark, small_dir, rules).select("trait", "finding").distinct()) == [(marker.trait, "always")]
+    rules = table(
+        genotypes.RULE_SCHEMA,
+        (marker.category, marker.trait, "always", ">=", 0.0, None),
+        (marker.category, marker.trait, "never", ">", None, marker.trait),
+    )
+    assert rows_of(
+        trait_findings(spark, small_dir, rules).select("trait", "finding").distinct()
+    ) == [(marker.trait, "always")]

@@ -19,14 +19,23 @@ def test_summary_worked_case():
 
 
 def test_a_hub_a_clique_and_a_lone_loop(either_size):
-    nodes = graph.clustering_coefficients(edges(*((0, leaf) for leaf in range(1, 500)), *combinations(range(1, 6), 2), (900, 900)))
-    assert rows_of(nodes.where("node IN (0, 1, 6, 900)")) == [(0, 499, False, 10, 20 / 499 / 498), (1, 5, False, 10, 1), (6, 1, False, 0, 0), (900, 0, True, 0, 0)]
+    nodes = graph.clustering_coefficients(
+        edges(*((0, leaf) for leaf in range(1, 500)), *combinations(range(1, 6), 2), (900, 900))
+    )
+    assert rows_of(nodes.where("node IN (0, 1, 6, 900)")) == [
+        (0, 499, False, 10, 20 / 499 / 498),
+        (1, 5, False, 10, 1),
+        (6, 1, False, 0, 0),
+        (900, 0, True, 0, 0),
+    ]
 
 
 def test_components_of_long_shuffled_chains():
     nodes = random.Random(0).sample(range(-300, 300), 600)
     chains = [nodes[:400], nodes[400:599], nodes[599:] * 2]
-    found = graph.connected_components(edges(*(link for chain in chains for link in pairwise(chain))).repartition(7), batch_edges=1)
+    found = graph.connected_components(
+        edges(*(link for chain in chains for link in pairwise(chain))).repartition(7), batch_edges=1
+    )
     assert rows_of(found) == sorted((node, min(chain), len(set(chain)), 3) for chain in chains for node in set(chain))
 
 

@@ -10,7 +10,9 @@ from tests.support import AS_IF_HUGE, assert_same_rows, run_all, run_sql, sessio
 
 
 def required_arguments(job):
-    return [name for name, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty]
+    return [
+        name for name, parameter in inspect.signature(job).parameters.items() if parameter.default is parameter.empty
+    ]
 
 
 JOBS = {name: job for name, job in all_jobs().items() if required_arguments(job) == ["spark", "data_dir"]}

@@ -12,7 +12,12 @@ from loomstat.operators.models.regression import estimate_treatment_effect, logi
 from loomstat.operators.models.softmax import softmax_regression
 from loomstat.plans.credit.applicants import CORE_NUMBERS
 from loomstat.plans.credit.exploration import treatment_effect
-from loomstat.plans.credit.scores import LOGISTIC_MODELS, applicant_probabilities, logistic_coefficients, logistic_cutoff_study
+from loomstat.plans.credit.scores import (
+    LOGISTIC_MODELS,
+    applicant_probabilities,
+    logistic_coefficients,
+    logistic_cutoff_study,
+)
 from loomstat.plans.housing import exploration, models
 from loomstat.plans.housing.blocks import NUMBERS
 from tests.support import frame_of, report_rows, rows_of, sample_frame, table
@@ -48,12 +53,20 @@ def softmax_gradient(weights, x, y, c):
 
 def test_logistic_coefficients(spark, medium_dir):
     found = frame_of(logistic_coefficients(spark, medium_dir), "model").set_index(["model", "term"])
-    scored = frame_of(applicant_probabilities(spark, medium_dir), "obs_id").merge(sample_frame(medium_dir, "credit_applicants"))
+    scored = frame_of(applicant_probabilities(spark, medium_dir), "obs_id").merge(
+        sample_frame(medium_dir, "credit_applicants")
+    )
     for model, names in LOGISTIC_MODELS.items():
         weights, errors, _, _ = fitted_logistic(medium_dir, names)
         terms = found.loc[model].loc[["intercept", *names]]
-        assert np.allclose(terms[["estimate", "std_error", "z_value"]].T, [weights, errors, weights / errors], rtol=1e-7, atol=0)
-        assert np.allclose(scored[f"{model}_probability"], 1 / (1 + np.exp(-with_intercept(scored[list(names)]) @ weights)), equal_nan=True)
+        assert np.allclose(
+            terms[["estimate", "std_error", "z_value"]].T, [weights, errors, weights / errors], rtol=1e-7, atol=0
+        )
+        assert np.allclose(
+            scored[f"{model}_probability"],
+            1 / (1 + np.exp(-with_intercept(scored[list(names)]) @ weights)),
+            equal_nan=True,
+        )
 
 
 @pytest.mark.parametrize(
@@ -75,10 +88,16 @@ def test_cutoff_study(spark, medium_dir, tmp_path):
         good, bad = p[y == 1], p[y == 0]
         costs = [4 * (bad > cutoff / 100).sum() + (good <= cutoff / 100).sum() for cutoff in range(101)]
         youden = max((good > cutoff).mean() - (bad > cutoff).mean() for cutoff in p)
-        assert (row.n, row.auc, row.youden) == pytest.approx((len(y), (np.sign(good[:, None] - bad).mean() + 1) / 2, youden))
+        assert (row.n, row.auc, row.youden) == pytest.approx(
+            (len(y), (np.sign(good[:, None] - bad).mean() + 1) / 2, youden)
+        )
         assert (good > row.best_cutoff).mean() - (bad > row.best_cutoff).mean() == pytest.approx(youden)
-        assert row[5:] == pytest.approx((((p > 0.7) == y).mean(), (good > 0.7).mean(), (bad <= 0.7).mean(), min(costs), np.argmin(costs) / 100))
-    assert [len(report_rows(tmp_path / name)) for name in ("coefficients", "cutoff_costs", "model_measures")] == [9, 202, 3]
+        assert row[5:] == pytest.approx(
+            (((p > 0.7) == y).mean(), (good > 0.7).mean(), (bad <= 0.7).mean(), min(costs), np.argmin(costs) / 100)
+        )
+    assert [
+        len(report_rows(tmp_path / name)) for name in ("coefficients", "cutoff_costs", "model_measures")
+    ] == [9, 202, 3]
 
 
 def test_treatment_effect(spark, medium_dir):
@@ -94,7 +113,9 @@ def test_treatment_effect(spark, medium_dir):
 
 
 def test_polynomial_fits(spark, small_dir, either_size):
-    blocks = sample_frame(small_dir, "housing_blocks").dropna(subset=["area_type", "median_income", "median_house_value"])
+    blocks = sample_frame(small_dir, "housing_blocks").dropna(
+        subset=["area_type", "median_income", "median_house_value"]
+    )
     for row in models.polynomial_fits(spark, small_dir).collect():
         x, y = blocks[blocks.area_type == row.area_type][["median_income", "median_house_value"]].to_numpy().T
         fit = np.polynomial.Polynomial.fit(x, y, row.degree).convert()
@@ -102,7 +123,9 @@ def test_polynomial_fits(spark, small_dir, either_size):
 
 
 def test_polynomials_need_spare_points_and_survive_large_offsets():
-    line, parabola = rows_of(fit_polynomials(table("x double, y double", *((1e8 + x, 2 * x) for x in (0, 1, 1, 2))), "x", "y"))
+    line, parabola = rows_of(
+        fit_polynomials(table("x double, y double", *((1e8 + x, 2 * x) for x in (0, 1, 1, 2))), "x", "y")
+    )
     assert line == pytest.approx((1, 4, -2e8, 2, 0, 0)) and parabola == (2, 4, None, None, None, None)
 
 
@@ -110,7 +133,10 @@ def test_polynomials_need_spare_points_and_survive_large_offsets():
 def test_one_pass_descent_equals_a_pass_per_step(steps, rate):
     x = np.random.default_rng(0).uniform(-3, 2, 500)
     y = 7 * np.sign(x + 0.5)
-    history = frame_of(fit_curves(table("x double, y double", *zip(x, y), (np.nan, 1)), "x", "y", steps=steps, learning_rate=rate), "step")
+    history = frame_of(
+        fit_curves(table("x double, y double", *zip(x, y), (np.nan, 1)), "x", "y", steps=steps, learning_rate=rate),
+        "step",
+    )
     x, y = x / np.abs(x).max(), y / 7
     for model, found in history.groupby("model"):
         inputs, parameters, wanted = np.stack([x, x * x * (model == "quadratic"), x**0]), np.zeros(3), []
@@ -125,7 +151,9 @@ def test_descent_recovers_from_steps_that_overshoot():
     def objective(points):
         return np.sqrt(1 + points**2).sum(axis=1), points / np.sqrt(1 + points**2), (1 + points**2) ** -1.5
 
-    assert np.allclose([search.trial for search in minimize_together(objective, np.array([[3.0, -2], [0.5, 9]]), 1e-8, 200)], 0)
+    assert np.allclose(
+        [search.trial for search in minimize_together(objective, np.array([[3.0, -2], [0.5, 9]]), 1e-8, 200)], 0
+    )
 
 
 @pytest.mark.parametrize("n_features", [2, 200], ids=["newton", "quasi-newton"])
@@ -133,15 +161,23 @@ def test_softmax_regression_reaches_the_optimum(n_features):
     random = np.random.default_rng(0)
     y = random.integers(3, size=150)
     x = random.normal(size=(150, n_features)) / np.sqrt(n_features) + np.eye(3, n_features)[y]
-    model = softmax_regression(table("features array<double>, y bigint", *zip(x.tolist(), y * 10)), "y", n_features, c=0.5)
+    model = softmax_regression(
+        table("features array<double>, y bigint", *zip(x.tolist(), y * 10)), "y", n_features, c=0.5
+    )
     assert model.classes == [0, 10, 20]
     assert np.abs(softmax_gradient(model.weights, np.column_stack([x, np.ones(150)]), y, 0.5)).max() < 0.02
 
 
 def test_grid_search_matches_separate_fits(spark, medium_dir, tmp_path):
     found = frame_of(models.softmax_grid_search(spark, medium_dir, str(tmp_path)), "trial", "fold")
-    blocks = sample_frame(medium_dir, "housing_blocks").dropna(subset=["area_type", *models.AREA_FEATURES]).sort_values("block_id")
-    x, y = np.column_stack([standardized(blocks[list(models.AREA_FEATURES)]), np.ones(len(blocks))]), pd.factorize(blocks.area_type)[0]
+    blocks = (
+        sample_frame(medium_dir, "housing_blocks")
+        .dropna(subset=["area_type", *models.AREA_FEATURES])
+        .sort_values("block_id")
+    )
+    x, y = np.column_stack(
+        [standardized(blocks[list(models.AREA_FEATURES)]), np.ones(len(blocks))]
+    ), pd.factorize(blocks.area_type)[0]
     is_test = blocks.block_id % 5 == 0
     fold = np.where(is_test, -1, blocks.groupby(["area_type", is_test]).cumcount() % 5)
 
@@ -153,7 +189,9 @@ def test_grid_search_matches_separate_fits(spark, medium_dir, tmp_path):
         return ((x[fold == out] @ weights.T).argmax(axis=1) == y[fold == out]).mean()
 
     for row in found.iloc[::7].itertuples():
-        assert (row.n_rows, row.accuracy) == pytest.approx(((fold == row.fold).sum(), held_out_accuracy(row.c, row.fold)), abs=0.004)
+        assert (row.n_rows, row.accuracy) == pytest.approx(
+            ((fold == row.fold).sum(), held_out_accuracy(row.c, row.fold)), abs=0.004
+        )
     best = found[found.is_best].iloc[0]
     assert best.trial == found.groupby("trial").accuracy.mean().idxmax()
     assert best.test_accuracy == pytest.approx(held_out_accuracy(best.c, -1), abs=0.004)
@@ -183,8 +221,14 @@ def test_clusters_are_a_good_fixed_point(spark, medium_dir, tmp_path):
         return (distances(labels).min(axis=1) ** 2).sum()
 
     own = distances(found.cluster)
-    assert found.cluster.unique().tolist() == [0, 1, 2] and (found.cluster_size == found.groupby("cluster").cluster.transform("size")).all()
-    assert np.allclose(found.distance, own[found.index, found.cluster]) and (own.argmin(axis=1) == found.cluster).mean() > 0.995
+    assert (
+        found.cluster.unique().tolist() == [0, 1, 2]
+        and (found.cluster_size == found.groupby("cluster").cluster.transform("size")).all()
+    )
+    assert (
+        np.allclose(found.distance, own[found.index, found.cluster])
+        and (own.argmin(axis=1) == found.cluster).mean() > 0.995
+    )
     assert (found.distance**2).sum() < 1.02 * min(map(converged_cost, range(10)))
     assert len(report_rows(tmp_path / "centres")) == 27
 
@@ -198,8 +242,14 @@ def test_clusters_find_rare_points_and_never_split_copies():
 def test_isolation_forest_flags_the_fringe(spark, medium_dir):
     found = frame_of(exploration.isolation_forest_anomalies(spark, medium_dir), "block_id")
     remoteness = np.linalg.norm(standardized(complete_blocks(medium_dir)), axis=1)
-    assert found.is_anomaly.sum() == len(found) // 10 and found.score[found.is_anomaly].min() >= found.score[~found.is_anomaly].max()
-    assert found.score.between(0.2, 0.9).all() and remoteness[found.is_anomaly].mean() > 1.5 * remoteness[~found.is_anomaly].mean()
+    assert (
+        found.is_anomaly.sum() == len(found) // 10
+        and found.score[found.is_anomaly].min() >= found.score[~found.is_anomaly].max()
+    )
+    assert (
+        found.score.between(0.2, 0.9).all()
+        and remoteness[found.is_anomaly].mean() > 1.5 * remoteness[~found.is_anomaly].mean()
+    )
 
 
 def test_identical_points_are_not_isolated():

@@ -20,13 +20,18 @@ def assert_gradients_match_differences(loss_and_gradients, shapes):
     for index, gradient in enumerate(loss_and_gradients(weights)[1]):
         nudge = 1e-6 * random.normal(size=weights[index].shape)
         rows, gradient = gradient if isinstance(gradient, RowGradient) else (..., gradient)
-        higher, lower = (loss_and_gradients([*weights[:index], weights[index] + sign * nudge, *weights[index + 1 :]])[0] for sign in (1, -1))
+        higher, lower = (
+            loss_and_gradients([*weights[:index], weights[index] + sign * nudge, *weights[index + 1 :]])[0]
+            for sign in (1, -1)
+        )
         assert (higher - lower) / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-5)
 
 
 def test_perceptron_gradients():
     x = np.random.default_rng(1).normal(size=(6, 4))
-    assert_gradients_match_differences(lambda weights: perceptron_gradients(weights, x, np.arange(6) % 3), [(4, 5), 5, (5, 3), 3])
+    assert_gradients_match_differences(
+        lambda weights: perceptron_gradients(weights, x, np.arange(6) % 3), [(4, 5), 5, (5, 3), 3]
+    )
 
 
 def test_recurrent_gradients():
@@ -36,7 +41,9 @@ def test_recurrent_gradients():
 
 
 def test_the_recurrent_model_learns_to_remember(spark, tmp_path):
-    texts = spark.range(2400).select("id", F.array(F.lit(0), F.col("id") % 4 + 2, F.lit(1), F.col("id") % 4 + 2).alias("token_ids"))
+    texts = spark.range(2400).select(
+        "id", F.array(F.lit(0), F.col("id") % 4 + 2, F.lit(1), F.col("id") % 4 + 2).alias("token_ids")
+    )
     embedding = np.random.default_rng(0).normal(size=(6, 8)).astype(np.float32)
     trained = text_networks.train_next_token_model(texts, "id", embedding, Schedule(4, 32, 0.03), n_hidden=16)
     trained.save(spark, f"{tmp_path}/weights")
@@ -57,7 +64,9 @@ def test_fine_tuned_classifier_beats_the_majority_class(spark, medium_dir, tmp_p
     assert (held_out.predicted == held_out.up_votes).mean() > held_out.up_votes.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize(("job", "least"), [(classifiers.image_linear_probe, 0.85), (classifiers.image_mlp_classifier, 0.75)])
+@pytest.mark.parametrize(
+    ("job", "least"), [(classifiers.image_linear_probe, 0.85), (classifiers.image_mlp_classifier, 0.75)]
+)
 def test_image_classifiers_on_held_out_images(spark, medium_dir, tmp_path, job, least):
     labelled = frame_of(job(spark, medium_dir, str(tmp_path)), "image_id").dropna()
     accuracy = (labelled.predicted == labelled.class_label).mean()
@@ -66,7 +75,9 @@ def test_image_classifiers_on_held_out_images(spark, medium_dir, tmp_path, job,
 
 
 def test_extracted_features_separate_the_classes(spark, medium_dir):
-    extracted = frame_of(classifiers.image_feature_extraction(spark, medium_dir), "image_id").merge(sample_frame(medium_dir, "glyph_images"))
+    extracted = frame_of(
+        classifiers.image_feature_extraction(spark, medium_dir), "image_id"
+    ).merge(sample_frame(medium_dir, "glyph_images"))
     assert (extracted.embedding.isna() == extracted.error.notna()).all()
     train, test = (part for _, part in extracted.dropna(subset=["embedding", "class_label"]).groupby("is_test"))
     means = np.stack(train.groupby("class_label").embedding.apply(lambda vectors: np.stack(vectors).mean(axis=0)))
@@ -80,7 +91,9 @@ def test_a_failing_row_costs_only_itself():
 
     rows = table("id int, x int", *enumerate([1, 2, 0, None, 4, 0, 5])).coalesce(1)
     failure = "ZeroDivisionError: division by zero"
-    wanted = list(zip(range(7), [1, 0.5, None, None, 0.25, None, 0.2], [None, None, failure, None, None, failure, None]))
+    wanted = list(
+        zip(range(7), [1, 0.5, None, None, 0.25, None, 0.2], [None, None, failure, None, None, failure, None])
+    )
     for batch_rows in (1, 4, 100):
         assert rows_of(hooks.batch_inference(rows, "x", lambda: invert, "y", "double", batch_rows)) == wanted
 
@@ -91,5 +104,7 @@ def test_a_model_that_returns_too_few_results_is_an_error():
 
 
 def test_map_column():
-    mapped = hooks.map_column(table("word string", "Straße", None), "word", lambda words: words.str.casefold(), "folded", "string")
+    mapped = hooks.map_column(
+        table("word string", "Straße", None), "word", lambda words: words.str.casefold(), "folded", "string"
+    )
     assert rows_of(mapped) == [(None, None), ("Straße", "strasse")]

@@ -13,7 +13,14 @@ from loomstat.plans.quality.processing import run_processing
 from loomstat.plans.quality.reports import report_dataset
 from tests.support import report_rows, rows_of
 
-SOURCE = "id,x,kind,day\n1,1,a,2024-01-01\n2,1,a,2024-01-01\n3,3,,2024-01-02\n4,,b,2024-01-03\n5,5,a,2024-01-04\n6,900,b,2024-01-07\n"
+SOURCE = """id,x,kind,day
+1,1,a,2024-01-01
+2,1,a,2024-01-01
+3,3,,2024-01-02
+4,,b,2024-01-03
+5,5,a,2024-01-04
+6,900,b,2024-01-07
+"""
 
 
 @pytest.fixture
@@ -43,7 +50,13 @@ def test_a_stopped_run_resumes_without_redoing_steps(spark, configure, tmp_path)
         run_processing(spark, config, {"note": note})
     resumed, repeated = (rows_of(run_processing(spark, config, {"note": note}).drop("day")) for _ in range(2))
     assert calls == ["early", "late", "late"] and len(list((tmp_path / "output").iterdir())) == 1
-    assert resumed == repeated == [(1, 2, 0, "a"), (3, 1, 2 / 7, "a"), (4, 1, 3 / 7, "b"), (5, 1, 4 / 7, "a"), (6, 1, 1, "b")]
+    assert resumed == repeated == [
+        (1, 2, 0, "a"),
+        (3, 1, 2 / 7, "a"),
+        (4, 1, 3 / 7, "b"),
+        (5, 1, 4 / 7, "a"),
+        (6, 1, 1, "b"),
+    ]
     report = json.loads(next(tmp_path.glob("work/*-write-*/*/report.json")).read_text())
     assert (report["n_rows"], len(report["finished_steps"]), report["statistics"][0]["max_value"]) == (5, 8, 1)
 
@@ -56,7 +69,11 @@ def test_the_other_steps_and_a_plugin_named_in_the_file(spark, configure):
         {"split": {"train_share": 1.0}},
     ]
     result = run_processing(spark, configure(*steps, plugins={"split": "loomstat.operators.sampling:split_random"}))
-    assert rows_of(result, "id", "x_x", "kind_code", "day_day_of_week", "is_train") == [(1, 1, 0, 0, True), (2, 1, 0, 0, True), *[(5, 25, 0, 3, True)] * 2]
+    assert rows_of(result, "id", "x_x", "kind_code", "day_day_of_week", "is_train") == [
+        (1, 1, 0, 0, True),
+        (2, 1, 0, 0, True),
+        *[(5, 25, 0, 3, True)] * 2,
+    ]
 
 
 def test_bad_configurations_are_refused_before_any_work(spark, configure, tmp_path):
@@ -74,11 +91,22 @@ def test_the_saved_report_adds_the_model_sections(spark, tmp_path):
     label = F.when(F.col("id") < 5, "rare").when(x < 5, "low").otherwise("high")
     columns = {"x": x, "twice": F.when(F.col("id") >= 6, 2 * x), "name": F.concat(F.lit("n"), "id"), "label": label}
     spark.range(100).withColumns(columns).write.parquet(f"{tmp_path}/data")
-    returned = {row[:2]: row[2] for row in rows_of(report_dataset(spark, f"{tmp_path}/data", "parquet", str(tmp_path), "label").drop("dataset"))}
-    flags = [("x|twice", "correlation"), ("twice", "high_missing"), ("name", "high_cardinality"), ("label", "class_imbalance")]
+    returned = {
+        row[:2]: row[2]
+        for row in rows_of(report_dataset(spark, f"{tmp_path}/data", "parquet", str(tmp_path), "label").drop("dataset"))
+    }
+    flags = [
+        ("x|twice", "correlation"),
+        ("twice", "high_missing"),
+        ("name", "high_cardinality"),
+        ("label", "class_imbalance"),
+    ]
     assert [returned[flag] for flag in flags] == pytest.approx([1] * 4) and returned["*", "columns"] == 4
     added = [row for row in report_rows(tmp_path / "report") if (row["subject"], row["metric"]) not in returned]
-    totals = {metric: sum(row["value"] for row in added if row["metric"] == metric) for metric in {row["metric"] for row in added}}
+    totals = {
+        metric: sum(row["value"] for row in added if row["metric"] == metric)
+        for metric in {row["metric"] for row in added}
+    }
     assert totals == pytest.approx({"importance": 1, "variance_ratio": 1, "size": 94})
 
 

@@ -63,19 +63,33 @@ def test_all_users_are_served_from_the_saved_model(spark, medium_dir, trained):
     for user, own in lists.groupby("user_id"):
         if user in histories:
             boosted = base * np.where(base.index.isin(histories[user]), 1.2, 1)
-            assert own.content_id.tolist() == boosted.nlargest(10).index.tolist() and set(own.source) == {"personalized"}
+            assert (
+                own.content_id.tolist() == boosted.nlargest(10).index.tolist() and set(own.source) == {"personalized"}
+            )
         else:
-            assert len(pool & set(own.content_id)) == 10 and own.score.is_monotonic_decreasing and set(own.source) == {"cold_start"}
+            assert (
+                len(pool & set(own.content_id)) == 10
+                and own.score.is_monotonic_decreasing
+                and set(own.source) == {"cold_start"}
+            )
 
 
 def test_a_boost_can_lift_or_sink_a_familiar_item(either_size):
     scores = table(SCORES, (1, 0.5), (2, 0.55), (3, -1.0), (4, -1.1))
     lists = ranking.personalized_lists(scores, table(PAIRS, (7, 1), (7, 3), (7, 99)), k=3)
-    assert rows_of(lists, "list_name", "rank", "content_id") == [("boosted", 1, 1), ("boosted", 2, 2), ("boosted", 3, 4), ("unseen", 1, 2), ("unseen", 2, 4)]
+    assert rows_of(lists, "list_name", "rank", "content_id") == [
+        ("boosted", 1, 1),
+        ("boosted", 2, 2),
+        ("boosted", 3, 4),
+        ("unseen", 1, 2),
+        ("unseen", 2, 4),
+    ]
 
 
 def test_cold_start_draws_every_subset_equally_often(spark):
-    lists = ranking.cold_start_lists(table(SCORES, *((item, -item) for item in range(19))), spark.range(3000).toDF("user_id"), k=2)
+    lists = ranking.cold_start_lists(
+        table(SCORES, *((item, -item) for item in range(19))), spark.range(3000).toDF("user_id"), k=2
+    )
     drawn = Counter(frame_of(lists, "user_id", "rank").groupby("user_id").content_id.agg(tuple))
     assert drawn == pytest.approx(dict.fromkeys(combinations(range(4), 2), 500), rel=0.15)
 
@@ -95,12 +109,18 @@ def test_long_lists_are_paired_in_blocks(either_size):
     likes = {1: range(60), 2: range(0, 90, 7), 3: [5], 4: [7, 14]}
     pairs = table(PAIRS, *((user, item) for user, items in likes.items() for item in items))
     wanted = Counter(pair for items in likes.values() for pair in combinations(items, 2))
-    assert rows_of(affinity.cooccurrence_counts(pairs, block_size=8)) == sorted((*pair, n) for pair, n in wanted.items())
+    assert rows_of(affinity.cooccurrence_counts(pairs, block_size=8)) == sorted(
+        (*pair, n) for pair, n in wanted.items()
+    )
 
 
 def test_support_is_counted_exactly(spark):
-    baskets = spark.range(100).select("id", F.explode(F.when(F.col("id") < 7, F.lit([-1, -2])).otherwise(F.array("id"))).alias("item"))
-    assert rows_of(affinity.mine_rules(baskets, "id", "item", 0.07), "antecedent", "consequent", "n_baskets") == [([-2], [-1], 7), ([-1], [-2], 7)]
+    baskets = spark.range(100).select(
+        "id", F.explode(F.when(F.col("id") < 7, F.lit([-1, -2])).otherwise(F.array("id"))).alias("item")
+    )
+    assert rows_of(
+        affinity.mine_rules(baskets, "id", "item", 0.07), "antecedent", "consequent", "n_baskets"
+    ) == [([-2], [-1], 7), ([-1], [-2], 7)]
 
 
 def test_rule_mining_stops_before_an_explosion(spark, monkeypatch):
@@ -114,13 +134,17 @@ def test_embeddings_come_close_to_the_best_possible(spark, medium_dir, cooccurre
     found = frame_of(similarity.item_embeddings(spark, medium_dir, str(tmp_path)), "content_id")
     vectors = np.stack(found.vector)
     loss = ((vectors @ vectors.T - matrix) ** 2).sum()
-    assert found.content_id.tolist() == items.tolist() and found.n_partners.tolist() == (matrix > 0).sum(axis=1).tolist()
+    assert (
+        found.content_id.tolist() == items.tolist() and found.n_partners.tolist() == (matrix > 0).sum(axis=1).tolist()
+    )
     assert vectors.shape[1] == 50 and (matrix**2).sum() - loss > 0.9 * (np.linalg.eigvalsh(matrix)[-50:] ** 2).sum()
     assert report_rows(tmp_path / "losses")[-1]["loss"] == pytest.approx(loss)
 
 
 def test_embeddings_of_fewer_items_than_dimensions():
-    vectors = np.stack(frame_of(factorize(table("item_a int, item_b int, n_users int", (1, 2, 4))).vectors, "content_id").vector)
+    vectors = np.stack(
+        frame_of(factorize(table("item_a int, item_b int, n_users int", (1, 2, 4))).vectors, "content_id").vector
+    )
     assert np.allclose(vectors @ vectors.T, 2)
 
 
@@ -128,5 +152,9 @@ def test_similar_items_are_liked_together(spark, medium_dir, cooccurrence):
     items, matrix = cooccurrence
     found = frame_of(similarity.similar_items_from_ratings(spark, medium_dir), "content_id", "rank")
     listed = matrix[np.searchsorted(items, found.content_id), np.searchsorted(items, found.similar_id)]
-    assert len(found) == 10 * len(items) and (found.content_id != found.similar_id).all() and listed.mean() > 3 * matrix.mean()
+    assert (
+        len(found) == 10 * len(items)
+        and (found.content_id != found.similar_id).all()
+        and listed.mean() > 3 * matrix.mean()
+    )
     assert found.equals(found.sort_values(["content_id", "similarity", "similar_id"], ascending=[True, False, True]))

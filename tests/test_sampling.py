@@ -16,18 +16,25 @@ from tests.support import frame_of, rows_of, sample_frame
 
 @pytest.fixture
 def labelled(spark):
-    return spark.range(101).withColumn("label", F.when(F.col("id") < 10, "rare").when(F.col("id") < 100, "common").otherwise("lone"))
+    return spark.range(101).withColumn(
+        "label", F.when(F.col("id") < 10, "rare").when(F.col("id") < 100, "common").otherwise("lone")
+    )
 
 
 def test_splits_have_exact_sizes_whatever_the_row_order(labelled, either_size):
     stratified = sampling.split_stratified(labelled, "id", "label", 0.7)
     assert rows_of(stratified.where("is_train").groupBy("label").count()) == [("common", 63), ("lone", 1), ("rare", 7)]
-    assert rows_of(stratified) == rows_of(sampling.split_stratified(labelled.orderBy(F.desc("id")).repartition(5), "id", "label", 0.7))
+    assert rows_of(stratified) == rows_of(
+        sampling.split_stratified(labelled.orderBy(F.desc("id")).repartition(5), "id", "label", 0.7)
+    )
     assert sampling.split_exact(labelled, "id", 0.7).where("is_train").count() == 70
 
 
 def test_ordered_split_and_folds(labelled, either_size):
-    assert [split for _, split in rows_of(sampling.split_ordered(labelled, "id"), "id", "split")] == ["train"] * 70 + ["validation"] * 10 + ["test"] * 21
+    assert (
+        [split for _, split in rows_of(sampling.split_ordered(labelled, "id"), "id", "split")]
+        == ["train"] * 70 + ["validation"] * 10 + ["test"] * 21
+    )
     folds = [fold for _, fold in rows_of(sampling.assign_folds(labelled, ["id"], "label", 3), "id", "fold")]
     assert folds == [index % 3 for size in (10, 90, 1) for index in range(size)]
 
@@ -43,7 +50,9 @@ def test_rebalanced_classes(spark, odd_dir, either_size):
 
 
 def test_oversampling_a_lone_row_spans_several_blocks(spark):
-    copies = sampling.oversample(spark.range(25_001).withColumn("label", F.col("id") == 0), "id", "label").where("label")
+    copies = sampling.oversample(
+        spark.range(25_001).withColumn("label", F.col("id") == 0), "id", "label"
+    ).where("label")
     assert rows_of(copies, "copy_no") == [(number,) for number in range(1, 25_001)]
 
 
@@ -51,7 +60,9 @@ def test_draws_ignore_how_active_a_user_is(spark, medium_dir):
     counts = sample_frame(medium_dir, "interactions").user_id.value_counts()
     eligible = counts[counts >= 5]
     drawn = frame_of(sample_eligible_users(spark, medium_dir, n=400), "draw_no")
-    assert (drawn.n_eligible == len(eligible)).all() and drawn.n_interactions.tolist() == eligible[drawn.user_id].tolist()
+    assert (
+        (drawn.n_eligible == len(eligible)).all() and drawn.n_interactions.tolist() == eligible[drawn.user_id].tolist()
+    )
     assert eligible.rank(pct=True)[drawn.user_id].mean() == pytest.approx(0.5, abs=0.05)
     assert sample_eligible_users(spark, medium_dir).first().user_id == drawn.user_id[0]
 

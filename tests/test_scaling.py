@@ -50,7 +50,9 @@ def test_one_group_is_summed_by_many_tasks(spark, as_if_huge):
 def test_salted_join_equals_a_plain_join(spark, how):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 7 != 0, F.col("id") % 100)
     rows = spark.range(600, numPartitions=5).select(key.alias("key"), "id")
-    names = table("key int, name string", (1, "one"), (1, "uno"), (None, "null"), *((key, str(key)) for key in range(2, 90)))
+    names = table(
+        "key int, name string", (1, "one"), (1, "uno"), (None, "null"), *((key, str(key)) for key in range(2, 90))
+    )
     assert rows_of(join_salted(rows, names, ["key"], how)) == rows_of(rows.join(names, "key", how))
 
 

@@ -18,7 +18,12 @@ def points(vectors):
 def awkward_vectors():
     """A lattice full of ties, a third of copies, zero vectors and a far-off cluster."""
     random = np.random.default_rng(0)
-    parts = [random.integers(-3, 4, (250, 3)), np.tile([1, 2, 2], (200, 1)), np.zeros((9, 3)), 1e6 + random.normal(size=(140, 3))]
+    parts = [
+        random.integers(-3, 4, (250, 3)),
+        np.tile([1, 2, 2], (200, 1)),
+        np.zeros((9, 3)),
+        1e6 + random.normal(size=(140, 3)),
+    ]
     return random.permutation(np.vstack(parts))
 
 
@@ -55,7 +60,9 @@ def test_vector_search_with_few_or_many_queries(awkward_vectors, monkeypatch, ma
 def recall_of(found, vectors):
     lengths = (vectors**2).sum(axis=1)
     checked = np.arange(0, len(vectors), 5)
-    fifth = np.sqrt(np.partition(lengths[checked, None] + lengths - 2 * vectors[checked] @ vectors.T, 5, axis=1)[:, 5].clip(0))
+    fifth = np.sqrt(
+        np.partition(lengths[checked, None] + lengths - 2 * vectors[checked] @ vectors.T, 5, axis=1)[:, 5].clip(0)
+    )
     return (found.to_numpy().reshape(-1, 5)[checked] <= fifth[:, None] + 1e-6).mean()
 
 
@@ -68,7 +75,9 @@ def test_approximate_search_calibrates_itself_on_data_without_clusters():
 def test_image_neighbours_reach_their_recall(spark):
     images = sample_frame(sample_dir("sf0.1"), "glyph_images").sort_values("image_id").features.dropna()
     vectors = np.nan_to_num(np.stack(images[images.map(len) == 32]).astype(float))
-    assert recall_of(frame_of(approximate_neighbors(spark, sample_dir("sf0.1")), "image_id", "rank").distance, vectors) > 0.93
+    assert recall_of(
+        frame_of(approximate_neighbors(spark, sample_dir("sf0.1")), "image_id", "rank").distance, vectors
+    ) > 0.93
 
 
 def test_term_search_over_several_blocks(monkeypatch, either_size):
@@ -76,7 +85,10 @@ def test_term_search_over_several_blocks(monkeypatch, either_size):
     random = np.random.default_rng(0)
     queries, documents = (random.integers(1, 3, (n, 30)) * (random.random((n, 30)) < 0.08) for n in (15, 60))
     asked, postings = (
-        table(f"{name} bigint, term string, weight double", *((row, f"t{term}", float(weights[row, term])) for row, term in np.argwhere(weights)))
+        table(
+            f"{name} bigint, term string, weight double",
+            *((row, f"t{term}", float(weights[row, term])) for row, term in np.argwhere(weights)),
+        )
         for name, weights in (("query", queries), ("document", documents))
     )
     wanted = [
@@ -93,7 +105,9 @@ def test_a_rebuilt_index_replaces_the_old_one(spark, tmp_path):
         build_search_index(table("id bigint, name string", *rows), "id", ["name"], str(tmp_path))
     index = SearchIndex.load(spark, str(tmp_path))
     assert rows_of(index.documents.where("id = 4"), "document") == [('{"id":"4","name":"N/A"}',)]
-    assert rows_of(index.search(table("query string", "Kettle!", "sofa"), "query"), "query", "rank", "id") == [("Kettle!", 1, 3)]
+    assert rows_of(
+        index.search(table("query string", "Kettle!", "sofa"), "query"), "query", "rank", "id"
+    ) == [("Kettle!", 1, 3)]
 
 
 def test_later_patches_win_in_whatever_order_they_are_applied(spark, tmp_path):

@@ -51,7 +51,9 @@ def test_sinks_never_replace_files(awkward, tmp_path):
 
 
 def test_partitioned_text_keeps_its_order_across_files(spark, tmp_path):
-    lines = spark.range(300).select((F.col("id") % 10 == 0).alias("rare"), "id", F.col("id").cast("string").alias("line"))
+    lines = spark.range(300).select(
+        (F.col("id") % 10 == 0).alias("rare"), "id", F.col("id").cast("string").alias("line")
+    )
     sink_text_partitioned(lines, f"{tmp_path}/out", "rare", "line", ["id"])
     assert len(list((tmp_path / "out/rare=false").glob("part-*"))) > 1
     assert text_of(tmp_path / "out/rare=false").split() == [str(number) for number in range(300) if number % 10]
@@ -73,18 +75,30 @@ def test_load_dataset_refuses_bad_inputs(spark, tmp_path):
 def test_deliveries_are_combined_by_name(spark, tmp_path):
     deliveries = [
         Delivery(file_with(tmp_path / "a.json", '[{"id": 1,\n"title": ""}, {"id": 2}]'), "json"),
-        Delivery(file_with(tmp_path / "b.json.gz", gzip.compress(b'{"name": "old", "id": 3}')), "json_gz", renames={"name": "title"}),
+        Delivery(
+            file_with(tmp_path / "b.json.gz", gzip.compress(b'{"name": "old", "id": 3}')),
+            "json_gz",
+            renames={"name": "title"},
+        ),
         Delivery(file_with(tmp_path / "c.jsonl", ""), "jsonl", "id bigint"),
     ]
     assert rows_of(combine_deliveries(spark, deliveries)) == [(1, "", "json"), (2, None, "json"), (3, "old", "json_gz")]
 
 
 def test_arff(spark, tmp_path):
-    header = "% made up\n@RELATION r\n@attribute 'my id' INTEGER\n@attribute x real\n@attribute kind {a, 'b c'}\n\n@data\n"
+    attributes = "@attribute 'my id' INTEGER\n@attribute x real\n@attribute kind {a, 'b c'}\n"
+    header = f"% made up\n@RELATION r\n{attributes}\n@data\n"
     lines = ["1, 0.5 , a", "% between", "2,?,'b, c '", "3,1e2,?", "4,0,'?'", r"5,0,'it\'s\n\\n'", '6,0,""']
     loaded = scan_arff(spark, file_with(tmp_path / "a.arff", header + "\n".join(lines)))
     assert loaded.dtypes == [("my id", "bigint"), ("x", "double"), ("kind", "string")]
-    assert rows_of(loaded) == [(1, 0.5, "a"), (2, None, "b, c "), (3, 100, None), (4, 0, "?"), (5, 0, "it's\n\\n"), (6, 0, "")]
+    assert rows_of(loaded) == [
+        (1, 0.5, "a"),
+        (2, None, "b, c "),
+        (3, 100, None),
+        (4, 0, "?"),
+        (5, 0, "it's\n\\n"),
+        (6, 0, ""),
+    ]
     with pytest.raises(Exception, match="without 3 dense values"):
         scan_arff(spark, file_with(tmp_path / "short.arff", header + "1,2")).collect()
     with pytest.raises(InputError, match="@attribute"):
@@ -97,12 +111,18 @@ def test_xml_dictionary(spark, tmp_path):
     senses = scan_xml_dictionary(spark, file_with(tmp_path / "good.xml", entries))
     assert rows_of(senses) == [("a", 1, "x & <y>", ["é"]), ("a", 2, None, []), ("a", 3, None, [])]
     with pytest.raises(Exception, match="broken.xml"):
-        scan_xml_dictionary(spark, file_with(tmp_path / "broken.xml", "<d><entry><word>a</sense></entry></d>")).collect()
+        scan_xml_dictionary(
+            spark, file_with(tmp_path / "broken.xml", "<d><entry><word>a</sense></entry></d>")
+        ).collect()
 
 
 def test_line_formats(spark, tmp_path):
     labelled = scan_labeled_lines(spark, file_with(tmp_path / "a.txt", "x . 1\ny\nx . 2 . 3\n"), ["word", "label"], ".")
-    assert rows_of(labelled, "word", "label", "reason") == [("x", "1", None), ("x", "2", "fields"), ("y", None, "fields")]
+    assert rows_of(labelled, "word", "label", "reason") == [
+        ("x", "1", None),
+        ("x", "2", "fields"),
+        ("y", None, "fields"),
+    ]
     vectors = scan_word_vectors(spark, file_with(tmp_path / "v.txt", "a 1 2\nnew york 0.5 -1 \nshort 1\nbad 1 x\n"), 2)
     assert rows_of(vectors) == [("a", [1, 2]), ("bad", [1, None]), ("new york", [0.5, -1])]
 
@@ -120,7 +140,9 @@ def test_genotype_files_take_their_sample_from_the_path(spark, tmp_path):
 def test_a_divided_database_read_returns_every_row_once(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = "jdbc:derby:memory:sources;create=true"
-    rows = table("ID bigint, NOTE string", (None, "no id"), (-5, "雲" * 40_000), (0, None), (3, ""), (3, "again"), (10**12, "far"))
+    rows = table(
+        "ID bigint, NOTE string", (None, "no id"), (-5, "雲" * 40_000), (0, None), (3, ""), (3, "again"), (10**12, "far")
+    )
     rows.write.jdbc(url, "notes")
     divided = scan_jdbc(spark, url, "notes", "id", connections=4)
     assert (divided.columns, divided.rdd.getNumPartitions(), rows_of(divided)) == (["id", "note"], 4, rows_of(rows))

@@ -41,7 +41,9 @@ def chi_square(observed):
 
 
 def test_describe_numeric_worked_case(either_size):
-    df = table("x double, flat double, gone double", *((x, 0.1, None) for x in (1, 2, 3, 4, 100, None, math.nan, math.inf)))
+    df = table(
+        "x double, flat double, gone double", *((x, 0.1, None) for x in (1, 2, 3, 4, 100, None, math.nan, math.inf))
+    )
     flat, gone, x = rows_of(profiling.describe_numeric(df, df.columns))
     assert x == pytest.approx(("x", 5, 22, 43.617657, 1, 2, 3, 4, 100, 2.232396, 4.986866, 1))
     assert flat == pytest.approx(("flat", 8, 0.1, 0, 0.1, 0.1, 0.1, 0.1, 0.1, None, None, 0))
@@ -49,13 +51,23 @@ def test_describe_numeric_worked_case(either_size):
 
 
 def test_moments_stay_accurate_far_from_zero():
-    near, far = rows_of(profiling.describe_numeric(table("a double, b double", *((x, x + 1e10) for x in (1, 2, 3, 4, 100))), ["a", "b"]), "std", "skew")
+    near, far = rows_of(
+        profiling.describe_numeric(
+            table("a double, b double", *((x, x + 1e10) for x in (1, 2, 3, 4, 100))), ["a", "b"]
+        ),
+        "std",
+        "skew",
+    )
     assert near == pytest.approx(far, rel=1e-9)
 
 
 def test_profile_handles_any_type_and_name():
     schema = "`a.b` bigint, `c``d` decimal(30, 2), day date, tags array<string>, flag boolean"
-    df = table(schema, (2**60, Decimal(10**25), date(2024, 1, 1), ["x"], True), (2**60 + 1, Decimal(10**25 + 1), date(2024, 1, 3), ["x"], None))
+    df = table(
+        schema,
+        (2**60, Decimal(10**25), date(2024, 1, 1), ["x"], True),
+        (2**60 + 1, Decimal(10**25 + 1), date(2024, 1, 3), ["x"], None),
+    )
     assert rows_of(profiling.data_dictionary(df), "column_name", "kind", "n_missing", "n_distinct", "range_days") == [
         ("a.b", "number", 0, 2, None),
         ("c`d", "number", 0, 2, None),
@@ -77,9 +89,14 @@ def test_approximate_profile_is_within_its_error(spark, medium_dir):
 
 @pytest.mark.parametrize(("strategy", "fill"), [("mean", 4), ("median", 2), ("mode", 1)])
 def test_imputation(strategy, fill):
-    df = table("x double, name string, gone int", *zip([1, 1, 3, 11, None, math.nan], ["b", "a", "b", "a", None, "c"], [None] * 6))
+    df = table(
+        "x double, name string, gone int",
+        *zip([1, 1, 3, 11, None, math.nan], ["b", "a", "b", "a", None, "c"], [None] * 6),
+    )
     filled = rows_of(cleaning.impute_missing(df, df.columns, strategy))
-    assert filled == sorted([(1, "a", None), (1, "b", None), (3, "b", None), (11, "a", None), (fill, "a", None), (fill, "c", None)])
+    assert filled == sorted(
+        [(1, "a", None), (1, "b", None), (3, "b", None), (11, "a", None), (fill, "a", None), (fill, "c", None)]
+    )
 
 
 def test_outliers_are_clipped_or_dropped():
@@ -126,7 +143,11 @@ def test_degenerate_correlations():
 
 
 def test_t_test_worked_and_degenerate_cases():
-    tests = {"plain": zip("aaabbb", range(1, 7)), "flat": zip("aaab", [0.1, 0.1, 0.1, 2]), "three": zip("abc", range(3))}
+    tests = {
+        "plain": zip("aaabbb", range(1, 7)),
+        "flat": zip("aaab", [0.1, 0.1, 0.1, 2]),
+        "three": zip("abc", range(3)),
+    }
     df = table("test string, arm string, x double", *((name, *row) for name, rows in tests.items() for row in rows))
     flat, plain, three = rows_of(t_test(df, "arm", "x", ["test"]))
     assert plain == pytest.approx(("plain", 2, 3, 3, 2, 5, -3.674235, 0.02131164))
@@ -140,7 +161,9 @@ def test_experiments_match_numpy(spark, medium_dir):
     for row in paired:
         a, b = (arm for _, arm in log[log.test_name == row.test_name].groupby("test_variant").latency_s)
         dof = len(a) + len(b) - 2
-        t = (a.mean() - b.mean()) / math.sqrt((a.var() * (len(a) - 1) + b.var() * (len(b) - 1)) / dof * (1 / len(a) + 1 / len(b)))
+        t = (a.mean() - b.mean()) / math.sqrt(
+            (a.var() * (len(a) - 1) + b.var() * (len(b) - 1)) / dof * (1 / len(a) + 1 / len(b))
+        )
         assert row[2:] == pytest.approx((len(a), len(b), a.mean(), b.mean(), t, student_tails(t, dof)), abs=1e-7)
 
 
@@ -150,7 +173,10 @@ def test_crosstabs_match_pandas(spark, medium_dir, either_size):
         observed = pd.crosstab(applicants[variable], applicants.response).to_numpy()
         expected, statistic, p_value = chi_square(observed)
         assert cells.observed.tolist() == observed.ravel().tolist()
-        assert np.allclose(cells.expected, expected.ravel()) and np.allclose(cells[["chi_square", "p_value"]], [statistic, p_value])
+        assert (
+            np.allclose(cells.expected, expected.ravel())
+            and np.allclose(cells[["chi_square", "p_value"]], [statistic, p_value])
+        )
 
 
 def test_drift_worked_cases(either_size):
@@ -160,8 +186,13 @@ def test_drift_worked_cases(either_size):
 
 
 def test_drift_of_changed_layouts():
-    old, new = table("gone int, same string, blank int", (1, "a", None)), table("same string, blank int, fresh string", ("a", None, ""))
-    assert rows_of(schema_drift(old, new).where("old_type IS NULL OR new_type IS NULL")) == [("fresh", None, "string"), ("gone", "int", None)]
+    old, new = table("gone int, same string, blank int", (1, "a", None)), table(
+        "same string, blank int, fresh string", ("a", None, "")
+    )
+    assert rows_of(schema_drift(old, new).where("old_type IS NULL OR new_type IS NULL")) == [
+        ("fresh", None, "string"),
+        ("gone", "int", None),
+    ]
     assert rows_of(table_drift(old, new)) == [
         ("blank", "empty", 0, 0, None, None, None, False),
         ("fresh", "added", 0, 1, None, None, None, False),
@@ -173,10 +204,15 @@ def test_drift_of_changed_layouts():
 def test_crawl_drift_matches_numpy(spark, medium_dir, either_size):
     listings = sample_frame(medium_dir, "product_listings")
     report = dataset_drift_report(spark, medium_dir).collect()
-    assert {row.column_name: row.kind for row in report if row.statistic is None} == {"seller": "added", "image_url": "removed"}
+    assert {
+        row.column_name: row.kind for row in report if row.statistic is None
+    } == {"seller": "added", "image_url": "removed"}
     for row in (row for row in report if row.statistic is not None):
         if row.column_name in NUMBER_TYPES:
-            old, new = (np.sort(pd.to_numeric(texts, errors="coerce").dropna()) for _, texts in listings.groupby("crawl")[row.column_name])
+            old, new = (
+                np.sort(pd.to_numeric(texts, errors="coerce").dropna())
+                for _, texts in listings.groupby("crawl")[row.column_name]
+            )
             statistic = max(abs(np.mean(old <= x) - np.mean(new <= x)) for x in {*old, *new})
             scaled = statistic**2 * len(old) * len(new) / (len(old) + len(new))
             p_value = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * scaled) for k in range(1, 500))
@@ -187,8 +223,17 @@ def test_crawl_drift_matches_numpy(spark, medium_dir, either_size):
 
 
 def test_resampling_fills_empty_days():
-    df = table("at timestamp_ntz, x double", (datetime(2024, 1, 1, 5), 1), (datetime(2024, 1, 1, 23), 3), (datetime(2024, 1, 3), 5))
-    assert rows_of(resample_daily(df, "at", "x")) == [(date(2024, 1, 1), 2, 2), (date(2024, 1, 2), 0, None), (date(2024, 1, 3), 1, 5)]
+    df = table(
+        "at timestamp_ntz, x double",
+        (datetime(2024, 1, 1, 5), 1),
+        (datetime(2024, 1, 1, 23), 3),
+        (datetime(2024, 1, 3), 5),
+    )
+    assert rows_of(resample_daily(df, "at", "x")) == [
+        (date(2024, 1, 1), 2, 2),
+        (date(2024, 1, 2), 0, None),
+        (date(2024, 1, 3), 1, 5),
+    ]
 
 
 @pytest.mark.parametrize("pattern", [[3, -1, -2], [1, -1, 2, -2]])

@@ -18,7 +18,13 @@ def at(hours):
 
 
 def request(number, hours=0, **fields):
-    return {"interaction_id": number, "user_id": 1, "created_at": at(hours), "received_at": at(hours), "is_error": False} | fields
+    return {
+        "interaction_id": number,
+        "user_id": 1,
+        "created_at": at(hours),
+        "received_at": at(hours),
+        "is_error": False,
+    } | fields
 
 
 @pytest.fixture
@@ -27,7 +33,9 @@ def deliver(spark, tmp_path):
 
     def run(job, requests, crash=False):
         names = StructType.fromDDL(INTERACTION_SCHEMA).names
-        table(INTERACTION_SCHEMA, *(tuple(map(row.get, names)) for row in requests)).write.mode("append").parquet(f"{tmp_path}/inbox")
+        table(
+            INTERACTION_SCHEMA, *(tuple(map(row.get, names)) for row in requests)
+        ).write.mode("append").parquet(f"{tmp_path}/inbox")
         stream, apply = interaction_stream(spark, f"{tmp_path}/inbox"), job.apply
         if crash:
             job.apply = lambda batch, number: (apply(batch, number), 1 / 0)
@@ -64,7 +72,11 @@ def test_late_requests_reorder_only_their_windows(spark, tmp_path, deliver):
 
 def test_late_requests_never_move_the_last_use_back(spark, tmp_path, deliver):
     job = UsageHistory(spark, f"{tmp_path}/job", table("content_id bigint", 7))
-    deliver(job, [request(1, 9, content_id=7)] * 4 + [request(2, content_id=8), request(3, content_id=7, user_id=None)], crash=True)
+    deliver(
+        job,
+        [request(1, 9, content_id=7)] * 4 + [request(2, content_id=8), request(3, content_id=7, user_id=None)],
+        crash=True,
+    )
     deliver(job, [request(4, 1, content_id=7), request(5, 1, content_id=7, user_id=2)])
     assert rows_of(job.read()) == [(1, 7, 5, at(9), True), (2, 7, 1, at(1), False)]
 
@@ -79,7 +91,9 @@ def test_streaks_match_a_loop(either_size):
         if len(streaks[user]) == 5:
             wanted.append((number, user, 1 + sum(alert[1] == user for alert in wanted), streaks[user][0][0], time))
             streaks[user] = []
-    alerts, still_open = failure_streaks(table("received_at timestamp_ntz, interaction_id int, user_id int, is_error boolean", *rows))
+    alerts, still_open = failure_streaks(
+        table("received_at timestamp_ntz, interaction_id int, user_id int, is_error boolean", *rows)
+    )
     assert rows_of(alerts) == wanted and rows_of(still_open) == sorted(streaks[1] + streaks[2])
 
 

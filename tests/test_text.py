@@ -31,23 +31,32 @@ def texts(*values):
 
 def test_tfidf_worked_case(either_size):
     documents = texts("aa bb", "AA cc")
-    weights = frame_of(tfidf(documents, ["id"], index_terms("text"), fit_terms(documents, index_terms("text"))), "id", "term")
+    weights = frame_of(
+        tfidf(documents, ["id"], index_terms("text"), fit_terms(documents, index_terms("text"))), "id", "term"
+    )
     assert weights.weight.tolist() == pytest.approx([0.579739, 0.814802] * 2)
 
 
 def test_perplexity_worked_case():
     model = ngrams.ngram_model(texts("a a b c"), tokenize("text"), 1, pad=False)
-    scored = frame_of(ngrams.score_sequences(texts("a b", "z", None), ["id"], tokenize("text"), model, 1, pad=False), "id")
+    scored = frame_of(
+        ngrams.score_sequences(texts("a b", "z", None), ["id"], tokenize("text"), model, 1, pad=False), "id"
+    )
     assert scored.perplexity.tolist() == pytest.approx([math.sqrt(8), 1e6])
 
 
 def test_vocabulary_and_its_vectors():
     vocabulary = build_vocabulary(texts("b a c b", "d c", None), tokenize("text"), ["<unk>"], max_size=4)
     assert rows_of(vocabulary) == [(0, "<unk>", 0), (1, "b", 2), (2, "c", 2), (3, "a", 1)]
-    aligned = frame_of(align_embeddings(vocabulary, table("token string, vector array<float>", ("c", [1.0] * 4000)), 4000), "token_id")
+    aligned = frame_of(
+        align_embeddings(vocabulary, table("token string, vector array<float>", ("c", [1.0] * 4000)), 4000), "token_id"
+    )
     drawn = np.stack(aligned.vector[~aligned.pretrained])
     assert aligned.pretrained.tolist() == [False, False, True, False] and (aligned.vector[2] == 1).all()
-    assert (drawn.mean(), drawn.std()) == pytest.approx((0, 0.6), abs=0.02) and np.abs(np.corrcoef(drawn) - np.eye(3)).max() < 0.06
+    assert (
+        (drawn.mean(), drawn.std()) == pytest.approx((0, 0.6), abs=0.02)
+        and np.abs(np.corrcoef(drawn) - np.eye(3)).max() < 0.06
+    )
 
 
 def test_one_edit_candidates():
@@ -58,9 +67,15 @@ def test_one_edit_candidates():
 
 def test_overlap_worked_case_and_a_custom_score(either_size):
     contexts = table("id int, target string, text string", (1, "w", "x As b y"), (2, "w", None), (3, "other", "a b"))
-    glosses = table("target string, sense_no int, definition string, examples array<string>", ("w", 1, None, ["y"]), ("w", 2, "a b z", None))
+    glosses = table(
+        "target string, sense_no int, definition string, examples array<string>",
+        ("w", 1, None, ["y"]),
+        ("w", 2, "a b z", None),
+    )
     methods = {**senses.OVERLAPS, "runs": senses.Overlap(lambda run: F.lit(1))}
-    ranked = senses.sense_by_overlap(contexts, "id", glosses, table("token string, lemma string", ("as", "a")), methods, n=1)
+    ranked = senses.sense_by_overlap(
+        contexts, "id", glosses, table("token string, lemma string", ("as", "a")), methods, n=1
+    )
     assert rows_of(ranked.drop("rank")) == [
         *[(1, "linear", 2, 4, 1), (1, "runs", 2, 1, 1), (1, "squared", 2, 6, 6 / 7)],
         *((2, method, 1, 0, 0) for method in sorted(methods)),
@@ -68,11 +83,18 @@ def test_overlap_worked_case_and_a_custom_score(either_size):
 
 
 def test_draws_follow_the_counts_and_do_not_depend_on_the_join(spark):
-    grams = table("context string, token string, n int", ("a", "b", 300), ("a", "</s>", 100), ("a", "z", 100), ("b", "b", 1))
+    grams = table(
+        "context string, token string, n int", ("a", "b", 300), ("a", "</s>", 100), ("a", "z", 100), ("b", "b", 1)
+    )
     prompts = spark.range(3000).withColumn("prompt", F.when(F.col("id") > 0, "a").otherwise("q"))
     completed = rows_of(complete_prompts(prompts, "id", grams, max_tokens=2))
     outcomes = Counter((known, " ".join(tokens), reason) for _, _, known, tokens, reason in completed)
-    wanted = {(True, "b b", "limit"): 1800, (True, "", "end"): 600, (True, "z", "unseen"): 600, (False, "", "unseen"): 1}
+    wanted = {
+        (True, "b b", "limit"): 1800,
+        (True, "", "end"): 600,
+        (True, "z", "unseen"): 600,
+        (False, "", "unseen"): 1,
+    }
     assert outcomes == pytest.approx(wanted, rel=0.12)
     with session_settings(spark, AS_IF_HUGE):
         assert rows_of(complete_prompts(prompts, "id", grams, max_tokens=2)) == completed
@@ -81,19 +103,27 @@ def test_draws_follow_the_counts_and_do_not_depend_on_the_join(spark):
 
 
 def test_completions_use_only_counted_trigrams(spark, small_dir):
-    sentences = [[*regex.findall(r"[\p{L}\p{N}]+", text.lower()), None] for text in sample_frame(small_dir, "voted_sentences").sentence.dropna()]
+    sentences = [
+        [*regex.findall(r"[\p{L}\p{N}]+", text.lower()), None]
+        for text in sample_frame(small_dir, "voted_sentences").sentence.dropna()
+    ]
     counted = {gram for tokens in sentences for gram in zip(tokens, tokens[1:], tokens[2:])}
     contexts = {gram[:2] for gram in counted}
     for row in prompt_completion(spark, small_dir).collect():
         tokens = [*row.prompt.split(), *row.completion, *[None] * (row.stop_reason == "end")]
-        assert counted.issuperset(zip(tokens, tokens[1:], tokens[2:])) and row.prompt_known == (tuple(tokens[:2]) in contexts)
+        assert (
+            counted.issuperset(zip(tokens, tokens[1:], tokens[2:]))
+            and row.prompt_known == (tuple(tokens[:2]) in contexts)
+        )
         assert (row.stop_reason == "limit") == (len(row.completion) == 20)
         assert row.stop_reason != "unseen" or tuple(tokens[-2:]) not in contexts
 
 
 def test_topics_recover_planted_vocabularies():
     random = np.random.default_rng(0)
-    documents = texts(*(" ".join(f"{theme}{word}" for word in random.integers(6, size=20)) for theme in "ab" * 100), None)
+    documents = texts(
+        *(" ".join(f"{theme}{word}" for word in random.integers(6, size=20)) for theme in "ab" * 100), None
+    )
     topics = frame_of(find_topics(documents, tokenize("text"), k=2, n_words=6), "topic", "rank")
     assert sorted(topics.groupby("topic").term.agg(lambda terms: "".join(terms.str[0]))) == ["aaaaaa", "bbbbbb"]
     assert (topics.n_documents == 200).all() and topics.log_perplexity.between(math.log(6), math.log(12)).all()
@@ -104,7 +134,9 @@ def test_vote_models_on_held_out_sentences(spark, medium_dir, tmp_path):
     bayes, logistic = (rows.assign(hit=rows.predicted == rows.up_votes) for _, rows in predictions.groupby("model"))
     assert logistic.hit.mean() > logistic.up_votes.value_counts(normalize=True).max()
     assert bayes.groupby("up_votes").hit.mean().mean() > 0.4
-    assert [(row["model"], row["accuracy"]) for row in report_rows(tmp_path / "comparison") if row["is_best"]] == [("logistic", logistic.hit.mean())]
+    assert [
+        (row["model"], row["accuracy"]) for row in report_rows(tmp_path / "comparison") if row["is_best"]
+    ] == [("logistic", logistic.hit.mean())]
 
 
 def test_year_codes_must_follow_their_bracket_directly():
@@ -113,15 +145,26 @@ def test_year_codes_must_follow_their_bracket_directly():
 
 
 def test_answers_are_quoted_or_come_from_the_model():
-    asked = table("id int, questions array<string>, context string", (1, ["Do cats purr?"], "Dogs bark. Cats purr! Cats nap."), (2, ["Why?"], "No."), (3, ["How?"], ""))
+    asked = table(
+        "id int, questions array<string>, context string",
+        (1, ["Do cats purr?"], "Dogs bark. Cats purr! Cats nap."),
+        (2, ["Why?"], "No."),
+        (3, ["How?"], ""),
+    )
     assert rows_of(answer_questions(asked, ["id"]), "answer") == [(None,), (None,), ("Cats purr!",)]
-    echoed = answer_questions(asked, ["id"], lambda: lambda prompts: [prompt.splitlines()[-2] for prompt in prompts.to_pylist()])
+    echoed = answer_questions(
+        asked, ["id"], lambda: lambda prompts: [prompt.splitlines()[-2] for prompt in prompts.to_pylist()]
+    )
     assert rows_of(echoed, "id", "answer") == [(1, "Question: Do cats purr?"), (2, "Question: Why?"), (3, None)]
 
 
 def test_synthesis_answers_from_the_whole_text():
     documents = texts("One. Two. Three. " + "Filler. " * 5000 + "Owls hunt at night.", None)
-    long, blank = rows_of(synthesize(documents, "id", "text", ask=lambda summary: F.when(summary != "", "Here are some:\nQ: When do owls hunt?")))
+    long, blank = rows_of(
+        synthesize(
+            documents, "id", "text", ask=lambda summary: F.when(summary != "", "Here are some:\nQ: When do owls hunt?")
+        )
+    )
     assert long[-1] == "Summary: One. Two. Three.\n\nQ1: When do owls hunt?\nA1: Owls hunt at night."
     assert blank == (1, "", [], [], 0, "Summary: ")
 
@@ -132,17 +175,31 @@ def test_translation_covers_whole_texts_and_reports_failures(either_size):
             raise ValueError("refused")
         return [segment.upper() for segment in segments.to_pylist()]
 
-    translated = translate_texts(texts("Hi.  Hi. a long sentence", "unbreakableword", None, "ok. bad."), "id", "text", lambda: shout, 8)
-    assert rows_of(translated) == [(0, "HI. HI. A LONG SENTENCE", None), (1, "UNBREAKA BLEWORD", None), (2, "", None), (3, None, "ValueError: refused")]
+    translated = translate_texts(
+        texts("Hi.  Hi. a long sentence", "unbreakableword", None, "ok. bad."), "id", "text", lambda: shout, 8
+    )
+    assert rows_of(translated) == [
+        (0, "HI. HI. A LONG SENTENCE", None),
+        (1, "UNBREAKA BLEWORD", None),
+        (2, "", None),
+        (3, None, "ValueError: refused"),
+    ]
 
 
 def test_page_digest_takes_the_callers_summariser(spark, small_dir, tmp_path):
     pages = page_summary_digest(spark, small_dir, lambda content: F.upper(content), f"{tmp_path}/digest").collect()
     digest = text_of(tmp_path / "digest")
     assert len(pages) == len(sample_frame(small_dir, "pages"))
-    assert all(f"URL: {page.url}\nSummary: {page.content.upper()}\n" in digest and "track(" not in page.content for page in pages)
+    assert all(
+        f"URL: {page.url}\nSummary: {page.content.upper()}\n" in digest and "track(" not in page.content
+        for page in pages
+    )
 
 
 def test_every_user_gets_a_headed_digest(spark, small_dir, tmp_path):
-    for user, repos in frame_of(starred_repo_digest(spark, small_dir, f"{tmp_path}/out"), "repo_id").groupby("user_login"):
-        assert text_of(tmp_path / f"out/user_login={user}") == "\n".join([f"# {len(repos)} starred repositories\n", *repos.entry, ""])
+    for user, repos in frame_of(
+        starred_repo_digest(spark, small_dir, f"{tmp_path}/out"), "repo_id"
+    ).groupby("user_login"):
+        assert text_of(tmp_path / f"out/user_login={user}") == "\n".join(
+            [f"# {len(repos)} starred repositories\n", *repos.entry, ""]
+        )

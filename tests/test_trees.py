@@ -15,9 +15,15 @@ from tests.support import frame_of, report_rows, rows_of, sample_frame
 @pytest.fixture
 def planted(spark):
     """The answer is 'yes' exactly for the colour red. Every tenth colour is unique, and the noise has gaps."""
-    colour = F.when(F.col("id") % 10 == 9, F.col("id").cast("string")).when(F.col("id") % 3 == 0, "red").otherwise("blue")
+    colour = (
+        F.when(F.col("id") % 10 == 9, F.col("id").cast("string"))
+        .when(F.col("id") % 3 == 0, "red")
+        .otherwise("blue")
+    )
     noise = F.when(F.col("id") % 7 != 0, F.xxhash64("id") % 100)
-    return spark.range(600).select(colour.alias("colour"), noise.alias("noise"), F.when(colour == "red", "yes").otherwise("no").alias("answer"))
+    return spark.range(600).select(
+        colour.alias("colour"), noise.alias("noise"), F.when(colour == "red", "yes").otherwise("no").alias("answer")
+    )
 
 
 def test_a_tree_finds_the_planted_rule_and_prunes_the_noise(planted):
@@ -40,8 +46,12 @@ def test_rules_partition_the_applicants(spark, medium_dir):
     matched = [applicants.query(rule.rule.replace("AND", "and")) for rule in rules]
     assert sorted(index for rows in matched for index in rows.index) == sorted(applicants.index)
     for rule, rows in zip(rules, matched):
-        assert rule[1:] == pytest.approx((rows.response.mode()[0], len(rows), len(rows) / len(applicants), (rows.response == rule.predicted).mean()))
-    assert 2 <= len(rules) <= 64 and sum(rule.support * rule.purity for rule in rules) > applicants.response.mean() + 0.05
+        assert rule[1:] == pytest.approx(
+            (rows.response.mode()[0], len(rows), len(rows) / len(applicants), (rows.response == rule.predicted).mean())
+        )
+    assert (
+        2 <= len(rules) <= 64 and sum(rule.support * rule.purity for rule in rules) > applicants.response.mean() + 0.05
+    )
 
 
 def test_the_cost_tree_beats_both_blanket_policies(spark, medium_dir, tmp_path):
@@ -63,7 +73,10 @@ def test_tuning_scores_every_row_once_per_trial(spark, medium_dir):
     trials = frame_of(trees.credit_tree_tuning(spark, medium_dir), "trial", "fold")
     response = sample_frame(medium_dir, "credit_applicants").response.dropna()
     assert (trials.groupby("trial").n_rows.sum() == len(response)).all()
-    assert trials[trials.is_best].score.mean() == pytest.approx(trials.mean_score.max()) and trials.mean_score.max() > response.mean()
+    assert (
+        trials[trials.is_best].score.mean() == pytest.approx(trials.mean_score.max())
+        and trials.mean_score.max() > response.mean()
+    )
 
 
 def test_random_search_draws_distinct_settings_repeatably():
