@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.hashing import DEFAULT_SEED
 from loomstat.functions.times import days_between
+from loomstat.operators import experiments
 from loomstat.operators.hooks import GroupFunction, apply_groups
 from loomstat.operators.recommend.history import active_users
 from loomstat.operators.sampling import sample_eligible
@@ -73,6 +74,11 @@ def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return kaplan_meier(subjects, "duration_days", "event")
 
 
+def ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's success rates from the stored log, to backfill or audit the streaming counters."""
+    return experiments.ab_test_results(read_table(spark, data_dir, "interactions"))
+
+
 def ab_latency_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for each experiment whether its two variants differ in mean latency."""
     experiments = read_table(spark, data_dir, "interactions").where(F.col("test_name").isNotNull())

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.numbers import finite, or_zero
 from loomstat.functions.times import moment
-from loomstat.operators.joins import join_lookup, with_totals
+from loomstat.operators.experiments import impressions_of, with_rates
+from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import top_k_per_group
 from loomstat.operators.recommend.catalog import MIN_INTERACTIONS
 from loomstat.operators.recommend.history import usage_counts
@@ -40,13 +41,7 @@ class ExperimentCounters(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        impressions = stream.where(F.col("test_name").isNotNull()).select(
-            *("interaction_id", "test_name"),
-            F.col("received_at").cast("timestamp"),
-            F.coalesce("test_variant", F.lit("unknown")).alias("variant"),
-            F.lit(1).alias("impressions"),
-            _one_if(F.col("test_success")).alias("successes"),
-        )
+        impressions = impressions_of(stream).withColumn("received_at", F.col("received_at").cast("timestamp"))
         if self._redelivery_window is None:
             return impressions.dropDuplicates(["interaction_id"])
         recent = impressions.withWatermark("received_at", self._redelivery_window)
@@ -60,8 +55,7 @@ class ExperimentCounters(StreamJob):
             batch.count()
 
     def read(self) -> DataFrame:
-        rated = self._counters.read().withColumn("success_rate", F.col("successes") / F.col("impressions"))
-        return with_totals(rated, ["test_name"], test_impressions=F.sum("impressions"))
+        return with_rates(self._counters.read())
 
 
 class RequestMetrics(StreamJob):
