@@ -21,10 +21,10 @@ FENCE_WIDTH = 1.5
 
 def melt(df: DataFrame, ids: Sequence[str], names: Sequence[str], dtype: str, key: str = "column_name") -> DataFrame:
     """Wide to long: one row per input row and named column, with the name in ``key`` and its ``value``."""
-    cells = [F.struct(F.lit(name), column(name).cast(dtype)) for name in names]
-    cell_type = f"struct<{key}:string,value:{dtype}>"
-    all_cells = F.array(*(cell.cast(cell_type) for cell in cells)).cast(f"array<{cell_type}>")
-    return df.select(*map(column, ids), F.inline(all_cells))
+    kept = [column(name) for name in ids]
+    if not names:
+        return df.select(*kept, F.lit("").alias(key), F.lit(None).cast(dtype).alias("value")).limit(0)
+    return df.unpivot(kept, [column(name).cast(dtype).alias(name) for name in names], key, "value")
 
 
 def number_frequencies(

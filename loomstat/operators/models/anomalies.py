@@ -16,7 +16,7 @@ from loomstat.operators.ordering import top_k_per_group, with_position
 from loomstat.operators.sampling import draw_rate, is_leading
 from loomstat.operators.search.neighbors import nearest_neighbors
 from loomstat.parallel import spread
-from loomstat.workspace import materialize
+from loomstat.workspace import materialize, rereadable
 
 # Keeps the density finite where a point's neighbours are all copies of it.
 _REACH_GUARD = 1e-10
@@ -30,8 +30,8 @@ def isolation_forest(
     Every tree is grown by a task from its own sample of the whole table. The forest, whose size is fixed by the
     settings, then scores the points where they lie.
     """
-    points = materialize(spread(points))
-    n_rows = points.count()
+    points = rereadable(points)
+    n_rows, points = points.count(), spread(points)
     sample_size = max(min(sample_size, n_rows), 1)
     depth = max(math.ceil(math.log2(sample_size)), 1)
     draws = points.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))

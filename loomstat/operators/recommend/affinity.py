@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.hashing import random_key
 from loomstat.operators.joins import Lookup, join_lookup
 from loomstat.parallel import spread, task_count
-from loomstat.workspace import materialize
+from loomstat.workspace import materialize, rereadable
 
 LIKE_RATING = 3.5
 ITEMS_PER_BLOCK = 1000
@@ -38,7 +38,7 @@ def cooccurrence_counts(pairs: DataFrame, block_size: int = ITEMS_PER_BLOCK) ->
     The result itself has a row for each two items of one user. To keep that work even, a long list of items is cut
     into blocks of about ``block_size``, and every two blocks are expanded wherever the shuffle puts them.
     """
-    pairs = materialize(pairs.select("user_id", "content_id"))
+    pairs = rereadable(pairs.select("user_id", "content_id"))
     long_lists = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")).where("n_blocks > 1")
     blocks = (
         join_lookup(pairs, long_lists, ["user_id"], "left")

@@ -1,12 +1,13 @@
 """Item vectors whose dot products approximate the co-occurrence matrix, zeros included.
 
 The best such vectors are the matrix's leading positive eigenvectors, each scaled by the root of its eigenvalue.
-They are found by subspace iteration (Halko et al., 2011). The matrix is cut into a grid of tiles, so the row of an
-item that occurs with everything is spread over many tasks, and only products of the subspace's width are fetched.
+They are found by subspace iteration (Halko et al., 2011), which only has to multiply by the matrix. That needs no
+pairs of items: vectors are summed from items to their users and back, less each item's own part. The likes are cut
+into a grid of tiles, so a user or an item with very many is spread over many tasks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,108 +17,133 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.hashing import DEFAULT_SEED, random_key, uniform
 from loomstat.operators.batches import Passes, to_lists, to_matrix
-from loomstat.parallel import spread, task_count
+from loomstat.operators.joins import join_lookup
+from loomstat.parallel import concurrently, spread, task_count
 from loomstat.sizing import small_table
-from loomstat.workspace import cached, materialize
+from loomstat.workspace import cached, materialize, rereadable
 
-_SCHEMA = "content_id bigint, n_partners bigint, vector array<double>"
-_ENTRIES_PER_TILE = 500_000
+_SCHEMA = "content_id bigint, vector array<double>"
+_BANDS = ("user_band", "item_band")
+_LIKES_PER_TILE = 200_000
 # Negative eigenvalues take up part of the subspace, so it is wider than the result.
 _WIDENING = 2
 
 
 @dataclass(frozen=True)
 class Embeddings:
-    """``vectors`` has ``content_id``, ``n_partners`` and ``vector``; ``losses`` is the squared error per iteration."""
+    """A ``vector`` per ``content_id``, and how much of the matrix's sum of squares each iteration ``explained``."""
 
     vectors: DataFrame
-    losses: list[float]
+    explained: list[float]
 
 
-def factorize(cooccurrence: DataFrame, rank: int = 50, iterations: int = 3, seed: int = DEFAULT_SEED) -> Embeddings:
-    """One vector of ``rank`` numbers for every item of ``cooccurrence_counts``."""
-    spark = cooccurrence.sparkSession
-    counts = materialize(cooccurrence)
-    n_pairs, squares = counts.agg(F.count("*"), F.sum(F.pow("n_users", 2))).first()
-    if not n_pairs:
+def factorize(pairs: DataFrame, rank: int = 50, iterations: int = 3, seed: int = DEFAULT_SEED) -> Embeddings:
+    """``rank`` numbers for every item that shares a user with another, from distinct user and item pairs."""
+    spark = pairs.sparkSession
+    likes = _shared_likes(pairs)
+    n_likes = likes.count()
+    if not n_likes:
         return Embeddings(small_table(spark, [], _SCHEMA), [])
-    width, losses = _WIDENING * rank, []
-    with cached(_tiles(counts, n_pairs)) as tiles:
-        start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform("id", index, seed=seed) - 0.5)
-        items = tiles.groupBy(F.col("source").alias("id"), "source_band").agg(
-            F.count("*").alias("n_partners"), F.collect_set("target_band").cast("array<bigint>").alias("target_bands")
+    n_tiles = max(math.ceil(n_likes / _LIKES_PER_TILE), spark.sparkContext.defaultParallelism)
+    bands = {f"{side}_band": F.pmod(random_key(side), F.lit(math.ceil(n_tiles**0.5))) for side in ("user", "item")}
+    width, explained = _WIDENING * rank, []
+    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform("id", index, seed=seed) - 0.5)
+    start = draws.cast("array<double>")
+    with cached(likes.withColumns(bands).repartition(task_count(spark), *_BANDS)) as tiles:
+        grid = _Grid(tiles, n_tiles)
+        users, items = concurrently(
+            spark,
+            [
+                lambda: materialize(grid.members("user", "item")),
+                lambda: materialize(spread(grid.members("item", "user")).withColumn("vector", start)),
+            ],
         )
-        items, whitening = materialize(spread(items).withColumn("image", start)), np.eye(width)
         for _ in range(iterations):
-            items = materialize(_multiply(tiles, items, whitening))
-            whitening, to_vectors, eigenvalues = _rayleigh_ritz(items, rank)
-            losses.append(2 * squares - float(eigenvalues @ eigenvalues))
+            per_user = grid.sum_across(items, "item", users, "user").withColumnRenamed("total", "vector")
+            multiplied = materialize(grid.sum_across(per_user, "user", items, "item"))
+            whitening, to_best, eigenvalues = _rayleigh_ritz(multiplied, rank)
+            explained.append(float(eigenvalues @ eigenvalues))
+            items = _with_vectors(multiplied, _product, whitening)
+    best = _with_vectors(multiplied, _basis, to_best)
+    return Embeddings(best.select(F.col("id").alias("content_id"), "vector"), explained)
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            vectors = to_lists(to_matrix(batch["basis"]) @ to_vectors)
-            yield pa.record_batch({"content_id": batch["id"], "n_partners": batch["n_partners"], "vector": vectors})
-
-    return Embeddings(items.select("id", "n_partners", "basis").mapInArrow(project, _SCHEMA), losses)
-
-
-def _tiles(counts: DataFrame, n_pairs: int) -> DataFrame:
-    tasks = task_count(counts.sparkSession)
-    n_bands = math.ceil(math.sqrt(max(2 * n_pairs / _ENTRIES_PER_TILE, tasks)))
-    a, b = (F.col(name).cast("bigint") for name in ("item_a", "item_b"))
-    entries = counts.select(a, b, "n_users").union(counts.select(b, a, "n_users")).toDF("source", "target", "n_users")
-    bands = {f"{end}_band": F.pmod(random_key(end), F.lit(n_bands)) for end in ("source", "target")}
-    return entries.withColumns(bands).repartition(tasks, *bands)
-
-
-def _multiply(tiles: DataFrame, items: DataFrame, whitening: np.ndarray) -> DataFrame:
-    """The next ``basis``, which is the whitened ``image``, and as the new ``image`` the matrix times that basis."""
-    tasks = task_count(items.sparkSession)
-
-    def tile_product(entries: pa.Table, sources: pa.Table) -> pa.Table:
-        sources, entries = sources.sort_by("id"), entries.sort_by("source")
-        targets, rows = np.unique(entries["target"], return_inverse=True)
-        columns, weights = np.searchsorted(sources["id"], entries["source"]), entries["n_users"].to_numpy()
-        sums = [np.bincount(rows, weights * axis[columns]) for axis in whitening.T @ to_matrix(sources["image"]).T]
-        return pa.table({"id": targets, "part": to_lists(np.stack(sums, axis=1))})
-
-    def add_parts(parts: pa.Table, own: pa.Table) -> pa.Table:
-        parts, own = parts.sort_by("id"), own.sort_by("id")
-        image = np.add.reduceat(to_matrix(parts["part"]), np.searchsorted(parts["id"], own["id"]))
-        basis = to_matrix(own["image"]) @ whitening
-        return (
-            own.drop_columns(["image", "bucket"])
-            .append_column("basis", to_lists(basis))
-            .append_column("image", to_lists(image))
-        )
 
-    def buckets(df: DataFrame) -> GroupedData:
-        return (
-            df.withColumn("bucket", F.pmod(random_key("id"), F.lit(4 * tasks)))
-            .repartition(tasks, "bucket")
-            .groupBy("bucket")
+def _shared_likes(pairs: DataFrame) -> DataFrame:
+    likes = rereadable(pairs.selectExpr("CAST(user_id AS bigint) AS user", "CAST(content_id AS bigint) AS item"))
+    several = likes.groupBy("user").count().where(F.col("count") > 1).select("user")
+    return materialize(join_lookup(likes, several, ["user"]))
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """The likes, partitioned into tiles by a band of users and a band of items."""
+
+    tiles: DataFrame
+    n_tiles: int
+
+    def members(self, side: str, other: str) -> DataFrame:
+        """Every user or item as ``id``, with its number of likes and the tiles that it occurs in."""
+        return self.tiles.groupBy(F.col(side).alias("id"), F.col(f"{side}_band").alias("band")).agg(
+            F.count("*").alias("n_likes"), F.collect_set(f"{other}_band").cast("array<bigint>").alias("other_bands")
         )
 
-    bands = ["source_band", "target_band"]
-    routed = items.select("id", "image", "source_band", F.explode("target_bands").alias("target_band"))
-    tile_pairs = tiles.groupBy(*bands).cogroup(routed.repartition(tasks, *bands).groupBy(*bands))
-    parts = tile_pairs.applyInArrow(tile_product, "id bigint, part array<double>")
-    schema = f"{items.drop('basis', 'image').schema.toDDL()}, basis array<double>, image array<double>"
-    return buckets(parts).cogroup(buckets(items.drop("basis"))).applyInArrow(add_parts, schema)
+    def sum_across(self, senders: DataFrame, side: str, receivers: DataFrame, other: str) -> DataFrame:
+        """Add to each receiver the ``total`` of the vectors of the senders that it is linked to."""
+
+        def tile_sums(likes: pa.Table, sent: pa.Table) -> pa.Table:
+            sent, likes = sent.sort_by("id"), likes.sort_by(side)
+            ids, rows = np.unique(likes[other], return_inverse=True)
+            columns = np.searchsorted(sent["id"], likes[side])
+            sums = [np.bincount(rows, axis[columns]) for axis in to_matrix(sent["vector"]).T.copy()]
+            return pa.table({"id": ids, "part": to_lists(np.stack(sums, axis=1))})
+
+        def add_parts(parts: pa.Table, own: pa.Table) -> pa.Table:
+            parts, own = parts.sort_by("id"), own.sort_by("id")
+            totals = np.add.reduceat(to_matrix(parts["part"]), np.searchsorted(parts["id"], own["id"]))
+            return own.drop_columns(["bucket"]).append_column("total", to_lists(totals))
+
+        routed = senders.select("id", "vector", "band", F.explode("other_bands"))
+        routed = routed.toDF("id", "vector", f"{side}_band", f"{other}_band")
+        tile_pairs = self.tiles.groupBy(*_BANDS).cogroup(_grouped(routed, *_BANDS))
+        parts = tile_pairs.applyInArrow(tile_sums, "id bigint, part array<double>")
+        bucket = F.pmod(random_key("id", seed="bucket"), F.lit(4 * self.n_tiles))
+        received, own = (_grouped(df.withColumn("bucket", bucket), "bucket") for df in (parts, receivers))
+        return received.cogroup(own).applyInArrow(add_parts, f"{receivers.schema.toDDL()}, total array<double>")
+
+
+def _grouped(df: DataFrame, *keys: str) -> GroupedData:
+    return df.repartition(task_count(df.sparkSession), *keys).groupBy(*keys)
+
+
+def _basis(batch: pa.RecordBatch) -> np.ndarray:
+    return to_matrix(batch["vector"])
+
+
+def _product(batch: pa.RecordBatch) -> np.ndarray:
+    """The matrix times the basis. An item's own vector came back once from each of its users, and is taken off."""
+    return to_matrix(batch["total"]) - batch["n_likes"].to_numpy()[:, None] * _basis(batch)
+
+
+def _with_vectors(items: DataFrame, source: Callable[[pa.RecordBatch], np.ndarray], mixing: np.ndarray) -> DataFrame:
+    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.drop_columns(["vector", "total"]).append_column("vector", to_lists(source(batch) @ mixing))
+
+    return items.mapInArrow(replaced, items.drop("total").schema)
 
 
 def _rayleigh_ritz(items: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The whitening of the image, the map from the basis to the best vectors within it, and their eigenvalues."""
+    """The whitening of the product, the map from the basis to the best vectors in its span, and their eigenvalues."""
 
-    def products(batch: pa.RecordBatch) -> list[np.ndarray]:
-        basis, image = to_matrix(batch["basis"]), to_matrix(batch["image"])
-        return [basis.T @ basis, basis.T @ image, image.T @ image]
+    def inner_products(batch: pa.RecordBatch) -> list[np.ndarray]:
+        basis, product = _basis(batch), _product(batch)
+        return [basis.T @ basis, basis.T @ product, product.T @ product]
 
-    basis_gram, projected, image_gram = Passes.over(items.select("basis", "image")).sum_batches(products)
+    basis_gram, projected, product_gram = Passes.over(items).sum_batches(inner_products)
     orthonormal = _whitening(basis_gram)
     eigenvalues, eigenvectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
     leading = np.maximum(eigenvalues[::-1][:rank], 0)
-    return _whitening(image_gram), orthonormal @ eigenvectors[:, ::-1][:, :rank] * np.sqrt(leading), leading
+    return _whitening(product_gram), orthonormal @ eigenvectors[:, ::-1][:, :rank] * np.sqrt(leading), leading
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:

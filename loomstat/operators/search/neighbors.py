@@ -102,7 +102,7 @@ def nearest_neighbors(
     is then shrunk as far as a trial on random queries shows to keep that share of the true neighbours.
     """
     ranking = _Ranking(k + 1, _is_cosine(metric), decimals)
-    points = materialize(spread(points.select("id", "vector")))
+    points = materialize(spread(points).select("id", "vector"))
     found = _search_cells(_as_queries(points, ranking), _as_corpus(points, ranking), ranking, recall, n_cells)
     return _ranked(found.where("id != neighbor_id"), k)
 

@@ -5,7 +5,6 @@ A context is the preceding tokens joined by spaces. Grams never cross rows.
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,20 +21,27 @@ UNSEEN_PROBABILITY = 1e-6
 SPLITS = ("train", "validation", "test")
 
 
-def ngrams(df: DataFrame, tokens: Column, n: int, pad: bool, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per gram. With ``pad``, rows that have tokens get n - 1 start marks and one end mark."""
+def ngrams(df: DataFrame, tokens: Column, padding: Mapping[int, bool], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per gram of each ``gram_size`` in ``padding``, all from one pass over the tokens.
+
+    Where a size n is padded, rows that have tokens get n - 1 start marks and one end mark.
+    """
     listed = df.select(*keep, computed_once(tokens).alias("_tokens")).where(F.size("_tokens") > 0)
-    if pad:
-        marked = F.concat(F.lit([START] * (n - 1)), "_tokens", F.lit([END]))
-        listed = listed.withColumn("_tokens", computed_once(marked))
-    placed = listed.select("*", F.posexplode("_tokens").alias("_at", "token")).where(F.col("_at") >= n - 1)
-    before = [F.get("_tokens", F.col("_at") - back) for back in range(n - 1, 0, -1)]
-    return placed.select(*keep, F.concat_ws(" ", *before).alias("context"), "token")
+    placed = listed.select("*", F.posexplode(F.array_append("_tokens", END)).alias("_at", "token"))
+    at = F.col("_at")
+
+    def context(n: int) -> Column:
+        before = (F.coalesce(F.get("_tokens", at - back), F.lit(START)) for back in range(n - 1, 0, -1))
+        return F.when(F.lit(padding[n]) | at.between(n - 1, F.size("_tokens") - 1), F.concat_ws(" ", *before))
+
+    contexts = placed.select(*keep, "token", *(context(n).alias(str(n)) for n in padding))
+    grams = contexts.unpivot([*keep, "token"], None, "gram_size", "context").where(F.col("context").isNotNull())
+    return grams.withColumn("gram_size", F.col("gram_size").cast("int"))
 
 
 def ngram_counts(df: DataFrame, tokens: Column, n: int, pad: bool = True) -> DataFrame:
     """Every distinct gram with its count ``n``."""
-    return ngrams(spread(df), tokens, n, pad).groupBy("context", "token").agg(F.count("*").alias("n"))
+    return ngrams(spread(df), tokens, {n: pad}).groupBy("context", "token").agg(F.count("*").alias("n"))
 
 
 def ngram_model(df: DataFrame, tokens: Column, n: int, pad: bool = True) -> DataFrame:
@@ -51,7 +57,7 @@ def score_sequences(
 ) -> DataFrame:
     """Per group, ``n_grams``, ``n_unseen``, the summed ``log_probability`` and the ``perplexity`` under a model."""
     probabilities = model.select("context", "token", "probability")
-    grams = join_lookup(ngrams(df, tokens, n, pad, by), probabilities, ["context", "token"], "left")
+    grams = join_lookup(ngrams(df, tokens, {n: pad}, by), probabilities, ["context", "token"], "left")
     log_probability = F.log(F.coalesce("probability", F.lit(UNSEEN_PROBABILITY)))
     return grams.groupBy(*by).agg(
         F.count("*").alias("n_grams"),
@@ -134,7 +140,5 @@ def tune_lambda(df: DataFrame, tokens: Column, sizes: Sequence[int], strengths:
 
 
 def _counts_by_split(df: DataFrame, tokens: Column, padding: Mapping[int, bool]) -> DataFrame:
-    rows = spread(df)
-    sized = [ngrams(rows, tokens, n, pad, ["split"]).withColumn("gram_size", F.lit(n)) for n, pad in padding.items()]
-    grams = reduce(DataFrame.union, sized).groupBy("gram_size", "context", "token")
+    grams = ngrams(spread(df), tokens, padding, ["split"]).groupBy("gram_size", "context", "token")
     return grams.agg(*(F.count_if(F.col("split") == split).alias(split) for split in SPLITS))

@@ -18,7 +18,7 @@ CHECKED_TABLES = ("interactions", "content_catalog", "product_listings")
 
 def data_dictionary(spark: SparkSession, data_dir: str, table: str = "interactions") -> DataFrame:
     """Document every column of a table: its kind, gaps, distinct values, range and examples."""
-    return profiling.data_dictionary(spread(read_table(spark, data_dir, table)))
+    return profiling.data_dictionary(read_table(spark, data_dir, table))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str, table: str = "housing_blocks") -> DataFrame:
@@ -35,7 +35,7 @@ def approximate_profile(spark: SparkSession, data_dir: str, table: str = "intera
 
 def column_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every column of the main tables for nulls and repeats, and give each table's pass rate."""
-    tables = {name: spread(read_table(spark, data_dir, name)) for name in CHECKED_TABLES}
+    tables = {name: read_table(spark, data_dir, name) for name in CHECKED_TABLES}
     checks = (profiling.check_expectations(tables[name]).select(F.lit(name).alias("dataset"), "*") for name in tables)
     return reduce(DataFrame.union, checks)
 

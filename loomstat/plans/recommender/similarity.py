@@ -8,6 +8,7 @@ from loomstat.operators.joins import join_lookup
 from loomstat.operators.recommend.affinity import cooccurrence_counts, mine_rules, pivot_preferences, rated_pairs
 from loomstat.operators.recommend.embeddings import factorize
 from loomstat.operators.search.neighbors import nearest_neighbors
+from loomstat.parallel import concurrently
 from loomstat.sizing import small_table
 from loomstat.sources.files import read_table
 from loomstat.sources.sinks import save_reports
@@ -16,19 +17,31 @@ from loomstat.workspace import materialize
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two items, the number of users who like both."""
-    return cooccurrence_counts(rated_pairs(read_table(spark, data_dir, "interactions")).where("liked"))
+    return cooccurrence_counts(_likes(spark, data_dir))
 
 
 def item_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Condense the co-occurrences into 50 numbers per item, and report the loss of each iteration."""
-    embeddings = factorize(item_cooccurrence(spark, data_dir))
-    save_reports(output_dir, losses=small_table(spark, enumerate(embeddings.losses, 1), "iteration int, loss double"))
-    return embeddings.vectors
+    """Condense the co-occurrences into 50 numbers per item, and report the squared error of each iteration.
+
+    Only ``n_partners`` and the error's starting point need the pairs of items; the vectors come from the likes.
+    """
+    likes = materialize(_likes(spark, data_dir))
+
+    def count_partners() -> DataFrame:
+        ends = cooccurrence_counts(likes).withColumn("content_id", F.explode(F.array("item_a", "item_b")))
+        squares = F.sum(F.pow("n_users", 2)).alias("squares")
+        return materialize(ends.groupBy("content_id").agg(F.count("*").alias("n_partners"), squares))
+
+    embeddings, partners = concurrently(spark, [lambda: factorize(likes), count_partners])
+    history = small_table(spark, enumerate(embeddings.explained, start=1), "iteration int, explained double")
+    loss = partners.agg(F.sum("squares")).scalar() - F.col("explained")
+    save_reports(output_dir, losses=history.select("iteration", loss.alias("loss")))
+    return partners.drop("squares").join(embeddings.vectors, "content_id")
 
 
 def similar_items_from_ratings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The titles to show beside each item: its nearest others by the cosine of vectors learned from shared likes."""
-    points = factorize(item_cooccurrence(spark, data_dir)).vectors.withColumnRenamed("content_id", "id")
+    points = factorize(_likes(spark, data_dir)).vectors.withColumnRenamed("content_id", "id")
     titles = read_table(spark, data_dir, "content_catalog").select(F.col("content_id").alias("neighbor_id"), "title")
     return join_lookup(nearest_neighbors(points, k, "cosine"), titles, ["neighbor_id"], "left").select(
         F.col("id").alias("content_id"),
@@ -55,3 +68,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.withColumns(
         {side: F.array_join(F.col(side).cast("array<string>"), ",") for side in ("antecedent", "consequent")}
     )
+
+
+def _likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rated_pairs(read_table(spark, data_dir, "interactions")).where("liked")

@@ -86,7 +86,7 @@ class KeyedTable:
         rows, target = rows.to(self._schema), self._changes
         if len(folders) >= self._compact_every:
             rows, target = self._scan(folders).unionByName(rows), self._copies
-        self._merged(rows).write.parquet(target.new_folder(number))
+        self._merged(rows).sortWithinPartitions(*self._keys).write.parquet(target.new_folder(number))
 
     def read(self) -> DataFrame:
         """The table as it is now."""

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.numbers import finite, or_zero
-from loomstat.functions.times import moment
+from loomstat.functions.times import moment, to_micros
+from loomstat.operators.batches import distinct_within_batches
 from loomstat.operators.experiments import impressions_of, with_rates
 from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import top_k_per_group
@@ -41,10 +42,11 @@ class ExperimentCounters(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        impressions = impressions_of(stream).withColumn("received_at", F.col("received_at").cast("timestamp"))
+        impressions = distinct_within_batches(impressions_of(stream))
         if self._redelivery_window is None:
             return impressions.dropDuplicates(["interaction_id"])
-        recent = impressions.withWatermark("received_at", self._redelivery_window)
+        timed = impressions.withColumn("received_at", F.timestamp_micros(to_micros("received_at")))
+        recent = timed.withWatermark("received_at", self._redelivery_window)
         return recent.dropDuplicatesWithinWatermark(["interaction_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:

@@ -142,10 +142,9 @@ def test_embeddings_come_close_to_the_best_possible(spark, medium_dir, cooccurre
 
 
 def test_embeddings_of_fewer_items_than_dimensions():
-    vectors = np.stack(
-        frame_of(factorize(table("item_a int, item_b int, n_users int", (1, 2, 4))).vectors, "content_id").vector
-    )
-    assert np.allclose(vectors @ vectors.T, 2)
+    likes = table(PAIRS, (9, 3), *((user, item) for user in range(4) for item in (1, 2)))
+    vectors = np.stack(frame_of(factorize(likes).vectors, "content_id").vector)
+    assert vectors.shape == (2, 50) and np.allclose(vectors @ vectors.T, 2)
 
 
 def test_similar_items_are_liked_together(spark, medium_dir, cooccurrence):
