@@ -46,7 +46,7 @@ def _paragraphs(page: str) -> str:
     open_elements, open_counts = [], Counter()
     for tag in _MARKUP.finditer(page):
         if open_counts["p"]:
-            pieces.append(html.unescape(page[position : tag.start()]))
+            pieces.append(_decode(page[position : tag.start()]))
         position = tag.end()
         name = (tag["name"] or "").lower()
         if open_counts[name] and (tag["closing"] or name == "p"):
@@ -60,5 +60,13 @@ def _paragraphs(page: str) -> str:
             if name == "p":
                 pieces.append(" ")
     if open_counts["p"]:
-        pieces.append(html.unescape(page[position:]))
+        pieces.append(_decode(page[position:]))
     return "".join(pieces)
+
+
+def _decode(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A character number with thousands of digits is more than Python will convert.
+        return text

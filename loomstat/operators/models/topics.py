@@ -1,7 +1,7 @@
 """Topics of a corpus by latent Dirichlet allocation, on MLlib."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +17,29 @@ _MIN_BATCH_DOCUMENTS = 2000
 
 
 def find_topics(
-    df: DataFrame, terms: Column, k: int = 5, n_words: int = 10, iterations: int = 20, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    terms: Column,
+    k: int = 5,
+    n_words: int = 10,
+    use_idf: bool = False,
+    iterations: int = 20,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The ``n_words`` leading terms of each of ``k`` topics, with the model's ``log_perplexity`` per term.
 
-    Online variational Bayes learns from mini-batches that together amount to at least twice the corpus.
+    Online variational Bayes learns from mini-batches that together amount to at least twice the corpus. With
+    ``use_idf`` the counts are weighted by rarity, which keeps common words out of the topics.
     """
     spark = df.sparkSession
     with cached(spread(df).select(computed_once(terms).alias("terms")).where(F.size("terms") > 0)) as documents:
         n_documents = documents.count()
         if not n_documents:
             return small_table(spark, [], _SCHEMA)
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_MODEL_TERMS).fit(documents)
-        counts = counter.transform(documents).select("features")
+        counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_MODEL_TERMS).fit(documents)
+        counts = counter.transform(documents).select("counts")
+        if use_idf:
+            counts = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts).drop("counts")
+        counts = counts.toDF("features")
         batch_share = min(max(2 / iterations, _MIN_BATCH_DOCUMENTS / n_documents), 1.0)
         model = LDA(k=k, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(counts)
         log_perplexity = model.logPerplexity(counts)

@@ -49,7 +49,7 @@ def factorize(pairs: DataFrame, rank: int = 50, iterations: int = 3, seed: int =
     width, explained = _WIDENING * rank, []
     draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform("id", index, seed=seed) - 0.5)
     start = draws.cast("array<double>")
-    with cached(likes.withColumns(bands).repartition(task_count(spark), *_BANDS)) as tiles:
+    with cached(likes.withColumns(bands).repartition(task_count(spark, n_tiles), *_BANDS)) as tiles:
         grid = _Grid(tiles, n_tiles)
         users, items = concurrently(
             spark,
@@ -104,15 +104,14 @@ class _Grid:
 
         routed = senders.select("id", "vector", "band", F.explode("other_bands"))
         routed = routed.toDF("id", "vector", f"{side}_band", f"{other}_band")
-        tile_pairs = self.tiles.groupBy(*_BANDS).cogroup(_grouped(routed, *_BANDS))
+        tile_pairs = self.tiles.groupBy(*_BANDS).cogroup(self._grouped(routed, *_BANDS))
         parts = tile_pairs.applyInArrow(tile_sums, "id bigint, part array<double>")
         bucket = F.pmod(random_key("id", seed="bucket"), F.lit(4 * self.n_tiles))
-        received, own = (_grouped(df.withColumn("bucket", bucket), "bucket") for df in (parts, receivers))
+        received, own = (self._grouped(df.withColumn("bucket", bucket), "bucket") for df in (parts, receivers))
         return received.cogroup(own).applyInArrow(add_parts, f"{receivers.schema.toDDL()}, total array<double>")
 
-
-def _grouped(df: DataFrame, *keys: str) -> GroupedData:
-    return df.repartition(task_count(df.sparkSession), *keys).groupBy(*keys)
+    def _grouped(self, df: DataFrame, *keys: str) -> GroupedData:
+        return df.repartition(task_count(df.sparkSession, self.n_tiles), *keys).groupBy(*keys)
 
 
 def _basis(batch: pa.RecordBatch) -> np.ndarray:

@@ -16,6 +16,7 @@ from loomstat.parallel import task_count
 from loomstat.workspace import materialize
 
 _COPIES_PER_BLOCK = 10_000
+_SYNTHETIC_ROWS_PER_TASK = 1_000_000
 
 
 def split_random(df: DataFrame, id_column: str, train_share: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -122,7 +123,8 @@ def synthesize_table(df: DataFrame, n_rows: int | None = None, seed: int = DEFAU
     ranged = {name: scales[kind](name) for name, kind in kinds.items() if kind in scales}
     count, *extremes = df.agg(F.count("*"), *(F.array(F.min(v), F.max(v)) for v in ranged.values())).first()
     n_rows = count if n_rows is None else n_rows
-    rows = df.sparkSession.range(1, n_rows + 1, numPartitions=task_count(df.sparkSession)).toDF("row_no")
+    tasks = task_count(df.sparkSession, n_rows / _SYNTHETIC_ROWS_PER_TASK)
+    rows = df.sparkSession.range(1, n_rows + 1, numPartitions=tasks).toDF("row_no")
     for name, (low, high) in zip(ranged, extremes):
         offset = (F.lit(high) - F.lit(low)) * uniform("row_no", seed=f"{seed}:{name}")
         is_time = kinds[name] == "time"

@@ -1,91 +1,17 @@
-"""Nearest neighbours among dense vectors, given as ``id`` and ``vector`` (finite doubles of one length).
+"""Nearest neighbours among dense vectors, given as ``id`` and ``vector`` (finite doubles of one length)."""
 
-The corpus is divided into cells around a bounded number of centres. A query first searches its own cell, which
-gives it a radius, and then only those cells whose border lies within that radius. Cells are cut into tiles of
-bounded size, and a task compares one tile by a matrix product and returns the best few per query, so pairs of
-vectors never become rows.
-"""
-
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.functions.arrays import array_literal, dot
-from loomstat.functions.hashing import random_key
-from loomstat.functions.numbers import TIE_DECIMALS, TIE_TOLERANCE, ratio_or_zero
-from loomstat.operators.batches import row_slices, squared_distances, to_matrix
-from loomstat.operators.joins import join_lookup
-from loomstat.operators.models.clustering import rough_centres
-from loomstat.operators.ordering import top_k_per_group
-from loomstat.operators.sampling import draw_rows
-from loomstat.parallel import spread, task_count
-from loomstat.sizing import collect_bounded
+from loomstat.functions.arrays import dot
+from loomstat.functions.numbers import TIE_DECIMALS, ratio_or_zero
+from loomstat.operators.search.cells import search_cells
+from loomstat.operators.search.tiles import Ranking, best_matches, found_schema, scan_corpus
+from loomstat.parallel import spread
 from loomstat.workspace import materialize
 
-MAX_CELLS = 32_768
 MAX_BROADCAST_QUERIES = 4096
 
-_ROWS_PER_CELL = 1024
-_TILE_ROWS = 8192
-_MIN_TILE_QUERIES = 64
-_CALIBRATION_QUERIES = 1000
-
-
-@dataclass(frozen=True)
-class _Ranking:
-    """How candidates are ordered: by ``key``, the distance or negated cosine at ``decimals``, and then by id."""
-
-    k: int
-    is_cosine: bool
-    decimals: int | None
-
-    def best(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Each query's ``k`` best candidates, of those within its ``radius`` if it has one."""
-        points, others = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-        ids = candidates["id"].to_numpy()
-        radii = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(points), np.inf)
-        origin = others.mean(axis=0)
-        centred = others - origin
-        found = []
-        for part in row_slices(len(points), len(others)):
-            rows, cols = self._shortlist(points[part] - origin, centred, radii[part])
-            rows += part.start
-            distance, score = self._measure(points, others, rows, cols)
-            key = -score if self.is_cosine else score
-            key = key if self.decimals is None else np.round(key, self.decimals)
-            order = np.lexsort((ids[cols], key, rows))
-            kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-            columns = {"neighbor_id": ids[cols], "distance": distance, "score": score, "key": key}
-            found.append(pa.table({"id": queries["id"].take(rows[kept])} | {n: c[kept] for n, c in columns.items()}))
-        return pa.concat_tables(found)
-
-    def _shortlist(self, points: np.ndarray, others: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that a matrix product cannot rule out, given its own error and the width of a tie."""
-        squares, limit = squared_distances(points, others), radii**2
-        if len(others) > self.k:
-            limit = np.minimum(limit, np.partition(squares, self.k - 1, axis=1)[:, self.k - 1])
-        error = 1e-13 * ((points**2).sum(axis=1) + (others**2).sum(axis=1).max())
-        return np.nonzero(squares <= (self.widened(np.sqrt(limit)) ** 2 + error)[:, None])
-
-    def _measure(self, points: np.ndarray, others: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-        measured = np.empty((2, len(rows)))
-        for part in row_slices(len(rows), points.shape[1]):
-            left, right = points[rows[part]], others[cols[part]]
-            measured[:, part] = np.sqrt(((left - right) ** 2).sum(axis=1))
-            if self.is_cosine:
-                measured[1, part] = np.clip((left * right).sum(axis=1), -1, 1)
-        return measured
-
-    def widened(self, radii: np.ndarray) -> np.ndarray:
-        """Radii that also hold every candidate that could tie with one on their edge."""
-        return np.sqrt(radii**2 + 4 * TIE_TOLERANCE) if self.is_cosine else radii * (1 + 1e-12) + 2 * TIE_TOLERANCE
-
 
 def nearest_neighbors(
     points: DataFrame,
@@ -101,10 +27,10 @@ def nearest_neighbors(
     compared at ``decimals``, ties to the lower id. The search is exact unless ``recall`` is below 1; the radius
     is then shrunk as far as a trial on random queries shows to keep that share of the true neighbours.
     """
-    ranking = _Ranking(k + 1, _is_cosine(metric), decimals)
+    ranking = Ranking(k + 1, _is_cosine(metric), decimals)
     points = materialize(spread(points).select("id", "vector"))
-    found = _search_cells(_as_queries(points, ranking), _as_corpus(points, ranking), ranking, recall, n_cells)
-    return _ranked(found.where("id != neighbor_id"), k)
+    found = search_cells(_as_queries(points, ranking), _as_corpus(points, ranking), ranking, recall, n_cells)
+    return best_matches(found.where("id != neighbor_id"), k)
 
 
 def vector_search(
@@ -114,12 +40,12 @@ def vector_search(
 
     A few queries are sent to the corpus, which is then read once and never shuffled.
     """
-    ranking = _Ranking(k, _is_cosine(metric), decimals)
+    ranking = Ranking(k, _is_cosine(metric), decimals)
     queries, corpus = materialize(_as_queries(queries, ranking)), _as_corpus(corpus, ranking)
     few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if few.num_rows <= MAX_BROADCAST_QUERIES:
-        return _ranked(_scan(few, corpus, ranking, _found_schema(queries)), k)
-    return _ranked(_search_cells(queries, corpus, ranking), k)
+        return best_matches(scan_corpus(few, corpus, ranking, found_schema(queries)), k)
+    return best_matches(search_cells(queries, corpus, ranking), k)
 
 
 def _is_cosine(metric: str) -> bool:
@@ -128,11 +54,11 @@ def _is_cosine(metric: str) -> bool:
     return metric == "cosine"
 
 
-def _as_queries(df: DataFrame, ranking: _Ranking) -> DataFrame:
+def _as_queries(df: DataFrame, ranking: Ranking) -> DataFrame:
     return _on_unit_sphere(df, zero_at=[1.0, 0.0]) if ranking.is_cosine else df.select("id", "vector")
 
 
-def _as_corpus(df: DataFrame, ranking: _Ranking) -> DataFrame:
+def _as_corpus(df: DataFrame, ranking: Ranking) -> DataFrame:
     return _on_unit_sphere(df, zero_at=[0.0, 1.0]) if ranking.is_cosine else df.select("id", "vector")
 
 
@@ -142,139 +68,3 @@ def _on_unit_sphere(df: DataFrame, zero_at: list[float]) -> DataFrame:
     extra = F.when(F.col("length") == 0, F.lit(zero_at)).otherwise(F.lit([0.0, 0.0]))
     unit = F.concat(F.zip_with("vector", lengths, ratio_or_zero), extra)
     return df.withColumn("length", F.sqrt(dot("vector", "vector"))).select("id", unit.alias("vector"))
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(found, ["id"], ["key", "neighbor_id"], k).select("id", "rank", "neighbor_id", "score")
-
-
-def _found_schema(queries: DataFrame) -> str:
-    return f"id {dict(queries.dtypes)['id']}, neighbor_id bigint, distance double, score double, key double"
-
-
-def _scan(queries: pa.Table, corpus: DataFrame, ranking: _Ranking, schema: str) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and queries.num_rows:
-                yield from ranking.best(queries, pa.table(batch)).to_batches()
-
-    return corpus.select(F.col("id").cast("bigint"), "vector").mapInArrow(search, schema)
-
-
-def _search_cells(
-    queries: DataFrame, corpus: DataFrame, ranking: _Ranking, recall: float = 1.0, n_cells: int | None = None
-) -> DataFrame:
-    # Of identical vectors only the k lowest ids can ever be listed, so a large group of copies adds no work.
-    distinct_enough = top_k_per_group(corpus, ["vector"], ["id"], ranking.k)
-    corpus = materialize(distinct_enough.select(F.col("id").cast("bigint"), "vector"))
-    n_rows = corpus.count()
-    n_cells = min(n_cells or _cell_count(n_rows, recall), n_rows)
-    if n_cells <= 1:
-        return _search_tiles(queries.withColumn("cell", F.lit(0)), corpus.withColumn("cell", F.lit(0)), ranking)
-
-    centres = rough_centres(corpus, n_rows, n_cells)
-    corpus = _route(corpus, centres, _own_cell)
-    nearby = materialize(_search_tiles(_route(queries, centres, _own_cell), corpus, ranking))
-    radius = F.get(F.sort_array(F.collect_list("distance")), ranking.k - 1)
-    reaching = queries.join(nearby.groupBy("id").agg(radius.alias("radius")), "id", "left").fillna(math.inf, ["radius"])
-    shrink = 1.0
-    if recall < 1:
-        reaching = materialize(reaching)
-        shrink = _calibrate(reaching, corpus, centres, ranking, recall)
-
-    def other_cells(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
-        borders, own = _border_distances(to_matrix(batch["vector"]), centres)
-        is_reached = borders <= shrink * ranking.widened(batch["radius"].to_numpy())[:, None]
-        return is_reached & (np.arange(len(centres)) != own[:, None])
-
-    return nearby.unionByName(_search_tiles(_route(reaching, centres, other_cells), corpus, ranking))
-
-
-def _cell_count(n_rows: int, recall: float) -> int:
-    """An exact search may have to send a query to every cell, so it takes fewer and larger ones."""
-    if n_rows <= _TILE_ROWS:
-        return 1
-    return int(min(n_rows / _ROWS_PER_CELL, math.sqrt(n_rows) * (4 if recall < 1 else 1 / 8), MAX_CELLS))
-
-
-def _own_cell(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
-    _, own = _to_centres(to_matrix(batch["vector"]), centres)
-    return np.arange(len(centres)) == own[:, None]
-
-
-def _to_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances to the centres, and each point's cell: the first centre that is nearest up to rounding."""
-    origin = centres.mean(axis=0)
-    squares = squared_distances(points - origin, centres - origin)
-    return squares, (squares <= squares.min(axis=1, keepdims=True) + _rounding(squares)).argmax(axis=1)
-
-
-def _rounding(squares: np.ndarray) -> np.ndarray:
-    return 1e-11 * squares.max(axis=1, keepdims=True)
-
-
-def _border_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far each point is at least from each cell: the distance to the plane halfway between the two centres."""
-    squares, own = _to_centres(points, centres)
-    spans, _ = _to_centres(centres[own], centres)
-    lead = squares - np.take_along_axis(squares, own[:, None], axis=1) - 16 * _rounding(squares)
-    return np.maximum(lead, 0) / (2 * np.sqrt(spans + _rounding(spans)) + np.finfo(float).tiny), own
-
-
-def _route(df: DataFrame, centres: np.ndarray, choose: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> DataFrame:
-    """One row per input row and ``cell`` that ``choose`` marks for it."""
-
-    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in batches for part in row_slices(whole.num_rows, len(centres))):
-            rows, cells = np.nonzero(choose(batch, centres))
-            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.astype(np.int32)))
-
-    routed = materialize(spread(df).mapInArrow(with_cells, f"{df.schema.toDDL()}, cells array<int>"))
-    return routed.select(*df.columns, F.explode("cells").alias("cell"))
-
-
-def _shard_counts(queries: DataFrame, corpus: DataFrame) -> np.ndarray:
-    """Into how many parts each cell's queries (first row) and candidates (second row) are cut."""
-    sides = queries.select(F.lit(0).alias("side"), "cell").union(corpus.select(F.lit(1), "cell"))
-    counts = collect_bounded(sides.groupBy("side", "cell").count(), 2 * MAX_CELLS, "cells")
-    sizes = np.ones((2, max((cell for _, cell, _ in counts), default=0) + 1))
-    for side, cell, count in counts:
-        sizes[side, cell] = count
-    per_core = sizes[0].sum() / queries.sparkSession.sparkContext.defaultParallelism
-    return np.ceil(sizes / [[min(max(per_core / 2, _MIN_TILE_QUERIES), _TILE_ROWS)], [_TILE_ROWS]])
-
-
-def _search_tiles(queries: DataFrame, corpus: DataFrame, ranking: _Ranking) -> DataFrame:
-    """Compare every query with the candidates of its ``cell``, in tiles of a ``row`` and a ``col`` of shards."""
-    shards = {
-        axis: F.get(array_literal(counts), "cell").cast("int")
-        for axis, counts in zip(("row", "col"), _shard_counts(queries, corpus))
-    }
-
-    def tiled(df: DataFrame, own: str, other: str) -> GroupedData:
-        # Both sides may stem from one table, so their columns get new identities.
-        placed = df.select(
-            *(F.col(name).alias(name) for name in df.columns),
-            F.pmod(random_key("id", seed=own), shards[own]).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), shards[other] - 1)).alias(other),
-        )
-        return placed.repartition(task_count(df.sparkSession), "cell", "row", "col").groupBy("cell", "row", "col")
-
-    def search(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return ranking.best(tile_queries, candidates) if tile_queries.num_rows and candidates.num_rows else pa.table({})
-
-    tiles = tiled(queries, "row", "col").cogroup(tiled(corpus, "col", "row"))
-    return tiles.applyInArrow(search, _found_schema(queries))
-
-
-def _calibrate(queries: DataFrame, corpus: DataFrame, centres: np.ndarray, ranking: _Ranking, recall: float) -> float:
-    """The smallest share of the radius that reaches the cells of ``recall`` of some queries' true neighbours."""
-    trial = draw_rows(queries, "id", _CALIBRATION_QUERIES).toArrow()
-    found = _scan(trial, corpus, ranking, _found_schema(queries)).where("id != neighbor_id")
-    truth = _ranked(found, ranking.k - 1).select("id", "neighbor_id").toDF("query", "id")
-    wanted = join_lookup(corpus, truth, ["id"]).select("query", "cell").toArrow()
-    rows = pc.index_in(wanted["query"], trial["id"]).to_numpy()
-    borders, _ = _border_distances(to_matrix(trial["vector"]), centres)
-    needed = borders[rows, wanted["cell"].to_numpy()] / ranking.widened(trial["radius"].to_numpy())[rows]
-    return max(float(np.quantile(needed, recall, method="higher")), TIE_TOLERANCE)

@@ -31,14 +31,15 @@ def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Se
     common word. Instead, a document goes once to each block of queries that it shares a term with, and a task
     scores one block against one shard of documents. Ties go to the lower keys.
     """
-    tasks = task_count(queries.sparkSession)
+    spark = queries.sparkSession
     entries = F.collect_list(F.struct("term", "weight")).alias("entries")
     asked = materialize(queries.groupBy(query_id).agg(entries))
     n_blocks = max(math.ceil(asked.count() / QUERIES_PER_BLOCK), 1)
     asked = asked.withColumn("block", F.pmod(random_key(query_id), F.lit(n_blocks)))
     wanted = asked.select("block", F.explode("entries.term").alias("term")).distinct()
     offered = materialize(join_lookup(postings, wanted, ["term"]).groupBy(*keys, "block").agg(entries))
-    n_shards = math.ceil(max(offered.count() / DOCUMENTS_PER_SHARD, 2 * tasks) / n_blocks)
+    n_tiles = max(offered.count() / DOCUMENTS_PER_SHARD, 2 * spark.sparkContext.defaultParallelism)
+    n_shards, tasks = math.ceil(n_tiles / n_blocks), task_count(spark, n_tiles)
 
     def tiles(df: DataFrame, ids: Sequence[str], shard: Column) -> GroupedData:
         placed = df.select(*ids, "block", shard.alias("shard"), "entries.term", "entries.weight")

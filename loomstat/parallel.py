@@ -1,5 +1,6 @@
 """Keeping a cluster's cores busy: spreading small inputs and overlapping independent jobs."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,9 +17,10 @@ _ROW_GROUP_BYTES = 128 << 20
 _CONCURRENT_JOBS = 6
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, n_pieces: float = math.inf) -> int:
+    """How many tasks a compute-heavy stage should have: one per core at least, and beyond that no more than pieces."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(min(configured, n_pieces)))
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:

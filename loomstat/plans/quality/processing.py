@@ -11,7 +11,7 @@ The file is YAML or JSON::
     output: s3a://lake/clean/blocks
     plugins: {my_step: "my_package.steps:my_step"}
 
-A step is a function of the table, the id column and its own options. Each result is saved in ``work_dir`` under a
+A plugin is a function like those in ``loomstat.plans.quality.steps``. Each result is saved in ``work_dir`` under a
 fingerprint of the settings that led to it, so a rerun skips what is done and redoes what has changed. New data at
 the same source needs a new ``work_dir``.
 """
@@ -20,17 +20,16 @@ import hashlib
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.errors import InputError, named_step
-from loomstat.functions.columns import columns_of_kind
-from loomstat.functions.times import calendar_features
-from loomstat.operators import cleaning, features, sampling
+from loomstat.operators.cleaning import null_non_finite
 from loomstat.operators.profiling import approximate_profile
+from loomstat.plans.quality.steps import BUILT_IN_STEPS, Step, data_columns
 from loomstat.sources.files import load_dataset, scan_csv
 from loomstat.sources.sinks import sink_csv, sink_parquet
 from loomstat.sources.storage import read_lines, write_text
@@ -38,9 +37,6 @@ from loomstat.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-Step = Callable[..., DataFrame]
-Names = Sequence[str] | None
-
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -77,60 +73,6 @@ class RunConfig:
         return f"{self.work_dir}/{n_transformations:02d}-{name}-{fingerprint}"
 
 
-def _measures(df: DataFrame, id_column: str, columns: Names, kinds: Sequence[str] = ("number",)) -> Sequence[str]:
-    """The columns that a step works on: those named, or else all of the given kinds that are data."""
-    return columns or [name for kind in kinds for name in columns_of_kind(df, kind, [id_column, "copies", "copy_no"])]
-
-
-def _impute(df: DataFrame, id_column: str, strategy: str = "median", columns: Names = None) -> DataFrame:
-    return cleaning.impute_missing(df, _measures(df, id_column, columns, ("number", "text")), strategy)
-
-
-def _drop_missing(df: DataFrame, id_column: str, columns: Names = None) -> DataFrame:
-    return cleaning.drop_missing(df, columns)
-
-
-def _clip(df: DataFrame, id_column: str, columns: Names = None) -> DataFrame:
-    return cleaning.treat_outliers(df, _measures(df, id_column, columns), "clip")
-
-
-def _drop_outliers(df: DataFrame, id_column: str, columns: Names = None) -> DataFrame:
-    return cleaning.treat_outliers(df, _measures(df, id_column, columns), "drop")
-
-
-def _scale(df: DataFrame, id_column: str, method: str = "minmax", columns: Names = None) -> DataFrame:
-    return features.apply_scalings(df, features.fit_scalings(df, _measures(df, id_column, columns), method))
-
-
-def _encode(df: DataFrame, id_column: str, columns: Names = None) -> DataFrame:
-    for name in _measures(df, id_column, columns, ("text",)):
-        df = features.label_encode(df, name, f"{name}_code")
-    return df
-
-
-def _interactions(df: DataFrame, id_column: str, degree: int = 2, columns: Names = None) -> DataFrame:
-    return features.interaction_features(df, _measures(df, id_column, columns), degree)
-
-
-def _time_features(df: DataFrame, id_column: str, column: str) -> DataFrame:
-    return df.select("*", *calendar_features(column, prefix=f"{column}_"))
-
-
-BUILT_IN_STEPS: Mapping[str, Step] = {
-    "dedupe": cleaning.dedupe_rows,
-    "impute": _impute,
-    "drop_missing": _drop_missing,
-    "clip": _clip,
-    "drop_outliers": _drop_outliers,
-    "scale": _scale,
-    "encode": _encode,
-    "interactions": _interactions,
-    "time_features": _time_features,
-    "undersample": sampling.undersample,
-    "oversample": sampling.oversample,
-}
-
-
 def run_processing(spark: SparkSession, config_path: str, plugins: Mapping[str, Step] | None = None) -> DataFrame:
     """Run the configured steps, write the result as CSV in a new version under ``output``, and return it from there.
 
@@ -169,14 +111,14 @@ def _transform(spark: SparkSession, config: RunConfig, steps: Mapping[str, Step]
 
 def _load(spark: SparkSession, config: RunConfig) -> DataFrame:
     required = list(dict.fromkeys([config.id_column, *config.required_columns]))
-    return cleaning.null_non_finite(load_dataset(spark, config.source, config.file_type, config.schema, required))
+    return null_non_finite(load_dataset(spark, config.source, config.file_type, config.schema, required))
 
 
 def _write(table: DataFrame, config: RunConfig, runs: Versions) -> None:
     spark = table.sparkSession
     output = Versions(spark, config.output).new_folder()
     sink_csv(table, output)
-    numbers = _measures(table, config.id_column, None)
+    numbers = data_columns(table, config.id_column)
     statistics = approximate_profile(table, numbers).take(len(numbers)) if numbers else []
     report = {
         "configuration": asdict(config),

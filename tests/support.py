@@ -114,12 +114,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns and, in any order, the same rows; floats may differ in their last digits."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    floats_last = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    found, wanted = (
-        sorted(zip(*(side[name].to_pylist() for name in floats_last)), key=_sort_key) for side in (actual, expected)
-    )
-    for row, other in zip(found, wanted):
-        assert row == other or _is_close(row, other), f"{floats_last}: {row} != {other}"
+    scalars = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda field: pa.types.is_floating(field.type))]
+    for row, other in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
+        assert row == other or _is_close(list(row.values()), list(other.values())), f"{row} != {other}"
 
 
 def _sort_key(value):

@@ -118,6 +118,7 @@ def test_templates_and_json():
 def test_paragraph_text():
     cases = {
         None: "",
+        f"<p>&#{'9' * 5000};": f"&#{'9' * 5000};",
         "<pre>no</pre><P class='a>b'>One<b>two</b><br>three</P>out<p>four": "Onetwothree four",
         "<div><p>in<span>side</span></div>outside": "inside",
         "<p>stray</div> end tags</b> stay inside": "stray end tags stay inside",

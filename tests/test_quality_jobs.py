@@ -76,6 +76,18 @@ def test_the_other_steps_and_a_plugin_named_in_the_file(spark, configure):
     ]
 
 
+def test_steps_that_derive_select_and_reduce_features(spark, configure):
+    steps = [
+        {"text_features": {"column": "kind"}},
+        "interactions",
+        {"select_features": {"label": "kind", "n": 2}},
+        {"reduce_dimensions": {"k": 1}},
+    ]
+    result = run_processing(spark, configure(*steps))
+    assert result.columns == ["id", "kind", "day", "kind_summary", "pc1"] and result.count() == 6
+    assert result.orderBy(F.desc("pc1")).first().id == 6 and rows_of(result.where("pc1 IS NULL"), "id") == [(4,)]
+
+
 def test_bad_configurations_are_refused_before_any_work(spark, configure, tmp_path):
     with pytest.raises(InputError, match="unknown steps: polish"):
         run_processing(spark, configure("polish"))

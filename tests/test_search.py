@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from loomstat.operators.search import neighbors, terms
+from loomstat.operators.search import neighbors, terms, tiles
 from loomstat.operators.search.index import MetadataStore, SearchIndex, build_search_index
 from loomstat.plans.search.passages import rag_answers, retrieve_context
 from loomstat.plans.search.vectors import approximate_neighbors
@@ -42,7 +42,7 @@ def brute_force(queries, corpus, k, metric, skip_self):
 @pytest.mark.parametrize("metric", ["euclidean", "cosine"])
 @pytest.mark.parametrize("n_cells", [1, 40])
 def test_exact_neighbours(awkward_vectors, monkeypatch, metric, n_cells):
-    monkeypatch.setattr(neighbors, "_TILE_ROWS", 100)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 100)
     found = frame_of(neighbors.nearest_neighbors(points(awkward_vectors), 6, metric, n_cells=n_cells), "id", "rank")
     ids, scores = brute_force(awkward_vectors, awkward_vectors, 6, metric, skip_self=True)
     assert found.neighbor_id.tolist() == ids.tolist() and np.allclose(found.score, scores)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from loomstat.plans.usage.activity import ab_test_results
+from loomstat.plans.usage.live import refresh_live_table
 from loomstat.streaming.alerts import FailureAlerts, failure_streaks
 from loomstat.streaming.base import INTERACTION_SCHEMA, interaction_stream
 from loomstat.streaming.counters import ExperimentCounters, RequestMetrics, TrendingItems, UsageHistory
@@ -56,6 +58,13 @@ def test_experiments_count_each_interaction_once(spark, tmp_path, deliver, windo
     assert rows_of(job.read()) == [("t", "a", 2, 1, 0.5, 3), ("t", "unknown", 1, 0, 0, 3)]
 
 
+def test_scheduled_refreshes_add_up_to_the_batch_result(spark, small_dir, tmp_path):
+    for part in spark.read.parquet(f"{small_dir}/interactions.parquet").randomSplit([1.0, 1.0], seed=1):
+        part.write.mode("append").parquet(f"{tmp_path}/inbox")
+        counters = refresh_live_table(spark, "experiments", f"{tmp_path}/inbox", str(tmp_path))
+    assert rows_of(counters) == rows_of(ab_test_results(spark, small_dir))
+
+
 def test_late_requests_update_their_hour(spark, tmp_path, deliver, as_if_huge):
     job = RequestMetrics(spark, f"{tmp_path}/job")
     deliver(job, [request(1, 2.5, latency_s=0.1), request(2, 900, latency_s=float("nan"))], crash=True)

@@ -119,12 +119,13 @@ def test_completions_use_only_counted_trigrams(spark, small_dir):
         assert row.stop_reason != "unseen" or tuple(tokens[-2:]) not in contexts
 
 
-def test_topics_recover_planted_vocabularies():
+@pytest.mark.parametrize("use_idf", [False, True])
+def test_topics_recover_planted_vocabularies(use_idf):
     random = np.random.default_rng(0)
     documents = texts(
         *(" ".join(f"{theme}{word}" for word in random.integers(6, size=20)) for theme in "ab" * 100), None
     )
-    topics = frame_of(find_topics(documents, tokenize("text"), k=2, n_words=6), "topic", "rank")
+    topics = frame_of(find_topics(documents, tokenize("text"), k=2, n_words=6, use_idf=use_idf), "topic", "rank")
     assert sorted(topics.groupby("topic").term.agg(lambda terms: "".join(terms.str[0]))) == ["aaaaaa", "bbbbbb"]
     assert (topics.n_documents == 200).all() and topics.log_perplexity.between(math.log(6), math.log(12)).all()
 
