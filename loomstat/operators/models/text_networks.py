@@ -15,6 +15,9 @@ from loomstat.operators.features import class_index
 from loomstat.operators.models.perceptron import OUTPUT_DECIMALS, perceptron_gradients
 from loomstat.operators.models.training import RowGradient, Schedule, Trained, Weights, dense_layer, train_network
 
+# The recurrent state starts afresh after this many tokens, which bounds the memory that one text needs.
+CONTEXT_TOKENS = 128
+
 _SCORING_ROWS = 256
 
 
@@ -85,7 +88,7 @@ def train_next_token_model(
         *dense_layer(random, n_hidden, side),
         *members,
     ]
-    rows = df.select(F.col(id_column).alias("id"), "token_ids")
+    rows = _stretches(df, id_column).select(F.xxhash64(id_column, "start").alias("id"), "token_ids")
     return train_network(rows, rows.count(), start, next_token_gradients, schedule)
 
 
@@ -95,8 +98,8 @@ def next_token_gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float
     return unrolled.losses.mean(), unrolled.gradients()
 
 
-def sequence_log_probability(model: Trained) -> Column:
-    """The log-probability of all of a row's ``token_ids`` after the first."""
+def sequence_log_probabilities(df: DataFrame, id_column: str, model: Trained) -> DataFrame:
+    """Per row, the ``log_probability`` of its ``n_predicted`` tokens, which are all but the first."""
     weights = model.weights
 
     @F.arrow_udf(DoubleType())
@@ -104,7 +107,17 @@ def sequence_log_probability(model: Trained) -> Column:
         parts = (_Unrolled(weights, texts.slice(start, _SCORING_ROWS)) for start in range(0, len(texts), _SCORING_ROWS))
         return pa.array(np.concatenate([-np.bincount(part.rows, part.losses) for part in parts]))
 
-    return log_probability("token_ids")
+    scored = _stretches(df, id_column).withColumn("part", log_probability("token_ids"))
+    return scored.groupBy(id_column).agg(
+        F.sum(F.size("token_ids") - 1).alias("n_predicted"), F.sum("part").alias("log_probability")
+    )
+
+
+def _stretches(df: DataFrame, id_column: str) -> DataFrame:
+    """Long texts in stretches that overlap by one token, so that every token is predicted exactly once."""
+    starts = F.sequence(F.lit(1), F.size("token_ids") - 1, F.lit(CONTEXT_TOKENS))
+    stretch = F.slice("token_ids", F.col("start"), CONTEXT_TOKENS + 1)
+    return df.withColumn("start", F.explode(starts)).select(id_column, "start", stretch.alias("token_ids"))
 
 
 def _gate(logits: np.ndarray) -> np.ndarray:

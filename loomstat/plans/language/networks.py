@@ -59,11 +59,7 @@ def recurrent_language_model(
     trained = text_networks.train_next_token_model(train, ID, embedding, schedule)
     trained.save(spark, f"{output_dir}/weights")
     save_reports(output_dir, training_loss=trained.loss_history(spark))
-    scored = held_out.select(
-        ID,
-        (F.size("token_ids") - 1).alias("n_predicted"),
-        text_networks.sequence_log_probability(trained).alias("log_probability"),
-    )
+    scored = text_networks.sequence_log_probabilities(held_out, ID, trained)
     return scored.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_predicted")))
 
 

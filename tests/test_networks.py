@@ -47,8 +47,10 @@ def test_the_recurrent_model_learns_to_remember(spark, tmp_path):
     embedding = np.random.default_rng(0).normal(size=(6, 8)).astype(np.float32)
     trained = text_networks.train_next_token_model(texts, "id", embedding, Schedule(4, 32, 0.03), n_hidden=16)
     trained.save(spark, f"{tmp_path}/weights")
-    scored = texts.limit(4).select(text_networks.sequence_log_probability(Trained.load(spark, f"{tmp_path}/weights")))
-    assert np.exp(scored.collect()) == pytest.approx(0.25, abs=0.08)
+    scored = text_networks.sequence_log_probabilities(texts.limit(4), "id", Trained.load(spark, f"{tmp_path}/weights"))
+    assert np.exp(rows_of(scored, "log_probability")) == pytest.approx(0.25, abs=0.08)
+    long_text = table("id int, token_ids array<int>", (1, [0, 2, 1] * 100))
+    assert text_networks.sequence_log_probabilities(long_text, "id", trained).first().n_predicted == 299
 
 
 def test_corpus_language_model_improves_with_training(spark, medium_dir, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loomstat.errors import TooLargeError
 from loomstat.operators.batches import Passes
 from loomstat.operators.joins import Lookup, for_each, join_salted, normalize_by_max, share_of_total
-from loomstat.operators.ordering import running_total, top_k_per_group
+from loomstat.operators.ordering import running_total, top_k_per_group, with_position
 from loomstat.parallel import concurrently, spread
 from loomstat.plans.credit.scores import cost_threshold_sweep
 from loomstat.plans.recommender.serving import recommend_popular
@@ -40,6 +40,13 @@ def test_running_total_matches_a_loop(either_size, by):
     assert rows_of(found, "step", "sum", "sum_total", "peak") == sorted(wanted)
 
 
+def test_positions_survive_the_loss_of_all_shuffle_files(spark, as_if_huge):
+    ranked = with_position(spark.range(5000).withColumn("key", F.xxhash64("id")), ["key"]).repartition("id")
+    before, shuffles = rows_of(ranked), spark._jsc.sc().env().mapOutputTracker()
+    shuffles.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+    assert rows_of(ranked) == before and sorted(row[2] for row in before) == list(range(1, 5001))
+
+
 def test_one_group_is_summed_by_many_tasks(spark, as_if_huge):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         summed = running_total(spark.range(20_000).withColumn("key", F.lit(1)), ["id"], {"sum": F.col("id")}, ["key"])
