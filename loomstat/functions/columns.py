@@ -1,11 +1,13 @@
-"""Naming and classifying the columns of tables whose schema is only known at run time."""
+"""Naming, classifying and requiring the columns of tables whose schema is only known at run time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomstat.errors import InputError
+
 ColumnLike = Column | str
 
 _KINDS = {
@@ -41,3 +43,15 @@ def columns_of_kind(df: DataFrame, kind: str, exclude: Collection[str] = ()) ->
 def is_floating(dtype: T.DataType) -> bool:
     """Whether the type can hold NaN and infinities."""
     return isinstance(dtype, (T.FloatType, T.DoubleType))
+
+
+def validate_schema(df: DataFrame, required: Sequence[str]) -> list[str]:
+    """The required columns that the table lacks. No data is read."""
+    return [name for name in required if name not in df.columns]
+
+
+def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The table itself, or an error that names every missing column."""
+    if missing := validate_schema(df, required):
+        raise InputError(f"missing required columns: {', '.join(missing)}")
+    return df

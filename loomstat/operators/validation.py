@@ -1,27 +1,14 @@
-"""Checks of a table's columns and of its rows."""
+"""Checking rows against ordered rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.errors import InputError
 from loomstat.functions.text import sorted_list
 from loomstat.operators.ordering import top_k_per_group
 
 
-def validate_schema(df: DataFrame, required: Sequence[str]) -> list[str]:
-    """The required columns that the table lacks. No data is read."""
-    return [name for name in required if name not in df.columns]
-
-
-def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The table itself, or an error that names every missing column."""
-    if missing := validate_schema(df, required):
-        raise InputError(f"missing required columns: {', '.join(missing)}")
-    return df
-
-
 def validate_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``reason``, the name of the first rule that is not true for the row, or null if all hold."""
     failures = (F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())

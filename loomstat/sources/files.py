@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loomstat.errors import InputError
-from loomstat.operators.validation import require_columns
+from loomstat.functions.columns import require_columns
 from loomstat.sources.arff import scan_arff
 from loomstat.sources.storage import require_content, require_path
 

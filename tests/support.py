@@ -93,6 +93,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def embedded_database(spark: SparkSession, name: str) -> str:
+    """The address of an in-memory Derby database inside Spark's own process, which writes no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{name};create=true"
+
+
 def sql_file(job: Callable) -> Path:
     """Where the DuckDB statement of a job lies, if it has one."""
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

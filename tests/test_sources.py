@@ -14,7 +14,7 @@ from loomstat.sources.files import Delivery, combine_deliveries, load_dataset, s
 from loomstat.sources.lines import scan_genotype_files, scan_labeled_lines, scan_word_vectors
 from loomstat.sources.sinks import sink_csv, sink_json, sink_parquet, sink_text_partitioned
 from loomstat.sources.versions import KeyedTable, Versions
-from tests.support import rows_of, table, text_of
+from tests.support import embedded_database, rows_of, table, text_of
 
 AWKWARD_TEXTS = [None, "", " padded ", "a,b\tc", 'say "hi"', "back\\", '\\"', "two\r\nlines\n", "#not a comment", "雲🙂"]
 
@@ -138,8 +138,7 @@ def test_genotype_files_take_their_sample_from_the_path(spark, tmp_path):
 
 
 def test_a_divided_database_read_returns_every_row_once(spark):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = "jdbc:derby:memory:sources;create=true"
+    url = embedded_database(spark, "notes")
     rows = table(
         "ID bigint, NOTE string", (None, "no id"), (-5, "雲" * 40_000), (0, None), (3, ""), (3, "again"), (10**12, "far")
     )
