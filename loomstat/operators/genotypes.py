@@ -12,6 +12,7 @@ from loomstat.functions.text import sorted_list, strip
 from loomstat.operators.joins import for_each, join_lookup
 from loomstat.operators.validation import first_errors, validate_rows
 from loomstat.parallel import spread
+from loomstat.workspace import materialize
 
 CALL_COLUMNS = ("rsid", "chromosome", "position", "genotype")
 # What each field of a valid call looks like, in the order in which they are checked.
@@ -30,6 +31,15 @@ RULE_SCHEMA = "category string, trait string, finding string, comparison string,
 
 MAX_TRAITS = 10_000
 
+# White space other than tabs at the start or the end of a field.
+_PADDING = r"[^\S\t](?:(?<![^\t][^\t])[^\S\t]*+|[^\S\t]*+(?![^\t]))"
+
+
+def lines_on_panel(lines: DataFrame, markers: DataFrame) -> DataFrame:
+    """The raw lines whose first field is a marker's rsid. They are few, so validating only these saves most work."""
+    keyed = lines.withColumn("rsid", strip(F.substring_index("raw_line", "\t", 1)))
+    return join_lookup(keyed, markers.select("rsid"), ["rsid"], "left_semi").drop("rsid")
+
 
 def parse_genotype_lines(lines: DataFrame) -> DataFrame:
     """Split each ``raw_line`` into the cleaned fields of a call.
@@ -37,8 +47,9 @@ def parse_genotype_lines(lines: DataFrame) -> DataFrame:
     ``is_data`` is false for comments and blank lines. For the others, ``reason`` names the first broken rule.
     """
     is_data = F.col("raw_line").rlike(r"\A(?!#)\s*+\S")
-    parts = spread(lines).withColumns({"is_data": is_data, "_parts": computed_once(F.split("raw_line", "\t"))})
-    rsid, chromosome, position, genotype = (strip(F.get("_parts", index)) for index in range(len(CALL_COLUMNS)))
+    trimmed = F.regexp_replace("raw_line", _PADDING, "")
+    parts = spread(lines).withColumns({"is_data": is_data, "_parts": computed_once(F.split(trimmed, "\t"))})
+    rsid, chromosome, position, genotype = (F.get("_parts", index) for index in range(len(CALL_COLUMNS)))
     fields = parts.withColumns(dict(zip(CALL_COLUMNS, (rsid, F.upper(chromosome), position, F.upper(genotype)))))
     rules = {"fields": F.size("_parts") == len(CALL_COLUMNS)}
     rules |= {name: F.col(name).rlike(rf"\A(?:{pattern})\z") for name, pattern in FIELD_PATTERNS.items()}
@@ -58,26 +69,26 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def validation_report(parsed: DataFrame, n_errors: int = 10) -> DataFrame:
     """Per sample its data lines, how many are invalid, and the first errors by ``line_no``."""
-    counts = parsed.groupBy("sample_id").agg(
-        F.count_if("is_data").alias("n_lines"), F.count("reason").alias("n_invalid")
+    is_invalid, n = F.col("reason").isNotNull(), F.col("count")
+    # Valid lines collapse into one row per sample, so the files are read once and only errors are kept apart.
+    error_line = F.when(is_invalid, F.col("line_no")).alias("line_no")
+    tallies = materialize(parsed.groupBy("sample_id", "is_data", "reason", error_line).count())
+    counts = tallies.groupBy("sample_id").agg(
+        or_zero(F.sum(F.when(F.col("is_data"), n))).alias("n_lines"),
+        or_zero(F.sum(F.when(is_invalid, n))).alias("n_invalid"),
     )
-    return counts.join(first_errors(parsed, "sample_id", "line_no", n_errors), "sample_id", "left").withColumns(
+    return counts.join(first_errors(tallies, "sample_id", "line_no", n_errors), "sample_id", "left").withColumns(
         {"first_errors": F.coalesce("first_errors", F.array()), "is_valid": F.col("n_invalid") == 0}
     )
 
 
-def first_calls(calls: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per sample and rsid of the markers, the call with the lowest ``line_no``. No other call reaches the shuffle."""
-    on_panel = join_lookup(calls, markers.select("rsid"), ["rsid"], "left_semi").groupBy("sample_id", "rsid")
-    return on_panel.agg(F.min("line_no").alias("line_no"), F.min_by("genotype", "line_no").alias("genotype"))
-
-
 def marker_details(calls: DataFrame, markers: DataFrame) -> DataFrame:
     """Per sample and called marker, the ``genotype`` and ``n_alleles``, its letters that equal the marker's allele.
 
-    Only a sample's first call for an rsid counts, even if it is a no-call.
+    Only a sample's first call for an rsid counts, even if it is a no-call. The calls of ``lines_on_panel`` suffice.
     """
-    called = join_lookup(first_calls(calls, markers).where(F.col("genotype") != NO_CALL), markers, ["rsid"])
+    first = calls.groupBy("sample_id", "rsid").agg(F.min_by("genotype", "line_no").alias("genotype"))
+    called = join_lookup(first.where(F.col("genotype") != NO_CALL), markers, ["rsid"])
     matching = F.filter(F.split("genotype", ""), lambda letter: letter == F.col("allele"))
     return called.withColumn("n_alleles", F.size(matching))
 

@@ -15,7 +15,7 @@ from loomstat.functions.numbers import for_ranking, or_zero, ratio_or_zero
 from loomstat.functions.text import tokenize
 from loomstat.operators.joins import Lookup, join_lookup
 from loomstat.operators.ordering import top_k_per_group
-from loomstat.operators.text.vocabulary import mean_vectors
+from loomstat.operators.text.vocabulary import TextEmbedder
 from loomstat.parallel import spread
 
 # Opens every context and gloss, so that a sense without shared words still meets its contexts in the join.
@@ -96,11 +96,11 @@ def _placed_lemmas(df: DataFrame, keep: Sequence[str], lemmas: Lookup, position:
 
 
 def sense_by_embedding(
-    contexts: DataFrame, id_column: str, senses: DataFrame, vectors: DataFrame, dimensions: int, n: int = 3
+    contexts: DataFrame, id_column: str, senses: DataFrame, embedder: TextEmbedder, n: int = 3
 ) -> DataFrame:
     """Per context, the ``n`` senses whose definition's mean word vector has the highest cosine ``similarity``."""
-    context_vectors = mean_vectors(contexts, [id_column, "target"], tokenize("text"), vectors, dimensions)
-    sense_vectors = mean_vectors(senses, ["target", "sense_no"], tokenize("definition"), vectors, dimensions)
+    context_vectors = embedder.mean_vectors(contexts, [id_column, "target"], tokenize("text"))
+    sense_vectors = embedder.mean_vectors(senses, ["target", "sense_no"], tokenize("definition"))
     pairs = join_lookup(context_vectors, sense_vectors.withColumnRenamed("vector", "sense_vector"), ["target"])
     scored = pairs.select(id_column, "sense_no", cosine("vector", "sense_vector").alias("similarity"))
     ranked = top_k_per_group(scored, [id_column], [for_ranking("similarity").desc(), "sense_no"], n)

@@ -1,6 +1,6 @@
 """Vocabularies, id sequences and word vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -93,21 +93,27 @@ def align_embeddings(
     )
 
 
-def mean_vectors(df: DataFrame, keys: Sequence[str], tokens: Column, vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Per row of ``keys``, the double-precision mean ``vector`` of its tokens; null if none of them has one.
+class TextEmbedder:
+    """Turns texts into the mean of their words' ``vectors``, a table of ``token`` and ``vector``.
 
-    Word vectors that fit in memory are sent to the rows, so nothing is shuffled. Larger tables are joined.
+    Word vectors that fit in memory are sent to the texts, so nothing is shuffled. Larger tables are joined.
     """
-    if fits_in_memory(vectors):
-        mean = _mean_of_known(tokens, vectors.toArrow(), dimensions)
-        return spread(df).select(*keys, computed_once(mean).alias("vector"))
-    occurrences = spread(df).select(*keys, F.explode_outer(tokens).alias("token"))
-    means = F.array(*(F.avg(F.col("vector")[index]) for index in range(dimensions)))
-    joined = join_lookup(occurrences, vectors, ["token"], "left")
-    return joined.groupBy(*keys).agg(F.when(F.count("vector") > 0, means).alias("vector"))
 
+    def __init__(self, vectors: DataFrame, dimensions: int):
+        self._vectors, self._dimensions = vectors, dimensions
+        self._in_memory = _averager(vectors.toArrow(), dimensions) if fits_in_memory(vectors) else None
 
-def _mean_of_known(tokens: Column, vectors: pa.Table, dimensions: int) -> Column:
+    def mean_vectors(self, df: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame:
+        """Per row of ``keys``, the double-precision mean ``vector`` of its tokens; null if none of them has one."""
+        if self._in_memory:
+            return spread(df).select(*keys, computed_once(self._in_memory(tokens)).alias("vector"))
+        occurrences = spread(df).select(*keys, F.explode_outer(tokens).alias("token"))
+        means = F.array(*(F.avg(F.col("vector")[index]) for index in range(self._dimensions)))
+        joined = join_lookup(occurrences, self._vectors, ["token"], "left")
+        return joined.groupBy(*keys).agg(F.when(F.count("vector") > 0, means).alias("vector"))
+
+
+def _averager(vectors: pa.Table, dimensions: int) -> Callable[[Column], Column]:
     words = vectors["token"].combine_chunks()
     by_dimension = vectors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions).T.copy()
 
@@ -119,4 +125,4 @@ def _mean_of_known(tokens: Column, vectors: pa.Table, dimensions: int) -> Column
         sums = np.stack([np.bincount(rows, values[known], len(texts)) for values in by_dimension], axis=1)
         return pc.if_else(counts > 0, to_lists(sums / np.maximum(counts, 1)[:, None]), None)
 
-    return mean(tokens)
+    return mean

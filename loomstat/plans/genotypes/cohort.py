@@ -56,14 +56,13 @@ def report_cohort(spark: SparkSession, lines_path: str, panel_path: str, report_
     are written beside the records. The trait scores are returned.
     """
     lines, panel = scan_parquet(spark, lines_path), scan_parquet(spark, panel_path)
-    parsed = genotypes.parse_genotype_lines(lines)
-    calls = genotypes.clean_genotypes(parsed)
+    rejected = genotypes.rejected_lines(genotypes.parse_genotype_lines(lines))
     on_panel, variants, _ = concurrently(
         spark,
         [
-            lambda: materialize(genotypes.first_calls(calls, panel)),
-            lambda: materialize(genotypes.variant_summary(_samples(lines), calls)),
-            lambda: save_reports(report_path, quarantine=genotypes.rejected_lines(parsed)),
+            lambda: materialize(_panel_calls(lines, panel)),
+            lambda: materialize(genotypes.variant_summary(_samples(lines), _calls(lines))),
+            lambda: save_reports(report_path, quarantine=rejected),
         ],
     )
     samples = variants.select("sample_id")
@@ -82,27 +81,28 @@ def report_cohort(spark: SparkSession, lines_path: str, panel_path: str, report_
 
 def ancestry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's ancestry composition, from the weighted markers that it carries."""
-    _, calls, panel = _read_cohort(spark, data_dir)
-    return genotypes.population_shares(calls, _markers(panel, "ancestry"))
+    lines, panel = _read_cohort(spark, data_dir)
+    return genotypes.population_shares(_panel_calls(lines, panel), _markers(panel, "ancestry"))
 
 
 def sample_variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each sample's file covers, and its share of the archaic markers."""
-    samples, calls, panel = _read_cohort(spark, data_dir)
-    return genotypes.archaic_share(genotypes.variant_summary(samples, calls), calls, _markers(panel, "archaic"))
+    lines, panel = _read_cohort(spark, data_dir)
+    variants = genotypes.variant_summary(_samples(lines), _calls(lines))
+    return genotypes.archaic_share(variants, _panel_calls(lines, panel), _markers(panel, "archaic"))
 
 
 def trait_findings(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
     """Turn trait scores into named findings, by the caller's table of rules or else by ``standard_rules``."""
-    samples, calls, panel = _read_cohort(spark, data_dir)
-    scores = genotypes.trait_scores(samples, calls, _markers(panel, "trait"))
+    lines, panel = _read_cohort(spark, data_dir)
+    scores = genotypes.trait_scores(_samples(lines), _panel_calls(lines, panel), _markers(panel, "trait"))
     return genotypes.apply_finding_rules(scores, standard_rules(panel) if rules is None else rules)
 
 
 def variant_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every variant seen in the cohort with its number of samples and what three annotation services know of it."""
-    _, calls, panel = _read_cohort(spark, data_dir)
-    variants = calls.groupBy("rsid").agg(F.count_distinct("sample_id").alias("n_samples"))
+    lines, panel = _read_cohort(spark, data_dir)
+    variants = _calls(lines).groupBy("rsid").agg(F.count_distinct("sample_id").alias("n_samples"))
     return enrich_annotations(variants, panel, "rsid", ANNOTATIONS, precedence="marker_id")
 
 
@@ -125,10 +125,16 @@ def standard_rules(panel: DataFrame) -> DataFrame:
     return traits.select("*", F.inline(thresholds)).union(contest)
 
 
-def _read_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    lines = read_table(spark, data_dir, "genotype_lines")
-    calls = genotypes.clean_genotypes(genotypes.parse_genotype_lines(lines))
-    return _samples(lines), calls, read_table(spark, data_dir, "marker_panel")
+def _read_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "genotype_lines"), read_table(spark, data_dir, "marker_panel")
+
+
+def _calls(lines: DataFrame) -> DataFrame:
+    return genotypes.clean_genotypes(genotypes.parse_genotype_lines(lines))
+
+
+def _panel_calls(lines: DataFrame, panel: DataFrame) -> DataFrame:
+    return _calls(genotypes.lines_on_panel(lines, panel))
 
 
 def _samples(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from loomstat.functions.text import tokenize
 from loomstat.operators.hooks import score_candidates
 from loomstat.operators.text import senses
 from loomstat.operators.text.lexicon import lemma_table
-from loomstat.plans.language.sentences import ID, VECTOR_SIZE, read_sentences, read_word_vectors
+from loomstat.plans.language.sentences import ID, read_embedder, read_sentences
 from loomstat.sources.files import read_table
 from loomstat.sources.lines import scan_labeled_lines
 from loomstat.sources.sinks import save_reports
@@ -80,4 +80,4 @@ def _by_overlap(contexts: DataFrame, data_dir: str, methods: Mapping[str, senses
 def _by_embedding(contexts: DataFrame, data_dir: str, n: int = 3) -> DataFrame:
     spark = contexts.sparkSession
     glosses = senses.sense_table(read_table(spark, data_dir, "lexicon"))
-    return senses.sense_by_embedding(contexts, ID, glosses, read_word_vectors(spark, data_dir), VECTOR_SIZE, n)
+    return senses.sense_by_embedding(contexts, ID, glosses, read_embedder(spark, data_dir), n)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.operators.cleaning import fill_missing
-from loomstat.operators.text.vocabulary import usable_vectors
+from loomstat.operators.text.vocabulary import TextEmbedder, usable_vectors
 from loomstat.sources.files import read_table
 
 ID, VOTES = "sentence_id", "up_votes"
@@ -21,6 +21,11 @@ def read_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(read_table(spark, data_dir, "lexicon"), VECTOR_SIZE)
 
 
+def read_embedder(spark: SparkSession, data_dir: str) -> TextEmbedder:
+    """Text vectors from the lexicon's word vectors."""
+    return TextEmbedder(read_word_vectors(spark, data_dir), VECTOR_SIZE)
+
+
 def fill_speakers(sentences: DataFrame) -> DataFrame:
     """Write 'unknown' for what speakers did not say about themselves."""
     return fill_missing(sentences, dict.fromkeys(SPEAKER_COLUMNS, "unknown"))

@@ -12,8 +12,7 @@ from loomstat.operators.ordering import top_k_per_group
 from loomstat.operators.search.index import MetadataStore, SearchIndex, build_search_index
 from loomstat.operators.search.neighbors import vector_search
 from loomstat.operators.text.lexicon import stop_words
-from loomstat.operators.text.vocabulary import mean_vectors
-from loomstat.plans.language.sentences import VECTOR_SIZE, read_word_vectors
+from loomstat.plans.language.sentences import read_embedder
 from loomstat.sizing import collect_bounded
 from loomstat.sources.files import read_table
 from loomstat.sources.sinks import save_reports
@@ -77,10 +76,10 @@ def _build_index(spark: SparkSession, data_dir: str, index_dir: str | None) -> S
 
 
 def _search_by_meaning(documents: DataFrame, data_dir: str, k: int) -> DataFrame:
-    vectors = read_word_vectors(documents.sparkSession, data_dir)
+    embedder = read_embedder(documents.sparkSession, data_dir)
 
     def embedded(texts: DataFrame) -> DataFrame:
-        means = mean_vectors(texts.toDF("id", "text"), ["id"], tokenize("text"), vectors, VECTOR_SIZE)
+        means = embedder.mean_vectors(texts.toDF("id", "text"), ["id"], tokenize("text"))
         return means.dropna(subset="vector")
 
     queries = documents.select("sub_category", "sub_category").distinct()

@@ -43,6 +43,9 @@ GENOTYPE_LINES = [
     "RS1\t1\t5\tAA",
     "rs1\tmt\t5\tdi \r",
     "i2\tX\t5\tID",
+    "  rs1 \t \x0by  \t\f5\t\r a ",
+    "rs1\t1\t5\tA  A",
+    "r s1\t1\t5 5\tAA",
 ]
 
 # Per table, the values that replace a tenth of each column.
