@@ -33,14 +33,17 @@ def fit_polynomials(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Da
     def mean(value: Column) -> Column:
         return F.sum(value * F.col("n")) / F.sum("n")
 
-    x0, y0, m2, m3, m4, uv, uuv = map(F.col, ("x0", "y0", "m2", "m3", "m4", "uv", "uuv"))
+    x0, y0, m2, lean, slope, bend = map(F.col, ("x0", "y0", "m2", "lean", "slope", "bend"))
     u, v = F.col("x") - x0, F.col("y") - y0
+    off_line, curved = v - slope * u, u * u - lean * u - m2
+
+    def regressed(value: Column, on: Column) -> Column:
+        return F.try_divide(mean(value * on), mean(on * on))
+
     centred = with_totals(points, by, x0=mean(F.col("x")), y0=mean(F.col("y")))
-    moments = with_totals(centred, by, m2=mean(u**2), m3=mean(u**3), m4=mean(u**4), uv=mean(u * v), uuv=mean(u * u * v))
-    lean, slope = F.try_divide(m3, m2), F.try_divide(uv, m2)
-    bend = F.try_divide(uuv - lean * uv, m4 - lean * m3 - m2 * m2)
-    line_error = mean(F.col("scatter") + (v - slope * u) ** 2)
-    parabola_error = mean(F.col("scatter") + (v - slope * u - bend * (u * u - lean * u - m2)) ** 2)
+    lined = with_totals(centred, by, m2=mean(u * u), lean=regressed(u * u, u), slope=regressed(v, u))
+    moments = with_totals(lined, by, bend=regressed(off_line, curved))
+    line_error, parabola_error = (mean(F.col("scatter") + miss**2) for miss in (off_line, off_line - bend * curved))
 
     def fit(degree: int, c2: Column, mse: Column) -> Column:
         tilt = slope - c2 * lean

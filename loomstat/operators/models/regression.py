@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,11 @@ from loomstat.functions.tails import normal_two_sided
 from loomstat.operators.batches import Passes, passes_over, sigmoid, to_matrix
 from loomstat.operators.cleaning import drop_missing
 from loomstat.operators.features import fit_scalings
-from loomstat.operators.models.optimize import minimize_together
+from loomstat.operators.models.optimize import descend_together
 from loomstat.sizing import small_table
 
 _TOLERANCE = 1e-8
-_MAX_PASSES = 35
+_MAX_PASSES = 60
 _MAX_CONDITION = 1e12
 _NORMAL_95 = 1.96
 
@@ -58,12 +59,11 @@ def logistic_glm(df: DataFrame, label: str, features: Sequence[str]) -> Logistic
         return LogisticFit(features)
     design = F.array(F.lit(1.0), *(scalings[name].apply(name) for name in features))
     with passes_over(complete.select(design.alias("x"), (2.0 * column(label) - 1).alias("sign"))) as passes:
-        (search,) = minimize_together(
-            lambda points: passes.sum_batches(lambda batch: _logistic_terms(batch, points[0])),
-            np.zeros((1, len(features) + 1)),
-            _TOLERANCE,
-            _MAX_PASSES,
-        )
+        objective = partial(_logistic_objective, passes)
+        for (search,) in descend_together(objective, np.zeros((1, len(features) + 1)), _TOLERANCE, _MAX_PASSES):
+            # One row on the wrong side alone costs ln 2, so below that the classes are separated.
+            if search.loss < np.log(2):
+                return LogisticFit(features)
     if not search.has_converged(_TOLERANCE) or _is_singular(search.curvature):
         return LogisticFit(features)
     to_own_units = np.diag([1.0, *(1 / scalings[name].spread for name in features)])
@@ -72,12 +72,14 @@ def logistic_glm(df: DataFrame, label: str, features: Sequence[str]) -> Logistic
     return LogisticFit(features, (to_own_units @ search.trial).tolist(), np.sqrt(np.diag(covariance)).tolist())
 
 
-def _logistic_terms(batch: pa.RecordBatch, weights: np.ndarray) -> list[np.ndarray]:
-    x, sign = to_matrix(batch["x"]), batch["sign"].to_numpy()
-    margin = sign * (x @ weights)
-    miss = sigmoid(-margin)
-    terms = np.logaddexp(0, -margin).sum(), -(sign * miss) @ x, (x.T * miss * sigmoid(margin)) @ x
-    return [np.expand_dims(term, 0) for term in terms]
+def _logistic_objective(passes: Passes, points: np.ndarray) -> list[np.ndarray]:
+    def terms(batch: pa.RecordBatch) -> list[np.ndarray]:
+        x, sign = to_matrix(batch["x"]), batch["sign"].to_numpy()
+        margin = sign * (x @ points[0])
+        miss = sigmoid(-margin)
+        return [np.logaddexp(0, -margin).sum(), -(sign * miss) @ x, (x.T * miss * sigmoid(margin)) @ x]
+
+    return [np.expand_dims(term, 0) for term in passes.sum_batches(terms)]
 
 
 def _is_singular(gram: np.ndarray) -> bool:

@@ -7,7 +7,7 @@ into a grid of tiles, so a user or an item with very many is spread over many ta
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,10 @@ from loomstat.workspace import cached, materialize, rereadable
 _SCHEMA = "content_id bigint, vector array<double>"
 _BANDS = ("user_band", "item_band")
 _LIKES_PER_TILE = 200_000
-# Negative eigenvalues take up part of the subspace, so it is wider than the result.
+# A subspace that is wider than the result settles in fewer iterations.
 _WIDENING = 2
+_SETTLED_SHARE = 0.9
+_MIN_GAIN = 0.05
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Embeddings:
     explained: list[float]
 
 
-def factorize(pairs: DataFrame, rank: int = 50, iterations: int = 3, seed: int = DEFAULT_SEED) -> Embeddings:
+def factorize(pairs: DataFrame, rank: int = 50, max_iterations: int = 9, seed: int = DEFAULT_SEED) -> Embeddings:
     """``rank`` numbers for every item that shares a user with another, from distinct user and item pairs."""
     spark = pairs.sparkSession
     likes = _shared_likes(pairs)
@@ -46,9 +48,9 @@ def factorize(pairs: DataFrame, rank: int = 50, iterations: int = 3, seed: int =
         return Embeddings(small_table(spark, [], _SCHEMA), [])
     n_tiles = max(math.ceil(n_likes / _LIKES_PER_TILE), spark.sparkContext.defaultParallelism)
     bands = {f"{side}_band": F.pmod(random_key(side), F.lit(math.ceil(n_tiles**0.5))) for side in ("user", "item")}
-    width, explained = _WIDENING * rank, []
-    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform("id", index, seed=seed) - 0.5)
-    start = draws.cast("array<double>")
+    positions = F.sequence(F.lit(1), F.lit(_WIDENING * rank))
+    start = F.transform(positions, lambda position: uniform("id", position, seed=seed) - 0.5).cast("array<double>")
+    explained = []
     with cached(likes.withColumns(bands).repartition(task_count(spark, n_tiles), *_BANDS)) as tiles:
         grid = _Grid(tiles, n_tiles)
         users, items = concurrently(
@@ -58,14 +60,16 @@ def factorize(pairs: DataFrame, rank: int = 50, iterations: int = 3, seed: int =
                 lambda: materialize(spread(grid.members("item", "user")).withColumn("vector", start)),
             ],
         )
-        for _ in range(iterations):
+        for iteration in range(max_iterations):
             per_user = grid.sum_across(items, "item", users, "user").withColumnRenamed("total", "vector")
-            multiplied = materialize(grid.sum_across(per_user, "user", items, "item"))
-            whitening, to_best, eigenvalues = _rayleigh_ritz(multiplied, rank)
-            explained.append(float(eigenvalues @ eigenvalues))
-            items = _with_vectors(multiplied, _product, whitening)
-    best = _with_vectors(multiplied, _basis, to_best)
-    return Embeddings(best.select(F.col("id").alias("content_id"), "vector"), explained)
+            subspace = _Subspace(materialize(grid.sum_across(per_user, "user", items, "item")), rank)
+            # Among many similar eigenvalues a subspace looks settled before it holds the largest ones.
+            is_improving = subspace.explained > (1 + _MIN_GAIN) * max(explained, default=0)
+            explained.append(subspace.explained)
+            if subspace.is_settled() and not is_improving:
+                break
+            items = subspace.next_basis(favour_positive=iteration % 2 == 1)
+    return Embeddings(subspace.best_vectors().select(F.col("id").alias("content_id"), "vector"), explained)
 
 
 def _shared_likes(pairs: DataFrame) -> DataFrame:
@@ -114,35 +118,64 @@ class _Grid:
         return df.repartition(task_count(df.sparkSession, self.n_tiles), *keys).groupBy(*keys)
 
 
-def _basis(batch: pa.RecordBatch) -> np.ndarray:
-    return to_matrix(batch["vector"])
-
-
-def _product(batch: pa.RecordBatch) -> np.ndarray:
-    """The matrix times the basis. An item's own vector came back once from each of its users, and is taken off."""
-    return to_matrix(batch["total"]) - batch["n_likes"].to_numpy()[:, None] * _basis(batch)
-
-
-def _with_vectors(items: DataFrame, source: Callable[[pa.RecordBatch], np.ndarray], mixing: np.ndarray) -> DataFrame:
-    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.drop_columns(["vector", "total"]).append_column("vector", to_lists(source(batch) @ mixing))
-
-    return items.mapInArrow(replaced, items.drop("total").schema)
-
-
-def _rayleigh_ritz(items: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The whitening of the product, the map from the basis to the best vectors in its span, and their eigenvalues."""
-
-    def inner_products(batch: pa.RecordBatch) -> list[np.ndarray]:
-        basis, product = _basis(batch), _product(batch)
-        return [basis.T @ basis, basis.T @ product, product.T @ product]
-
-    basis_gram, projected, product_gram = Passes.over(items).sum_batches(inner_products)
-    orthonormal = _whitening(basis_gram)
-    eigenvalues, eigenvectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
-    leading = np.maximum(eigenvalues[::-1][:rank], 0)
-    return _whitening(product_gram), orthonormal @ eigenvectors[:, ::-1][:, :rank] * np.sqrt(leading), leading
+class _Subspace:
+    """One iteration's basis (each item's ``vector``) and the matrix times that basis, side by side.
+
+    Every set of directions is kept as a small matrix that mixes these columns, and is known by their inner products.
+    """
+
+    def __init__(self, items: DataFrame, rank: int):
+        def inner_products(batch: pa.RecordBatch) -> list[np.ndarray]:
+            columns = _basis_and_product(batch)
+            return [columns.T @ columns]
+
+        self._items = items
+        (self._gram,) = Passes.over(items).sum_batches(inner_products)
+        width = len(self._gram) // 2
+        orthonormal = _whitening(self._gram[:width, :width])
+        self._basis = np.vstack([orthonormal, np.zeros_like(orthonormal)])
+        self._product = np.vstack([np.zeros_like(orthonormal), orthonormal])
+        eigenvalues, eigenvectors = np.linalg.eigh(self._basis.T @ self._gram @ self._product)
+        self._eigenvalues = np.maximum(eigenvalues[::-1][:rank], 0)
+        self._eigenvectors = eigenvectors[:, ::-1][:, :rank]
+        self.explained = float(self._eigenvalues @ self._eigenvalues)
+
+    def is_settled(self) -> bool:
+        """Whether the matrix maps the leading directions almost onto multiples of themselves."""
+        is_used = self._eigenvalues > 1e-9 * self._eigenvalues[0]
+        images = self._product @ self._eigenvectors[:, is_used]
+        kept_shares = self._eigenvalues[is_used] ** 2 / np.diag(images.T @ self._gram @ images)
+        return kept_shares.sum() > _SETTLED_SHARE * len(kept_shares)
+
+    def best_vectors(self) -> DataFrame:
+        """The items with the best vectors that lie within the subspace."""
+        return self._mixed(self._basis @ self._eigenvectors * np.sqrt(self._eigenvalues))
+
+    def next_basis(self, favour_positive: bool) -> DataFrame:
+        """The items with the orthonormalised product as their vectors.
+
+        Multiplying strengthens large negative eigenvalues as much as positive ones, but only the latter are of use.
+        With ``favour_positive`` each direction is added to its image at the image's length, which cancels the former.
+        """
+        directions = self._product
+        if favour_positive:
+            squares, axes = np.linalg.eigh(self._product.T @ self._gram @ self._product)
+            directions = self._product @ axes + self._basis @ axes * np.sqrt(np.maximum(squares, 0))
+        return self._mixed(directions @ _whitening(directions.T @ self._gram @ directions))
+
+    def _mixed(self, mixing: np.ndarray) -> DataFrame:
+        def with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                vectors = to_lists(_basis_and_product(batch) @ mixing)
+                yield batch.drop_columns(["vector", "total"]).append_column("vector", vectors)
+
+        return self._items.mapInArrow(with_vectors, self._items.drop("total").schema)
+
+
+def _basis_and_product(batch: pa.RecordBatch) -> np.ndarray:
+    """An item's own vector came back in its ``total`` once from each of its users, and is taken off."""
+    basis = to_matrix(batch["vector"])
+    return np.hstack([basis, to_matrix(batch["total"]) - batch["n_likes"].to_numpy()[:, None] * basis])
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:

@@ -82,6 +82,14 @@ def test_logistic_fit_is_refused_where_none_exists(rows):
     assert logistic_glm(table("a int, b int, y int", *rows).coalesce(1), "y", ["a", "b"]).estimates is None
 
 
+def test_one_extreme_value_does_not_pass_for_separation():
+    rows = [(x, int(x * 7 % 10 < x)) for x in range(10)] * 3 + [(2, 1), (7, 0)]
+    plain, extreme = (
+        logistic_glm(table("x int, y int", *rows, *extra).coalesce(1), "y", ["x"]) for extra in ([], [(10**6, 1)])
+    )
+    assert extreme.estimates == pytest.approx(plain.estimates)
+
+
 def test_cutoff_study(spark, medium_dir, tmp_path):
     for row in logistic_cutoff_study(spark, medium_dir, str(tmp_path)).collect():
         _, _, p, y = fitted_logistic(medium_dir, LOGISTIC_MODELS[row.model])
@@ -122,6 +130,11 @@ def test_polynomial_fits(spark, small_dir, either_size):
         assert row[2:] == pytest.approx((len(x), *[*fit.coef, 0][:3], np.mean((fit(x) - y) ** 2)))
 
 
+def test_a_parabola_stays_accurate_beside_a_remote_point():
+    points = table("x double, y double", *((x, 1 + 2 * x + 3 * x * x) for x in (0, 1, 2, 3, 1e6)))
+    assert fit_polynomials(points, "x", "y").where("degree = 2").first().c2 == pytest.approx(3, rel=1e-8)
+
+
 def test_polynomials_need_spare_points_and_survive_large_offsets():
     line, parabola = rows_of(
         fit_polynomials(table("x double, y double", *((1e8 + x, 2 * x) for x in (0, 1, 1, 2))), "x", "y")
@@ -239,6 +252,13 @@ def test_clusters_find_rare_points_and_never_split_copies():
     assert kmeans(rare.where("id < 10")).sizes == [10]
 
 
+def test_a_few_remote_points_get_their_own_cluster():
+    random = np.random.default_rng(0)
+    crowds = random.normal(size=(20_000, 2)) + np.repeat([[0, 0], [30, 0], [60, 0], [90, 0]], 5000, axis=0)
+    points = table("id bigint, vector array<double>", *enumerate([*crowds.tolist(), [0, 5000], [0, 5001]]))
+    assert kmeans(points).sizes == [10_000, 10_000, 2]
+
+
 def test_isolation_forest_flags_the_fringe(spark, medium_dir):
     found = frame_of(exploration.isolation_forest_anomalies(spark, medium_dir), "block_id")
     remoteness = np.linalg.norm(standardized(complete_blocks(medium_dir)), axis=1)

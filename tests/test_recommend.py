@@ -141,6 +141,18 @@ def test_embeddings_come_close_to_the_best_possible(spark, medium_dir, cooccurre
     assert report_rows(tmp_path / "losses")[-1]["loss"] == pytest.approx(loss)
 
 
+def test_embeddings_when_half_of_the_eigenvalues_are_negative():
+    links = np.random.default_rng(0).integers(500, size=(4000, 2)) + [0, 500]
+    matrix = np.zeros((1000, 1000))
+    np.add.at(matrix, tuple(links.T), 1)
+    matrix += matrix.T
+    likes = table(PAIRS, *((user, item) for user, items in enumerate(links) for item in items))
+    vectors = np.stack(frame_of(factorize(likes).vectors, "content_id").vector)
+    liked = matrix[np.ix_(*[np.unique(links)] * 2)]
+    reduction = (liked**2).sum() - ((vectors @ vectors.T - liked) ** 2).sum()
+    assert reduction > 0.75 * (np.linalg.eigvalsh(liked)[-50:] ** 2).sum()
+
+
 def test_embeddings_of_fewer_items_than_dimensions():
     likes = table(PAIRS, (9, 3), *((user, item) for user in range(4) for item in (1, 2)))
     vectors = np.stack(frame_of(factorize(likes).vectors, "content_id").vector)
