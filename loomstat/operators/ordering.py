@@ -19,6 +19,7 @@ def top_k_per_group(
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark keeps ``k`` rows per group in every input partition before it shuffles, so a large group costs little.
+    By default it does so for ``k`` up to 1,000; use ``with_position`` for longer lists.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn(rank, position).where(F.col(rank) <= k)

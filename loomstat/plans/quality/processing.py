@@ -2,13 +2,13 @@
 
 The file is YAML or JSON::
 
-    source: s3a://lake/raw/blocks
+    source: /data/raw/blocks
     file_type: csv
     required_columns: [block_id, median_income]
     id_column: block_id
     steps: [load, dedupe, {impute: {strategy: median}}, clip, scale, write]
-    work_dir: s3a://lake/work/blocks-2024-04-01
-    output: s3a://lake/clean/blocks
+    work_dir: /data/work/blocks-2024-04-01
+    output: /data/clean/blocks
     plugins: {my_step: "my_package.steps:my_step"}
 
 A plugin is a function like those in ``loomstat.plans.quality.steps``. Each result is saved in ``work_dir`` under a

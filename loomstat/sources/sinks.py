@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loomstat.parallel import concurrently, task_count
 from loomstat.workspace import new_folder
@@ -33,9 +34,11 @@ def sink_json(df: DataFrame, path: str, compression: str | None = None) -> None:
 def sink_text_partitioned(df: DataFrame, path: str, by: str, line: str, order: Sequence[str]) -> None:
     """Write one folder of text per value of ``by``. Its files, taken by name, hold the lines in ``order``.
 
-    Rows are divided by range, so a value with very many lines is written by many tasks.
+    Rows are divided by range, so a value with very many lines is written by many tasks. Not every machine can
+    name a folder in Unicode, so values are URL-encoded, with '~' in place of '%'.
     """
-    ranged = df.repartitionByRange(task_count(df.sparkSession), by, *order).sortWithinPartitions(by, *order)
+    named = df.withColumn(by, F.translate(F.url_encode(F.col(by).cast("string")), "%", "~"))
+    ranged = named.repartitionByRange(task_count(df.sparkSession), by, *order).sortWithinPartitions(by, *order)
     ranged.select(by, line).write.partitionBy(by).text(path)
 
 

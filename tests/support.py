@@ -74,7 +74,7 @@ def report_rows(folder: Path | str) -> list[dict]:
 
 def text_of(folder: Path) -> str:
     """The text files of a folder, joined in the order of their names."""
-    return "".join(file.read_text() for file in sorted(folder.glob("part-*")))
+    return "".join(file.read_text(encoding="utf-8") for file in sorted(folder.glob("part-*")))
 
 
 @contextmanager

@@ -59,6 +59,13 @@ def test_partitioned_text_keeps_its_order_across_files(spark, tmp_path):
     assert text_of(tmp_path / "out/rare=false").split() == [str(number) for number in range(300) if number % 10]
 
 
+def test_folder_names_are_plain_ascii_and_stay_distinct(tmp_path):
+    names = table("user string, line string", *((name, name) for name in ("é", "~C3~A9", "a/b")))
+    sink_text_partitioned(names, f"{tmp_path}/out", "user", "line", [])
+    folders = {folder.name: text_of(folder) for folder in (tmp_path / "out").glob("user=*")}
+    assert folders == {"user=~C3~A9": "é\n", "user=~7EC3~7EA9": "~C3~A9\n", "user=a~2Fb": "a/b\n"}
+
+
 def test_load_dataset_refuses_bad_inputs(spark, tmp_path):
     path = file_with(tmp_path / "a.csv", "a\n1\n")
     refusals = {
