@@ -4,19 +4,26 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from loomstat import plans
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions from a session to a table, other than the ``read_`` helpers."""
+    jobs = {}
+    for name, function in vars(module).items():
+        is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+        if is_own and not name.startswith(("_", "read_")) and "spark" in inspect.signature(function).parameters:
+            jobs[name] = function
+    return jobs
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function under ``loomstat.plans`` from a session to a table, other than the ``read_`` helpers."""
+    """The jobs of every module under ``loomstat.plans``."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in vars(module).items():
-            is_own = inspect.isfunction(function) and function.__module__ == module.__name__
-            if is_own and not name.startswith(("_", "read_")) and "spark" in inspect.signature(function).parameters:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs

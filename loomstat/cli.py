@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from loomstat.catalog import all_jobs
@@ -14,12 +14,12 @@ from loomstat.session import build_session
 _CONVERTERS = {str: str, str | None: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's own parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="loomstat", description="Run one of the library's jobs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -35,9 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, out of ``jobs`` or else those of ``loomstat.plans``."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, master, save = (arguments.pop(name) for name in ("job", "master", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("loomstat").setLevel(logging.INFO)

@@ -13,6 +13,7 @@ from loomstat.operators.joins import Lookup, join_lookup, with_totals
 from loomstat.workspace import materialize
 
 _EDGE_SCHEMA = "low bigint, high bigint"
+_BATCH_EDGES = 1_000_000
 
 
 def undirected_edges(df: DataFrame, source: str, target: str) -> DataFrame:
@@ -73,8 +74,15 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, batch_edges: int = 1_000_000) -> DataFrame:
-    """Per ``node`` its ``component`` (the lowest node it can reach), ``component_size`` and ``n_components``.
+def connected_components(edges: DataFrame, batch_edges: int = _BATCH_EDGES) -> DataFrame:
+    """Per ``node`` its ``component`` (the lowest node it can reach), ``component_size`` and ``n_components``."""
+    nodes = component_labels(edges, batch_edges)
+    counted = with_totals(nodes, ["component"], component_size=F.count("*"))
+    return counted.withColumn("n_components", nodes.agg(F.count_if(F.col("node") == F.col("component"))).scalar())
+
+
+def component_labels(edges: DataFrame, batch_edges: int = _BATCH_EDGES) -> DataFrame:
+    """Per ``node`` its ``component``, the lowest node it can reach.
 
     Large-star and small-star steps (Kiveris et al., 2014) rewire the links until every component is a star around
     its lowest node, which takes O(log^2 n) iterations at worst. Between iterations each task also contracts its own
@@ -85,9 +93,16 @@ def connected_components(edges: DataFrame, batch_edges: int = 1_000_000) -> Data
         links = materialize(_contract_locally(_small_star(materialize(_large_star(links))), batch_edges))
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     own = edges.select(F.col("low").alias("node"), F.col("low").alias("component"))
-    nodes = materialize(members.unionByName(own).groupBy("node").agg(F.min("component").alias("component")))
-    counted = with_totals(nodes, ["component"], component_size=F.count("*"))
-    return counted.withColumn("n_components", nodes.agg(F.count_if(F.col("node") == F.col("component"))).scalar())
+    return materialize(members.unionByName(own).groupBy("node").agg(F.min("component").alias("component")))
+
+
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's lowest reachable node, given those known so far and further links as the two rows of ``ends``."""
+    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
 
 
 def _lowest_neighbours(links: DataFrame, as_end: str) -> DataFrame:
@@ -115,11 +130,7 @@ def _contract_locally(links: DataFrame, batch_edges: int) -> DataFrame:
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in rebatch(batches, batch_edges):
             nodes, ends = np.unique(np.stack([table["low"], table["high"]]), return_inverse=True)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
+            root = merge_roots(np.arange(len(nodes)), ends)
             is_member = nodes[root] != nodes
             yield pa.record_batch({"low": nodes[root][is_member], "high": nodes[is_member]})
 
