@@ -27,7 +27,6 @@ from loomstat.llm.expressions import covered_length, let, merged_spans, or_no_sp
 from loomstat.llm.ragged import Words, as_lists, as_structs, map_slices
 from loomstat.llm.tables import join_counted, key_columns, row_key, without_rows
 from loomstat.operators.joins import join_lookup
-from loomstat.parallel import spread
 from loomstat.workspace import materialize
 
 # Words are runs of digits, ASCII letters and anything beyond ASCII; the pattern is for text with A-Z in lower case.
@@ -120,7 +119,7 @@ class Decontaminator:
 
     def _hits(self, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row's ``n_words``, and every occurrence of a window with its ``start``, ``end`` and ``item_ids``."""
-        texts = spread(docs.select(row_key(self.id_col, self.text_col), column(self.text_col).alias("text")))
+        texts = docs.select(row_key(self.id_col, self.text_col), column(self.text_col).alias("text"))
         prefixes = self._prefixes(self._windows(benchmark), texts)
         probe = _probe(ShingleFilter.broadcast(prefixes), self.shingle_words, self.window_words - self.shingle_words)
         scanned = materialize(texts.select("key", probe("text").alias("scan")).select("key", "scan.*"))

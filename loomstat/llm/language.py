@@ -15,7 +15,6 @@ from loomstat.functions.hashing import random_key
 from loomstat.functions.text import LETTERS
 from loomstat.llm.ragged import as_structs, byte_buffer, map_slices, offsets_of, ragged_range
 from loomstat.llm.tables import with_fields
-from loomstat.parallel import spread
 from loomstat.workspace import materialize
 
 UNDETERMINED = "und"
@@ -87,7 +86,7 @@ class LanguageModel:
                 yield map_slices(lambda part: predict(part, compressors), texts)
 
         text = column(text_col)
-        return with_fields(spread(docs), classify(F.when(text.rlike(LETTERS), text)))
+        return with_fields(docs, classify(F.when(text.rlike(LETTERS), text)))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -16,7 +16,6 @@ from loomstat.llm import license_rules
 from loomstat.llm.expressions import let
 from loomstat.llm.license_rules import CATEGORIES, EQUIVALENTS, OWNER_SENTENCES, LicenseRule
 from loomstat.llm.tables import with_fields
-from loomstat.parallel import spread
 
 UNKNOWN_SENTENCE = "unknown"
 
@@ -42,7 +41,7 @@ class LicenseScanner:
         and empty texts. Every row is scanned on its own, repeated or not.
         """
         identified = let(F.lower(or_empty(text_col)), self._sentence_ids)
-        return with_fields(spread(docs), let(identified, self._apply_rules))
+        return with_fields(docs, let(identified, self._apply_rules))
 
     def _is_legal(self, lowered: Column) -> Column:
         return reduce(lambda found, stem: found | lowered.contains(stem), self.stems, F.lit(False))

@@ -21,7 +21,6 @@ from loomstat.functions.numbers import finite, or_zero, ratio_or_zero
 from loomstat.llm.ragged import GOLDEN, mix
 from loomstat.llm.tables import attach, join_counted
 from loomstat.operators.ordering import running_total
-from loomstat.parallel import spread
 from loomstat.workspace import materialize
 
 
@@ -101,7 +100,7 @@ class SourceMix:
         return F.struct(self._source(), column(self.id_col).alias("id")).alias("key")
 
     def _sized_rows(self, docs: DataFrame, size: ColumnLike) -> DataFrame:
-        return materialize(spread(docs).select(self._key(), F.greatest(column(size).cast("bigint"), F.lit(0)).alias("size")))
+        return materialize(docs.select(self._key(), F.greatest(column(size).cast("bigint"), F.lit(0)).alias("size")))
 
     def _targets(self, units: DataFrame, weights: DataFrame) -> DataFrame:
         """Per ``source`` its ``count`` of documents, ``source_size`` and ``target``.

@@ -16,7 +16,6 @@ from loomstat.functions.numbers import or_zero
 from loomstat.functions.text import or_empty
 from loomstat.llm.expressions import WORD, let, words_of
 from loomstat.llm.tables import join_counted, key_columns, row_key, with_fields, without_rows
-from loomstat.parallel import spread
 from loomstat.workspace import materialize
 
 SYMBOLS = "[#*$%&|<>]"
@@ -159,7 +158,7 @@ class QualityRules:
 
     def _measure(self, docs: DataFrame) -> DataFrame:
         stratum = F.struct(column(self.stratum_col).alias("value")).alias("stratum")
-        texts = spread(docs.select(row_key(self.id_col, self.text_col), stratum, column(self.text_col).alias("text")))
+        texts = docs.select(row_key(self.id_col, self.text_col), stratum, column(self.text_col).alias("text"))
         n_words = F.col("n_words")
         fails = (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words)
         return materialize(with_fields(texts, text_measures("text")).drop("text").withColumn("base_failed", fails))

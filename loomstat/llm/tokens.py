@@ -18,7 +18,6 @@ from loomstat.errors import InputError
 from loomstat.functions.text import or_empty
 from loomstat.llm.merging import MergeTable
 from loomstat.llm.ragged import byte_buffer, map_slices, offsets_of
-from loomstat.parallel import spread
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
@@ -115,4 +114,4 @@ def count_tokens(docs: DataFrame, model: PieceModel, text_col: str = "text") ->
 
     text = or_empty(text_col)
     counts = {"n_bytes": F.octet_length(text).cast("bigint"), "n_tokens": n_tokens(F.make_valid_utf8(text))}
-    return spread(docs).withColumns(counts)
+    return docs.withColumns(counts)
