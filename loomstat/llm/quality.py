@@ -5,7 +5,7 @@ counts per stratum, rule and score.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,7 @@ DEFAULT_RULES = {
 }
 
 _PHRASE_WORDS = 3
+_POSITION_BITS = 32
 # Scores are compared at this many decimals, so a rule has at most 1,001 of them however many documents are labelled.
 _SCORE_DECIMALS = 3
 
@@ -60,24 +61,43 @@ def text_measures(text: ColumnLike) -> Column:
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sorting brings equal phrases together, so a text of n words takes n log n steps however repetitive it is."""
-    starts = F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS)
+    """Sorting brings equal phrases together, so a text of n words takes n log n steps however repetitive it is.
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(_PHRASE_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Plain numbers sort far faster than texts. So each phrase is first one number, its hash above its position, and
+    only those whose hashes meet are spelled out and sorted again.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry.phrase == F.get(ordered, i - 1).phrase) | (entry.phrase == F.get(ordered, i + 1).phrase)
+    def words_at(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_PHRASE_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), _POSITION_BITS) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("phrase"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         added = F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(_PHRASE_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, n_words: total + n_words)
 
-    return let(let(F.sort_array(F.transform(starts, phrase_at)), repeated_starts), covered)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry.phrase)
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries whose leading part equals that of another."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, i + step)) == leading_part(entry) for step in (-1, 1))
+            return before | after
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), keep)
 
 
 def certified_errors(n_trials: Column, rate: float, level: Column) -> Column:
