@@ -1,12 +1,13 @@
 """Language identification by compression: a text is smallest when zstandard is primed with text of its own language."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.errors import TooLargeError
@@ -23,12 +24,13 @@ MAX_MODEL_BYTES = 128 << 20
 _PREDICTION_TYPE = "struct<best_language: string, margin: double, language: string>"
 # A text is compressed in blocks of this size, so that the dictionary and not the text's own start predicts all of it.
 _BLOCK_BYTES = 4096
-_LEVEL = 5
+# A lazy search for matches of five bytes or more tells languages apart as well as the far slower optimal parser.
+_SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 5, "search_log": 3, "window_log": 19, "hash_log": 17}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One raw-content dictionary for each language."""
+    """One raw-content dictionary for each language, the most frequent first. Only letters count, in lower case."""
 
     dictionaries: dict[str, bytes]
 
@@ -52,23 +54,25 @@ class LanguageModel:
         start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
         excerpts = usable.select("language", "draw", F.substring("text", start + 1, excerpt_chars).alias("excerpt"))
         lots = excerpts.groupBy("language", F.pmod("draw", F.lit(n_excerpts)).alias("lot"))
-        sample = materialize(lots.agg(F.min_by("excerpt", "draw").cast("binary").alias("excerpt")))
+        chosen = _letters_of(F.min_by("excerpt", "draw")).cast("binary")
+        sample = materialize(lots.agg(chosen.alias("excerpt"), F.count("*").alias("n_texts")))
         if (sample.agg(F.sum(F.length("excerpt"))).first()[0] or 0) > MAX_MODEL_BYTES:
             raise TooLargeError(f"the dictionaries exceed {MAX_MODEL_BYTES} bytes; take fewer or shorter excerpts")
-        contents: dict[str, list[bytes]] = {}
-        for language, _, excerpt in sorted(sample.collect()):
-            contents.setdefault(language, []).append(excerpt)
-        return cls({language: b" ".join(parts) for language, parts in contents.items()})
+        contents, frequencies = defaultdict(list), Counter()
+        for language, _, excerpt, n_texts in sorted(sample.collect()):
+            contents[language].append(excerpt)
+            frequencies[language] += n_texts
+        return cls({language: b"".join(contents[language]) for language, _ in frequencies.most_common()})
 
     def identify(self, docs: DataFrame, text_col: str = "text", min_margin: float = 0.02) -> DataFrame:
         """Add ``best_language``, whose dictionary makes the whole text smallest, its ``margin`` and ``language``.
 
         The margin, from 0 to 1, is the share of bytes saved against the next best language, or against no dictionary
         if that is better. ``language`` is the best one, or 'und' if the margin is below ``min_margin``. A tie goes to
-        the first language by name and has margin 0. If the text is null or has no letter, or the model knows no
+        the more frequent language and has margin 0. If the text is null or has no letter, or the model knows no
         language, both are 'und' and the margin is 0.
         """
-        names = np.array(sorted(self.dictionaries) or [UNDETERMINED])
+        names = np.array(list(self.dictionaries) or [UNDETERMINED])
         contents = docs.sparkSession.sparkContext.broadcast([self.dictionaries.get(name, b"") for name in names])
 
         def predict(texts: pa.Array, compressors: Sequence[zstandard.ZstdCompressor]) -> pa.Array:
@@ -77,7 +81,9 @@ class LanguageModel:
             rival = np.sort(sizes, axis=1)[:, 1]
             margin = (rival - least) / np.maximum(rival, 1)
             best = np.where(least > 0, names[sizes[:, :-1].argmin(axis=1)], UNDETERMINED)
-            return as_structs(best_language=best, margin=margin, language=np.where(margin >= min_margin, best, UNDETERMINED))
+            return as_structs(
+                best_language=best, margin=margin, language=np.where(margin >= min_margin, best, UNDETERMINED)
+            )
 
         @F.arrow_udf(_PREDICTION_TYPE)
         def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,14 +92,19 @@ class LanguageModel:
                 yield map_slices(lambda part: predict(part, compressors), texts)
 
         text = column(text_col)
-        return with_fields(docs, classify(F.when(text.rlike(LETTERS), text)))
+        return with_fields(docs, classify(F.when(text.rlike(LETTERS), _letters_of(text))))
+
+
+def _letters_of(text: Column) -> Column:
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{M}]+", " ")
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    search = zstandard.ZstdCompressionParameters(**_SEARCH, write_content_size=False, write_dict_id=False)
     primer = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) if content else None
     if primer:
-        primer.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(_LEVEL, primer, write_content_size=False, write_dict_id=False)
+        primer.precompute_compress(compression_params=search)
+    return zstandard.ZstdCompressor(dict_data=primer, compression_params=search)
 
 
 def _compressed_sizes(texts: pa.Array, compressors: Sequence[zstandard.ZstdCompressor]) -> np.ndarray:

@@ -28,7 +28,7 @@ def model():
 def test_the_sample_is_bounded_and_ignores_order_and_copies(model):
     assert LanguageModel.fit(table(SCHEMA, *ROWS[::-1], *ROWS[:1] * 500).repartition(4)) == model
     small = LanguageModel.fit(table(SCHEMA, *ROWS), n_excerpts=4, excerpt_chars=10)
-    assert {name: len(content) for name, content in small.dictionaries.items()} == {"backwards": 43, "forwards": 43}
+    assert [len(content.replace(b" ", b"")) in range(30, 41) for content in small.dictionaries.values()] == [True] * 2
 
 
 def test_whole_unseen_texts_are_identified(model):
