@@ -27,10 +27,8 @@ from loomstat.functions.numbers import or_zero
 from loomstat.llm.expressions import WHITE_SPACE
 from loomstat.llm.ragged import Words, as_lists, as_structs, differs_from_previous, map_slices
 from loomstat.llm.signature_tree import SignatureTree, similar_pairs
-from loomstat.llm.tables import attach, join_counted, key_columns, row_key, same_columns, sized, unused_name
+from loomstat.llm.tables import attach, join_counted, key_columns, row_key, same_columns, sized, store, unused_name
 from loomstat.operators.graph import component_labels, merge_roots, undirected_edges
-from loomstat.parallel import spread
-from loomstat.workspace import materialize
 
 # How many more shingles are looked up than would just prove a set to be alone if no other row had any of them.
 _SCREEN_MARGIN = 1.5
@@ -70,7 +68,7 @@ class JaccardJoin:
     def keep_one_per_component(self, docs: DataFrame) -> DataFrame:
         """The rows without links, and of each component the one with the smallest id; a hash settles ties."""
         linked = self._linked_rows(docs).where("n_links > 0")
-        verdicts = materialize(linked.select("key", (F.col("key") == F.col("leader")).alias("leads")).distinct())
+        verdicts = store(linked.select("key", (F.col("key") == F.col("leader")).alias("leads")).distinct())
         key, place = row_key(self.id_col, self.text_col), unused_name(docs, "place")
         judged, verdict = attach(docs, key, verdicts)
         repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*map(column, docs.columns)))))
@@ -78,20 +76,20 @@ class JaccardJoin:
         return same_columns(judged.where(verdict.isNull()), docs).union(same_columns(leaders, docs))
 
     def _linked_rows(self, docs: DataFrame) -> DataFrame:
-        texts = spread(docs.select(row_key(self.id_col, self.text_col), column(self.text_col).alias("text")))
-        rows = materialize(texts.select("key", _set_summary(self.width)("text").alias("set")).select("key", "set.*"))
+        texts = docs.select(row_key(self.id_col, self.text_col), column(self.text_col).alias("text"))
+        rows = store(texts.select("key", _set_summary(self.width)("text").alias("set")).select("key", "set.*"))
         copies = rows.where("size > 0").groupBy("fingerprint", "size")
-        sets = materialize(
+        sets = store(
             copies.agg(F.count("*").alias("count"), _first_key().alias("key")).withColumn(
                 "node", F.monotonically_increasing_id()
             )
         )
-        links = materialize(self._links(self._candidates(texts, sets)))
+        links = store(self._links(self._candidates(texts, sets)))
 
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         labels = component_labels(undirected_edges(links, "root", "node"))
-        members = materialize(sets.select("node", "key").join(degrees, "node").join(labels, "node"))
-        leaders = materialize(members.groupBy("component").agg(F.count("*").alias("count"), _first_key().alias("first")))
+        members = store(sets.select("node", "key").join(degrees, "node").join(labels, "node"))
+        leaders = store(members.groupBy("component").agg(F.count("*").alias("count"), _first_key().alias("first")))
         led = join_counted(members, leaders, ["component"]).select("node", "first", "n_links")
         classes = sets.join(led, "node", "left").select(
             "fingerprint",
@@ -99,7 +97,7 @@ class JaccardJoin:
             F.coalesce("first", "key").alias("leader"),
             (or_zero("n_links") + F.col("count") - 1).alias("n_links"),
         )
-        filled = join_counted(rows.where("size > 0"), materialize(classes), ["fingerprint"])
+        filled = join_counted(rows.where("size > 0"), store(classes), ["fingerprint"])
         empty = rows.where("size = 0").withColumns({"leader": F.col("key"), "n_links": F.lit(0)})
         return filled.drop("count").unionByName(empty).withColumnRenamed("size", "n_shingles")
 
@@ -122,8 +120,8 @@ class JaccardJoin:
         private = owners.where("count = 1").groupBy("id", "text_hash").agg(F.count("*").alias("n_private"))
         screened = sets.join(private.select(F.struct("id", "text_hash").alias("key"), "n_private"), "key", "left")
         remaining = screened.where(F.col("size") - or_zero("n_private") >= self._least_overlap())
-        chosen = texts.join(sized(materialize(remaining.select("key", "node", "size", "count"))), "key")
-        return materialize(
+        chosen = texts.join(sized(store(remaining.select("key", "node", "size", "count"))), "key")
+        return store(
             chosen.dropDuplicates(["node"]).select(
                 "node", "size", F.col("count").alias("copies"), _shingle_set(self.width)("text").alias("shingles")
             )
@@ -132,37 +130,37 @@ class JaccardJoin:
     def _prefixes(self, candidates: DataFrame) -> DataFrame:
         """Each set's rarest shingles, so many that a similar set must have one of them; private ones are left out."""
         postings = candidates.select("node", "size", F.explode("shingles").alias("shingle"))
-        counts = materialize(postings.groupBy("shingle").count().where("count > 1"))
+        counts = store(postings.groupBy("shingle").count().where("count > 1"))
         shared = join_counted(postings, counts, ["shingle"]).groupBy("node", "size")
         listed = shared.agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
         length = (F.size("shared") - self._least_overlap() + 1).cast("int")
         prefix = F.slice(F.sort_array("shared"), 1, length)["shingle"]
-        prefixes = materialize(listed.where(length > 0).select("node", "size", prefix.alias("prefix")))
+        prefixes = store(listed.where(length > 0).select("node", "size", prefix.alias("prefix")))
         return prefixes.select("node", "size", F.explode("prefix").alias("shingle"))
 
     def _placed(self, candidates: DataFrame) -> DataFrame:
         """The ``block`` and the ``prefix`` of every node whose prefix meets another."""
         postings = self._prefixes(candidates)
-        popularity = materialize(postings.groupBy("shingle").count().where("count > 1"))
+        popularity = store(postings.groupBy("shingle").count().where("count > 1"))
         meeting = join_counted(postings, popularity, ["shingle"]).groupBy("node", "size")
         listed = meeting.agg(F.collect_list(F.struct("count", "shingle")).alias("prefix"))
-        homes = materialize(
+        homes = store(
             listed.withColumns({"cell": F.array_max("prefix")["shingle"], "prefix": F.col("prefix.shingle")})
         )
         # With blocks in proportion to the root of a cell's size, its tiles grow only in proportion to that size.
         n_blocks = F.greatest(
             F.sqrt(F.count("*")) / 4, F.count("*") / self.block_sets, F.sum("size") / self.block_shingles
         )
-        cells = materialize(homes.groupBy("cell").agg(F.count("*").alias("count"), F.ceil(n_blocks).alias("n_blocks")))
+        cells = store(homes.groupBy("cell").agg(F.count("*").alias("count"), F.ceil(n_blocks).alias("n_blocks")))
         block = F.xxhash64("cell", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-        return materialize(join_counted(homes, cells, ["cell"]).select("node", "prefix", block.alias("block")))
+        return store(join_counted(homes, cells, ["cell"]).select("node", "prefix", block.alias("block")))
 
     def _links(self, candidates: DataFrame) -> DataFrame:
         """For each tile and linked ``node``: its ``n_links`` there, and the lowest node it reaches there as ``root``."""
         placed = self._placed(candidates)
         members = candidates.join(placed.select("node", "block").hint("merge"), "node")
         packed = members.groupBy("block").agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets"))
-        blocks = materialize(packed).hint("merge")
+        blocks = store(packed).hint("merge")
         across = _meeting_blocks(placed).join(blocks, "block").join(blocks.toDF("other", "other_sets"), "other")
         within = blocks.where(F.size("sets") > 1).select("sets", F.lit(None).alias("other_sets"))
         min_percent = self.min_percent

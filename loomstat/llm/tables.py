@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.functions.columns import column, computed_once
+from loomstat.parallel import task_count
 from loomstat.sizing import fits_in_memory
+from loomstat.workspace import materialize
 
-# A key is hot if it holds more than one in this many rows, so fewer than this many keys can be hot.
-_MAX_HOT_KEYS = 100_000
+_MAX_BROADCAST_KEYS = 100_000
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -37,6 +38,13 @@ def with_fields(df: DataFrame, packed: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and free the shuffle files that fed it, which would otherwise outlast the later steps."""
+    stored = materialize(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def sized(table: DataFrame) -> DataFrame:
     """A stored table as the side of a join: broadcast if it is measured to be small enough, and shuffled if not."""
     return F.broadcast(table) if fits_in_memory(table) else table.hint("merge")
@@ -66,15 +74,15 @@ def without_rows(df: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
 def join_counted(rows: DataFrame, counted: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join to a stored table with one row per key, whose ``count`` says how many of ``rows`` have it.
 
-    Hot keys are few by definition. They are broadcast, so their rows stay where they are; the others are shuffled.
+    A key is hot if it has over a quarter of a task's share of the rows, so only a few can be. They are broadcast and
+    their rows stay where they are, while the others are shuffled. A table of few keys is broadcast whole.
     """
-    total, most = counted.agg(F.sum("count"), F.max("count")).first()
-    limit = (total or 0) // _MAX_HOT_KEYS
-    hot = rows.join(F.broadcast(counted.where(F.col("count") > limit)), list(on))
-    if limit == 0:
-        return hot
-    others = counted.where(F.col("count") <= limit).hint("merge")
+    n_keys, total, most = counted.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    if n_keys <= _MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(counted), list(on))
+    limit = total / min(4 * task_count(rows.sparkSession), _MAX_BROADCAST_KEYS)
+    hot, others = counted.where(F.col("count") > limit), counted.where(F.col("count") <= limit).hint("merge")
     if most <= limit:
         return rows.join(others, list(on))
-    hot_keys = F.broadcast(counted.where(F.col("count") > limit).select(*on))
-    return hot.unionByName(rows.join(hot_keys, list(on), "left_anti").join(others, list(on)))
+    shuffled = rows.join(F.broadcast(hot.select(*on)), list(on), "left_anti").join(others, list(on))
+    return rows.join(F.broadcast(hot), list(on)).unionByName(shuffled)

@@ -31,7 +31,9 @@ def test_ranges_have_equal_hashes_exactly_if_they_are_equal():
 @given(st.lists(st.text("aAbéÉ  \t", max_size=25)), st.integers(1, 5))
 def test_shingles_stand_for_their_words(texts, width):
     split = [text.encode().lower().split() for text in texts]
-    expected = [tuple(words[at : at + width]) for words in split if words for at in range(max(len(words) - width, 0) + 1)]
+    expected = [
+        tuple(words[at : at + width]) for words in split if words for at in range(max(len(words) - width, 0) + 1)
+    ]
     _, hashes = Words.of(pa.array(texts, pa.binary()), WHITE_SPACE).shingles(width)
     assert len(set(expected)) == len(set(hashes)) == len(set(zip(expected, hashes, strict=True)))
 
@@ -42,7 +44,7 @@ def test_touching_and_nested_spans_merge():
 
 
 def test_hot_keys_are_broadcast_and_the_others_shuffled(spark, monkeypatch, as_if_huge):
-    monkeypatch.setattr(tables, "_MAX_HOT_KEYS", 10)
+    monkeypatch.setattr(tables, "_MAX_BROADCAST_KEYS", 10)
     rows = spark.range(300).withColumn("word", F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 50))
     joined = tables.join_counted(rows, rows.groupBy("word").count().where("word != 7"), ["word"])
     expected = [(n, 104 if n < 100 or n % 50 == 0 else 4) for n in range(300) if n < 100 or n % 50 != 7]
