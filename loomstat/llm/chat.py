@@ -143,7 +143,9 @@ class ChatTemplate:
         """
         loss = self.read_loss_text(F.col("transcript"), F.col("loss_spans"))
         read = transcripts.withColumns({"turns": self.read_turns(F.col("transcript")), "loss": loss})
-        listing = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
+        listing = F.array_join(
+            F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), ""
+        )
         parts = read.select(
             "conv_id",
             "part",

@@ -35,7 +35,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 _FILTER_SLOTS_PER_SHINGLE = 4
 _MAX_FILTER_SLOTS = 1 << 22
-_PROBES_TYPE = "struct<n_words: bigint, probes: array<struct<shingle: bigint, position: int, lead: int, around: string>>>"
+_PROBE_TYPE = "struct<shingle: bigint, position: int, lead: int, around: string>"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class ShingleFilter:
 
     @staticmethod
     def broadcast(shingles: DataFrame) -> Broadcast:
-        """The fields of the filter of a stored table's ``shingle`` values, each of ``width`` words, for all executors."""
+        """Send all executors the fields of a filter of a stored table's ``shingle`` values of ``width`` words."""
         n_shingles, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
         n_slots = min(1 << (_FILTER_SLOTS_PER_SHINGLE * n_shingles).bit_length(), _MAX_FILTER_SLOTS)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (0, 6, 12)))
@@ -213,10 +213,12 @@ def _probe(wanted: Broadcast, full_width: int, reach: int):
         lasts = firsts + np.minimum(widths + margins, words.counts[owners] - positions) - 1
         ranges = zip(words.starts[firsts - leads].tolist(), words.ends[lasts].tolist())
         around = pa.array([words.data[start:end] for start, end in ranges], pa.binary()).view(pa.string())
-        probes = as_structs(shingle=shingles, position=positions.astype(np.int32), lead=leads.astype(np.int32), around=around)
+        probes = as_structs(
+            shingle=shingles, position=positions.astype(np.int32), lead=leads.astype(np.int32), around=around
+        )
         return as_structs(n_words=words.counts, probes=as_lists(owners, len(texts), probes))
 
-    @F.arrow_udf(_PROBES_TYPE)
+    @F.arrow_udf(f"struct<n_words: bigint, probes: array<{_PROBE_TYPE}>>")
     def probe(texts: pa.Array) -> pa.Array:
         return map_slices(probe_slice, texts)
 

@@ -47,7 +47,9 @@ class MerkleForest:
         digest = F.sha2(F.array_join(F.sort_array(F.collect_list(child))["line"], "\n"), 256)
         while last_node:
             parents = levels[-1].groupBy("replica", "file", F.expr(f"node div {fan_out}").alias("parent"))
-            hashed = parents.agg(F.min("offset").alias("offset"), F.sum("length").alias("length"), digest.alias("sha256"))
+            hashed = parents.agg(
+                F.min("offset").alias("offset"), F.sum("length").alias("length"), digest.alias("sha256")
+            )
             levels.append(materialize(hashed.withColumnRenamed("parent", "node")))
             last_node //= fan_out
         return cls(levels, fan_out)
@@ -107,7 +109,9 @@ def _leaves(index: DataFrame, replicas: dict[str, str]) -> DataFrame:
         for batch in batches:
             yield batch.add_column(0, "replica", pa.nulls(len(batch), pa.string()))
             for name, folder in replicas.items():
-                digests = pa.array([hashlib.sha256(data).hexdigest() for data in stored_bytes(folder, batch)], pa.string())
+                digests = pa.array(
+                    [hashlib.sha256(data).hexdigest() for data in stored_bytes(folder, batch)], pa.string()
+                )
                 found = batch.drop_columns("sha256").append_column("sha256", digests)
                 yield found.add_column(0, "replica", pa.repeat(name, len(batch)))
 

@@ -72,7 +72,8 @@ class JaccardJoin:
         key, place = row_key(self.id_col, self.text_col), unused_name(docs, "place")
         judged, verdict = attach(docs, key, verdicts)
         repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*map(column, docs.columns)))))
-        leaders = judged.where(verdict["leads"]).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+        leading = judged.where(verdict["leads"]).withColumn(place, F.row_number().over(repeats))
+        leaders = leading.where(F.col(place) == 1)
         return same_columns(judged.where(verdict.isNull()), docs).union(same_columns(leaders, docs))
 
     def _linked_rows(self, docs: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ class JaccardJoin:
         return store(join_counted(homes, cells, ["cell"]).select("node", "prefix", block.alias("block")))
 
     def _links(self, candidates: DataFrame) -> DataFrame:
-        """For each tile and linked ``node``: its ``n_links`` there, and the lowest node it reaches there as ``root``."""
+        """For each tile and linked ``node``: its ``n_links`` and the lowest node that it reaches, as ``root``."""
         placed = self._placed(candidates)
         members = candidates.join(placed.select("node", "block").hint("merge"), "node")
         packed = members.groupBy("block").agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets"))
@@ -185,7 +186,8 @@ def _meeting_blocks(placed: DataFrame) -> DataFrame:
     meetings = postings.groupBy("shingle").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
     listed = meetings.where(F.size("blocks") > 1).select("blocks").distinct()
     firsts = listed.select("blocks", F.posexplode("blocks").alias("index", "block"))
-    return firsts.select("block", F.explode(F.slice("blocks", F.col("index") + 2, F.size("blocks"))).alias("other")).distinct()
+    later = F.slice("blocks", F.col("index") + 2, F.size("blocks"))
+    return firsts.select("block", F.explode(later).alias("other")).distinct()
 
 
 def _link_tile(ours: pa.StructArray, theirs: pa.StructArray | None, min_percent: int) -> pa.RecordBatch:

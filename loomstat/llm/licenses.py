@@ -22,7 +22,8 @@ UNKNOWN_SENTENCE = "unknown"
 # A sentence ends at a full stop other than that of 'v.', at a colon that ends its line, at a line without letters or
 # digits, and before a line that starts with a notice. Other line breaks only wrap it.
 _SENTENCE_BREAK = (
-    r"[.!?](?<!\bv\.)\s|:[ \t\r]*+\n|\n[^\p{L}\p{N}\n]*+(?:\n|(?=spdx-|licen[sc]e:|all rights|copyright \W*+(?:c\W++)?\d))"
+    r"[.!?](?<!\bv\.)\s|:[ \t\r]*+\n"
+    r"|\n[^\p{L}\p{N}\n]*+(?:\n|(?=spdx-|licen[sc]e:|all rights|copyright \W*+(?:c\W++)?\d))"
 )
 
 
@@ -59,7 +60,9 @@ class LicenseScanner:
         """The identifiers are written as one string, in which a rule that matches blanks out what it has used."""
 
         def apply(state: Column, rule: Column) -> Column:
-            without_owner = F.replace(state.left, F.concat(F.lit(_sequence(OWNER_SENTENCES)), rule.sequence), F.lit("<>"))
+            without_owner = F.replace(
+                state.left, F.concat(F.lit(_sequence(OWNER_SENTENCES)), rule.sequence), F.lit("<>")
+            )
             left, matched = F.replace(without_owner, rule.sequence, F.lit("<>")), F.array_append(state.matched, rule)
             changed = F.struct(left.alias("left"), matched.alias("matched"))
             return F.when(state.left.contains(rule.sequence), changed).otherwise(state)

@@ -42,7 +42,8 @@ class MergeTable:
         if is_long.any():
             merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.products.tolist())))
             for index in np.flatnonzero(is_long):
-                counts[index] = _merge_from_heap(array("q", symbols[bounds[index] : bounds[index + 1]].tobytes()), merges)
+                sequence = symbols[bounds[index] : bounds[index + 1]]
+                counts[index] = _merge_from_heap(array("q", sequence.tobytes()), merges)
         return counts
 
     def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

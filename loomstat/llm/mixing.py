@@ -111,7 +111,8 @@ class SourceMix:
         """
         given = weights.select(self._source(), finite("weight").cast("double").alias("weight")).where("weight > 0")
         sizes = units.groupBy("key.source").agg(F.count("*").alias("count"), F.sum("size").alias("source_size"))
-        sources = materialize(sizes.join(given.groupBy("source").agg(F.max("weight").alias("weight")), "source", "left"))
+        largest = given.groupBy("source").agg(F.max("weight").alias("weight"))
+        sources = materialize(sizes.join(largest, "source", "left"))
         budget = self.total_factor * (sources.agg(F.sum("source_size")).first()[0] or 0)
         cap, weight = self.max_repeats * F.col("source_size"), F.col("weight")
         last_capped_first = [(cap / weight).desc(), "source"]

@@ -52,7 +52,9 @@ class PieceModel:
             for cut in range(1, len(piece))
             if piece[:cut] in symbols and piece[cut:] in symbols
         ]
-        neighbours = {ord(left) * _CODE_POINTS + ord(right) for piece in scores for left, right in zip(piece, piece[1:])}
+        neighbours = {
+            ord(left) * _CODE_POINTS + ord(right) for piece in scores for left, right in zip(piece, piece[1:])
+        }
         characters = [symbol for symbol in symbols.values() if symbol < _CODE_POINTS]
         return PieceModel(pd.Index(characters), pd.Index(sorted(neighbours)), MergeTable.of(merges))
 

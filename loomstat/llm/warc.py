@@ -55,7 +55,7 @@ def write_warc(
     body_col: str = "html",
     level: int = 3,
 ) -> DataFrame:
-    """Write every page as a resource record into a new folder, and return the index with each record's ``page``, its id.
+    """Write every page as a resource record into a new folder, and return the index with the ids as ``page``.
 
     A null body is empty, a null URL 'about:blank', and line breaks in a URL are percent-encoded. Repeated rows give
     repeated records. A file gets its name only once it is complete, so a task that is lost or run twice does no harm.
@@ -66,7 +66,9 @@ def write_warc(
     url = F.regexp_replace(F.coalesce(column(url_col), F.lit("about:blank")), r"\r\n?|\n", "%0A")
     date = F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}")
     header = F.format_string(_HEADER, F.url_encode(or_empty(page)), date, url, F.length(body))
-    records = pages.select(page.alias("page"), F.concat(header.cast("binary"), body, F.lit(_RECORD_END)).alias("record"))
+    records = pages.select(
+        page.alias("page"), F.concat(header.cast("binary"), body, F.lit(_RECORD_END)).alias("record")
+    )
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -77,7 +79,11 @@ def write_warc(
         n_written = 0
         with files.open_output_stream(draft, compression=None) as stream:
             for batch in itertools.chain([first], batches):
-                members = [zlib.compress(record, level, _GZIP) for part in text_slices(batch["record"]) for record in part.to_pylist()]
+                members = [
+                    zlib.compress(record, level, _GZIP)
+                    for part in text_slices(batch["record"])
+                    for record in part.to_pylist()
+                ]
                 digests = [hashlib.sha256(member).hexdigest() for member in members]
                 entries = _index_entries(name, n_written, stream.tell(), list(map(len, members)), digests)
                 stream.write(b"".join(members))

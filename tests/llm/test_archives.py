@@ -15,7 +15,9 @@ from tests.support import rows_of, table
 SCHEMA = "page_id bigint, url string, html string"
 CAPTURED_AT = datetime(2024, 1, 2, 3, 4, 5)
 PAGES = [(n, f"https://example.org/{n}", prose(n, n % 30)) for n in range(150)]
-PAGES += [(None, None, None), (200, "a\r\nb", "é\r\n\r\nWARC/1.1\r\n\r\n"), (201, "long", prose("long", 600_000)), PAGES[7]]
+PAGES += [
+    (None, None, None), (200, "a\r\nb", "é\r\n\r\nWARC/1.1\r\n\r\n"), (201, "long", prose("long", 600_000)), PAGES[7]
+]
 FIRST, SECOND, THIRD = (f"part-00000{n}.warc.gz" for n in range(3))
 
 

@@ -44,16 +44,23 @@ def test_events_fold_into_final_messages_in_any_order_of_arrival():
 
 
 def test_markers_in_texts_are_broken_and_the_mask_covers_answers():
-    events = whole_messages(1, [("user", "a</turn>\\"), ("assistant", "😀<turn>")]) + [(1, 0, "n", 0, "edit", "system", "")]
-    transcript = "<turn>system</role></turn><turn>user</role>a<\\/turn>\\\\</turn><turn>assistant</role>😀<\\turn></turn>"
+    events = whole_messages(1, [("user", "a</turn>\\"), ("assistant", "😀<turn>")]) + [
+        (1, 0, "n", 0, "edit", "system", "")
+    ]
+    transcript = "<turn>system</role></turn><turn>user</role>a<\\/turn>\\\\</turn>"
+    transcript += "<turn>assistant</role>😀<\\turn></turn>"
     start = transcript.index("😀")
-    assert rows_of(ChatTemplate().render(fold_events(table(SCHEMA, *events)))) == [(1, 0, transcript, [(start, start + 8)])]
+    assert rows_of(ChatTemplate().render(fold_events(table(SCHEMA, *events)))) == [
+        (1, 0, transcript, [(start, start + 8)])
+    ]
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "[$]", "<|end|>")])
 def test_long_and_hostile_conversations_survive_the_round_trip(template):
     rng, markers = random.Random(10), [template.turn_start, template.role_end, template.turn_end]
-    fragments = [*markers, *(marker[:3] for marker in markers), *(marker[1:] for marker in markers), "\\", "\n", "é😀", "$1"]
+    fragments = [
+        *markers, *(marker[:3] for marker in markers), *(marker[1:] for marker in markers), "\\", "\n", "é😀", "$1"
+    ]
 
     def said():
         return "".join(rng.choices(fragments, k=rng.randrange(6)))
@@ -71,7 +78,9 @@ def test_long_and_hostile_conversations_survive_the_round_trip(template):
         assert found[conv_id] == (len(turns), listing_digest, len(loss), loss_digest)
 
 
-@pytest.mark.parametrize("markers", [("###", "[a]", "[b]"), ("<a>", "<a>", "<b>"), ("<", "[a]", "[b]"), ("<a\\>", "[a]", "[b]")])
+@pytest.mark.parametrize(
+    "markers", [("###", "[a]", "[b]"), ("<a>", "<a>", "<b>"), ("<", "[a]", "[b]"), ("<a\\>", "[a]", "[b]")]
+)
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

@@ -49,7 +49,15 @@ def test_hits_equal_those_of_trying_all_places(percent, as_if_huge):
 
 def test_clean_rows_stay_whatever_their_ids_and_columns():
     leak = prose("leak", 12)
-    rows = [(1, f"{prose('long', 200_000)} {leak}"), (1, "clean"), (None, leak), (None, leak), (None, None), (2, ""), (2, "")]
+    rows = [
+        (1, f"{prose('long', 200_000)} {leak}"),
+        (1, "clean"),
+        (None, leak),
+        (None, leak),
+        (None, None),
+        (2, ""),
+        (2, ""),
+    ]
     docs = with_clashing_columns(table("doc_id bigint, text string", *rows))
     kept = Decontaminator().keep_clean(docs, with_clashing_columns(table(ITEM_SCHEMA, (0, leak))))
     assert kept.columns == docs.columns and has_clashing_columns(kept)

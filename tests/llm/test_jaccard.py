@@ -28,7 +28,9 @@ def tree_of(sets, n_tokens=151):
 def by_all_pairs(texts, width=5, percent=80):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words} for words in split]
-    links = [[j for j, other in enumerate(sets) if i != j and is_similar(one, other, percent)] for i, one in enumerate(sets)]
+    links = [
+        [j for j, other in enumerate(sets) if i != j and is_similar(one, other, percent)] for i, one in enumerate(sets)
+    ]
     lowest = list(range(len(texts)))
     while lowest != (lower := [min([lowest[i], *(lowest[j] for j in links[i])]) for i in range(len(texts))]):
         lowest = lower
@@ -48,7 +50,9 @@ def test_traversal_finds_every_similar_pair_once(ours, theirs, percent):
     tree = tree_of(ours)
     across = [tuple(pair) for batch in similar_pairs(tree, tree_of(theirs), percent) for pair in batch.T]
     within = [tuple(sorted(pair)) for batch in similar_pairs(tree, tree, percent) for pair in batch.T]
-    assert sorted(across) == [(i, j) for i, a in enumerate(ours) for j, b in enumerate(theirs) if is_similar(a, b, percent)]
+    assert sorted(across) == [
+        (i, j) for i, a in enumerate(ours) for j, b in enumerate(theirs) if is_similar(a, b, percent)
+    ]
     assert sorted(within) == [
         (i, j) for i, a in enumerate(ours) for j, b in enumerate(ours) if i < j and is_similar(a, b, percent)
     ]

@@ -46,7 +46,9 @@ def test_jobs_equal_their_statements(name, outcomes, medium_dir):
 
 def test_repeated_passages_equal_counted_windows(outcomes, docs):
     counted = test_repeats.by_counting(docs.text, 200)
-    expected = [[sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest()] for _, spans, kept in counted]
+    expected = [
+        [sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest()] for _, spans, kept in counted
+    ]
     assert result_of(outcomes, "repeated_passages")[["n_removed", "n_spans", "kept_sha256"]].values.tolist() == expected
 
 
@@ -100,5 +102,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     kept = {0: clean, 1: original, 4: f"{first}.", 5: f",{second}"}
-    assert rows_of(mixed.where("copy_no = 1"), "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in kept.items()]
+    assert rows_of(mixed.where("copy_no = 1"), "doc_id", "text", "n_chars") == [
+        (*row, len(row[1])) for row in kept.items()
+    ]
     assert mixed.count() == 6 and has_clashing_columns(mixed)

@@ -37,7 +37,11 @@ CASES = [
     ("Available under the GNU Lesser General Public License v2.1", ["LGPL-2.1-only"], "copyleft"),
     ("This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("int main();\n// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;", ["AGPL-3.0-or-later"], "copyleft"),
-    ("Licensed under the Apache License, Version 2.0. Photo under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"], "non_commercial"),
+    (
+        "Licensed under the Apache License, Version 2.0. Photo under CC BY-NC 4.0.",
+        ["Apache-2.0", "CC-BY-NC-4.0"],
+        "non_commercial",
+    ),
     ("Under a Creative Commons Attribution-ShareAlike 3.0 licence", ["CC-BY-SA-3.0"], "copyleft"),
     ("Dedicated to the public domain.", ["LicenseRef-Public-Domain"], "public_domain"),
     ("This is not licensed under the MIT License.", [], "unrecognised"),
@@ -51,7 +55,9 @@ CASES = [
 
 def test_notices_are_recognised_by_their_sentences_in_order():
     scanned = LicenseScanner().scan(with_clashing_columns(documents(text for text, *_ in CASES)))
-    assert rows_of(scanned, "doc_id", "licenses", "license_category") == [(n, *case[1:]) for n, case in enumerate(CASES)]
+    assert rows_of(scanned, "doc_id", "licenses", "license_category") == [
+        (n, *case[1:]) for n, case in enumerate(CASES)
+    ]
     assert has_clashing_columns(scanned) and "Python" not in plan_of(scanned)
 
 

@@ -80,7 +80,9 @@ def test_a_cutoff_sits_in_the_gap_and_useless_rules_stay_off():
 
 def test_without_labels_the_base_rules_decide():
     half_repeated = f"{prose('a', 15)} {prose('b', 30)} {prose('a', 15)}"
-    texts = [prose("c", 50), half_repeated, prose("c", 49), f"z {half_repeated} ".replace(prose("b", 30), "z"), None, ""]
+    texts = [
+        prose("c", 50), half_repeated, prose("c", 49), f"z {half_repeated} ".replace(prose("b", 30), "z"), None, ""
+    ]
     rows = [(None, texts[0], None), (None, texts[0], None), *((1, text, "en") for text in texts[1:])]
     docs = with_clashing_columns(table(DOC_SCHEMA, *rows))
     kept = QualityRules().keep_passing(docs, with_clashing_columns(table(LABEL_SCHEMA)))

@@ -16,7 +16,9 @@ from loomstat.llm.tokens import PieceModel, count_tokens, load_piece_model
 from tests.llm.corpora import documents, has_clashing_columns, prose, with_clashing_columns
 from tests.support import rows_of
 
-FRAGMENTS = st.sampled_from([" ", "   ", "▁", "\r", "\n", "the", "ing", "aa", "==", "<s>", "</s>", "<unk>", "<0x41>", "é"])
+FRAGMENTS = st.sampled_from(
+    [" ", "   ", "▁", "\r", "\n", "the", "ing", "aa", "==", "<s>", "</s>", "<unk>", "<0x41>", "é"]
+)
 
 
 @pytest.fixture(scope="module")
