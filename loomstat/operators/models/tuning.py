@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from loomstat.functions.hashing import DEFAULT_SEED
 from loomstat.parallel import concurrently
 
-# Takes the training rows, the rows to predict and the settings as keywords; returns the rows with predictions.
-Trainer = Callable[..., DataFrame]
+# Takes the training rows, the rows to predict and all trials' settings, so that the trials can share their work.
+# Returns the rows to predict once for each ``trial``, numbered from 1, with their predictions.
+Trainer = Callable[[DataFrame, DataFrame, Sequence[dict]], DataFrame]
 
 
-def cross_validate(df: DataFrame, folds: int, train_and_predict: Trainer, measure: Column) -> DataFrame:
+def cross_validate(
+    df: DataFrame,
+    folds: int,
+    train_and_predict: Callable[[DataFrame, DataFrame], DataFrame],
+    measure: Column,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Per ``fold`` of ``df``, its ``n_rows`` and the ``score`` (an aggregate) of a model fitted on the other folds."""
 
     def held_out(fold: int) -> DataFrame:
@@ -23,7 +30,7 @@ def cross_validate(df: DataFrame, folds: int, train_and_predict: Trainer, measur
 
     per_fold = concurrently(df.sparkSession, [partial(held_out, fold) for fold in range(folds)])
     predicted = reduce(DataFrame.unionByName, per_fold)
-    return predicted.groupBy("fold").agg(F.count("*").alias("n_rows"), measure.alias("score"))
+    return predicted.groupBy(*by, "fold").agg(F.count("*").alias("n_rows"), measure.alias("score"))
 
 
 def settings_grid(choices: Mapping[str, Sequence], n_trials: int | None = None, seed: int = DEFAULT_SEED) -> list[dict]:
@@ -36,15 +43,9 @@ def tune_model(
     df: DataFrame, folds: int, train_and_predict: Trainer, measure: Column, trials: Sequence[dict]
 ) -> DataFrame:
     """``cross_validate`` for every ``trial``'s ``settings``. The first with the top ``mean_score`` ``is_best``."""
-    scores = [
-        cross_validate(df, folds, partial(train_and_predict, **settings), measure).select(
-            F.lit(number).alias("trial"),
-            F.lit(", ".join(f"{name}={value}" for name, value in settings.items())).alias("settings"),
-            "*",
-        )
-        for number, settings in enumerate(trials, start=1)
-    ]
+    names = [", ".join(f"{name}={value}" for name, value in settings.items()) for settings in trials]
+    scores = cross_validate(df, folds, lambda *rows: train_and_predict(*rows, trials), measure, ["trial"])
+    named = scores.select("trial", F.element_at(F.lit(names), F.col("trial")).alias("settings"), *scores.columns[1:])
     # The windows see one row per trial and fold.
-    mean_score = F.avg("score").over(Window.partitionBy("trial"))
-    averaged = reduce(DataFrame.union, scores).withColumn("mean_score", mean_score)
+    averaged = named.withColumn("mean_score", F.avg("score").over(Window.partitionBy("trial")))
     return averaged.withColumn("is_best", F.rank().over(Window.orderBy(F.desc("mean_score"), "trial")) == 1)

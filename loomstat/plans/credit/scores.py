@@ -47,10 +47,14 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applicant_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the applicants whose outcome is not known yet with both logistic models."""
+    """Score the applicants whose outcome is not known yet with both logistic models.
+
+    A model gives no probability if one of its inputs is among the applicant's ``missing_inputs``.
+    """
     fits = fit_logistic_models(_complete_applicants(spark, data_dir))
     waiting = read_table(spark, data_dir, "credit_applicants").where(F.col(LABEL).isNull())
-    return waiting.select(ID, *(fit.probability().alias(f"{name}_probability") for name, fit in fits.items()))
+    missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in CORE_NUMBERS)).alias("missing_inputs")
+    return waiting.select(ID, *(fit.probability().alias(f"{name}_probability") for name, fit in fits.items()), missing)
 
 
 def logistic_cutoff_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +70,7 @@ def logistic_cutoff_study(spark: SparkSession, data_dir: str, output_dir: str |
             lambda: decision_tree(TrainingTable.prepare(applicants, LABEL, CORE_NUMBERS)),
         ],
     )
-    scored = applicants.withColumns({name: fit.probability() for name, fit in fits.items()})
+    scored = tree.table.inputs.encode(applicants).withColumns({name: fit.probability() for name, fit in fits.items()})
     scores = melt(scored, [LABEL], list(fits), "double", "model")
     decisions = {name: F.col(name) > DEFAULT_CUTOFF for name in fits} | {"tree": tree.prediction() == 1}
     curve, costs, measures = concurrently(

@@ -8,7 +8,7 @@ from loomstat.operators.evaluation import mean_squared_error
 from loomstat.operators.features import standardize
 from loomstat.operators.joins import with_totals
 from loomstat.operators.models.curves import fit_curves, fit_polynomials
-from loomstat.operators.models.forests import random_forest
+from loomstat.operators.models.forests import DEFAULT_DEPTH, random_forest
 from loomstat.operators.models.softmax import TEST_FOLD, search_softmax_grid
 from loomstat.operators.models.tabular import TrainingTable
 from loomstat.operators.profiling import missing_counts
@@ -23,13 +23,16 @@ C_GRID = (0.001, 0.01, 0.1, 1, 10, 100)
 FOLDS = 5
 
 
-def predict_house_values(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def predict_house_values(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, max_depth: int = DEFAULT_DEPTH
+) -> DataFrame:
     """Fit a random forest of house values on 70% of the complete blocks, and measure its error on the others."""
     blocks = materialize(load_dataset(spark, csv_path, "csv", SCHEMA))
     save_reports(output_dir, missing_values=missing_counts(blocks))
     split = materialize(split_exact(drop_missing(blocks), ID, 0.7))
     features = [name for name in blocks.columns if name not in (ID, VALUE)]
-    forest = random_forest(TrainingTable.prepare(split.where("is_train"), VALUE, features, classify=False), max_depth=7)
+    table = TrainingTable.prepare(split.where("is_train"), VALUE, features, classify=False)
+    forest = random_forest(table, max_depth=max_depth)
     predicted = forest.predict(split, "predicted").select(ID, F.col(VALUE).alias("actual"), "is_train", "predicted")
     test_actual = F.when(~F.col("is_train"), F.col("actual"))
     return with_totals(materialize(predicted), test_mse=mean_squared_error(test_actual, "predicted"))

@@ -30,8 +30,18 @@ def test_a_tree_finds_the_planted_rule_and_prunes_the_noise(planted):
     tree = decision_tree(TrainingTable.prepare(planted, "answer", ["colour", "noise"]))
     assert rows_of(tree.rules(), "predicted", "n_rows", "purity") == [("no", 420, 1), ("yes", 180, 1)]
     assert tree.importances() == {"colour": 1, "noise": 0}
-    assert planted.where(tree.prediction() != F.col("answer")).isEmpty()
-    assert rows_of(planted.withColumn("colour", F.lit("unseen")).select(tree.prediction()).distinct()) == [("no",)]
+    assert tree.predict(planted, "guess").where("guess != answer").isEmpty()
+    unseen = tree.predict(planted.withColumn("colour", F.lit("unseen")), "guess")
+    assert rows_of(unseen.select("guess").distinct()) == [("no",)]
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_every_level_of_a_large_category_counts_and_null_too(spark, n_classes):
+    rows = spark.range(4000).withColumn("level", F.nullif(F.col("id") % 200, F.lit(7)).cast("string"))
+    rows = rows.withColumns({"answer": F.pmod(F.xxhash64("level"), F.lit(n_classes)), "name": F.hex("id")})
+    tree = decision_tree(TrainingTable.prepare(rows.where("id < 3000"), "answer", ["name", "level"]))
+    assert tree.predict(rows.where("id >= 3000"), "guess").where("guess != answer").isEmpty()
+    assert tree.importances() == {"name": 0, "level": 1}
 
 
 def test_a_regression_forest_follows_the_planted_value(planted):
