@@ -12,6 +12,10 @@ class TooLargeError(ValueError):
     """Something that has to fit one machine, such as a model's list of classes, exceeds its bound."""
 
 
+class NotConvergedError(RuntimeError):
+    """An iterative fit has used up its passes over the data without settling."""
+
+
 class StepError(RuntimeError):
     """A named step of a longer job failed. The cause is chained."""
 

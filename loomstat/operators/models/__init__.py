@@ -1,5 +1,6 @@
 """Fitting models.
 
-MLlib is used where it has the model. Elsewhere, and where many settings can share each pass over the data, tasks
-compute partial sums with NumPy and only the model's parameters travel.
+Trees, forests and topics are MLlib's. Regressions, k-means, principal components and the perceptron are fitted from
+sums that tasks compute with NumPy, so that many settings share each pass over the data and no result depends on the
+partitioning; only the model's parameters travel.
 """

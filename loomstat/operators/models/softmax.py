@@ -19,10 +19,10 @@ from loomstat.sizing import collect_bounded, small_table
 
 TEST_FOLD = -1
 
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-4
 # Up to this many parameters the full Hessian is summed, which needs a tenth of the passes.
 _MAX_NEWTON_PARAMETERS = 512
-_MAX_PASSES = 200
+_MAX_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def _fit(passes: Passes, fits: Sequence[tuple[float, int]], n_classes: int, n_fe
         return [loss + 0.5 * points**2 @ is_penalised, gradient + points * is_penalised, curvature + stiffness]
 
     searches = minimize_together(objective, np.zeros((len(fits), len(is_penalised))), _TOLERANCE, _MAX_PASSES)
-    return np.stack([search.trial for search in searches]).reshape(shape)
+    return np.stack([search.best for search in searches]).reshape(shape)
 
 
 def _cross_entropy_terms(x: np.ndarray, y: np.ndarray, weights: np.ndarray, use_hessian: bool) -> list[np.ndarray]:

@@ -1,52 +1,81 @@
 """Topics of a corpus by latent Dirichlet allocation, on MLlib."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.functions.columns import computed_once
+from loomstat.functions.columns import column, computed_once
 from loomstat.functions.hashing import DEFAULT_SEED
-from loomstat.operators.models.text_classifiers import MAX_MODEL_TERMS
 from loomstat.parallel import spread
-from loomstat.sizing import small_table
-from loomstat.workspace import cached
+from loomstat.sizing import require_model_fits, small_table
+from loomstat.workspace import cached, materialize
+
+_LEADING_SCHEMA = "topic int, rank int, term string, weight double"
+
+
+@dataclass(frozen=True)
+class Topics:
+    """A model with the ``documents`` that it was fitted to. Without any terms there is no model."""
+
+    documents: DataFrame
+    terms: Sequence[str]
+    model: PipelineModel | None
+
+    def leading_terms(self, n_words: int = 10) -> DataFrame:
+        """Per ``topic`` and ``rank``, a ``term`` and its probability there as ``weight``."""
+        described = self.model.stages[-1].describeTopics(n_words).collect() if self.model else []
+        rows = [
+            (topic, rank, self.terms[index], weight)
+            for topic, indexes, weights in described
+            for rank, (index, weight) in enumerate(zip(indexes, weights), start=1)
+        ]
+        return small_table(self.documents.sparkSession, rows, _LEADING_SCHEMA)
+
+    def log_perplexity(self) -> float | None:
+        """The model's estimate of the negative log-likelihood per term."""
+        return self.model and self.model.stages[-1].logPerplexity(self.model.transform(self.documents))
 
-_SCHEMA = "topic int, rank int, term string, weight double, log_perplexity double, n_documents bigint"
-_MIN_BATCH_DOCUMENTS = 2000
+    def shares(self) -> DataFrame:
+        """Per document its keys and ``topic_shares``, which are null if it has no term of the vocabulary."""
+        keys = map(column, self.documents.drop("terms").columns)
+        if self.model is None:
+            return self.documents.select(*keys, F.lit(None).cast("array<double>").alias("topic_shares"))
+        shares = computed_once(vector_to_array(F.col("topicDistribution"))).alias("topic_shares")
+        inferred = self.model.transform(self.documents).select(*keys, shares)
+        return inferred.withColumn("topic_shares", F.when(F.array_max("topic_shares") > 0, F.col("topic_shares")))
 
 
 def find_topics(
     df: DataFrame,
+    keys: Sequence[str],
     terms: Column,
+    vocabulary: DataFrame,
     k: int = 5,
-    n_words: int = 10,
     use_idf: bool = False,
     iterations: int = 20,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """The ``n_words`` leading terms of each of ``k`` topics, with the model's ``log_perplexity`` per term.
+) -> Topics:
+    """Fit ``k`` topics to the rows that have terms, over the whole of a ``vocabulary`` from ``fit_terms``.
 
-    Online variational Bayes learns from mini-batches that together amount to at least twice the corpus. With
-    ``use_idf`` the counts are weighted by rarity, which keeps common words out of the topics.
+    Every iteration of variational Bayes learns from a batch as large as the corpus. With ``use_idf`` it learns from
+    unit-length TF-IDF weights instead of counts. A model too large for one machine is an error.
     """
-    spark = df.sparkSession
-    with cached(spread(df).select(computed_once(terms).alias("terms")).where(F.size("terms") > 0)) as documents:
-        n_documents = documents.count()
-        if not n_documents:
-            return small_table(spark, [], _SCHEMA)
-        counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_MODEL_TERMS).fit(documents)
-        counts = counter.transform(documents).select("counts")
-        if use_idf:
-            counts = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts).drop("counts")
-        counts = counts.toDF("features")
-        batch_share = min(max(2 / iterations, _MIN_BATCH_DOCUMENTS / n_documents), 1.0)
-        model = LDA(k=k, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(counts)
-        log_perplexity = model.logPerplexity(counts)
-    vocabulary = counter.vocabulary
-    rows = [
-        (topic, rank, vocabulary[index], weight, log_perplexity, n_documents)
-        for topic, indexes, weights in model.describeTopics(n_words).take(k)
-        for rank, (index, weight) in enumerate(zip(indexes, weights), start=1)
-    ]
-    return small_table(spark, rows, _SCHEMA)
+    listed = spread(df).select(*map(column, keys), computed_once(terms).alias("terms"))
+    documents = materialize(listed.where(F.size("terms") > 0))
+    require_model_fits(df.sparkSession, k * vocabulary.count(), "topic model")
+    known = vocabulary.select("term", "idf").toArrow().sort_by("term").to_pydict()
+    if not known["term"]:
+        return Topics(documents, [], None)
+    stages = [CountVectorizerModel.from_vocabulary(known["term"], "terms", "counts" if use_idf else "features")]
+    if use_idf:
+        stages.append(ElementwiseProduct(scalingVec=known["idf"], inputCol="counts", outputCol="weights"))
+        stages.append(Normalizer(inputCol="weights", outputCol="features"))
+    with cached(PipelineModel(stages).transform(documents).select("features")) as vectors:
+        model = LDA(k=k, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+    return Topics(documents, known["term"], PipelineModel([*stages, model]))

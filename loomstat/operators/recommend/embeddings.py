@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from loomstat.errors import NotConvergedError
 from loomstat.functions.hashing import DEFAULT_SEED, random_key, uniform
 from loomstat.operators.batches import Passes, to_lists, to_matrix
 from loomstat.operators.joins import join_lookup
@@ -39,7 +40,7 @@ class Embeddings:
     explained: list[float]
 
 
-def factorize(pairs: DataFrame, rank: int = 50, max_iterations: int = 9, seed: int = DEFAULT_SEED) -> Embeddings:
+def factorize(pairs: DataFrame, rank: int = 50, max_iterations: int = 100, seed: int = DEFAULT_SEED) -> Embeddings:
     """``rank`` numbers for every item that shares a user with another, from distinct user and item pairs."""
     spark = pairs.sparkSession
     likes = _shared_likes(pairs)
@@ -69,6 +70,8 @@ def factorize(pairs: DataFrame, rank: int = 50, max_iterations: int = 9, seed: i
             if subspace.is_settled() and not is_improving:
                 break
             items = subspace.next_basis(favour_positive=iteration % 2 == 1)
+        else:
+            raise NotConvergedError(f"the item vectors have not settled after {max_iterations} iterations")
     return Embeddings(subspace.best_vectors().select(F.col("id").alias("content_id"), "vector"), explained)
 
 

@@ -14,7 +14,7 @@ from loomstat.functions.hashing import DEFAULT_SEED
 from loomstat.operators.batches import Passes, passes_over, sigmoid
 from loomstat.operators.features import Scaling
 from loomstat.operators.joins import join_lookup
-from loomstat.operators.models.optimize import descend_together
+from loomstat.operators.models.optimize import Descent, descend_together
 from loomstat.operators.models.sparse import SparseBatch, sparse_logits, sparse_rows
 from loomstat.operators.recommend.catalog import ItemFeaturizer, engagement_scores
 from loomstat.operators.sampling import is_leading, shuffled
@@ -74,13 +74,14 @@ def train_engagement_model(
     stop_words: DataFrame,
     path: str,
     n_trials: int = 20,
-    max_passes: int = 25,
+    max_passes: int = 500,
     seed: int = DEFAULT_SEED,
 ) -> EngagementModel:
     """Try ``n_trials`` random settings under cross-entropy and save the one with the lowest held-out loss.
 
-    All trials share each pass over the examples. The new version under ``path`` holds the model, every trial's
-    settings and loss, and checkpoints of the weights. The model is returned as loaded from there.
+    All trials share each pass over the examples, and it is an error if one has not converged after ``max_passes``.
+    The new version under ``path`` holds the model, every trial's settings, passes and loss, and checkpoints of the
+    weights. The model is returned as loaded from there.
     """
     spark = texts.sparkSession
     featurizer = ItemFeaturizer.fit(texts, stop_words)
@@ -91,11 +92,15 @@ def train_engagement_model(
     versions = Versions(spark, path)
     folder = versions.new_folder()
     with passes_over(_feature_rows(texts, featurizer).join(targets, "content_id")) as passes:
-        weights = _fit(passes, penalties, max_passes, f"{folder}/checkpoints")
+        searches = _fit(passes, penalties, max_passes, f"{folder}/checkpoints")
+        weights = np.stack([search.best for search in searches])
         losses = _held_out_losses(passes, weights)
     best = int(np.argmin(losses))
     model = EngagementModel(featurizer, weights[best].tolist(), trials[best], losses[best])
-    results = [{"trial": number + 1, **trials[number], "validation_loss": loss} for number, loss in enumerate(losses)]
+    results = [
+        {"trial": number, **trial, "passes_to_converge": search.n_passes, "validation_loss": loss}
+        for number, (trial, search, loss) in enumerate(zip(trials, searches, losses), start=1)
+    ]
     write_text(spark, f"{folder}/trials.json", "\n".join(map(json.dumps, results)))
     write_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     versions.publish(folder)
@@ -107,7 +112,7 @@ def _feature_rows(texts: DataFrame, featurizer: ItemFeaturizer) -> DataFrame:
     return sparse_rows(join_lookup(featurizer.transform(texts), indexes, ["feature"]), ["content_id"])
 
 
-def _fit(passes: Passes, penalties: np.ndarray, max_passes: int, checkpoints: str) -> np.ndarray:
+def _fit(passes: Passes, penalties: np.ndarray, max_passes: int, checkpoints: str) -> list[Descent]:
     mean_target = passes.rows.where(F.col("role") == "train").agg(F.avg("target")).first()[0]
     if mean_target is None:
         raise NoTrainingDataError("no training data: no active item has enough interactions")
@@ -123,11 +128,10 @@ def _fit(passes: Passes, penalties: np.ndarray, max_passes: int, checkpoints: st
     weights = np.zeros_like(penalties)
     weights[:, -1] = np.log(mean_target / max(1 - mean_target, 1e-6))
     for number, searches in enumerate(descend_together(objective, weights, _TOLERANCE, max_passes)):
-        weights = np.stack([search.best for search in searches])
         if number % _PASSES_PER_CHECKPOINT == 0:
             path = f"{checkpoints}/pass-{number + 1:03d}.json"
-            write_text(passes.rows.sparkSession, path, json.dumps(weights.tolist()))
-    return weights
+            write_text(passes.rows.sparkSession, path, json.dumps([search.best.tolist() for search in searches]))
+    return searches
 
 
 def _held_out_losses(passes: Passes, weights: np.ndarray) -> list[float]:

@@ -7,6 +7,7 @@ from loomstat.functions.numbers import or_zero
 from loomstat.functions.text import clean_words, tokenize, without_words
 from loomstat.operators.models.topics import find_topics
 from loomstat.operators.text.lexicon import stop_word_list
+from loomstat.operators.text.tfidf import fit_terms
 from loomstat.parallel import spread
 from loomstat.sources.files import read_table
 
@@ -23,4 +24,10 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_model(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """What the catalog is about: the topics of its descriptions, each with its ten leading words."""
     terms = without_words(tokenize("description", min_length=4), stop_word_list(read_table(spark, data_dir, "lexicon")))
-    return find_topics(read_table(spark, data_dir, "content_catalog"), terms, k)
+    items = read_table(spark, data_dir, "content_catalog")
+    topics = find_topics(items, [], terms, fit_terms(items, terms, max_terms=None), k)
+    return topics.leading_terms().select(
+        "*",
+        F.lit(topics.log_perplexity()).cast("double").alias("log_perplexity"),
+        F.lit(topics.documents.count()).cast("bigint").alias("n_documents"),
+    )

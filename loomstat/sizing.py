@@ -13,6 +13,8 @@ from loomstat.functions.columns import column
 
 BROADCAST_SETTING = "spark.loomstat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+MODEL_SETTING = "spark.loomstat.modelBytes"
+DEFAULT_MODEL_BYTES = 256 << 20
 
 _WORD_BYTES = 8
 
@@ -54,6 +56,12 @@ def _value_bytes(value: Column, dtype: T.DataType) -> Column | int:
     return _WORD_BYTES + F.coalesce(content, F.lit(0))
 
 
+def require_model_fits(spark: SparkSession, n_weights: int, what: str) -> None:
+    """Fail clearly, before any training, if a model that every task has to hold is too large for that."""
+    if n_weights * _WORD_BYTES > int(spark.conf.get(MODEL_SETTING, str(DEFAULT_MODEL_BYTES))):
+        raise TooLargeError(f"the {what} has {n_weights} weights; raise {MODEL_SETTING} if the machines can hold them")
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a model-sized table. More than ``limit`` is an error, never a silent cut."""
     rows = df.limit(limit + 1).collect()

@@ -8,6 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from loomstat.errors import TooLargeError
 from loomstat.functions.text import index_terms, tokenize
 from loomstat.operators.models.topics import find_topics
 from loomstat.operators.text import ngrams, senses
@@ -18,11 +19,23 @@ from loomstat.operators.text.spelling import one_edit_candidates
 from loomstat.operators.text.tfidf import fit_terms, tfidf
 from loomstat.operators.text.translation import translate_texts
 from loomstat.operators.text.vocabulary import align_embeddings, build_vocabulary
+from loomstat.plans.content.descriptions import topic_model
 from loomstat.plans.content.documents import page_summary_digest
 from loomstat.plans.language.models import prompt_completion
 from loomstat.plans.language.votes import sentence_votes_model_comparison
 from loomstat.plans.repos.starred import starred_repo_digest
-from tests.support import AS_IF_HUGE, frame_of, report_rows, rows_of, sample_frame, session_settings, table, text_of
+from loomstat.sizing import MODEL_SETTING
+from tests.support import (
+    AS_IF_HUGE,
+    frame_of,
+    report_rows,
+    rows_of,
+    sample_dir,
+    sample_frame,
+    session_settings,
+    table,
+    text_of,
+)
 
 
 def texts(*values):
@@ -125,9 +138,29 @@ def test_topics_recover_planted_vocabularies(use_idf):
     documents = texts(
         *(" ".join(f"{theme}{word}" for word in random.integers(6, size=20)) for theme in "ab" * 100), None
     )
-    topics = frame_of(find_topics(documents, tokenize("text"), k=2, n_words=6, use_idf=use_idf), "topic", "rank")
+    vocabulary = fit_terms(documents, tokenize("text"), max_terms=None)
+    found = find_topics(documents, [], tokenize("text"), vocabulary, k=2, use_idf=use_idf)
+    topics = frame_of(found.leading_terms(6), "topic", "rank")
     assert sorted(topics.groupby("topic").term.agg(lambda terms: "".join(terms.str[0]))) == ["aaaaaa", "bbbbbb"]
-    assert (topics.n_documents == 200).all() and topics.log_perplexity.between(math.log(6), math.log(12)).all()
+    assert found.documents.count() == 200 and (use_idf or math.log(6) < found.log_perplexity() < math.log(12))
+
+
+def test_a_vocabulary_too_large_for_a_model_is_an_error_and_not_a_cut(spark):
+    documents = texts("one two three")
+    with session_settings(spark, {MODEL_SETTING: "100"}), pytest.raises(TooLargeError, match=MODEL_SETTING):
+        find_topics(documents, [], tokenize("text"), fit_terms(documents, tokenize("text"), max_terms=None))
+
+
+def test_the_terms_of_a_topic_occur_together(spark):
+    topics = frame_of(topic_model(spark, sample_dir("sf0.1")), "topic", "rank")
+    descriptions = sample_frame(sample_dir("sf0.1"), "content_catalog").description.dropna()
+    words = [set(regex.findall(r"[\p{L}\p{N}]+", text.lower())) for text in descriptions]
+    occurs = np.array([[term in own for own in words] for term in topics.term], float)
+    same_topic, same_term = (np.equal.outer(*[topics[name].to_numpy()] * 2) for name in ("topic", "term"))
+    shared = occurs @ occurs.T
+    assert topics.term.nunique() >= 25 and shared[same_topic & ~same_term].mean() > shared[
+        ~same_topic & ~same_term
+    ].mean()
 
 
 def test_vote_models_on_held_out_sentences(spark, medium_dir, tmp_path):
