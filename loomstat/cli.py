@@ -20,12 +20,15 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in (jobs or all_jobs()).items():
+        _, *parameters = inspect.signature(job).parameters.values()
+        if any(p.default is p.empty and p.annotation not in _CONVERTERS for p in parameters):
+            continue
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in parameters:
             if (convert := _CONVERTERS.get(parameter.annotation)) is None:
                 continue
             if parameter.default is parameter.empty:

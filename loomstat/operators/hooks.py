@@ -1,12 +1,13 @@
 """Running the caller's own Python functions and models over a table, in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -18,7 +19,7 @@ from loomstat.operators.ordering import top_k_per_group
 from loomstat.parallel import spread
 
 Model = Callable[[pa.Array], pa.Array | np.ndarray | Sequence]
-GroupFunction = Callable[[pa.Table], Iterable[dict]]
+GroupFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]
 
 _RESULT_ROWS = 2048
 
@@ -31,25 +32,26 @@ def map_column(
 
 
 def apply_groups(df: DataFrame, by: Sequence[str], function: GroupFunction, schema: str) -> DataFrame:
-    """Call ``function`` once per group, on an Arrow table of its rows; it returns any number of result records.
+    """Call ``function`` once per group, on an iterator over its rows in Arrow batches; it returns result records.
 
-    Many groups share one exchange with Python, which for small groups is many times faster than ``applyInArrow``.
-    A group must fit one task, so aggregate the input down to what the function needs first.
+    A group streams through its function, so it need not fit in memory. Many groups share one exchange with Python,
+    which for small groups is many times faster than ``applyInArrow``.
     """
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held = []
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        group = 0
         for batch in batches:
             rows, start = batch.drop_columns(["_is_last"]), 0
             for end in np.flatnonzero(batch["_is_last"]).tolist():
-                yield pa.Table.from_batches([*held, rows.slice(start, end + 1 - start)])
-                held, start = [], end + 1
+                yield group, rows[start : end + 1]
+                group, start = group + 1, end + 1
             if start < rows.num_rows:
-                held.append(rows.slice(start))
+                yield group, rows[start:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(map(function, groups(batches)))
+        groups = (map(itemgetter(1), parts) for _, parts in groupby(numbered(batches), itemgetter(0)))
+        records = (record for group in groups for record in function(group))
         while ready := list(islice(records, _RESULT_ROWS)):
             yield pa.RecordBatch.from_pylist(ready, result_schema)
 
@@ -63,12 +65,12 @@ def score_candidates(
     candidates: DataFrame,
     candidate_id: str,
     on: Sequence[str],
-    score: Callable[[pd.DataFrame], pd.Series],
+    score: Column | Callable[[pd.DataFrame], pd.Series],
     n: int = 3,
 ) -> DataFrame:
     """Each row's ``n`` best matching candidates, with ``rank`` and ``score``, ties to the lower ``candidate_id``.
 
-    ``score`` gets a batch of joined rows and returns one number for each.
+    ``score`` is an expression over a joined row, or a function that gets a batch of them and returns their numbers.
     """
 
     @F.pandas_udf("double")
@@ -76,7 +78,8 @@ def score_candidates(
         return score(pairs)
 
     pairs = join_lookup(spread(rows), candidates, on)
-    scores = pairs.select(id_column, candidate_id, scored(F.struct("*")).alias("score"))
+    value = score if isinstance(score, Column) else scored(F.struct("*"))
+    scores = pairs.select(id_column, candidate_id, value.alias("score"))
     ranked = top_k_per_group(scores, [id_column], [F.desc("score"), candidate_id], n)
     return ranked.select(id_column, "rank", candidate_id, "score")
 

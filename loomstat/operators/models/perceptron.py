@@ -1,7 +1,9 @@
 """A classifier with one hidden layer of rectified units, on dense input arrays."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +12,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from loomstat.functions.arrays import argmax
-from loomstat.operators.batches import softmax_rows, to_lists, to_matrix
+from loomstat.functions.hashing import DEFAULT_SEED
+from loomstat.operators.batches import passes_over, softmax_rows, to_lists, to_matrix
 from loomstat.operators.features import class_at, class_index, class_sizes
-from loomstat.operators.models.training import Schedule, Trained, Weights, dense_layer, train_network
+from loomstat.operators.models.optimize import Descent
+from loomstat.parallel import spread
 
 # Outputs are cut to this many decimals, which hides that a matrix product's last bits depend on the batch.
-OUTPUT_DECIMALS = 10
+_OUTPUT_DECIMALS = 10
+
+Weights = list[np.ndarray]
 
 
 @dataclass(frozen=True)
 class Perceptron:
-    """A trained network. Its inputs are divided by ``scale``."""
+    """A trained network, whose inputs are divided by ``scale``, and its mean training loss after every round."""
 
     classes: Sequence
     scale: float
-    trained: Trained
-
-    def encoder(self) -> Callable[[pa.Array], np.ndarray]:
-        """The frozen hidden layer, as a function from a batch of inputs to their activations."""
-        (first, first_bias, _, _), scale = self.trained.weights, self.scale
-        return lambda inputs: np.maximum(to_matrix(inputs) / scale @ first + first_bias, 0)
+    weights: Weights
+    losses: list[float]
 
     def predict(self, df: DataFrame, inputs: str) -> DataFrame:
         """Add ``probabilities``, the ``predicted`` class and its probability as ``confidence``."""
-        encode, (_, _, second, second_bias) = self.encoder(), self.trained.weights
+        weights, scale = self.weights, self.scale
 
         @F.arrow_udf(ArrayType(DoubleType()))
         def probabilities(batch: pa.Array) -> pa.Array:
-            return to_lists(softmax_rows(encode(batch) @ second + second_bias).round(OUTPUT_DECIMALS))
+            return to_lists(_forward(weights, to_matrix(batch) / scale)[1].round(_OUTPUT_DECIMALS))
 
         predicted = class_at(argmax("probabilities", 0), self.classes)
         best = {"predicted": predicted, "confidence": F.when(predicted.isNotNull(), F.array_max("probabilities"))}
@@ -46,40 +48,64 @@ class Perceptron:
 
 def mlp_classifier(
     df: DataFrame,
-    id_column: str,
     inputs: str,
     label: str,
     n_inputs: int,
     n_hidden: int = 128,
     scale: float = 1.0,
-    schedule: Schedule = Schedule(),
+    rounds: int = 30,
+    seed: int = DEFAULT_SEED,
 ) -> Perceptron:
-    """Train the network under cross-entropy on the rows that have a label."""
-    sizes = class_sizes(df, label)
-    random = np.random.default_rng(schedule.seed)
-    start = dense_layer(random, n_inputs, n_hidden) + dense_layer(random, n_hidden, max(len(sizes), 1))
+    """Train the network under cross-entropy on the rows that have a label.
+
+    A round is one L-BFGS step on the gradient summed over all rows, so the network does not depend on how they are
+    partitioned. Stopping after ``rounds`` is what keeps it from learning them by heart.
+    """
+    sizes, random = class_sizes(df, label), np.random.default_rng(seed)
+    start = _dense_layer(random, n_inputs, n_hidden) + _dense_layer(random, n_hidden, max(len(sizes), 1))
+    shapes, n_rows, losses = [values.shape for values in start], sum(sizes.values()), []
+    search = Descent(_flattened(start))
+
+    def summed(point: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
+        loss, slopes = perceptron_gradients(
+            _layers(point, shapes), to_matrix(batch["x"]) / scale, batch["y"].to_numpy()
+        )
+        return [loss, _flattened(slopes)]
+
+    examples = spread(df.dropna(subset=label)).select(inputs, class_index(label, sizes)).toDF("x", "y")
+    with passes_over(examples) as passes:
+        for _ in range(rounds if len(sizes) > 1 else 0):
+            loss, gradient = passes.sum_batches(partial(summed, search.trial))
+            search.observe(loss / n_rows, gradient / n_rows, np.ones_like(gradient))
+            losses.append(float(search.loss))
+    return Perceptron(list(sizes), scale, _layers(search.best, shapes), losses)
+
+
+def perceptron_gradients(weights: Weights, x: np.ndarray, y: np.ndarray) -> tuple[float, Weights]:
+    """The summed cross-entropy of some rows, and its gradient for each weight array."""
+    hidden, at_output = _forward(weights, x)
+    loss = -np.log(np.maximum(at_output[np.arange(len(y)), y], np.finfo(float).tiny)).sum()
+    at_output[np.arange(len(y)), y] -= 1
+    at_hidden = at_output @ weights[2].T * (hidden > 0)
+    return loss, [x.T @ at_hidden, at_hidden.sum(axis=0), hidden.T @ at_output, at_output.sum(axis=0)]
+
+
+def _forward(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first, first_bias, second, second_bias = weights
+    hidden = np.maximum(x @ first + first_bias, 0)
+    return hidden, softmax_rows(hidden @ second + second_bias)
 
-    def gradients(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
-        x, y = to_matrix(batch["x"], np.float32) / scale, batch["y"].to_numpy()
-        loss, slopes, _ = perceptron_gradients(weights, x, y)
-        return loss, slopes
 
-    rows = df.dropna(subset=label).select(id_column, inputs, class_index(label, sizes)).toDF("id", "x", "y")
-    return Perceptron(list(sizes), scale, train_network(rows, sum(sizes.values()), start, gradients, schedule))
+def _dense_layer(random: np.random.Generator, n_inputs: int, n_outputs: int) -> Weights:
+    """Glorot-uniform weights and zero biases."""
+    bound = math.sqrt(6 / (n_inputs + n_outputs))
+    return [random.uniform(-bound, bound, (n_inputs, n_outputs)), np.zeros(n_outputs)]
 
 
-def cross_entropy_gradient(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean cross-entropy of a softmax over ``logits``, and its gradient with respect to them."""
-    slopes, rows = softmax_rows(logits), np.arange(len(targets))
-    loss = -np.log(np.maximum(slopes[rows, targets], 1e-30)).mean()
-    slopes[rows, targets] -= 1
-    return loss, slopes / len(targets)
+def _flattened(weights: Weights) -> np.ndarray:
+    return np.concatenate([values.ravel() for values in weights])
 
 
-def perceptron_gradients(weights: Weights, x: np.ndarray, y: np.ndarray) -> tuple[float, Weights, np.ndarray]:
-    """The loss, its gradient for each weight array, and its gradient for the hidden layer's inputs."""
-    first, first_bias, second, second_bias = weights
-    hidden = np.maximum(x @ first + first_bias, 0)
-    loss, at_output = cross_entropy_gradient(hidden @ second + second_bias, y)
-    at_hidden = at_output @ second.T * (hidden > 0)
-    return loss, [x.T @ at_hidden, at_hidden.sum(axis=0), hidden.T @ at_output, at_output.sum(axis=0)], at_hidden
+def _layers(point: np.ndarray, shapes: Sequence[tuple]) -> Weights:
+    parts = np.split(point, np.cumsum([math.prod(shape) for shape in shapes]))
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]

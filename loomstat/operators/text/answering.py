@@ -16,12 +16,15 @@ PROMPT = "Answer the question from the context alone.\n\nContext:\n{context}\n\n
 TextStep = Callable[[Column], Column]
 
 
-def answer_questions(df: DataFrame, keys: Sequence[str], load_model: Callable[[], Model] | None = None) -> DataFrame:
+def answer_questions(
+    df: DataFrame, keys: Sequence[str], load_model: Callable[[], Model] | None = None, known: str | None = None
+) -> DataFrame:
     """For each of a row's ``questions``: its ``index``, the ``question`` and the ``answer`` from the ``context``.
 
     A language model gets batches of prompts and returns their answers; where it fails, there is an ``error``.
     Without one, the answer is quoted: it is the first sentence that shares the most terms with the question, and
-    null if none shares any. A row without questions stays, with nulls.
+    null if none shares any. A sentence of the column ``known`` is quoted only if no other one shares a term. A row
+    without questions stays, with nulls.
     """
     asked = F.posexplode_outer("questions").alias("index", "question")
     if load_model is not None:
@@ -29,6 +32,10 @@ def answer_questions(df: DataFrame, keys: Sequence[str], load_model: Callable[[]
         prompts = df.select(*keys, "context", asked).withColumn("prompt", prompt).drop("context")
         return batch_inference(prompts, "prompt", load_model, "answer", "string")
     shared = F.transform("terms", lambda terms: F.size(F.array_intersect(terms, "wanted")))
+    if known:
+        shared = F.zip_with(
+            shared, "sentences", lambda n, text: F.when(F.contains(known, text), n / (n + 1)).otherwise(n)
+        )
     best = F.array_position("shared", F.nullif(F.array_max("shared"), F.lit(0))).cast("int")
     return (
         df.withColumn("sentences", split_sentences("context"))
@@ -63,7 +70,7 @@ def synthesize(
     texts = spread(df, id_column).select(id_column, F.col(text).alias("context"))
     summarized = texts.withColumn("summary", summarize(F.col("context")))
     asked = summarized.withColumn("questions", question_list(ask(F.col("summary"))))
-    answered = answer_questions(asked, [id_column, "summary"], load_model)
+    answered = answer_questions(asked, [id_column, "summary"], load_model, known="summary")
     opening = render_template("Summary: {summary}", missing="")
     exchange = render_template("Q{number}: {question}\nA{number}: {answer}", missing="")
 

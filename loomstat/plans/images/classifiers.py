@@ -12,9 +12,8 @@ from loomstat.operators import hooks
 from loomstat.operators.batches import to_matrix
 from loomstat.operators.evaluation import accuracy, log_loss, prediction_examples
 from loomstat.operators.features import class_index
-from loomstat.operators.models.perceptron import Perceptron, mlp_classifier
+from loomstat.operators.models.perceptron import mlp_classifier
 from loomstat.operators.models.softmax import nearest_mean_model, softmax_regression
-from loomstat.operators.models.training import Schedule
 from loomstat.parallel import spread
 from loomstat.plans.images.glyphs import (
     ID,
@@ -26,12 +25,12 @@ from loomstat.plans.images.glyphs import (
     has_all_pixels,
     read_featured_images,
 )
+from loomstat.sizing import small_table
 from loomstat.sources.files import read_table
 from loomstat.sources.sinks import save_reports
 from loomstat.workspace import materialize
 
 PENALTY = 0.01
-EXTRACTED_FEATURES = 512
 
 
 def image_linear_probe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,13 +52,13 @@ def image_linear_probe(spark: SparkSession, data_dir: str, output_dir: str | Non
 def image_mlp_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the test images from their pixels with a small network; reports give its losses and accuracy."""
     images = read_table(spark, data_dir, "glyph_images")
-    network = _train_on_pixels(images, 128, Schedule(epochs=8, learning_rate=0.002))
+    network = mlp_classifier(images.where(~F.col("is_test") & has_all_pixels()), "pixels", LABEL, N_PIXELS, scale=WHITE)
     test = spread(images).where(F.col("is_test") & has_all_pixels())
     scored = materialize(network.predict(test, "pixels").drop("pixels", "features"))
     true_class = F.when(F.col(LABEL).isNotNull(), or_zero(F.get("probabilities", class_index(LABEL, network.classes))))
     save_reports(
         output_dir,
-        training_loss=network.trained.loss_history(spark),
+        training_loss=small_table(spark, enumerate(network.losses, start=1), "round int, loss double"),
         test_measures=scored.agg(log_loss(true_class).alias("loss"), accuracy(LABEL, "predicted").alias("accuracy")),
     )
     return _verdicts(scored)
@@ -106,22 +105,9 @@ def batch_inference(
     return scored.select(ID, argmax("logits").alias("predicted"), softmax("logits").alias("probabilities"), "error")
 
 
-def image_feature_extraction(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], hooks.Model] | None = None
-) -> DataFrame:
-    """Turn every image into the ``embedding`` of a frozen network, for linear models and similarity search.
-
-    ``load_model`` supplies a pretrained network. Without one, a network with 512 hidden units is first trained on
-    the training images, and its hidden layer is used.
-    """
-    images = read_table(spark, data_dir, "glyph_images")
-    encoder = None if load_model else _train_on_pixels(images, EXTRACTED_FEATURES, Schedule(epochs=4)).encoder()
-    return _run_on_pixels(images, load_model or (lambda: encoder), "embedding", "array<float>")
-
-
-def _train_on_pixels(images: DataFrame, n_hidden: int, schedule: Schedule) -> Perceptron:
-    train = images.where(~F.col("is_test") & has_all_pixels())
-    return mlp_classifier(train, ID, "pixels", LABEL, N_PIXELS, n_hidden, WHITE, schedule)
+def image_feature_extraction(spark: SparkSession, data_dir: str, load_model: Callable[[], hooks.Model]) -> DataFrame:
+    """Turn every image into the ``embedding`` of the caller's pretrained network, for linear models and search."""
+    return _run_on_pixels(read_table(spark, data_dir, "glyph_images"), load_model, "embedding", "array<float>")
 
 
 def _run_on_pixels(images: DataFrame, load_model: Callable[[], hooks.Model], output: str, dtype: str) -> DataFrame:

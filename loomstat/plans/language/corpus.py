@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from loomstat.functions.numbers import for_ranking
 from loomstat.functions.text import LETTERS, index_terms, tokenize
 from loomstat.operators.frequencies import QUARTILES, melt, summarize
-from loomstat.operators.hooks import map_column
+from loomstat.operators.hooks import Model, map_column
 from loomstat.operators.joins import with_totals
 from loomstat.operators.text import lexicon
 from loomstat.operators.text.spelling import char_ngram_model, spell_correct
 from loomstat.operators.text.tfidf import fit_terms, summed_weights, tfidf
+from loomstat.operators.text.translation import translate_texts
 from loomstat.parallel import spread
 from loomstat.plans.language.sentences import ID, SPEAKER_COLUMNS, fill_speakers, read_sentences
 from loomstat.sources.files import read_table
@@ -63,19 +64,17 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.extract_entities(read_sentences(spark, data_dir), [ID], tokenize("sentence"), words)
 
 
-def casefold(texts: pd.Series) -> pd.Series:
-    """Unicode case folding, which Spark has no function for."""
-    return texts.str.casefold()
-
-
-def mapped_sentences(
-    spark: SparkSession, data_dir: str, function: Callable[[pd.Series], pd.Series] = casefold
-) -> DataFrame:
-    """Every sentence as rewritten by the caller's pandas function; by default its caseless form, for matching."""
+def mapped_sentences(spark: SparkSession, data_dir: str, function: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """Every sentence as rewritten by the caller's pandas function."""
     sentences = spread(read_sentences(spark, data_dir))
     return map_column(sentences, "sentence", function, "mapped", "string").select(ID, "mapped")
 
 
+def sentence_translation(spark: SparkSession, data_dir: str, load_model: Callable[[], Model]) -> DataFrame:
+    """Every sentence as translated by the caller's pretrained model, which sees each distinct one once."""
+    return translate_texts(read_sentences(spark, data_dir), ID, "sentence", load_model)
+
+
 def character_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The character trigrams of the corpus's words, which say what its spellings look like."""
     return char_ngram_model(read_sentences(spark, data_dir), F.array_join(tokenize("sentence", LETTERS), " "))

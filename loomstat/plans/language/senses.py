@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.functions.numbers import ratio_or_zero
 from loomstat.functions.text import tokenize
 from loomstat.operators.hooks import score_candidates
 from loomstat.operators.text import senses
@@ -24,25 +25,27 @@ def word_sense_overlap(
     return _by_overlap(_marked_sentences(spark, data_dir), data_dir, methods)
 
 
+def word_sense_overlap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each marked word's senses by shared words, which match only if lemma and part of speech both agree."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    lemmas = lemma_table(lexicon, with_word_class=True)
+    return senses.sense_by_overlap(_marked_sentences(spark, data_dir), ID, senses.sense_table(lexicon), lemmas)
+
+
 def word_sense_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each marked word's senses by how near their definitions are to its sentence in meaning."""
     return _by_embedding(_marked_sentences(spark, data_dir), data_dir)
 
 
-def shared_word_share(pairs: pd.DataFrame) -> pd.Series:
-    """The Jaccard similarity of each pair's ``words`` and ``sense_words``."""
-    sets = zip(map(set, pairs["words"]), map(set, pairs["sense_words"]))
-    return pd.Series([len(left & right) / (len(left | right) or 1) for left, right in sets], dtype=float)
-
-
 def word_sense_custom(
-    spark: SparkSession, data_dir: str, score: Callable[[pd.DataFrame], pd.Series] = shared_word_share
+    spark: SparkSession, data_dir: str, score: Callable[[pd.DataFrame], pd.Series] | None = None
 ) -> DataFrame:
-    """Rank each marked word's senses by any Python function of the sentence's and the definition's words."""
+    """Rank each marked word's senses by any function of ``words`` and ``sense_words``; by default their overlap."""
+    shared, pooled = (F.size(combine("words", "sense_words")) for combine in (F.array_intersect, F.array_union))
     contexts = _marked_sentences(spark, data_dir).select(ID, "target", tokenize("text").alias("words"))
     glosses = senses.sense_table(read_table(spark, data_dir, "lexicon"))
     candidates = glosses.select("target", "sense_no", tokenize("definition").alias("sense_words"))
-    return score_candidates(contexts, ID, candidates, "sense_no", ["target"], score)
+    return score_candidates(contexts, ID, candidates, "sense_no", ["target"], score or ratio_or_zero(shared, pooled))
 
 
 def evaluate_word_senses(

@@ -16,11 +16,17 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return _retrieve(spark, data_dir).select("item_id", "sources", "context", "best_score")
 
 
-def rag_answers(spark: SparkSession, data_dir: str, load_model: Callable[[], Model] | None = None) -> DataFrame:
-    """Answer each benchmark question from its retrieved passages, and name them as the sources.
+def rag_answers(spark: SparkSession, data_dir: str, load_model: Callable[[], Model]) -> DataFrame:
+    """Have the caller's language model answer each benchmark question from its passages, and name these as sources."""
+    return _answer(spark, data_dir, load_model)
 
-    ``load_model`` supplies the language model. Without one, the best matching sentence of the passages is quoted.
-    """
+
+def supporting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark question, the sentence of its passages that shares most terms with it, and the sources."""
+    return _answer(spark, data_dir, None).drop("error").withColumnRenamed("answer", "quote")
+
+
+def _answer(spark: SparkSession, data_dir: str, load_model: Callable[[], Model] | None) -> DataFrame:
     retrieved = _retrieve(spark, data_dir).withColumn("questions", F.array("text"))
     answered = answer_questions(retrieved, ["item_id", "sources"], load_model)
     return answered.select("item_id", "question", "answer", "sources", "error")

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from datetime import datetime
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +32,26 @@ def sample_eligible_users(spark: SparkSession, data_dir: str, n: int = 1, seed:
     return drawn.withColumnRenamed("n_rows", "n_interactions")
 
 
-def build_basket(items: pa.Table) -> Iterator[dict]:
-    """One user's number of rows, and their items in order of first use."""
-    content_ids = items["content_id"].to_numpy()
-    basket = content_ids[np.lexsort((content_ids, items["first_use"].to_numpy()))]
-    yield {"user_id": items["user_id"][0].as_py(), "n_rows": items["n_rows"].to_numpy().sum(), "basket": basket}
+def build_basket(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One user's number of rows, and their distinct items in order of first use."""
+    uses = pa.Table.from_batches(batches).sort_by([("created_at", "ascending"), ("content_id", "ascending")])
+    basket = uses["content_id"].unique().to_pylist()
+    yield {"user_id": uses["user_id"][0].as_py(), "n_rows": uses["n_rows"].to_numpy().sum(), "basket": basket}
 
 
 def user_baskets(
     spark: SparkSession, data_dir: str, per_user: GroupFunction = build_basket, schema: str = BASKET_SCHEMA
 ) -> DataFrame:
-    """Apply a function to each user's use of the service; by default it collects their items as a basket.
+    """Apply a function to all rows of each user, with all their columns; by default it collects the user's basket.
 
-    The function gets one row per item, with ``first_use``, ``last_use`` and ``n_rows``, so its input is no longer
-    than the basket however many requests the user made.
+    A basket depends only on each item's first use, so for it the repeats are counted into ``n_rows`` before the
+    shuffle, and even a robot's input is no longer than its basket.
     """
-    known = read_table(spark, data_dir, "interactions").dropna(subset=["user_id", "content_id"])
-    items = known.groupBy("user_id", "content_id").agg(
-        F.min("created_at").alias("first_use"), F.max("created_at").alias("last_use"), F.count("*").alias("n_rows")
-    )
-    return apply_groups(items, ["user_id"], per_user, schema)
+    rows = read_table(spark, data_dir, "interactions").dropna(subset=["user_id", "content_id"])
+    if per_user is build_basket:
+        first_use = F.min("created_at").alias("created_at")
+        rows = rows.groupBy("user_id", "content_id").agg(first_use, F.count("*").alias("n_rows"))
+    return apply_groups(rows, ["user_id"], per_user, schema)
 
 
 def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:

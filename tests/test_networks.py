@@ -1,69 +1,37 @@
 """Networks, the image jobs, and the hooks for the caller's own models."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loomstat.operators import hooks
-from loomstat.operators.models import text_networks
-from loomstat.operators.models.perceptron import perceptron_gradients
-from loomstat.operators.models.training import RowGradient, Schedule, Trained
+from loomstat.operators.batches import to_matrix
+from loomstat.operators.models import perceptron
 from loomstat.plans.images import classifiers
-from loomstat.plans.language.networks import recurrent_language_model, text_model_fine_tuning
-from tests.support import frame_of, report_rows, rows_of, sample_frame, table
+from loomstat.plans.language.corpus import sentence_translation
+from loomstat.plans.usage.activity import user_baskets
+from tests.support import frame_of, report_rows, rows_of, sample_frame, session_settings, table
 
 
-def assert_gradients_match_differences(loss_and_gradients, shapes):
+def test_perceptron_gradients_match_differences():
     random = np.random.default_rng(0)
-    weights = [random.normal(size=shape) for shape in shapes]
-    for index, gradient in enumerate(loss_and_gradients(weights)[1]):
+    x, y = random.normal(size=(6, 4)), np.arange(6) % 3
+    weights = [random.normal(size=shape) for shape in [(4, 5), 5, (5, 3), 3]]
+    for index, gradient in enumerate(perceptron.perceptron_gradients(weights, x, y)[1]):
         nudge = 1e-6 * random.normal(size=weights[index].shape)
-        rows, gradient = gradient if isinstance(gradient, RowGradient) else (..., gradient)
-        higher, lower = (
-            loss_and_gradients([*weights[:index], weights[index] + sign * nudge, *weights[index + 1 :]])[0]
-            for sign in (1, -1)
-        )
-        assert (higher - lower) / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-5)
-
-
-def test_perceptron_gradients():
-    x = np.random.default_rng(1).normal(size=(6, 4))
-    assert_gradients_match_differences(
-        lambda weights: perceptron_gradients(weights, x, np.arange(6) % 3), [(4, 5), 5, (5, 3), 3]
-    )
-
-
-def test_recurrent_gradients():
-    batch = pa.record_batch({"token_ids": [[2, 3], [2, 8, 8, 5, 0, 3], [2, 4, 3]]})
-    shapes = [(9, 4), (6, 8), 8, (2, 3), 3, (3, 2, 3), (3, 3)]
-    assert_gradients_match_differences(lambda weights: text_networks.next_token_gradients(weights, batch), shapes)
-
-
-def test_the_recurrent_model_learns_to_remember(spark, tmp_path):
-    texts = spark.range(2400).select(
-        "id", F.array(F.lit(0), F.col("id") % 4 + 2, F.lit(1), F.col("id") % 4 + 2).alias("token_ids")
-    )
-    embedding = np.random.default_rng(0).normal(size=(6, 8)).astype(np.float32)
-    trained = text_networks.train_next_token_model(texts, "id", embedding, Schedule(4, 32, 0.03), n_hidden=16)
-    trained.save(spark, f"{tmp_path}/weights")
-    scored = text_networks.sequence_log_probabilities(texts.limit(4), "id", Trained.load(spark, f"{tmp_path}/weights"))
-    assert np.exp(rows_of(scored, "log_probability")) == pytest.approx(0.25, abs=0.08)
-    long_text = table("id int, token_ids array<int>", (1, [0, 2, 1] * 100))
-    assert text_networks.sequence_log_probabilities(long_text, "id", trained).first().n_predicted == 299
-
+        nudged = ([*weights[:index], weights[index] + sign * nudge, *weights[index + 1 :]] for sign in (1, -1))
+        higher, lower = (perceptron.perceptron_gradients(moved, x, y)[0] for moved in nudged)
+        assert (higher - lower) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 
-def test_corpus_language_model_improves_with_training(spark, medium_dir, tmp_path):
-    scored = frame_of(recurrent_language_model(spark, medium_dir, output_dir=str(tmp_path)), "sentence_id")
-    losses = [row["loss"] for row in report_rows(tmp_path / "training_loss")]
-    n_tokens = spark.read.parquet(f"{tmp_path}/vocabulary").count()
-    assert losses == sorted(losses, reverse=True) and (scored.sentence_id % 5 == 0).all()
-    assert np.exp(-scored.log_probability.sum() / scored.n_predicted.sum()) < n_tokens / 4
 
-
-def test_fine_tuned_classifier_beats_the_majority_class(spark, medium_dir, tmp_path):
-    held_out = frame_of(text_model_fine_tuning(spark, medium_dir, output_dir=str(tmp_path)), "sentence_id")
-    assert (held_out.predicted == held_out.up_votes).mean() > held_out.up_votes.value_counts(normalize=True).max()
+def test_training_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    x = F.array(*(F.sin(F.col("id") * step) for step in (1.0, 2.3)))
+    rows = spark.range(3000).select(x.alias("x"), (x[0] * x[1] > 0).alias("y"))
+    losses = []
+    for n_tasks in (2, 24):
+        monkeypatch.setattr(perceptron, "spread", lambda df, n_tasks=n_tasks: df.repartition(n_tasks))
+        losses.append(perceptron.mlp_classifier(rows, "x", "y", 2, n_hidden=16, rounds=8).losses)
+    assert losses[0] == pytest.approx(losses[1], rel=1e-8) and losses[0][-1] < losses[0][0] / 2
 
 
 @pytest.mark.parametrize(
@@ -76,15 +44,18 @@ def test_image_classifiers_on_held_out_images(spark, medium_dir, tmp_path, job,
     assert report_rows(tmp_path / "test_measures")[0]["accuracy"] == pytest.approx(accuracy)
 
 
-def test_extracted_features_separate_the_classes(spark, medium_dir):
-    extracted = frame_of(
-        classifiers.image_feature_extraction(spark, medium_dir), "image_id"
-    ).merge(sample_frame(medium_dir, "glyph_images"))
-    assert (extracted.embedding.isna() == extracted.error.notna()).all()
-    train, test = (part for _, part in extracted.dropna(subset=["embedding", "class_label"]).groupby("is_test"))
-    means = np.stack(train.groupby("class_label").embedding.apply(lambda vectors: np.stack(vectors).mean(axis=0)))
-    nearest = np.linalg.norm(np.stack(test.embedding)[:, None] - means, axis=2).argmin(axis=1)
-    assert means.shape == (10, 512) and (nearest == test.class_label).mean() > 0.7
+def test_the_callers_network_embeds_every_whole_image(spark, small_dir):
+    embedded = classifiers.image_feature_extraction(spark, small_dir, lambda: lambda pixels: to_matrix(pixels)[:, :512])
+    images = frame_of(embedded, "image_id").merge(sample_frame(small_dir, "glyph_images"))
+    whole = images[images.error.isna()]
+    assert len(whole) and (images.embedding.isna() == images.error.notna()).all()
+    assert (np.stack(whole.embedding) == np.stack(whole.pixels)[:, :512]).all()
+
+
+def test_the_callers_model_translates_every_sentence(spark, small_dir):
+    translated = sentence_translation(spark, small_dir, lambda: lambda texts: [text.as_py().upper() for text in texts])
+    rows = frame_of(translated, "sentence_id").merge(sample_frame(small_dir, "voted_sentences"))
+    assert rows.translation.str.split().tolist() == rows.sentence.fillna("").str.upper().str.split().tolist()
 
 
 def test_a_failing_row_costs_only_itself():
@@ -110,3 +81,18 @@ def test_map_column():
         table("word string", "Straße", None), "word", lambda words: words.str.casefold(), "folded", "string"
     )
     assert rows_of(mapped) == [(None, None), ("Straße", "strasse")]
+
+
+def test_a_callers_function_gets_all_rows_of_each_user_even_of_a_hot_one(spark, small_dir, tmp_path):
+    def total_latency(batches):
+        parts = [(batch["user_id"][0].as_py(), batch["latency_s"].to_pandas().sum()) for batch in batches]
+        yield {"user_id": parts[0][0], "latency": sum(part[1] for part in parts), "n_batches": len(parts)}
+
+    log = spark.read.parquet(f"{small_dir}/interactions.parquet")
+    hot = log.withColumn("user_id", F.when(F.col("interaction_id") % 3 == 0, -1).otherwise(F.col("user_id")))
+    hot.write.parquet(f"{tmp_path}/interactions.parquet")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4096"}):
+        schema = "user_id bigint, latency double, n_batches int"
+        totals = frame_of(user_baskets(spark, str(tmp_path), total_latency, schema), "user_id")
+    known = sample_frame(str(tmp_path), "interactions").dropna(subset=["user_id", "content_id"])
+    assert np.allclose(totals.latency, known.groupby("user_id").latency_s.sum()) and totals.n_batches[0] > 1

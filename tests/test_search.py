@@ -5,7 +5,7 @@ import pytest
 
 from loomstat.operators.search import neighbors, terms, tiles
 from loomstat.operators.search.index import MetadataStore, SearchIndex, build_search_index
-from loomstat.plans.search.passages import rag_answers, retrieve_context
+from loomstat.plans.search.passages import rag_answers, retrieve_context, supporting_quotes
 from loomstat.plans.search.vectors import approximate_neighbors
 from tests.support import frame_of, rows_of, sample_dir, sample_frame, table
 
@@ -119,6 +119,8 @@ def test_later_patches_win_in_whatever_order_they_are_applied(spark, tmp_path):
 
 
 def test_answers_come_from_the_retrieved_passages(spark, small_dir):
-    answers, contexts = (frame_of(job(spark, small_dir), "item_id") for job in (rag_answers, retrieve_context))
+    answers, contexts = (frame_of(job(spark, small_dir), "item_id") for job in (supporting_quotes, retrieve_context))
     assert answers.sources.map(list).tolist() == contexts.sources.map(list).tolist()
-    assert all(answer in " ".join(context.split()) for answer, context in zip(answers.answer, contexts.context))
+    assert all(answer in " ".join(context.split()) for answer, context in zip(answers.quote, contexts.context))
+    echoed = frame_of(rag_answers(spark, small_dir, lambda: lambda prompts: prompts), "item_id")
+    assert all(context in answer for answer, context in zip(echoed.answer, contexts.context))
