@@ -2,9 +2,10 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.functions.hashing import random_key
@@ -14,8 +15,6 @@ from loomstat.workspace import materialize, rereadable
 
 LIKE_RATING = 3.5
 ITEMS_PER_BLOCK = 1000
-# A frequent set of n items implies about 3^n rules. Beyond this size the job stops instead of filling the disks.
-MAX_SET_SIZE = 20
 
 
 def rated_pairs(interactions: DataFrame, like_rating: float = LIKE_RATING) -> DataFrame:
@@ -75,22 +74,32 @@ def _block_pairs(blocks: DataFrame) -> DataFrame:
 def mine_rules(
     df: DataFrame, basket: str, item: str, min_support: float = 0.01, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Rules ``antecedent`` => ``consequent``, both sorted arrays, from every division of every frequent item set."""
+    """Rules ``antecedent`` => ``consequent``, both sorted arrays, from every division of every frequent item set.
+
+    Moving an item to the consequent never raises the confidence, so only the rules that hold are extended.
+    """
     pairs = materialize(df.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
     n_all = pairs.select("basket").distinct().count() or 1
     item_sets = _frequent_item_sets(pairs, max(math.ceil(Fraction(str(min_support)) * n_all), 1))
-
-    def side(bit: int) -> Column:
-        return F.filter("items", lambda _, index: F.bit_get("mask", index) == bit)
-
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1L, size(items)) - 2"))
-    rules = item_sets.where(F.size("items") > 1).withColumn("mask", F.explode(masks))
-    rules = rules.select(side(1).alias("antecedent"), side(0).alias("consequent"), F.col("freq").alias("n_baskets"))
-    counts = Lookup(item_sets, ["items"])
-    for part in ("antecedent", "consequent"):
-        rules = counts.join(rules.withColumn("items", F.col(part))).withColumnRenamed("freq", f"n_{part}")
-    confidence = F.col("n_baskets") / F.col("n_antecedent")
-    return rules.where(confidence >= min_confidence).select(
+    counts, confidence = Lookup(item_sets, ["items"]), F.col("n_baskets") / F.col("n_antecedent")
+
+    def with_count(rules: DataFrame, part: str) -> DataFrame:
+        return counts.join(rules.withColumn("items", F.col(part))).withColumnRenamed("freq", f"n_{part}").drop("items")
+
+    def extended(rules: DataFrame) -> DataFrame:
+        moved = rules.where(F.size("antecedent") > 1).withColumn("item", F.explode("antecedent"))
+        longer = moved.where("size(consequent) = 0 OR item > array_max(consequent)").select(
+            F.array_remove("antecedent", F.col("item")).alias("antecedent"),
+            F.array_append("consequent", F.col("item")).alias("consequent"),
+            "n_baskets",
+        )
+        return materialize(with_count(longer, "antecedent").where(confidence >= min_confidence))
+
+    undivided = item_sets.selectExpr("items AS antecedent", "slice(items, 1, 0) AS consequent", "freq AS n_baskets")
+    levels = [extended(undivided)]
+    while not levels[-1].where(F.size("antecedent") > 1).isEmpty():
+        levels.append(extended(levels[-1]))
+    return with_count(reduce(DataFrame.unionByName, levels), "consequent").select(
         *("antecedent", "consequent", "n_baskets"),
         (F.col("n_baskets") / n_all).alias("support"),
         confidence.alias("confidence"),
@@ -109,6 +118,4 @@ def _frequent_item_sets(pairs: DataFrame, min_count: int) -> DataFrame:
     # Half a basket below the count, so that no floating-point product decides which sets are frequent.
     share = min((min_count - 0.5) / (baskets.count() or 1), 1.0)
     mined = FPGrowth(minSupport=share, numPartitions=task_count(pairs.sparkSession)).fit(baskets).freqItemsets
-    complaint = f"a frequent set has over {MAX_SET_SIZE} items, which gives billions of rules; raise min_support"
-    checked = F.when(F.size("items") > MAX_SET_SIZE, F.raise_error(complaint)).otherwise(F.sort_array("items"))
-    return materialize(mined.select(checked.alias("items"), "freq"))
+    return materialize(mined.select(F.sort_array("items").alias("items"), "freq"))

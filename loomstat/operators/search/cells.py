@@ -67,9 +67,9 @@ def search_cells(
 
 def _cell_count(n_rows: int, recall: float) -> int:
     """An exact search may have to send a query to every cell, so it takes fewer and larger ones."""
-    if n_rows <= TILE_ROWS:
-        return 1
-    return int(min(n_rows / _ROWS_PER_CELL, math.sqrt(n_rows) * (4 if recall < 1 else 1 / 8), MAX_CELLS))
+    if recall < 1:
+        return min(math.isqrt(n_rows), MAX_CELLS)
+    return int(min(n_rows / _ROWS_PER_CELL, math.sqrt(n_rows) / 8, MAX_CELLS)) if n_rows > TILE_ROWS else 1
 
 
 def _own_cell(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:

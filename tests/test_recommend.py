@@ -123,10 +123,18 @@ def test_support_is_counted_exactly(spark):
     ) == [([-2], [-1], 7), ([-1], [-2], 7)]
 
 
-def test_rule_mining_stops_before_an_explosion(spark, monkeypatch):
-    monkeypatch.setattr(affinity, "MAX_SET_SIZE", 3)
-    with pytest.raises(Exception, match="raise min_support"):
-        affinity.mine_rules(spark.range(5).withColumn("basket", F.lit(1)), "basket", "id")
+def test_rules_equal_all_confident_divisions_of_frequent_sets():
+    baskets = [{1, 2, 3, 4, 5}] * 2 + [{1, 2, 3}, {1, 2}, {1, 4}, {1}, {6}]
+    counts = Counter(part for basket in baskets for n in range(1, 6) for part in combinations(sorted(basket), n))
+    divisions = [(whole, part) for whole in counts for n in range(1, len(whole)) for part in combinations(whole, n)]
+    wanted = [
+        (list(part), sorted(set(whole) - set(part)), counts[whole] / counts[part])
+        for whole, part in divisions
+        if counts[whole] >= 2 and 2 * counts[whole] >= counts[part]
+    ]
+    rows = table("id int, item int", *((n, item) for n, basket in enumerate(baskets) for item in basket))
+    rules = affinity.mine_rules(rows, "id", "item", min_support=0.25)
+    assert rows_of(rules, "antecedent", "consequent", "confidence") == sorted(wanted)
 
 
 def test_embeddings_come_close_to_the_best_possible(spark, medium_dir, cooccurrence, tmp_path):
