@@ -37,7 +37,7 @@ def html_paragraph_text(page: ColumnLike) -> Column:
     def paragraphs(pages: pa.Array) -> pa.Array:
         return pa.array([_paragraphs(text or "") for text in pages.to_pylist()], pa.string())
 
-    return collapse_whitespace(paragraphs(column(page)))
+    return collapse_whitespace(paragraphs(F.when(column(page).rlike("<[pP]"), column(page))))
 
 
 def _paragraphs(page: str) -> str:

@@ -9,7 +9,7 @@ from loomstat.functions.columns import column, columns_of_kind, is_floating, kin
 from loomstat.functions.numbers import finite, parse_number, parse_whole_number
 from loomstat.functions.text import strip
 from loomstat.functions.times import parse_date
-from loomstat.operators.frequencies import QUARTILES, fences, melt, number_frequencies, quantiles
+from loomstat.operators.frequencies import QUARTILES, fences, melt, number_values, select_quantiles
 from loomstat.operators.ordering import top_k_per_group
 
 PARSERS: Mapping[str, Callable[[Column], Column]] = {
@@ -75,8 +75,7 @@ def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 def column_quartiles(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
     """``q1``, ``median`` and ``q3`` of each named column that has finite values."""
-    rows = quantiles(number_frequencies(df, names), ["column_name"], QUARTILES).take(len(names))
-    return {row["column_name"]: row for row in rows}
+    return {row["column_name"]: row for row in select_quantiles(number_values(df, names), QUARTILES).collect()}
 
 
 def impute_missing(df: DataFrame, names: Sequence[str], strategy: str = "median") -> DataFrame:

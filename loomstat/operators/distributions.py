@@ -41,7 +41,7 @@ def kernel_density(df: DataFrame, names: Sequence[str], by: Sequence[str] = (),
     summary = materialize(summarize(frequencies, keys))
     spanned = with_totals(summary, ["variable"], start=F.min("min_value"), end=F.max("max_value"))
     robust_std = F.least("std", F.nullif((F.col("q3") - F.col("q1")) / 1.34, F.lit(0.0)))
-    curves = spanned.where(F.col("n_distinct") > 1).select(
+    curves = spanned.where(F.col("min_value") < F.col("max_value")).select(
         group_key(keys).alias("_curve"), "start", "end", (0.9 * robust_std * F.pow("n", -0.2)).alias("bandwidth")
     )
     values = join_lookup(spread(frequencies).withColumn("_curve", group_key(keys)), curves, ["_curve"])

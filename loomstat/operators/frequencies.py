@@ -1,10 +1,13 @@
 """Exact order statistics from frequency tables.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are first counted,
-which collapses hot ones before the shuffle, and the counts are then ranked across the cluster.
+which collapses hot ones before the shuffle, and the counts are then ranked across the cluster. For whole columns not
+even that is needed: a few passes of histograms close in on each quantile.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +16,31 @@ from loomstat.functions.columns import column
 from loomstat.functions.numbers import is_finite
 from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import PIECE, cut_into_slices
+from loomstat.sizing import small_table
+from loomstat.workspace import rereadable
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # How many interquartile ranges outside the quartiles a value must lie to be an outlier.
 FENCE_WIDTH = 1.5
 
+_BRACKET_BINS = 4096
+
+
+class _Bracket(NamedTuple):
+    """The ``size`` values of a column from ``low`` to ``high``, which have ``before`` values below them."""
+
+    column_name: str
+    low: float
+    high: float
+    before: int
+    size: int
+
+    def value_at(self, index: int) -> float | None:
+        """The value at an index of the sorted column, if the bracket's ends tell it."""
+        if self.low == self.high or index == self.before:
+            return self.low
+        return self.high if index == self.before + self.size - 1 else None
+
 
 def melt(df: DataFrame, ids: Sequence[str], names: Sequence[str], dtype: str, key: str = "column_name") -> DataFrame:
     """Wide to long: one row per input row and named column, with the name in ``key`` and its ``value``."""
@@ -35,6 +58,12 @@ def number_frequencies(
     return values.groupBy(*map(column, by), key, "value").agg(F.count("*").alias("n"))
 
 
+def number_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every finite ``value`` of the named columns with its ``column_name``, each counting as ``n`` = 1."""
+    stored = rereadable(df.select(*map(column, names)))
+    return melt(stored, [], names, "double").where(is_finite("value")).withColumn("n", F.lit(1))
+
+
 def fences(q1: Column | float, q3: Column | float) -> tuple[Column | float, Column | float]:
     """The lowest and highest value that is not an outlier."""
     reach = FENCE_WIDTH * (q3 - q1)
@@ -47,6 +76,66 @@ def quantiles(frequencies: DataFrame, by: Sequence[str], probabilities: Mapping[
     return located.select(*(F.col("_group")[name].alias(name) for name in by), *probabilities)
 
 
+def select_quantiles(values: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """Per ``column_name`` of a stored table of ``value`` and ``n``, its ``mean`` and exact interpolated quantiles.
+
+    Each pass cuts the range that holds a wanted rank into equal bins and goes on with one of them. Only the bins'
+    counts are shuffled, and each pass narrows the ranges some thousand times.
+    """
+    value, count = F.col("value"), F.col("n")
+    mean = F.sum(value * count) / F.sum(count)
+    columns = values.groupBy("column_name").agg(F.min(value), F.max(value), F.sum(count), mean).collect()
+    brackets = {
+        (name, rounded((size - 1) * probability)): _Bracket(name, low, high, 0, size)
+        for name, low, high, size, _ in columns
+        for probability in probabilities.values()
+        for rounded in (math.floor, math.ceil)
+    }
+    while undecided := [(index, found) for (_, index), found in brackets.items() if found.value_at(index) is None]:
+        brackets |= _narrowed(values, undecided)
+
+    def interpolated(name: str, index: float) -> float:
+        below, above = (brackets[name, rank].value_at(rank) for rank in (math.floor(index), math.ceil(index)))
+        return below if below == above else below + (above - below) * (index % 1)
+
+    rows = [
+        (name, mean, *(interpolated(name, (size - 1) * probability) for probability in probabilities.values()))
+        for name, _, _, size, mean in columns
+    ]
+    schema = ", ".join(["column_name string", *(f"{name} double" for name in ("mean", *probabilities))])
+    return small_table(values.sparkSession, rows, schema)
+
+
+def _narrowed(values: DataFrame, undecided: Iterable[tuple[int, _Bracket]]) -> dict[tuple[str, int], _Bracket]:
+    """For each wanted index, the bin of its bracket that holds it."""
+    wanted: dict[_Bracket, list[int]] = {}
+    for index, bracket in undecided:
+        wanted.setdefault(bracket, []).append(index)
+    # Halving keeps the width of a range finite.
+    ranges = [(*at[:4], 0.5 if math.isinf(at.high - at.low) else 1.0, indexes) for at, indexes in wanted.items()]
+    schema = "column_name string, low double, high double, before bigint, scale double, indexes array<bigint>"
+    listed = F.broadcast(small_table(values.sparkSession, ranges, schema))
+    bin_no = F.expr(f"floor((value * scale - low * scale) / (high * scale - low * scale) * {_BRACKET_BINS})")
+    bins = (
+        values.join(listed, "column_name")
+        .where("value BETWEEN low AND high")
+        .groupBy("column_name", "low", bin_no.alias("bin"))
+        .agg(F.min("value").alias("first"), F.max("value").alias("last"), F.sum("n").alias("size"))
+        .withColumn("seen", F.sum("size").over(Window.partitionBy("column_name", "low").orderBy("bin")))
+        .join(listed, ["column_name", "low"])
+        .selectExpr(
+            "explode(indexes) AS index", "column_name", "first", "last", "before + seen - size AS start", "size"
+        )
+    )
+    holding = bins.where("index BETWEEN start AND start + size - 1").collect()
+    return {(name, index): _Bracket(name, *bounds) for index, name, *bounds in holding}
+
+
+def summarize_columns(values: DataFrame) -> DataFrame:
+    """``summarize`` per ``column_name`` of a stored table of ``value`` and ``n``, whose values may repeat."""
+    return _summary(values.join(F.broadcast(select_quantiles(values, QUARTILES)), "column_name"), ["column_name"])
+
+
 def summarize(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spread, quartiles, shape and box-plot statistics per group, from distinct ``value`` and count ``n``.
 
@@ -54,21 +143,20 @@ def summarize(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     are taken about the mean in a second pass, so they stay accurate far from zero.
     """
     sliced = cut_into_slices(frequencies, ["value"], by)
+    return _summary(join_lookup(sliced, _locate(sliced, QUARTILES), ["_group"]), by)
+
+
+def _summary(located: DataFrame, by: Sequence[str]) -> DataFrame:
     value, count = F.col("value"), F.col("n")
     is_inside = value.between(*fences(F.col("q1"), F.col("q3")))
-    sums = (
-        join_lookup(sliced, _locate(sliced, QUARTILES), ["_group"])
-        .groupBy(*map(column, by), "mean", *QUARTILES)
-        .agg(
-            F.sum(count).alias("n"),
-            F.count("*").alias("n_distinct"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.min(F.when(is_inside, value)).alias("whisker_low"),
-            F.max(F.when(is_inside, value)).alias("whisker_high"),
-            F.sum(F.when(is_inside, 0).otherwise(count)).alias("n_outliers"),
-            *(F.sum(count * F.pow(value - F.col("mean"), power)).alias(f"_m{power}") for power in (2, 3, 4)),
-        )
+    sums = located.groupBy(*map(column, by), "mean", *QUARTILES).agg(
+        F.sum(count).alias("n"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.min(F.when(is_inside, value)).alias("whisker_low"),
+        F.max(F.when(is_inside, value)).alias("whisker_high"),
+        F.sum(F.when(is_inside, 0).otherwise(count)).alias("n_outliers"),
+        *(F.sum(count * F.pow(value - F.col("mean"), power)).alias(f"_m{power}") for power in (2, 3, 4)),
     )
     return sums.withColumns(_shape()).drop("_m2", "_m3", "_m4")
 
@@ -110,7 +198,7 @@ def _pieces_holding(sliced: DataFrame, indexes: Sequence[Column]) -> DataFrame:
 
 
 def _shape() -> dict[str, Column]:
-    n, varies = F.col("n").cast("double"), F.col("n_distinct") > 1
+    n, varies = F.col("n").cast("double"), F.col("min_value") < F.col("max_value")
     variance = F.col("_m2") / n
     skew = F.try_divide(F.col("_m3") / n, F.pow(variance, 1.5))
     excess = F.try_divide(F.col("_m4") / n, F.pow(variance, 2)) - 3

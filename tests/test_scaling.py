@@ -69,6 +69,12 @@ def test_salted_join_spreads_identical_rows(spark, as_if_huge):
         assert largest_task_share(join_salted(rows, table("key bigint, name string", (0, "hot")), ["key"])) < 0.3
 
 
+def test_salted_join_spreads_a_key_that_arrives_in_one_partition(spark, as_if_huge):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = spark.range(32_000, numPartitions=2).withColumn("key", F.expr("id div 16000"))
+        assert largest_task_share(join_salted(rows, table("key bigint, name string", (0, "hot")), ["key"])) < 0.3
+
+
 def test_only_measured_small_tables_are_broadcast(spark):
     texts = spark.range(100).select("id", F.array(F.repeat(F.col("id").cast("string"), 1000)).alias("texts"))
     with session_settings(spark, {BROADCAST_SETTING: "50000"}):
