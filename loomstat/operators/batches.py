@@ -77,16 +77,6 @@ def rebatch(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def distinct_within_batches(df: DataFrame) -> DataFrame:
-    """Drop the repeats inside each Arrow batch: a combiner for streams, whose own deduplication has none."""
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return df.mapInArrow(thinned, df.schema)
-
-
 def add_up(parts: Iterable[Sequence[np.ndarray]]) -> Sums:
     """The element-wise sum of equally shaped lists of arrays; empty if there are none."""
     total: Sums = []

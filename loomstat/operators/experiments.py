@@ -10,7 +10,8 @@ from loomstat.workspace import materialize
 def impressions_of(interactions: DataFrame) -> DataFrame:
     """Per delivered row that showed a test: its ``variant``, 1 ``impressions`` and 0 or 1 ``successes``."""
     return interactions.where(F.col("test_name").isNotNull()).select(
-        *("interaction_id", "received_at", "test_name"),
+        "interaction_id",
+        "test_name",
         F.coalesce("test_variant", F.lit("unknown")).alias("variant"),
         F.lit(1).alias("impressions"),
         F.col("test_success").eqNullSafe(True).cast("int").alias("successes"),
@@ -25,5 +26,5 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 def ab_test_results(interactions: DataFrame) -> DataFrame:
     """Counts and rates per test and variant. An interaction counts once, however often it was delivered."""
-    variants = impressions_of(interactions).drop("received_at").distinct().groupBy("test_name", "variant")
+    variants = impressions_of(interactions).distinct().groupBy("test_name", "variant")
     return with_rates(materialize(variants.agg(*(F.sum(name).alias(name) for name in ("impressions", "successes")))))

@@ -21,7 +21,8 @@ def refresh_live_table(
 ) -> DataFrame:
     """Fold the new files of ``inbox`` into the table 'experiments', 'requests', 'trending', 'alerts' or 'history'.
 
-    The history also needs the content catalog.
+    The history also needs the content catalog. A delivery is taken to hold all requests of its last moment, so no
+    alert waits for the next one.
     """
     if name == "history" and catalog_path:
         job = UsageHistory(spark, f"{store_dir}/{name}", scan_parquet(spark, catalog_path))
@@ -30,4 +31,5 @@ def refresh_live_table(
     else:
         raise InputError(f"choose from {', '.join(LIVE_TABLES)}, or history with a catalog path")
     job.catch_up(interaction_stream(spark, inbox))
+    job.finish()
     return job.read()

@@ -6,8 +6,11 @@ nothing visible, repeating a numbered write does nothing, and no file is ever re
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,8 +56,9 @@ class KeyedTable:
     """A stored table with one row per key, kept current by numbered upserts.
 
     ``merge`` holds the aggregates that combine rows with the same key, such as a sum or the latest value; it must
-    accept its own output. An upsert writes only the keys it touches, and a read merges these changes into the last
-    full copy. Every ``compact_every`` upserts a new full copy is written, after which older folders may be expired.
+    accept its own output. An upsert writes only the keys it touches, and a read merges the folders. Whenever a tier
+    has ``compact_every`` folders they are merged into one of the next tier, and may then be expired. Older tiers
+    stay as they are, so a row is rewritten only once per tier however long the table lives.
     """
 
     def __init__(
@@ -71,38 +75,39 @@ class KeyedTable:
         self._keys = keys
         self._merge = merge
         self._compact_every = compact_every
-        self._copies = Versions(spark, f"{path}/full")
-        self._changes = Versions(spark, f"{path}/changes")
+        self._path = path
 
     def last_applied(self) -> int:
         """The number of the latest upsert, or -1."""
-        return max([*self._copies.complete(), *self._changes.complete()], default=-1)
+        return max(ChainMap(*self._current_tiers()), default=-1)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge ``rows`` in. Numbers must rise; one that was applied before is skipped."""
-        folders = self._current_folders()
-        if number <= max(folders, default=-1):
-            return
-        rows, target = rows.to(self._schema), self._changes
-        if len(folders) >= self._compact_every:
-            rows, target = self._scan(folders).unionByName(rows), self._copies
-        self._merged(rows).sortWithinPartitions(*self._keys).write.parquet(target.new_folder(number))
+        tiers = self._current_tiers()
+        if number > max(ChainMap(*tiers), default=-1):
+            full = list(takewhile(lambda folders: len(folders) + 1 >= self._compact_every, tiers))
+            rows = reduce(DataFrame.unionByName, map(self._scan, full), rows.to(self._schema))
+            self._merged(rows).sortWithinPartitions(*self._keys).write.parquet(self._tier(len(full)).new_folder(number))
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        folders = self._current_folders()
+        folders = ChainMap(*self._current_tiers())
         return self._merged(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def written_by(self, number: int) -> DataFrame:
-        """The rows that an upsert stored, which include every key it touched."""
-        return self._scan({number: (self._changes.complete() | self._copies.complete())[number]})
+        """The rows that the latest upsert stored, which include every key it touched."""
+        return self._scan({number: ChainMap(*self._current_tiers())[number]})
 
-    def _current_folders(self) -> dict[int, str]:
-        copies = self._copies.complete()
-        base = max(copies, default=-1)
-        return {number: folder for number, folder in (self._changes.complete() | copies).items() if number >= base}
+    def _tier(self, height: int) -> Versions:
+        return Versions(self._spark, f"{self._path}/tier{height}")
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+    def _current_tiers(self) -> list[dict[int, str]]:
+        """From the lowest tier up, the folders that no higher tier has taken in yet."""
+        tiers = list(takewhile(bool, (self._tier(height).complete() for height in count())))
+        taken_in = [max(ChainMap(*tiers[height + 1 :]), default=-1) for height in range(len(tiers))]
+        return [{n: folder for n, folder in tier.items() if n > last} for tier, last in zip(tiers, taken_in)]
+
+    def _scan(self, folders: Mapping[int, str]) -> DataFrame:
         if not folders:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders.values())

@@ -1,10 +1,14 @@
 """Alerts on runs of failed requests."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.errors import InputError
 from loomstat.functions.numbers import or_zero
-from loomstat.operators.joins import join_lookup, with_totals
+from loomstat.functions.times import moment
+from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import running_total, with_position
 from loomstat.sizing import small_table
 from loomstat.sources.versions import KeyedTable, Versions
@@ -14,7 +18,11 @@ from loomstat.workspace import materialize
 STREAK_LENGTH = 5
 REQUEST_COLUMNS = ("received_at", "interaction_id", "user_id", "is_error")
 
-_REQUEST_SCHEMA = "received_at timestamp_ntz, interaction_id bigint, user_id bigint, is_error boolean"
+_STATE_SCHEMAS = {
+    "undecided": "received_at timestamp_ntz, interaction_id bigint, user_id bigint, is_error boolean",
+    "last_alerts": "user_id bigint, last_alert bigint",
+    "progress": "newest timestamp_ntz",
+}
 _ALERT_SCHEMA = """
     interaction_id bigint, user_id bigint, alert_no bigint, streak_start timestamp_ntz, alert_at timestamp_ntz
 """
@@ -48,14 +56,15 @@ def failure_streaks(requests: DataFrame, length: int = STREAK_LENGTH) -> tuple[D
 class FailureAlerts(StreamJob):
     """An alert whenever ``length`` of a user's requests fail in a row, on a stream in ``received_at`` order.
 
-    What is carried from batch to batch is a table of undecided requests: the failures of open streaks, and the
-    requests of the newest moment, whose ties and copies may still arrive. Call ``finish`` once the stream has ended.
+    What is carried from batch to batch is each user's last alert number, and the undecided requests: the failures of
+    open streaks, and the requests of the newest moment, whose ties and copies may still arrive. Call ``finish`` once
+    the stream has ended. A batch with requests from before that moment is an error, as it could undo an alert.
     """
 
     def __init__(self, spark: SparkSession, path: str, length: int = STREAK_LENGTH):
         super().__init__(spark, path)
         self._length = length
-        self._undecided = Versions(spark, f"{path}/undecided")
+        self._states = Versions(spark, f"{path}/state")
         details = [F.min(name).alias(name) for name in ("alert_no", "streak_start", "alert_at")]
         self._alerts = KeyedTable(spark, f"{path}/alerts", _ALERT_SCHEMA, ["interaction_id", "user_id"], details)
 
@@ -65,33 +74,46 @@ class FailureAlerts(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         # Batches take the even steps, which leaves room for a finish between any two.
         step = 2 * number
-        if step > self._last_step():
-            requests = materialize(self._carried().union(batch).distinct())
-            timed = with_totals(requests, newest=F.max("received_at"))
-            settled, newest = (timed.where(f"received_at {sign} newest").drop("newest") for sign in ("<", "="))
-            self._advance(settled, newest, step)
+        if step <= self._last_step():
+            return
+        oldest, newest = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        if newest is None:
+            return
+        if (reached := self._newest()) and oldest < reached:
+            raise InputError(f"requests received at {oldest} arrived after those of {reached}")
+        requests = materialize(self._state("undecided").union(batch).distinct())
+        is_newest = F.col("received_at") == moment(newest)
+        self._advance(requests.where(~is_newest), requests.where(is_newest), newest, step)
 
     def finish(self) -> None:
         """Decide the requests of the newest moment too."""
-        carried = self._carried()
+        carried = self._state("undecided")
         if not carried.where("is_error").groupBy("user_id").count().where(F.col("count") >= self._length).isEmpty():
-            self._advance(carried, carried.limit(0), self._last_step() + 1)
+            self._advance(carried, carried.limit(0), self._newest(), self._last_step() + 1)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def _last_step(self) -> int:
-        return max(self._undecided.complete(), default=-1)
+        return max(self._states.complete(), default=-1)
 
-    def _carried(self) -> DataFrame:
+    def _state(self, name: str) -> DataFrame:
         if self._last_step() < 0:
-            return small_table(self.spark, [], _REQUEST_SCHEMA)
-        return self.spark.read.schema(_REQUEST_SCHEMA).parquet(self._undecided.latest())
+            return small_table(self.spark, [], _STATE_SCHEMAS[name])
+        return self.spark.read.schema(_STATE_SCHEMAS[name]).parquet(f"{self._states.latest()}/{name}")
+
+    def _newest(self) -> datetime | None:
+        return (self._state("progress").first() or [None])[0]
 
-    def _advance(self, settled: DataFrame, held_back: DataFrame, step: int) -> None:
-        """The undecided requests are written last: a step that stops before that is repeated from the same state."""
+    def _advance(self, settled: DataFrame, held_back: DataFrame, newest: datetime, step: int) -> None:
+        """The state is published last: a step that stops before that is repeated from the same state."""
         alerts, still_open = failure_streaks(settled, self._length)
-        earlier = self._alerts.read().groupBy("user_id").agg(F.max("alert_no").alias("earlier"))
+        earlier, folder = self._state("last_alerts"), self._states.new_folder(step)
         continued = join_lookup(alerts, earlier, ["user_id"], "left")
-        self._alerts.upsert(continued.withColumn("alert_no", F.col("alert_no") + or_zero("earlier")), step)
-        still_open.union(held_back).write.parquet(self._undecided.new_folder(step))
+        numbered = materialize(continued.withColumn("alert_no", F.col("alert_no") + or_zero("last_alert")))
+        self._alerts.upsert(numbered, step)
+        by_user = earlier.union(numbered.select("user_id", "alert_no")).groupBy("user_id")
+        by_user.agg(F.max("last_alert").alias("last_alert")).write.parquet(f"{folder}/last_alerts")
+        still_open.union(held_back).write.parquet(f"{folder}/undecided")
+        small_table(self.spark, [(newest,)], _STATE_SCHEMAS["progress"]).write.parquet(f"{folder}/progress")
+        self._states.publish(folder)

@@ -12,10 +12,9 @@ INTERACTION_SCHEMA = """
 """
 
 
-def interaction_stream(spark: SparkSession, inbox: str, max_batch_bytes: int | None = 64 << 30) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, oldest first, in batches of at most ``max_batch_bytes``."""
-    limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.schema(INTERACTION_SCHEMA).options(**limits).parquet(inbox)
+def interaction_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """The Parquet files that appear in ``inbox``. A delivery's files are in no order, so a batch takes all at hand."""
+    return spark.readStream.schema(INTERACTION_SCHEMA).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -42,6 +41,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def finish(self) -> None:
+        """Settle whatever is being held back for rows that might still have come."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run in the background, at an interval such as '1 minute', or else until the input at hand is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

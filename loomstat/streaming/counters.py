@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.numbers import finite, or_zero
-from loomstat.functions.times import moment, to_micros
-from loomstat.operators.batches import distinct_within_batches
+from loomstat.functions.times import moment
 from loomstat.operators.experiments import impressions_of, with_rates
 from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import top_k_per_group
@@ -13,6 +12,7 @@ from loomstat.operators.recommend.catalog import MIN_INTERACTIONS
 from loomstat.operators.recommend.history import usage_counts
 from loomstat.sources.versions import KeyedTable
 from loomstat.streaming.base import StreamJob
+from loomstat.workspace import materialize
 
 # The upper bounds of the cumulative latency buckets, in seconds.
 LATENCY_BUCKETS = {"le_100ms": 0.1, "le_500ms": 0.5, "le_1s": 1.0, "le_2s": 2.0, "le_5s": 5.0}
@@ -29,32 +29,33 @@ def _one_if(condition: Column) -> Column:
 class ExperimentCounters(StreamJob):
     """Impressions and successes per test and variant, counting each interaction once however often it is delivered.
 
-    The ids seen so far are kept in Spark's state store. Where redeliveries are known to follow within some time,
-    ``redelivery_window`` (such as '7 days') lets older ids be forgotten.
+    The ids seen so far are a stored table, sorted by id. A batch is checked only against those in its own range of
+    ids, so the files of earlier ranges are skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, redelivery_window: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._redelivery_window = redelivery_window
         schema = "test_name string, variant string, impressions bigint, successes bigint"
         self._counters = KeyedTable(
             spark, f"{path}/counters", schema, ["test_name", "variant"], _sums("impressions", "successes")
         )
+        first_batch = [F.min("batch").alias("batch")]
+        self._seen = KeyedTable(
+            spark, f"{path}/seen", "interaction_id bigint, batch bigint", ["interaction_id"], first_batch
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        impressions = distinct_within_batches(impressions_of(stream))
-        if self._redelivery_window is None:
-            return impressions.dropDuplicates(["interaction_id"])
-        timed = impressions.withColumn("received_at", F.timestamp_micros(to_micros("received_at")))
-        recent = timed.withWatermark("received_at", self._redelivery_window)
-        return recent.dropDuplicatesWithinWatermark(["interaction_id"])
+        return impressions_of(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if number > self._counters.last_applied():
-            self._counters.upsert(batch, number)
-        else:
-            # The counters have this batch already, but the state store only learns its ids if it is read again.
-            batch.count()
+        # The ids are stored last: a batch that stops before that finds the same rows new when it is repeated.
+        if number > self._seen.last_applied():
+            distinct = materialize(batch.distinct())
+            lowest, highest = distinct.agg(F.min("interaction_id"), F.max("interaction_id")).first()
+            seen = self._seen.read().where(F.col("interaction_id").between(lowest, highest))
+            new = materialize(distinct.join(seen, "interaction_id", "left_anti"))
+            self._counters.upsert(new, number)
+            self._seen.upsert(new.withColumn("batch", F.lit(number)), number)
 
     def read(self) -> DataFrame:
         return with_rates(self._counters.read())

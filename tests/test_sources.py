@@ -171,4 +171,12 @@ def test_keyed_table_merges_compacts_and_skips_replays(spark, tmp_path):
     for number in (0, 1, 1, 2, 0, 3):
         counts.upsert(table("key string, n int", ("all", 1), (None, 1), (f"only {number}", 1)), number)
     assert rows_of(counts.read()) == [(None, 4), ("all", 4), *((f"only {number}", 1) for number in range(4))]
-    assert {file.split("/")[-2][:11] for file in counts.read().inputFiles()} == {"v0000000002", "v0000000003"}
+    assert {file.split("/")[-2][:11] for file in counts.read().inputFiles()} == {"v0000000003"}
+
+
+def test_compaction_leaves_older_tiers_untouched(spark, tmp_path):
+    counts = KeyedTable(spark, str(tmp_path), "key int, n bigint", ["key"], [F.sum("n").alias("n")])
+    for number in range(40):
+        counts.upsert(table("key int, n int", (number, 1)), number)
+    assert rows_of(counts.read()) == [(number, 1) for number in range(40)]
+    assert [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "tier1").iterdir()] == [16, 16]

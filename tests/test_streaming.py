@@ -49,9 +49,8 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("window", [None, "2 days"])
-def test_experiments_count_each_interaction_once(spark, tmp_path, deliver, window):
-    job = ExperimentCounters(spark, f"{tmp_path}/job", window)
+def test_experiments_count_each_interaction_once(spark, tmp_path, deliver):
+    job = ExperimentCounters(spark, f"{tmp_path}/job")
     first = request(1, test_name="t", test_variant="a", test_success=True)
     deliver(job, [first, first, request(2, test_name="t"), request(3)], crash=True)
     deliver(job, [first, request(4, -30, test_name="t", test_variant="a")])
@@ -117,3 +116,22 @@ def test_streaks_survive_restarts_and_ties_across_batches(spark, tmp_path, deliv
     for _ in range(2):
         job.finish()
     assert rows_of(job.read()) == [(3, 1, 1, at(0), at(0)), (8, 1, 2, at(1), at(2))]
+
+
+def test_requests_from_before_the_newest_moment_are_refused(spark, tmp_path, deliver):
+    job = FailureAlerts(spark, f"{tmp_path}/job")
+    deliver(job, [request(2, 5, is_error=True)])
+    with pytest.raises(StreamingQueryException, match="arrived after"):
+        deliver(job, [request(1, 4)])
+
+
+def test_a_scheduled_refresh_takes_a_delivery_whole_and_holds_no_alert_back(spark, tmp_path):
+    broken = [request(number, number, is_error=True) for number in (1, 2, 3, 5, 6, 7)]
+    unbroken = [request(number, number, is_error=True, user_id=2) for number in range(10, 15)]
+    names = StructType.fromDDL(INTERACTION_SCHEMA).names
+    for file in (broken + unbroken, [request(4, 4)]):
+        rows = table(INTERACTION_SCHEMA, *(tuple(map(row.get, names)) for row in file))
+        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
+    assert rows_of(refresh_live_table(spark, "alerts", f"{tmp_path}/inbox", str(tmp_path))) == [
+        (14, 2, 1, at(10), at(14))
+    ]
