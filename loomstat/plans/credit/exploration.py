@@ -80,17 +80,14 @@ def duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants' numbers for models that need them complete and on one scale, split 80 to 20 at random.
 
-    Rows with an extreme amount are dropped, gaps take their column's mean, and every feature becomes a z-score.
+    Training rows with an extreme amount are dropped. Every feature becomes a z-score by the remaining training rows,
+    and a gap takes their mean. Test rows have no part in any of that, and all of them stay.
     """
-    numbers = cleaning.select_by_type(read_applicants(spark, data_dir), "number")
-    names = [name for name in numbers.columns if name not in (ID, LABEL)]
-    return (
-        numbers.transform(cleaning.null_non_finite)
-        .transform(cleaning.treat_outliers, ["amount"], "drop")
-        .transform(cleaning.impute_missing, names, "mean")
-        .transform(features.standardize, names)
-        .transform(split_random, ID)
-    )
+    numbers = split_random(cleaning.select_by_type(read_applicants(spark, data_dir), "number"), ID)
+    names = [name for name in numbers.columns if name not in (ID, LABEL, "is_train")]
+    train = cleaning.treat_outliers(cleaning.null_non_finite(numbers.where("is_train")), ["amount"], "drop")
+    scalings = features.fit_scalings(cleaning.impute_missing(train, names, "mean"), names)
+    return features.apply_scalings(train.union(numbers.where("NOT is_train")), scalings).fillna(0, names)
 
 
 def class_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,16 @@ def test_synthetic_columns_are_uniform_and_independent(spark, medium_dir):
     assert set(languages) == set(real.repo_language) and max(languages.values()) < 2 * n / len(languages)
 
 
-def test_numeric_training_table_is_complete_and_scaled(spark, medium_dir):
+def test_numeric_training_table_is_complete_and_scaled(spark, medium_dir, tmp_path):
     prepared = frame_of(numeric_training_table(spark, medium_dir), "obs_id")
     scaled = prepared.drop(columns=["obs_id", "response", "is_train"])
-    assert not scaled.isna().any().any() and np.allclose(scaled.mean(), 0) and np.allclose(scaled.std(ddof=0), 1)
+    train = scaled[prepared.is_train]
+    assert not scaled.isna().any().any() and np.allclose(train.mean(), 0) and np.allclose(train.std(ddof=0), 1)
     assert prepared.is_train.mean() == pytest.approx(0.8, abs=0.03)
+
+    is_test = F.col("obs_id").isin(prepared.obs_id[~prepared.is_train].tolist())
+    applicants = spark.read.parquet(f"{medium_dir}/credit_applicants.parquet")
+    changed = applicants.withColumn("amount", F.when(is_test, 10**8).otherwise(F.col("amount")))
+    changed.write.parquet(f"{tmp_path}/credit_applicants.parquet")
+    again = frame_of(numeric_training_table(spark, str(tmp_path)), "obs_id")
+    assert again.obs_id.equals(prepared.obs_id) and np.allclose(again[scaled.columns][again.is_train], train)
