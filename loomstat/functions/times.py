@@ -10,6 +10,8 @@ from loomstat.functions.columns import ColumnLike, column
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "day_of_week": F.weekday}
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -47,5 +49,4 @@ def parse_date(text: ColumnLike) -> Column:
 
 def calendar_features(time: ColumnLike, prefix: str = "") -> list[Column]:
     """``year``, ``month``, ``day`` and ``day_of_week``, which runs from 0 (Monday) to 6."""
-    parts = {"year": F.year, "month": F.month, "day": F.dayofmonth, "day_of_week": F.weekday}
-    return [part(column(time).cast("date")).alias(prefix + name) for name, part in parts.items()]
+    return [part(column(time).cast("date")).alias(prefix + name) for name, part in CALENDAR_PARTS.items()]

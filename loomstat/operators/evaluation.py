@@ -189,6 +189,12 @@ def accuracy(label: ColumnLike, prediction: ColumnLike) -> Column:
     return F.avg(F.when(column(label).isNotNull(), column(label).eqNullSafe(column(prediction)).cast("int")))
 
 
+def mean_recall(label: ColumnLike, prediction: ColumnLike, classes: Sequence) -> Column:
+    """Aggregate: the mean, over those of the ``classes`` that occur, of the share of their rows predicted right."""
+    recalls = F.array_compact(F.array(*(accuracy(F.when(column(label) == name, name), prediction) for name in classes)))
+    return F.try_divide(array_sum(recalls), F.size(recalls))
+
+
 def log_loss(true_class_probability: ColumnLike) -> Column:
     """Aggregate: the mean cross-entropy, kept finite where the true class has probability 0."""
     return F.avg(-F.log(column(true_class_probability) + _LOG_GUARD))

@@ -102,11 +102,14 @@ def label_encode(df: DataFrame, name: str, output: str) -> DataFrame:
     return join_lookup(df, codes, [name], "left").select(*map(column, df.columns), column(output))
 
 
+def levels_of(df: DataFrame, name: str) -> list:
+    """A column's sorted distinct values, as far as each can have an indicator of its own; more are an error."""
+    return sorted(row[0] for row in collect_bounded(_distinct_values(df, name), MAX_INDICATORS, f"levels of {name}"))
+
+
 def one_hot(df: DataFrame, name: str, output: str, levels: Sequence | None = None) -> DataFrame:
     """Add an array with a 0/1 flag per level, by default the sorted distinct values. Unseen values are all 0."""
-    if levels is None:
-        distinct = _distinct_values(df, name)
-        levels = sorted(row[0] for row in collect_bounded(distinct, MAX_INDICATORS, f"levels of {name}"))
+    levels = levels_of(df, name) if levels is None else levels
     flags = F.transform(F.lit(list(levels)), lambda level: column(name).eqNullSafe(level).cast("int"))
     return df.withColumn(output, flags)
 

@@ -23,14 +23,14 @@ import pkgutil
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-import yaml
 from pyspark.sql import DataFrame, SparkSession
 
-from loomstat.errors import InputError, named_step
+from loomstat.errors import named_step
 from loomstat.operators.cleaning import null_non_finite
 from loomstat.operators.profiling import approximate_profile
 from loomstat.plans.quality.steps import BUILT_IN_STEPS, Step, data_columns
 from loomstat.sources.files import load_dataset, scan_csv
+from loomstat.sources.settings import read_settings, require_known
 from loomstat.sources.sinks import sink_csv, sink_parquet
 from loomstat.sources.storage import read_lines, write_text
 from loomstat.sources.versions import Versions
@@ -52,14 +52,6 @@ class RunConfig:
     required_columns: list[str] = field(default_factory=list)
     plugins: dict[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "RunConfig":
-        """Parse a file, naming any setting that is missing or unknown."""
-        try:
-            return cls(**yaml.safe_load("\n".join(read_lines(spark, path))))
-        except (TypeError, yaml.YAMLError) as error:
-            raise InputError(f"bad configuration in {path}: {error}") from error
-
     def transformations(self) -> list[tuple[str, dict]]:
         """The name and options of every step between loading and writing."""
         steps = [(step, {}) if isinstance(step, str) else next(iter(step.items())) for step in self.steps]
@@ -79,14 +71,13 @@ def run_processing(spark: SparkSession, config_path: str, plugins: Mapping[str,
     The run report, ``report.json`` in the write step's folder, holds the configuration, the finished steps, the
     shape and summary statistics of the result, and its location.
     """
-    config = RunConfig.read(spark, config_path)
+    config = read_settings(spark, config_path, RunConfig)
     steps = {
         **BUILT_IN_STEPS,
         **{name: pkgutil.resolve_name(at) for name, at in config.plugins.items()},
         **(plugins or {}),
     }
-    if unknown := [name for name, _ in config.transformations() if name not in steps]:
-        raise InputError(f"unknown steps: {', '.join(unknown)}")
+    require_known((name for name, _ in config.transformations()), steps, "steps")
     table = _transform(spark, config, steps)
     runs = Versions(spark, config.result_path("write", len(config.transformations())))
     if not runs.complete():

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.functions.columns import columns_of_kind
-from loomstat.functions.text import lead_summary, tokenize
+from loomstat.functions.text import index_terms, lead_summary, tokenize
 from loomstat.functions.times import calendar_features
 from loomstat.operators import cleaning, features, sampling
 from loomstat.operators.models.clustering import pca
 from loomstat.operators.selection import rank_features
+from loomstat.operators.text.tfidf import DEFAULT_MAX_TERMS, fit_terms, tfidf
 
 Step = Callable[..., DataFrame]
 Names = Sequence[str] | None
@@ -49,6 +50,23 @@ def _encode(df: DataFrame, id_column: str, columns: Names = None) -> DataFrame:
     return df
 
 
+def _one_hot(df: DataFrame, id_column: str, columns: Names = None) -> DataFrame:
+    for name in data_columns(df, id_column, columns, ("text",)):
+        flags = {f"{name}={level}": df[name].eqNullSafe(level).cast("int") for level in features.levels_of(df, name)}
+        df = df.withColumns(flags)
+    return df
+
+
+def _tfidf(df: DataFrame, id_column: str, columns: Names = None, max_terms: int = DEFAULT_MAX_TERMS) -> DataFrame:
+    """The weights are added as a JSON object from term to weight, which a CSV cell can hold."""
+    listed = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "weight")))))
+    texts = df
+    for name in data_columns(df, id_column, columns, ("text",)):
+        weights = tfidf(texts, [id_column], index_terms(name), fit_terms(texts, index_terms(name), max_terms))
+        df = df.join(weights.groupBy(id_column).agg(listed.alias(f"{name}_tfidf")), id_column, "left")
+    return df
+
+
 def _interactions(df: DataFrame, id_column: str, degree: int = 2, columns: Names = None) -> DataFrame:
     return features.interaction_features(df, data_columns(df, id_column, columns), degree)
 
@@ -82,6 +100,8 @@ BUILT_IN_STEPS: Mapping[str, Step] = {
     "drop_outliers": _drop_outliers,
     "scale": _scale,
     "encode": _encode,
+    "one_hot": _one_hot,
+    "tfidf": _tfidf,
     "interactions": _interactions,
     "time_features": _time_features,
     "text_features": _text_features,
