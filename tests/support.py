@@ -28,6 +28,8 @@ AS_IF_HUGE = {
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
