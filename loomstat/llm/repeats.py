@@ -28,9 +28,8 @@ from loomstat.functions.text import or_empty
 from loomstat.llm import ragged
 from loomstat.llm.expressions import let, merged_spans, or_no_spans
 from loomstat.llm.suffix_array import repeated_starts
-from loomstat.llm.tables import attach, join_counted, row_key, sized
-from loomstat.parallel import spread, task_count
-from loomstat.workspace import materialize
+from loomstat.llm.tables import attach, join_counted, row_key, sized, store
+from loomstat.parallel import task_count
 
 _FRAGMENT_WINDOWS = 256 << 10
 _PIECE_WINDOWS = 1024
@@ -64,7 +63,7 @@ class RepeatFinder:
         return joined.withColumns(added).select(*map(column, docs.drop(*added).columns), *added)
 
     def remove(self, docs: DataFrame) -> DataFrame:
-        """The rows with the repeats cut out of their texts. A character that loses a byte goes whole; null stays null."""
+        """The rows with the repeats cut from their texts. A character that loses a byte goes whole; null stays null."""
         joined, spans = self._with_spans(docs)
         kept = let(self._bytes(), lambda data: _outside(data, _widened_to_characters(data, spans)))
         text = F.when(F.size(spans) > 0, kept).otherwise(column(self.text_col))
@@ -84,7 +83,7 @@ class RepeatFinder:
             if fragments.isEmpty():
                 break
         spans = merged_spans(F.collect_list("start"), F.collect_list("end")).alias("spans")
-        joined, finding = attach(docs, key, materialize(reduce(DataFrame.unionByName, found).groupBy("key").agg(spans)))
+        joined, finding = attach(docs, key, store(reduce(DataFrame.unionByName, found).groupBy("key").agg(spans)))
         return joined, or_no_spans(finding["spans"])
 
     def _fragments(self, texts: DataFrame) -> DataFrame:
@@ -92,27 +91,28 @@ class RepeatFinder:
         last_window = F.length("data") - self.min_bytes
         origins = F.explode(F.sequence(F.lit(0), last_window, F.lit(_FRAGMENT_WINDOWS)))
         stretch = F.substring("data", F.col("origin") + 1, _FRAGMENT_WINDOWS + self.min_bytes - 1)
-        return spread(texts.where(last_window >= 0).withColumn("origin", origins).withColumn("data", stretch))
+        return texts.where(last_window >= 0).withColumn("origin", origins).withColumn("data", stretch)
 
     def _compare_pieces(self, fragments: DataFrame, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
         """The spans of the pieces that have copies, and the bytes of the pieces that have to be sorted.
 
         The latter come with their ``anchor`` and its ``count`` of different pieces.
         """
-        cut = materialize(fragments.select("key", "origin", _cut(self.min_bytes, anchor_bytes)("data").alias("pieces")))
+        cut = store(fragments.select("key", "origin", _cut(self.min_bytes, anchor_bytes)("data").alias("pieces")))
         pieces = cut.select("key", "origin", F.inline("pieces"))
-        anchors = materialize(pieces.groupBy("anchor").agg(F.sum("n_anchors").alias("count")).where("count > 1"))
-        shared = materialize(join_counted(pieces, anchors, ["anchor"]).drop("count"))
+        anchors = store(pieces.groupBy("anchor").agg(F.sum("n_anchors").alias("count")).where("count > 1"))
+        shared = store(join_counted(pieces, anchors, ["anchor"]).drop("count"))
 
         first = F.min(F.struct("key", "origin", "start", "length", "n_anchors")).alias("first")
-        variants = materialize(shared.groupBy("anchor", "digest").agg(F.count("*").alias("count"), first))
+        variants = store(shared.groupBy("anchor", "digest").agg(F.count("*").alias("count"), first))
         start = F.col("origin") + F.col("start")
         copied = join_counted(shared, variants.where("count > 1").drop("first"), ["anchor", "digest"])
+        spans = copied.select("key", start.alias("start"), (start + F.col("length")).alias("end"))
 
         distinct = variants.select("anchor", "first.*")
         tallied = distinct.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("n_anchors").alias("n_anchors"))
-        wanted = join_counted(distinct, materialize(tallied.where("n_anchors > 1").drop("n_anchors")), ["anchor"])
-        return copied.select("key", start.alias("start"), (start + F.col("length")).alias("end")), _fetch(fragments, wanted)
+        wanted = join_counted(distinct, store(tallied.where("n_anchors > 1").drop("n_anchors")), ["anchor"])
+        return spans, _fetch(fragments, wanted)
 
     def _sort_suffixes(self, variants: DataFrame) -> DataFrame:
         """The repeated spans within and between the pieces of each anchor."""
@@ -133,7 +133,7 @@ class RepeatFinder:
                     {"key": shard["key"].take(owners), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
                 )
 
-        dealt = variants.select("anchor", "key", "start", "data").repartition(task_count(variants.sparkSession), "anchor")
+        dealt = variants.drop("count").repartition(task_count(variants.sparkSession), "anchor")
         schema = variants.select("key", "start", F.col("start").alias("end")).schema
         return dealt.sortWithinPartitions("anchor").mapInArrow(sort_shards, schema)
 
@@ -160,9 +160,9 @@ def _fetch(fragments: DataFrame, wanted: DataFrame) -> DataFrame:
     def with_data(data: Column) -> Column:
         return F.transform("pieces", lambda at: at.withField("data", F.substring(data, at.start + 1, at.length)))
 
-    joined = fragments.join(sized(materialize(listed)), ["key", "origin"])
+    joined = fragments.join(sized(store(listed)), ["key", "origin"])
     fetched = joined.select("key", "origin", F.inline(let(F.col("data"), with_data)))
-    return materialize(fetched.selectExpr("anchor", "count", "key", "origin + start AS start", "data"))
+    return store(fetched.selectExpr("anchor", "count", "key", "origin + start AS start", "data"))
 
 
 def _cut(window: int, anchor_bytes: int):
@@ -190,7 +190,8 @@ def cut_into_pieces(texts: pa.Array, window: int, anchor_bytes: int) -> pa.Array
     into_run = starts - starts[is_new][np.cumsum(is_new) - 1]
     firsts = np.flatnonzero(is_new | ragged.differs_from_previous(into_run // _PIECE_WINDOWS))
     n_anchors = np.diff(firsts, append=len(starts))
-    starts, owners, lengths = starts[firsts], owners[firsts], stops[firsts + n_anchors - 1] - starts[firsts] + window - 1
+    starts, owners = starts[firsts], owners[firsts]
+    lengths = stops[firsts + n_anchors - 1] - starts + window - 1
     pieces = ragged.as_structs(
         anchor=anchors[firsts].view(np.int64),
         digest=ragged.hash_ranges(data, starts, lengths).view(np.int64),
@@ -230,7 +231,9 @@ def _widened_to_characters(data: Column, spans: Column) -> Column:
 
     def to_boundary(offset: Column, step: int) -> Column:
         places = [offset + step * distance for distance in range(4)]
-        return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in places), offset)
+        return F.coalesce(
+            *(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in places), offset
+        )
 
     return F.transform(
         spans, lambda span: F.struct(to_boundary(span.start, -1).alias("start"), to_boundary(span.end, 1).alias("end"))
