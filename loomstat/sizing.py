@@ -17,13 +17,18 @@ MODEL_SETTING = "spark.loomstat.modelBytes"
 DEFAULT_MODEL_BYTES = 256 << 20
 
 _WORD_BYTES = 8
+_BROADCASTS_PER_HEAP = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The largest table, in bytes, that may be copied to every executor; 0 where broadcasts are switched off."""
+    """The largest table, in bytes, that may be copied to every executor; 0 where broadcasts are switched off.
+
+    Building a broadcast takes several times its size, so by default it is also kept to a share of this JVM's heap.
+    """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    affordable = spark._jvm.Runtime.getRuntime().maxMemory() // _BROADCASTS_PER_HEAP
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(DEFAULT_BROADCAST_BYTES, affordable))))
 
 
 def estimated_bytes(df: DataFrame) -> int:
