@@ -9,7 +9,7 @@ import hashlib
 import itertools
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loomstat.errors import InputError
 from loomstat.functions.columns import column
 from loomstat.functions.text import or_empty
-from loomstat.llm.ragged import offsets_of, text_slices
+from loomstat.llm.ragged import offsets_of
 from loomstat.parallel import spread
 from loomstat.sources.storage import glob
 from loomstat.workspace import materialize
@@ -30,7 +30,7 @@ from loomstat.workspace import materialize
 INDEX_SCHEMA = "file string, record_no bigint, offset bigint, length bigint, sha256 string"
 
 _GZIP = 16 + zlib.MAX_WBITS
-_READ_BYTES = 1 << 20
+_BUFFER_BYTES = 1 << 20
 _INFLATE_BYTES = 16 << 10
 _RECORDS_PER_BATCH = 1024
 _HEADER = (
@@ -58,7 +58,8 @@ def write_warc(
     """Write every page as a resource record into a new folder, and return the index with the ids as ``page``.
 
     A null body is empty, a null URL 'about:blank', and line breaks in a URL are percent-encoded. Repeated rows give
-    repeated records. A file gets its name only once it is complete, so a task that is lost or run twice does no harm.
+    repeated records. A file is named only once it is complete, and after its content, so a task that is lost or run
+    twice never changes a file that the index points to.
     """
     if glob(pages.sparkSession, folder):
         raise InputError(f"{folder} already exists")
@@ -73,23 +74,20 @@ def write_warc(
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
         files, draft = locate(folder, f"_{uuid.uuid4().hex}")
         files.create_dir(draft.rpartition("/")[0])
-        n_written = 0
-        with files.open_output_stream(draft, compression=None) as stream:
+        ids, lengths, digests = [], [], []
+        with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             for batch in itertools.chain([first], batches):
-                members = [
-                    zlib.compress(record, level, _GZIP)
-                    for part in text_slices(batch["record"])
-                    for record in part.to_pylist()
-                ]
-                digests = [hashlib.sha256(member).hexdigest() for member in members]
-                entries = _index_entries(name, n_written, stream.tell(), list(map(len, members)), digests)
-                stream.write(b"".join(members))
-                n_written += len(members)
-                yield entries.append_column("page", batch["page"])
+                ids += batch["page"].to_pylist()
+                for record in batch["record"]:
+                    member = zlib.compress(record.as_buffer(), level, _GZIP)
+                    lengths.append(stream.write(member))
+                    digests.append(hashlib.sha256(member).hexdigest())
+        content = hashlib.sha256("".join(digests).encode()).hexdigest()[:12]
+        name = f"part-{TaskContext.get().partitionId():06d}-{content}.warc.gz"
         files.move(draft, locate(folder, name)[1])
+        yield _index_entries(name, 0, 0, lengths, digests).append_column("page", pa.array(ids, pa.string()))
 
     return materialize(records.mapInArrow(write_file, f"{INDEX_SCHEMA}, page string"))
 
@@ -100,7 +98,7 @@ def index_warc(spark: SparkSession, folder: str) -> DataFrame:
     def index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             files, path = locate(folder, name)
-            with files.open_input_stream(path, compression=None, buffer_size=_READ_BYTES) as stream:
+            with files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
                 members, record_no, offset = _gzip_members(stream, name), 0, 0
                 while chunk := list(itertools.islice(members, _RECORDS_PER_BATCH)):
                     lengths, digests = zip(*chunk)
@@ -130,7 +128,7 @@ def stored_bytes(folder: str, entries: pa.RecordBatch) -> Iterator[bytes]:
             held, held_from = b"", 0
             for _, offset, length in in_file:
                 if offset < held_from or min(offset + length, size) > held_from + len(held):
-                    held, held_from = stream.read_at(max(length, _READ_BYTES), min(offset, size)), offset
+                    held, held_from = stream.read_at(max(length, _BUFFER_BYTES), min(offset, size)), offset
                 yield held[offset - held_from : offset - held_from + length]
 
 
@@ -149,9 +147,9 @@ def read_warc(index: DataFrame, folder: str) -> DataFrame:
 
 
 def _index_entries(
-    name: str, record_no: int, offset: int, lengths: Iterable[int], digests: Iterable[str]
+    name: str, record_no: int, offset: int, lengths: Sequence[int], digests: Sequence[str]
 ) -> pa.RecordBatch:
-    lengths = np.fromiter(lengths, np.int64)
+    lengths = np.array(lengths, np.int64)
     return pa.record_batch(
         {
             "file": pa.repeat(name, len(lengths)),

@@ -18,7 +18,6 @@ PAGES = [(n, f"https://example.org/{n}", prose(n, n % 30)) for n in range(150)]
 PAGES += [
     (None, None, None), (200, "a\r\nb", "é\r\n\r\nWARC/1.1\r\n\r\n"), (201, "long", prose("long", 600_000)), PAGES[7]
 ]
-FIRST, SECOND, THIRD = (f"part-00000{n}.warc.gz" for n in range(3))
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +27,10 @@ def archive(tmp_path_factory):
     return folder, write_warc(pages, str(folder), CAPTURED_AT)
 
 
+def file_names(folder):
+    return sorted(path.name for path in folder.iterdir())
+
+
 def damaged_copy(archive, target, file, record_no):
     folder, index = archive
     entry = index.where(f"file = '{file}' AND record_no = {record_no}").first()
@@ -39,7 +42,8 @@ def damaged_copy(archive, target, file, record_no):
 
 def test_pages_are_read_back_as_written(spark, archive):
     folder, index = archive
-    assert gzip.decompress((folder / FIRST).read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
+    first, *_ = file_names(folder)
+    assert gzip.decompress((folder / first).read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
     assert rows_of(index_warc(spark, str(folder))) == rows_of(index.drop("page"))
     records = read_warc(index, str(folder)).collect()
     expected = [((url or "about:blank").replace("\r\n", "%0A"), (html or "").encode()) for _, url, html in PAGES]
@@ -55,29 +59,31 @@ def test_an_existing_archive_is_not_overwritten(archive):
 
 def test_only_the_branch_of_a_flipped_bit_is_descended(archive, tmp_path):
     folder, index = archive
-    replicas = {"primary": str(folder), "mirror": damaged_copy(archive, tmp_path / "mirror", SECOND, 27)}
+    _, second, _ = file_names(folder)
+    replicas = {"primary": str(folder), "mirror": damaged_copy(archive, tmp_path / "mirror", second, 27)}
     forest = MerkleForest.build(index.union(index), replicas, fan_out=4)
     assert forest.roots().count() == 9 and forest.roots().select("sha256").distinct().count() == 4
-    assert [rows_of(level) for level in forest.mismatches()] == [[("mirror", SECOND, node)] for node in (0, 1, 6, 27)]
-    assert rows_of(read_warc(index, replicas["mirror"]).where("body IS NULL"), "file", "record_no") == [(SECOND, 27)]
+    assert [rows_of(level) for level in forest.mismatches()] == [[("mirror", second, node)] for node in (0, 1, 6, 27)]
+    assert rows_of(read_warc(index, replicas["mirror"]).where("body IS NULL"), "file", "record_no") == [(second, 27)]
 
 
 def test_cut_missing_and_grown_files_are_reported(archive, tmp_path, as_if_huge):
     folder, index = archive
+    first, second, third = file_names(folder)
     entries = {(row.file, row.record_no): row for row in index.collect()}
-    (tmp_path / FIRST).write_bytes((folder / FIRST).read_bytes()[: entries[FIRST, 40].offset + 5])
-    (tmp_path / SECOND).write_bytes((folder / SECOND).read_bytes() + b"extra")
+    (tmp_path / first).write_bytes((folder / first).read_bytes()[: entries[first, 40].offset + 5])
+    (tmp_path / second).write_bytes((folder / second).read_bytes() + b"extra")
     (tmp_path / "stray.warc.gz").write_bytes(b"abc")
-    replicas = {"broken": str(tmp_path), "flipped": damaged_copy(archive, tmp_path / "flipped", THIRD, 0)}
+    replicas = {"broken": str(tmp_path), "flipped": damaged_copy(archive, tmp_path / "flipped", third, 0)}
 
-    unreadable = table(f"{INDEX_SCHEMA}, page string", (FIRST, None, 0, 1, None, None))
+    unreadable = table(f"{INDEX_SCHEMA}, page string", (first, None, 0, 1, None, None))
     audited = audit_replicas(with_clashing_columns(index.union(unreadable)), replicas)
-    lost = [(file, n) for file, n in entries if file == THIRD or (file == FIRST and n >= 40)]
+    lost = [(file, n) for file, n in entries if file == third or (file == first and n >= 40)]
     expected = dict.fromkeys(entries, ([], None)) | dict.fromkeys(lost, (["broken"], "flipped"))
-    expected |= {(THIRD, 0): (["broken", "flipped"], None), (FIRST, None): (None, None)}
+    expected |= {(third, 0): (["broken", "flipped"], None), (first, None): (None, None)}
     assert {(row.file, row.record_no): (row.damaged_in, row.restore_from) for row in audited.collect()} == expected
     assert has_clashing_columns(audited)
-    extra = [("broken", SECOND, (folder / SECOND).stat().st_size, 5), ("broken", "stray.warc.gz", 0, 3)]
+    extra = [("broken", second, (folder / second).stat().st_size, 5), ("broken", "stray.warc.gz", 0, 3)]
     assert rows_of(unindexed_bytes(index, replicas)) == extra
 
 
