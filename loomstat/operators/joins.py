@@ -44,13 +44,13 @@ def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """A shuffle join that divides each of the most frequent keys of ``rows`` among many tasks.
 
     With n salts, a sketch that needs no shuffle finds every key with over 1/n of the rows. The salt is a hash of the
-    row and its input partition, which also separates identical rows and stays the same when a task is retried.
+    row's integers and its input partition, which also separates identical rows and is the same when a task is retried.
     """
     salts = min(max(task_count(rows.sparkSession), _MIN_SALTS), _MAX_SALTS)
     key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in on))
     is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], 1 / salts).first()[0])
-    hashable = [column(name) for name, dtype in rows.dtypes if "map<" not in dtype]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
+    integers = [column(name) for name, dtype in rows.dtypes if dtype in ("int", "bigint")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.errors import NotConvergedError
 from loomstat.functions.columns import column
 from loomstat.functions.tails import normal_two_sided
 from loomstat.operators.batches import Passes, passes_over, sigmoid, to_matrix
 from loomstat.operators.cleaning import drop_missing
 from loomstat.operators.features import fit_scalings
-from loomstat.operators.models.optimize import descend_together
+from loomstat.operators.models.optimize import Descent, descend_together
 from loomstat.sizing import small_table
 
 _TOLERANCE = 1e-8
@@ -59,12 +60,8 @@ def logistic_glm(df: DataFrame, label: str, features: Sequence[str]) -> Logistic
         return LogisticFit(features)
     design = F.array(F.lit(1.0), *(scalings[name].apply(name) for name in features))
     with passes_over(complete.select(design.alias("x"), (2.0 * column(label) - 1).alias("sign"))) as passes:
-        objective = partial(_logistic_objective, passes)
-        for (search,) in descend_together(objective, np.zeros((1, len(features) + 1)), _TOLERANCE, _MAX_PASSES):
-            # One row on the wrong side alone costs ln 2, so below that the classes are separated.
-            if search.loss < np.log(2):
-                return LogisticFit(features)
-    if not search.has_converged(_TOLERANCE) or _is_singular(search.curvature):
+        search = _most_likely(passes, len(features) + 1)
+    if search is None or _is_singular(search.curvature):
         return LogisticFit(features)
     to_own_units = np.diag([1.0, *(1 / scalings[name].spread for name in features)])
     to_own_units[0, 1:] = [-scalings[name].centre / scalings[name].spread for name in features]
@@ -72,6 +69,19 @@ def logistic_glm(df: DataFrame, label: str, features: Sequence[str]) -> Logistic
     return LogisticFit(features, (to_own_units @ search.trial).tolist(), np.sqrt(np.diag(covariance)).tolist())
 
 
+def _most_likely(passes: Passes, n_weights: int) -> Descent | None:
+    """The converged search, or None if the classes are separable and the likelihood has no maximum."""
+    objective = partial(_logistic_objective, passes)
+    try:
+        for (search,) in descend_together(objective, np.zeros((1, n_weights)), _TOLERANCE, _MAX_PASSES):
+            # One row on the wrong side alone costs ln 2, so below that the classes are separated.
+            if search.loss < np.log(2):
+                return None
+    except NotConvergedError:
+        return None
+    return search
+
+
 def _logistic_objective(passes: Passes, points: np.ndarray) -> list[np.ndarray]:
     def terms(batch: pa.RecordBatch) -> list[np.ndarray]:
         x, sign = to_matrix(batch["x"]), batch["sign"].to_numpy()

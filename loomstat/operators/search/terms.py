@@ -20,7 +20,8 @@ from loomstat.operators.text.tfidf import fit_terms, tfidf
 from loomstat.parallel import spread, task_count
 from loomstat.workspace import materialize
 
-QUERIES_PER_BLOCK = 4096
+# Each side is copied once for every part of the other, which costs least when their parts are equally large.
+QUERIES_PER_BLOCK = 50_000
 DOCUMENTS_PER_SHARD = 50_000
 
 

@@ -5,6 +5,7 @@ A task compares one tile by a matrix product and returns the best few per query,
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ MAX_CELLS = 32_768
 TILE_ROWS = 8192
 
 _MIN_TILE_QUERIES = 64
+# A vector is shuffled once for each shard of the other side, so shards are as large as a task can comfortably hold.
+_SHARD_VALUES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,12 @@ class Ranking:
             found.append(pa.table({"id": queries["id"].take(rows[kept])} | {n: c[kept] for n, c in columns.items()}))
         return pa.concat_tables(found)
 
+    def merged(self, found: pa.Table, more: pa.Table) -> pa.Table:
+        """Each query's ``k`` best of two tables of matches."""
+        both = pa.concat_tables([found, more]).sort_by([(name, "ascending") for name in ("id", "key", "neighbor_id")])
+        queries = both["id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        return both.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < self.k)
+
     def _shortlist(self, points: np.ndarray, others: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that a matrix product cannot rule out, given its own error and the width of a tie."""
         squares, limit = squared_distances(points, others), radii**2
@@ -112,7 +121,10 @@ def search_tiles(queries: DataFrame, corpus: DataFrame, ranking: Ranking) -> Dat
         return placed.repartition(tasks, "cell", "row", "col").groupBy("cell", "row", "col")
 
     def search(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return ranking.best(tile_queries, candidates) if tile_queries.num_rows and candidates.num_rows else pa.table({})
+        if not tile_queries.num_rows or not candidates.num_rows:
+            return pa.table({})
+        parts = (candidates.slice(start, TILE_ROWS) for start in range(0, candidates.num_rows, TILE_ROWS))
+        return reduce(ranking.merged, (ranking.best(tile_queries, part) for part in parts))
 
     tiles = tiled(queries, "row", "col").cogroup(tiled(corpus, "col", "row"))
     return tiles.applyInArrow(search, found_schema(queries))
@@ -126,4 +138,6 @@ def _shard_counts(queries: DataFrame, corpus: DataFrame) -> np.ndarray:
     for side, cell, count in counts:
         sizes[side, cell] = count
     per_core = sizes[0].sum() / queries.sparkSession.sparkContext.defaultParallelism
-    return np.ceil(sizes / [[min(max(per_core / 2, _MIN_TILE_QUERIES), TILE_ROWS)], [TILE_ROWS]])
+    (dimensions,) = corpus.select(F.size("vector")).first() or [1]
+    shard_rows = max(_SHARD_VALUES // max(dimensions, 1), TILE_ROWS)
+    return np.ceil(sizes / [[min(max(per_core / 2, _MIN_TILE_QUERIES), shard_rows)], [shard_rows]])

@@ -17,7 +17,7 @@ from loomstat.plans.recommender.training import read_item_texts, train_on_log
 from loomstat.sizing import small_table
 from loomstat.sources.files import read_table
 from loomstat.sources.sinks import sink_parquet
-from loomstat.workspace import new_folder
+from loomstat.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,10 @@ def recommend_all_users(
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's most used items, with counts, last use, title, tags and a score from 0 to 1."""
     catalog = read_table(spark, data_dir, "content_catalog").select("content_id", "title")
-    described = catalog.join(item_tags(read_table(spark, data_dir, "taggings"), distinct=False), "content_id", "left")
-    familiar = familiar_items(read_table(spark, data_dir, "interactions"), catalog)
+    familiar = materialize(familiar_items(read_table(spark, data_dir, "interactions"), catalog))
+    used = familiar.select("content_id").distinct()
+    taggings = read_table(spark, data_dir, "taggings").join(used.toDF("taggable_id"), "taggable_id", "left_semi")
+    described = catalog.join(item_tags(taggings, distinct=False), "content_id", "left")
     history = join_lookup(familiar, described, ["content_id"])
     return history.select(
         "user_id", "content_id", "n_interactions", "last_interaction", "title", "tags", "interaction_score"

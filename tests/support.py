@@ -9,6 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.sizing import small_table
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # Settings under which even tiny tables take the paths meant for huge ones, in a time zone with summer time.
 AS_IF_HUGE = {
@@ -49,13 +51,23 @@ def frame_of(df: DataFrame, *order: str) -> pd.DataFrame:
 
 
 def run_all(spark: SparkSession, jobs: Mapping[str, Callable], data_dir: str) -> dict[str, Future]:
-    """Run jobs side by side, as they mostly wait on small stages. Each future holds a result table and its plan."""
+    """Run jobs side by side, as they mostly wait on small stages. Each future holds a result table and its plan.
+
+    A job fails if its result, or anything that it checkpoints on the way, is computed by an operator that cannot scale.
+    """
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def scalable(df: DataFrame) -> DataFrame:
+        plan = plan_of(df)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+        return df
 
     def run(job: Callable) -> tuple[pa.Table, str]:
-        result = job(spark, data_dir)
+        result = scalable(job(spark, data_dir))
         return result.toArrow(), plan_of(result)
 
-    with ThreadPoolExecutor(6) as pool:
+    with patch.object(frames, "checkpoint", lambda df: checkpoint(scalable(df))), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, job) for name, job in jobs.items()}
 
 

@@ -17,7 +17,6 @@ def required_arguments(job):
 
 JOBS = {name: job for name, job in all_jobs().items() if required_arguments(job) == ["spark", "data_dir"]}
 STATED = {name: job for name, job in JOBS.items() if sql_file(job).exists()}
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +37,7 @@ def on_few_rows(spark, request):
 
 
 def check(name, outcome, data_dir):
-    rows, plan = outcome.result()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    rows, _ = outcome.result()
     if name in STATED:
         assert_same_rows(rows, run_sql(sql_file(STATED[name]).read_text(), data_dir))
     return rows

@@ -43,6 +43,7 @@ def brute_force(queries, corpus, k, metric, skip_self):
 @pytest.mark.parametrize("n_cells", [1, 40])
 def test_exact_neighbours(awkward_vectors, monkeypatch, metric, n_cells):
     monkeypatch.setattr(tiles, "TILE_ROWS", 100)
+    monkeypatch.setattr(tiles, "_SHARD_VALUES", 250 * awkward_vectors.shape[1])
     found = frame_of(neighbors.nearest_neighbors(points(awkward_vectors), 6, metric, n_cells=n_cells), "id", "rank")
     ids, scores = brute_force(awkward_vectors, awkward_vectors, 6, metric, skip_self=True)
     assert found.neighbor_id.tolist() == ids.tolist() and np.allclose(found.score, scores)
