@@ -100,7 +100,7 @@ class Decontaminator:
         """Per row its id, ``text_hash``, ``n_words``, ``hit_spans`` in words, ``n_hit`` and the sorted ``item_ids``."""
         scanned, hits = self._hits(docs, benchmark)
         found = hits.groupBy("key").agg(
-            merged_spans(F.collect_list("start"), F.collect_list("end")).alias("spans"),
+            merged_spans().alias("spans"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         spans = or_no_spans(F.col("spans"))

@@ -26,15 +26,16 @@ def words_of(text: ColumnLike, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
-def merged_spans(starts: Column, ends: Column) -> Column:
-    """The maximal runs that some spans cover, in order, given all their starts and all their exclusive ends."""
+def merged_spans() -> Column:
+    """Aggregate: the maximal runs, in order, that the rows' spans from ``start`` to before ``end`` cover."""
 
     def merge(edges: Column) -> Column:
-        opening = F.filter(edges.starts, lambda start, i: (i == 0) | (start > F.get(edges.ends, i - 1)))
-        closing = F.filter(edges.ends, lambda end, i: F.coalesce(F.get(edges.starts, i + 1) > end, F.lit(True)))
+        opening = F.filter(edges.start, lambda start, i: (i == 0) | (start > F.get(edges.end, i - 1)))
+        closing = F.filter(edges.end, lambda end, i: F.coalesce(F.get(edges.start, i + 1) > end, F.lit(True)))
         return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
 
-    return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), merge)
+    spans = F.collect_set(F.struct("start", "end"))
+    return let(F.struct(*(F.sort_array(spans[edge]).alias(edge) for edge in ("start", "end"))), merge)
 
 
 def or_no_spans(spans: Column) -> Column:

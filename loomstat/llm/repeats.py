@@ -82,8 +82,8 @@ class RepeatFinder:
             fragments = variants.where(is_hot).select("key", F.col("start").alias("origin"), "data")
             if fragments.isEmpty():
                 break
-        spans = merged_spans(F.collect_list("start"), F.collect_list("end")).alias("spans")
-        joined, finding = attach(docs, key, store(reduce(DataFrame.unionByName, found).groupBy("key").agg(spans)))
+        spans = store(reduce(DataFrame.unionByName, found).groupBy("key").agg(merged_spans().alias("spans")))
+        joined, finding = attach(docs, key, spans)
         return joined, or_no_spans(finding["spans"])
 
     def _fragments(self, texts: DataFrame) -> DataFrame:

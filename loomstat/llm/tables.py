@@ -15,7 +15,7 @@ _MAX_BROADCAST_KEYS = 100_000
 
 def row_key(id_col: str, text_col: str) -> Column:
     """The ``key`` of a row. It tells apart different texts under one id, and joins match its nulls."""
-    return F.struct(column(id_col).alias("id"), F.hash(column(text_col)).alias("text_hash")).alias("key")
+    return F.struct(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text_hash")).alias("key")
 
 
 def key_columns(id_col: str) -> list[Column]:

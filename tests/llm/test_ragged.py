@@ -39,8 +39,8 @@ def test_shingles_stand_for_their_words(texts, width):
 
 
 def test_touching_and_nested_spans_merge():
-    edges = table("starts array<int>, ends array<int>", ([9, 0, 1, 5, 9], [11, 5, 2, 7, 10]), ([], []))
-    assert rows_of(edges.select(merged_spans(F.col("starts"), F.col("ends")))) == [([],), ([(0, 7), (9, 11)],)]
+    spans = table("start int, end int", (9, 11), (0, 5), (1, 2), (5, 7), (9, 10), (9, 10))
+    assert rows_of(spans.agg(merged_spans())) == [([(0, 7), (9, 11)],)]
 
 
 def test_hot_keys_are_broadcast_and_the_others_shuffled(spark, monkeypatch, as_if_huge):
