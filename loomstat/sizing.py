@@ -37,10 +37,15 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_in_memory(df: DataFrame) -> bool:
-    """Whether ``df`` is below the broadcast limit. Its rows are measured, because estimates can be far too low."""
+    """Whether ``df`` is below the broadcast limit. Its rows are measured, because estimates can be far too low.
+
+    Literal rows need no measuring: they already travel with every plan that uses them.
+    """
     limit = broadcast_limit(df.sparkSession)
     if limit <= 0:
         return False
+    if df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":
+        return True
     row_bytes = sum(_value_bytes(column(field.name), field.dataType) for field in df.schema)
     return (df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) < limit
 
