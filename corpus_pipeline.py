@@ -2,6 +2,9 @@
 
 Each stage takes the session, all that the stage before it kept, and the data folder. Its result is written as Parquet
 under ``spark.checkpoint.dir`` and read back, so a lost executor never sets the work back by more than one stage.
+
+Every stage leaves an empty table empty, reads texts of any length whole, and carries further columns along whatever
+their names. Null is an id, a language or a source like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +19,40 @@ from loomstat.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, as calibrated on the folder's labels. Null and short texts go."""
+    """The documents that pass the quality rules, as calibrated on the folder's labels.
+
+    Null, empty and short texts go. Repeated rows all get the same verdict.
+    """
     return QUALITY.keep_passing(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, copies or repeated rows, the document with the smallest id."""
+    """Of each group of near duplicates, copies or repeated rows, the one document with the smallest id.
+
+    Null and empty texts are similar to nothing, and all stay.
+    """
     return NEAR_DUPLICATES.keep_one_per_component(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the passages that occur twice, with ``n_chars`` renewed. Those left without a word go."""
+    """The documents with every occurrence of a repeated passage cut out, and ``n_chars`` renewed.
+
+    Those left without a word go, as do null and empty texts. Repeated rows are occurrences of each other.
+    """
     cut = REPEATS.remove(docs)
     return cut.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the folder's benchmark."""
+    """The documents that hold no passage of the folder's benchmark; null, empty and clean repeated rows all stay."""
     return BENCHMARK_LEAKS.keep_clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it, none to two times, numbered by ``copy_no``."""
+    """Every document as often as the mix takes it, none to two times, numbered by ``copy_no``.
+
+    Null and empty texts have size 0, and repeated rows are taken equally often.
+    """
     return MIX.apply(docs, document_size(), source_weights(docs))
 
 
