@@ -30,6 +30,21 @@ def docs(medium_dir):
     return sample_frame(medium_dir, "documents").sort_values("doc_id", ignore_index=True)
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Before every checkpoint, all shuffle files and cached blocks are lost."""
+    frames, environment = type(spark.range(0)), spark._jsc.sc().env()
+    checkpoint = frames.checkpoint
+
+    def after_loss(df):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist()
+        return checkpoint(df)
+
+    monkeypatch.setattr(frames, "checkpoint", after_loss)
+
+
 def result_of(outcomes, name):
     return outcomes[name].result()[0].to_pandas().sort_values("doc_id", ignore_index=True)
 
@@ -90,7 +105,7 @@ def test_empty_tables_give_empty_results(spark, empty_dir):
     assert {name: outcome.result()[0].num_rows for name, outcome in results.items()} == dict.fromkeys(results, 0)
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, losing_executors):
     clean, original, first, second, passage, leak = (prose(name, 120) for name in "abcdef")
     texts = [clean, original, f"{original} again", original, f"{first}.{passage}", f"{passage},{second}", "short", None]
     texts.append(f"{prose('g', 80)} {leak[:150]}")
