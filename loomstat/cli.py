@@ -29,12 +29,13 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
         for parameter in parameters:
-            if (convert := _CONVERTERS.get(parameter.annotation)) is None:
-                continue
+            convert, option = _CONVERTERS.get(parameter.annotation), f"--{parameter.name.replace('_', '-')}"
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=convert)
-            else:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
+            elif parameter.annotation is bool:
+                command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            elif convert:
+                command.add_argument(option, type=convert, default=parameter.default)
     return parser
 
 

@@ -24,9 +24,9 @@ def read_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "credit_applicants").where(F.col(LABEL).isNotNull())
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """All applicants of a CSV export."""
-    return load_dataset(spark, path, "csv", EXPORT_SCHEMA).withColumnsRenamed(EXPORT_HEADERS)
+    return load_dataset(spark, path, "csv", EXPORT_SCHEMA, multiline=multiline).withColumnsRenamed(EXPORT_HEADERS)
 
 
 def good_or_bad(applicants: DataFrame) -> DataFrame:

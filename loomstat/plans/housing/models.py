@@ -24,10 +24,14 @@ FOLDS = 5
 
 
 def predict_house_values(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, max_depth: int = DEFAULT_DEPTH
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    max_depth: int = DEFAULT_DEPTH,
+    multiline: bool = True,
 ) -> DataFrame:
     """Fit a random forest of house values on 70% of the complete blocks, and measure its error on the others."""
-    blocks = materialize(load_dataset(spark, csv_path, "csv", SCHEMA))
+    blocks = materialize(load_dataset(spark, csv_path, "csv", SCHEMA, multiline=multiline))
     save_reports(output_dir, missing_values=missing_counts(blocks))
     split = materialize(split_exact(drop_missing(blocks), ID, 0.7))
     features = [name for name in blocks.columns if name not in (ID, VALUE)]

@@ -22,12 +22,14 @@ COLUMN_TYPES = {
 MAX_TEXT_LENGTH = 200
 
 
-def load_listings(spark: SparkSession, path: str, table_path: str, file_type: str = "csv") -> DataFrame:
+def load_listings(
+    spark: SparkSession, path: str, table_path: str, file_type: str = "csv", multiline: bool = True
+) -> DataFrame:
     """Load scraped listings into a typed Parquet table at ``table_path``.
 
     Scrapers deliver everything as text. A value that does not parse becomes null and never costs its row.
     """
-    options = {"all_strings": True} if file_type in ("csv", "tsv") else {}
+    options = {"all_strings": True, "multiline": multiline} if file_type in ("csv", "tsv") else {}
     scraped = load_dataset(spark, path, file_type, required=list(COLUMN_TYPES), **options)
     typed = coerce_types(scraped.select(*(F.col(name).cast("string") for name in COLUMN_TYPES)), COLUMN_TYPES)
     return sink_parquet(normalize_strings(typed, TEXT_COLUMNS, trim=False, max_length=MAX_TEXT_LENGTH), table_path)

@@ -51,6 +51,7 @@ class RunConfig:
     schema: str | None = None
     required_columns: list[str] = field(default_factory=list)
     plugins: dict[str, str] = field(default_factory=dict)
+    read_options: dict = field(default_factory=dict)
 
     def transformations(self) -> list[tuple[str, dict]]:
         """The name and options of every step between loading and writing."""
@@ -59,7 +60,7 @@ class RunConfig:
 
     def result_path(self, name: str, n_transformations: int) -> str:
         """Where the state after that many transformations is saved."""
-        settings = [self.source, self.file_type, self.schema, self.id_column, self.required_columns]
+        settings = [self.source, self.file_type, self.schema, self.read_options, self.id_column, self.required_columns]
         history = [*settings, self.transformations()[:n_transformations], self.output if name == "write" else None]
         fingerprint = hashlib.sha256(json.dumps(history, sort_keys=True, default=str).encode()).hexdigest()[:12]
         return f"{self.work_dir}/{n_transformations:02d}-{name}-{fingerprint}"
@@ -102,7 +103,8 @@ def _transform(spark: SparkSession, config: RunConfig, steps: Mapping[str, Step]
 
 def _load(spark: SparkSession, config: RunConfig) -> DataFrame:
     required = list(dict.fromkeys([config.id_column, *config.required_columns]))
-    return null_non_finite(load_dataset(spark, config.source, config.file_type, config.schema, required))
+    table = load_dataset(spark, config.source, config.file_type, config.schema, required, **config.read_options)
+    return null_non_finite(table)
 
 
 def _write(table: DataFrame, config: RunConfig, runs: Versions) -> None:

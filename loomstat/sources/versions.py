@@ -10,7 +10,7 @@ from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, takewhile
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -103,7 +103,8 @@ class KeyedTable:
 
     def _current_tiers(self) -> list[dict[int, str]]:
         """From the lowest tier up, the folders that no higher tier has taken in yet."""
-        tiers = list(takewhile(bool, (self._tier(height).complete() for height in count())))
+        heights = [int(folder.rpartition("tier")[2]) for folder in glob(self._spark, f"{self._path}/tier[0-9]*")]
+        tiers = [self._tier(height).complete() for height in range(max(heights, default=-1) + 1)]
         taken_in = [max(ChainMap(*tiers[height + 1 :]), default=-1) for height in range(len(tiers))]
         return [{n: folder for n, folder in tier.items() if n > last} for tier, last in zip(tiers, taken_in)]
 

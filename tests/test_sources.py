@@ -1,6 +1,7 @@
 """Readers and writers. The malformed files here are made up for the tests."""
 
 import gzip
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -180,3 +181,8 @@ def test_compaction_leaves_older_tiers_untouched(spark, tmp_path):
         counts.upsert(table("key int, n int", (number, 1)), number)
     assert rows_of(counts.read()) == [(number, 1) for number in range(40)]
     assert [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "tier1").iterdir()] == [16, 16]
+    shutil.copytree(tmp_path / "tier1", tmp_path / "expired/tier1")
+    without_lowest_tier = KeyedTable(
+        spark, f"{tmp_path}/expired", "key int, n bigint", ["key"], [F.sum("n").alias("n")]
+    )
+    assert without_lowest_tier.read().count() == 32

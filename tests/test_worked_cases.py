@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from loomstat.functions.text import tokenize
 from loomstat.operators import distributions, evaluation, profiling
 from loomstat.operators.frequencies import number_values, select_quantiles
+from loomstat.operators.genotypes import archaic_share, population_shares
 from loomstat.operators.joins import enrich_annotations
 from loomstat.operators.ordering import top_array_values
 from loomstat.operators.recommend.affinity import pivot_preferences
+from loomstat.operators.recommend.catalog import ItemFeaturizer
 from loomstat.operators.recommend.history import recency_weighted_scores
 from loomstat.operators.recommend.ranking import diversify
 from loomstat.operators.selection import rank_features
 from loomstat.operators.text import lexicon, vocabulary
 from loomstat.operators.text.extraction import split_sections
-from loomstat.operators.text.ngrams import smooth_add_lambda
+from loomstat.operators.text.ngrams import smooth_add_lambda, tune_lambda
+from loomstat.operators.text.spelling import char_ngram_model
 from loomstat.operators.text.tfidf import fit_terms, summed_weights, tfidf
 from loomstat.plans.repos.starred import interest_score
 from tests.support import rows_of, table
@@ -162,3 +165,39 @@ def test_term_weights_sequences_and_sections():
 
     note = table("id int, text string", (1, "Aim: one\n\nno heading\n\nUse: a: b\n\n Aim : two "))
     assert rows_of(split_sections(note, ["id"], "text")) == [(1, "Aim", "two"), (1, "Use", "a: b")]
+
+
+def test_character_grams_and_the_choice_of_smoothing():
+    model = char_ngram_model(table("text string", "aab"), F.col("text"), n=2)
+    assert rows_of(model.drop("n")) == [("<s>", "a", 1), ("a", "a", 0.5), ("a", "b", 0.5), ("b", "</s>", 1)]
+    texts = table("split string, text string", ("train", "a a a b"), ("validation", "b"), ("test", "a"))
+    tuned = tune_lambda(texts, tokenize("text"), [1], [0, 2])
+    assert rows_of(tuned, "strength", "validation_perplexity", "test_perplexity") == close_to(
+        (0, 4, None), (2, 8 / 3, 9 / 5)
+    )
+
+
+def test_item_features_are_z_scores_and_unit_term_weights():
+    items = table(
+        "content_id int, total_interactions int, like_count int, text string", (1, 2, 5, "the cat"), (2, 6, 5, "")
+    )
+    features = ItemFeaturizer.fit(items, table("word string", "the")).transform(items)
+    counters = [
+        (1, "#like_count", 0), (1, "#total_interactions", -1), (2, "#like_count", 0), (2, "#total_interactions", 1)
+    ]
+    assert rows_of(features) == sorted([*counters, (1, "cat", 1)])
+
+
+def test_population_and_archaic_shares():
+    calls = table(
+        "sample_id int, line_no int, rsid string, genotype string",
+        (1, 1, "r1", "AG"),
+        (1, 2, "r2", "CC"),
+        (1, 3, "r3", "TT"),
+    )
+    panel = [("r1", "A", "north", 1.0), ("r2", "C", "south", 3.0), ("r3", "G", "west", 5.0), ("r4", "A", "west", 1.0)]
+    markers = table("rsid string, allele string, trait string, weight double", *panel)
+    assert rows_of(population_shares(calls, markers), "population", "percent") == [
+        ("north", 25), ("south", 75), ("west", 0)
+    ]
+    assert rows_of(archaic_share(table("sample_id int", 1, 2), calls, markers)) == [(1, 2, 2.5 * 2 / 4), (2, 0, 0)]
