@@ -8,6 +8,8 @@ hold a link. Nothing on the way there loses one:
 2. A set with too many shingles that no other row has is similar to nothing, and leaves.
 3. Two similar sets share a shingle among the rarest of each, their prefixes. A set joins the cell of its most
    popular prefix shingle, large cells are cut into blocks, and two blocks form a tile if their prefixes meet.
+4. A loose set has too many private shingles to be the smaller one of a link, like most pages of a shared template.
+   Loose sets get cells of their own, and two of their blocks never form a tile.
 
 Each pair of sets lies in one tile at most. A tile reports each node's number of links and a spanning forest, never
 the pairs. Shingles are compared by 64-bit hashes.
@@ -80,11 +82,8 @@ class JaccardJoin:
         texts = docs.select(row_key(self.id_col, self.text_col), column(self.text_col).alias("text"))
         rows = store(texts.select("key", _set_summary(self.width)("text").alias("set")).select("key", "set.*"))
         copies = rows.where("size > 0").groupBy("fingerprint", "size")
-        sets = store(
-            copies.agg(F.count("*").alias("count"), _first_key().alias("key")).withColumn(
-                "node", F.monotonically_increasing_id()
-            )
-        )
+        counted = copies.agg(F.count("*").alias("count"), _first_key().alias("key"))
+        sets = store(counted.withColumn("node", F.monotonically_increasing_id()))
         links = store(self._links(self._candidates(texts, sets)))
 
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -136,25 +135,25 @@ class JaccardJoin:
         listed = shared.agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
         length = (F.size("shared") - self._least_overlap() + 1).cast("int")
         prefix = F.slice(F.sort_array("shared"), 1, length)["shingle"]
-        prefixes = store(listed.where(length > 0).select("node", "size", prefix.alias("prefix")))
-        return prefixes.select("node", "size", F.explode("prefix").alias("shingle"))
+        is_loose = F.size("shared").cast("bigint") * (100 + self.min_percent) < 2 * self.min_percent * F.col("size")
+        described = listed.where(length > 0).select("node", "size", is_loose.alias("is_loose"), prefix.alias("prefix"))
+        return store(described).select("node", "size", "is_loose", F.explode("prefix").alias("shingle"))
 
     def _placed(self, candidates: DataFrame) -> DataFrame:
         """The ``block`` and the ``prefix`` of every node whose prefix meets another."""
         postings = self._prefixes(candidates)
         popularity = store(postings.groupBy("shingle").count().where("count > 1"))
-        meeting = join_counted(postings, popularity, ["shingle"]).groupBy("node", "size")
+        meeting = join_counted(postings, popularity, ["shingle"]).groupBy("node", "size", "is_loose")
         listed = meeting.agg(F.collect_list(F.struct("count", "shingle")).alias("prefix"))
-        homes = store(
-            listed.withColumns({"cell": F.array_max("prefix")["shingle"], "prefix": F.col("prefix.shingle")})
-        )
+        cell = F.xxhash64(F.array_max("prefix")["shingle"], "is_loose")
+        homes = store(listed.withColumns({"cell": cell, "prefix": F.col("prefix.shingle")}))
         # With blocks in proportion to the root of a cell's size, its tiles grow only in proportion to that size.
         n_blocks = F.greatest(
             F.sqrt(F.count("*")) / 4, F.count("*") / self.block_sets, F.sum("size") / self.block_shingles
         )
         cells = store(homes.groupBy("cell").agg(F.count("*").alias("count"), F.ceil(n_blocks).alias("n_blocks")))
         block = F.xxhash64("cell", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-        return store(join_counted(homes, cells, ["cell"]).select("node", "prefix", block.alias("block")))
+        return store(join_counted(homes, cells, ["cell"]).select("node", "is_loose", "prefix", block.alias("block")))
 
     def _links(self, candidates: DataFrame) -> DataFrame:
         """For each tile and linked ``node``: its ``n_links`` and the lowest node that it reaches, as ``root``."""
@@ -181,13 +180,13 @@ def _first_key() -> Column:
 
 
 def _meeting_blocks(placed: DataFrame) -> DataFrame:
-    """Every ``block`` and higher ``other`` block that have a prefix shingle in common."""
-    postings = placed.select("block", F.explode("prefix").alias("shingle")).distinct()
-    meetings = postings.groupBy("shingle").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
-    listed = meetings.where(F.size("blocks") > 1).select("blocks").distinct()
-    firsts = listed.select("blocks", F.posexplode("blocks").alias("index", "block"))
-    later = F.slice("blocks", F.col("index") + 2, F.size("blocks"))
-    return firsts.select("block", F.explode(later).alias("other")).distinct()
+    """Once each, every ``block`` and ``other`` block that have a prefix shingle in common and are not both loose."""
+    postings = placed.select("is_loose", "block", F.explode("prefix").alias("shingle")).distinct()
+    loose_last = F.sort_array(F.collect_list(F.struct("is_loose", "block"))).alias("blocks")
+    listed = postings.groupBy("shingle").agg(loose_last).where(F.size("blocks") > 1).select("blocks").distinct()
+    firsts = listed.select("blocks", F.posexplode("blocks").alias("index", "first")).where("NOT first.is_loose")
+    later = F.slice(F.col("blocks.block"), F.col("index") + 2, F.size("blocks"))
+    return firsts.select("first.block", F.explode(later).alias("other")).distinct()
 
 
 def _link_tile(ours: pa.StructArray, theirs: pa.StructArray | None, min_percent: int) -> pa.RecordBatch:

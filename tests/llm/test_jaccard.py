@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loomstat.llm import signature_tree
+from loomstat.llm import jaccard, signature_tree
 from loomstat.llm.jaccard import JaccardJoin
 from loomstat.llm.signature_tree import SignatureTree, similar_pairs
 from tests.llm.corpora import documents, has_clashing_columns, prose, random_words, with_clashing_columns
@@ -88,6 +88,14 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole():
     assert rows_of(JaccardJoin().components(documents(texts)).drop("text_hash")) == expected
 
 
+def test_pages_of_one_template_are_compared_with_it_but_not_with_each_other(monkeypatch):
+    tiles, meeting_blocks, template = [], jaccard._meeting_blocks, prose("template", 104)
+    monkeypatch.setattr(jaccard, "_meeting_blocks", lambda placed: tiles.append(meeting_blocks(placed)) or tiles[0])
+    pages = [template, *(f"{template} page{n} {prose(n, 19)}" for n in range(200))]
+    found = JaccardJoin(block_sets=10).components(documents(pages))
+    assert rows_of(found, "component_id", "n_links") == [(0, 1)] * 200 + [(0, 200)] and tiles[0].count() == 20
+
+
 def test_one_row_stays_of_repeated_rows_and_null_ids():
     a, b, c, d = (prose(name, 30) for name in "abcd")
     rows = [(None, a), (7, a), (7, b), (3, c), (3, c), (5, c.upper()), (None, d), (9, None), (9, None)]
