@@ -77,9 +77,8 @@ class RepeatFinder:
         fragments, found = self._fragments(docs.select(key, self._bytes().alias("data"))), []
         for anchor_bytes in sorted({-(-self.min_bytes // 6), -(-7 * self.min_bytes // 8), self.min_bytes}):
             copied, variants = self._compare_pieces(fragments, anchor_bytes)
-            is_hot = (F.col("count") > self.max_variants) & F.lit(anchor_bytes < self.min_bytes)
-            found += [copied, self._sort_suffixes(variants.where(~is_hot))]
-            fragments = variants.where(is_hot).select("key", F.col("start").alias("origin"), "data")
+            found += [copied, self._sort_suffixes(variants.where("NOT is_hot"))]
+            fragments = variants.where("is_hot").select("key", F.col("start").alias("origin"), "data")
             if fragments.isEmpty():
                 break
         spans = store(reduce(DataFrame.unionByName, found).groupBy("key").agg(merged_spans().alias("spans")))
@@ -96,7 +95,7 @@ class RepeatFinder:
     def _compare_pieces(self, fragments: DataFrame, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
         """The spans of the pieces that have copies, and the bytes of the pieces that have to be sorted.
 
-        The latter come with their ``anchor`` and its ``count`` of different pieces.
+        The latter come with their ``anchor``, and whether it ``is_hot`` and has to be replaced by a longer one.
         """
         cut = store(fragments.select("key", "origin", _cut(self.min_bytes, anchor_bytes)("data").alias("pieces")))
         pieces = cut.select("key", "origin", F.inline("pieces"))
@@ -112,7 +111,8 @@ class RepeatFinder:
         distinct = variants.select("anchor", "first.*")
         tallied = distinct.groupBy("anchor").agg(F.count("*").alias("count"), F.sum("n_anchors").alias("n_anchors"))
         wanted = join_counted(distinct, store(tallied.where("n_anchors > 1").drop("n_anchors")), ["anchor"])
-        return spans, _fetch(fragments, wanted)
+        is_hot = (F.col("count") > self.max_variants) & F.lit(anchor_bytes < self.min_bytes)
+        return spans, _fetch(fragments, wanted.withColumn("is_hot", is_hot))
 
     def _sort_suffixes(self, variants: DataFrame) -> DataFrame:
         """The repeated spans within and between the pieces of each anchor."""
@@ -133,7 +133,7 @@ class RepeatFinder:
                     {"key": shard["key"].take(owners), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
                 )
 
-        dealt = variants.drop("count").repartition(task_count(variants.sparkSession), "anchor")
+        dealt = variants.drop("is_hot").repartition(task_count(variants.sparkSession), "anchor")
         schema = variants.select("key", "start", F.col("start").alias("end")).schema
         return dealt.sortWithinPartitions("anchor").mapInArrow(sort_shards, schema)
 
@@ -153,16 +153,16 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _fetch(fragments: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``wanted`` pieces with their ``data``, and with ``start`` counted from the beginning of the text."""
-    listed = wanted.groupBy("key", "origin").agg(
-        F.collect_list(F.struct("anchor", "count", "start", "length")).alias("pieces")
-    )
+    fields = ["anchor", "is_hot", "start", "length"]
+    pieces = F.collect_list(F.struct(*fields))
+    listed = wanted.groupBy("key", "origin").agg(*(pieces[name].alias(name) for name in fields))
 
-    def with_data(data: Column) -> Column:
-        return F.transform("pieces", lambda at: at.withField("data", F.substring(data, at.start + 1, at.length)))
+    def cut_out(data: Column) -> Column:
+        return F.zip_with("start", "length", lambda start, length: F.substring(data, start + 1, length))
 
-    joined = fragments.join(sized(store(listed)), ["key", "origin"])
-    fetched = joined.select("key", "origin", F.inline(let(F.col("data"), with_data)))
-    return store(fetched.selectExpr("anchor", "count", "key", "origin + start AS start", "data"))
+    joined = fragments.join(sized(store(listed)), ["key", "origin"]).withColumn("data", let(F.col("data"), cut_out))
+    fetched = joined.select("key", "origin", F.inline(F.arrays_zip(*fields, "data")))
+    return store(fetched.selectExpr("anchor", "is_hot", "key", "origin + start AS start", "data"))
 
 
 def _cut(window: int, anchor_bytes: int):
