@@ -10,7 +10,9 @@ from loomstat.parallel import task_count
 from loomstat.sizing import fits_in_memory
 from loomstat.workspace import materialize
 
-_MAX_BROADCAST_KEYS = 100_000
+# Lists such as sources and strata are broadcast whole; tables that grow with the corpus should not be.
+_FEW_KEYS = 10_000
+_MAX_HOT_KEYS = 100_000
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -78,9 +80,9 @@ def join_counted(rows: DataFrame, counted: DataFrame, on: Sequence[str]) -> Data
     their rows stay where they are, while the others are shuffled. A table of few keys is broadcast whole.
     """
     n_keys, total, most = counted.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    if n_keys <= _MAX_BROADCAST_KEYS:
+    if n_keys <= _FEW_KEYS:
         return rows.join(F.broadcast(counted), list(on))
-    limit = total / min(4 * task_count(rows.sparkSession), _MAX_BROADCAST_KEYS)
+    limit = total / min(4 * task_count(rows.sparkSession), _MAX_HOT_KEYS)
     hot, others = counted.where(F.col("count") > limit), counted.where(F.col("count") <= limit).hint("merge")
     if most <= limit:
         return rows.join(others, list(on))

@@ -44,7 +44,7 @@ def test_touching_and_nested_spans_merge():
 
 
 def test_hot_keys_are_broadcast_and_the_others_shuffled(spark, monkeypatch, as_if_huge):
-    monkeypatch.setattr(tables, "_MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(tables, "_FEW_KEYS", 10)
     rows = spark.range(300).withColumn("word", F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 50))
     joined = tables.join_counted(rows, rows.groupBy("word").count().where("word != 7"), ["word"])
     expected = [(n, 104 if n < 100 or n % 50 == 0 else 4) for n in range(300) if n < 100 or n % 50 != 7]
