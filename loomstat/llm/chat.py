@@ -12,7 +12,8 @@ delete      withdraws it, until a later event starts, edits or regenerates it
 =========== =====================================================================
 
 A transcript is a series of parts, each with the messages of a range of turns, so that even a conversation of
-millions of turns is folded and rendered by many tasks into rows of bounded size.
+millions of turns is folded and rendered by many tasks into rows of bounded size. ``is_split`` marks the conversations
+that have more than one.
 """
 
 import hashlib
@@ -30,16 +31,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loomstat.functions.text import or_empty
 from loomstat.llm.expressions import SPANS_TYPE
+from loomstat.operators.joins import group_key, join_lookup
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
 RESTARTING_KINDS = ("message", "edit", "regenerate", "delete")
 
+_PART = ("conv_id", "part", "is_split")
 _DIGEST_FIELDS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _DIGESTS_PER_BATCH = 4096
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
+    """The final messages of a log: their conversation and part, ``turn``, ``message_id``, ``role`` and ``text``.
 
     A message is its last restarting event and the deltas after it, and its role is the last one given. An event that
     is delivered twice counts once. Events with equal ``seq`` apply in the order of restarts before deltas, then kind,
@@ -48,9 +51,12 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     """
     kind = F.col("kind")
     known = events.select(*EVENT_COLUMNS).where(kind.isin("delta", *RESTARTING_KINDS))
-    logs = known.withColumn("part", F.floor(F.col("turn") / turns_per_part)).repartition("conv_id", "part")
+    parted = known.withColumns({"part": F.floor(F.col("turn") / turns_per_part), "key": group_key(["conv_id"])})
+    split = parted.select("key", "part").distinct().groupBy("key").count().where("count > 1")
+    marked = join_lookup(parted, split, ["key"], "left").withColumn("is_split", F.col("count").isNotNull())
+    logs = marked.repartition("conv_id", "part")
 
-    message = ["conv_id", "part", "turn", "message_id"]
+    message = [*_PART, "turn", "message_id"]
     history = Window.partitionBy(*message).orderBy("seq", kind == "delta", "kind", "text", "role")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = logs.withColumns({"step": F.row_number().over(history), "rank": F.rank().over(history)})
@@ -108,13 +114,13 @@ class ChatTemplate:
         """
         header = F.concat(F.lit(self.turn_start), self.escape(F.col("role")), F.lit(self.role_end))
         pieces = messages.withColumns({"header": header, "body": self.escape(F.col("text"))})
-        so_far = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+        so_far = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
         length = F.length("header") + F.length("body") + len(self.turn_end)
         end = F.sum(length).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(self.turn_end)
         turn = F.struct("end", F.concat("header", "body", F.lit(self.turn_end)).alias("text"))
         span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
         spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*self.loss_roles), span)))
-        return pieces.withColumn("end", end).groupBy("conv_id", "part").agg(
+        return pieces.withColumn("end", end).groupBy(*_PART).agg(
             F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("transcript"),
             spans.cast(SPANS_TYPE).alias("loss_spans"),
         )
@@ -138,8 +144,8 @@ class ChatTemplate:
         """Read rendered transcripts back into one row per conversation, to be checked against their source.
 
         ``turns_sha256`` covers role, newline, text and newline of each of the ``n_turns``; ``loss_chars`` and
-        ``loss_sha256`` describe the text under the mask. SHA-256 cannot be split, so a conversation's parts stream
-        through one task, which holds only the running digests.
+        ``loss_sha256`` describe the text under the mask. SHA-256 cannot be split, so the parts of a split
+        conversation stream through one task, which holds only the running digests. No other rows are shuffled.
         """
         loss = self.read_loss_text(F.col("transcript"), F.col("loss_spans"))
         read = transcripts.withColumns({"turns": self.read_turns(F.col("transcript")), "loss": loss})
@@ -147,8 +153,7 @@ class ChatTemplate:
             F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), ""
         )
         parts = read.select(
-            "conv_id",
-            "part",
+            *_PART,
             F.size("turns").alias("n_turns"),
             listing.alias("listing"),
             "loss",
@@ -163,8 +168,12 @@ class ChatTemplate:
             while chunk := list(itertools.islice(digested, _DIGESTS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-        ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-        return ordered.drop("part").mapInArrow(digest_all, schema)
+        def digests_of(ordered: DataFrame) -> DataFrame:
+            return ordered.drop("part", "is_split").mapInArrow(digest_all, schema)
+
+        gathered = parts.where("is_split").repartition("conv_id")
+        in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+        return digests_of(parts.where("NOT is_split")).union(digests_of(in_order))
 
 
 def _digest(conv_id: object, parts: Iterator[tuple]) -> tuple:

@@ -51,7 +51,7 @@ def test_markers_in_texts_are_broken_and_the_mask_covers_answers():
     transcript += "<turn>assistant</role>😀<\\turn></turn>"
     start = transcript.index("😀")
     assert rows_of(ChatTemplate().render(fold_events(table(SCHEMA, *events)))) == [
-        (1, 0, transcript, [(start, start + 8)])
+        (1, 0, False, transcript, [(start, start + 8)])
     ]
 
 
