@@ -1,21 +1,19 @@
 """Regressions with standard errors: the logistic model and the adjusted treatment effect."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.errors import NotConvergedError
 from loomstat.functions.columns import column
 from loomstat.functions.tails import normal_two_sided
 from loomstat.operators.batches import Passes, passes_over, sigmoid, to_matrix
 from loomstat.operators.cleaning import drop_missing
-from loomstat.operators.features import fit_scalings
-from loomstat.operators.models.optimize import Descent, descend_together
+from loomstat.operators.features import Scaling, fit_scalings
+from loomstat.operators.models.optimize import Descent
 from loomstat.sizing import small_table
 
 _TOLERANCE = 1e-8
@@ -49,18 +47,32 @@ class LogisticFit:
 
 
 def logistic_glm(df: DataFrame, label: str, features: Sequence[str]) -> LogisticFit:
-    """The unpenalised maximum-likelihood logistic regression of a 0/1 label, over the complete rows.
+    """The unpenalised maximum-likelihood logistic regression of a 0/1 label, over the complete rows."""
+    return logistic_glms(df, label, {label: features})[label]
 
-    Newton's method runs on standardised features and the result is converted back. Collinear features show as a
-    singular information matrix, and separable classes as steps that never settle.
+
+def logistic_glms(df: DataFrame, label: str, models: Mapping[str, Sequence[str]]) -> dict[str, LogisticFit]:
+    """``logistic_glm`` for several named lists of features, over the rows that are complete for all of them.
+
+    The models share one stored design table and every pass over it. Newton's method runs on standardised features
+    and the result is converted back. Collinear features show as a singular information matrix, and separable classes
+    as steps that never settle; either leaves only that model without a fit.
     """
-    complete = drop_missing(df, features).where(column(label).isin(0, 1))
-    scalings = fit_scalings(complete, features)
-    if any(scaling.spread is None for scaling in scalings.values()):
-        return LogisticFit(features)
-    design = F.array(F.lit(1.0), *(scalings[name].apply(name) for name in features))
+    names = list(dict.fromkeys(name for features in models.values() for name in features))
+    complete = drop_missing(df, names).where(column(label).isin(0, 1))
+    scalings = fit_scalings(complete, names)
+    terms = {
+        model: [0, *(names.index(name) + 1 for name in features)]
+        for model, features in models.items()
+        if all(scalings[name].spread is not None for name in features)
+    }
+    design = F.array(F.lit(1.0), *(scalings[name].apply(name) for name in names))
     with passes_over(complete.select(design.alias("x"), (2.0 * column(label) - 1).alias("sign"))) as passes:
-        search = _most_likely(passes, len(features) + 1)
+        searches = _most_likely(passes, terms)
+    return {model: _in_own_units(searches.get(model), features, scalings) for model, features in models.items()}
+
+
+def _in_own_units(search: Descent | None, features: Sequence[str], scalings: Mapping[str, Scaling]) -> LogisticFit:
     if search is None or _is_singular(search.curvature):
         return LogisticFit(features)
     to_own_units = np.diag([1.0, *(1 / scalings[name].spread for name in features)])
@@ -69,27 +81,36 @@ def logistic_glm(df: DataFrame, label: str, features: Sequence[str]) -> Logistic
     return LogisticFit(features, (to_own_units @ search.trial).tolist(), np.sqrt(np.diag(covariance)).tolist())
 
 
-def _most_likely(passes: Passes, n_weights: int) -> Descent | None:
-    """The converged search, or None if the classes are separable and the likelihood has no maximum."""
-    objective = partial(_logistic_objective, passes)
-    try:
-        for (search,) in descend_together(objective, np.zeros((1, n_weights)), _TOLERANCE, _MAX_PASSES):
+def _most_likely(passes: Passes, terms: Mapping[str, list[int]]) -> dict[str, Descent]:
+    """The converged search of each model, given by its columns of the design, whose likelihood has a maximum."""
+    searching, converged = {model: Descent(np.zeros(len(own))) for model, own in terms.items()}, {}
+    for _ in range(_MAX_PASSES):
+        if not searching:
+            break
+        sums = _logistic_sums(passes, [(terms[model], search.trial) for model, search in searching.items()])
+        for (model, search), *evaluation in zip(list(searching.items()), sums[0::3], sums[1::3], sums[2::3]):
+            search.observe(*evaluation)
             # One row on the wrong side alone costs ln 2, so below that the classes are separated.
             if search.loss < np.log(2):
-                return None
-    except NotConvergedError:
-        return None
-    return search
+                del searching[model]
+            elif search.has_converged(_TOLERANCE):
+                converged[model] = searching.pop(model)
+    return converged
 
 
-def _logistic_objective(passes: Passes, points: np.ndarray) -> list[np.ndarray]:
-    def terms(batch: pa.RecordBatch) -> list[np.ndarray]:
-        x, sign = to_matrix(batch["x"]), batch["sign"].to_numpy()
-        margin = sign * (x @ points[0])
-        miss = sigmoid(-margin)
-        return [np.logaddexp(0, -margin).sum(), -(sign * miss) @ x, (x.T * miss * sigmoid(margin)) @ x]
+def _logistic_sums(passes: Passes, trials: Sequence[tuple[list[int], np.ndarray]]) -> list[np.ndarray]:
+    """The loss, gradient and Hessian of each trial's columns and weights, one trial after the other."""
 
-    return [np.expand_dims(term, 0) for term in passes.sum_batches(terms)]
+    def terms(batch: pa.RecordBatch) -> list[np.ndarray]:
+        design, sign, sums = to_matrix(batch["x"]), batch["sign"].to_numpy(), []
+        for columns, weights in trials:
+            x = design[:, columns]
+            margin = sign * (x @ weights)
+            miss = sigmoid(-margin)
+            sums += [np.logaddexp(0, -margin).sum(), -(sign * miss) @ x, (x.T * miss * sigmoid(margin)) @ x]
+        return sums
+
+    return passes.sum_batches(terms)
 
 
 def _is_singular(gram: np.ndarray) -> bool:

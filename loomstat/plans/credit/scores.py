@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loomstat.operators import evaluation
 from loomstat.operators.cleaning import drop_missing
 from loomstat.operators.frequencies import melt
-from loomstat.operators.models.regression import LogisticFit, logistic_glm
+from loomstat.operators.models.regression import LogisticFit, logistic_glms
 from loomstat.operators.models.tabular import TrainingTable
 from loomstat.operators.models.trees import decision_tree
 from loomstat.parallel import concurrently
@@ -95,8 +95,7 @@ def logistic_cutoff_study(spark: SparkSession, data_dir: str, output_dir: str |
 
 def fit_logistic_models(applicants: DataFrame) -> dict[str, LogisticFit]:
     """The 'single' and the 'full' model, each of which can give probabilities for new rows."""
-    jobs = [partial(logistic_glm, applicants, LABEL, features) for features in LOGISTIC_MODELS.values()]
-    return dict(zip(LOGISTIC_MODELS, concurrently(applicants.sparkSession, jobs)))
+    return logistic_glms(applicants, LABEL, LOGISTIC_MODELS)
 
 
 def _complete_applicants(spark: SparkSession, data_dir: str) -> DataFrame:

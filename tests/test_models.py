@@ -8,7 +8,7 @@ from loomstat.operators.models.anomalies import isolation_forest
 from loomstat.operators.models.clustering import kmeans
 from loomstat.operators.models.curves import fit_curves, fit_polynomials
 from loomstat.operators.models.optimize import minimize_together
-from loomstat.operators.models.regression import estimate_treatment_effect, logistic_glm
+from loomstat.operators.models.regression import estimate_treatment_effect, logistic_glm, logistic_glms
 from loomstat.operators.models.softmax import softmax_regression
 from loomstat.plans.credit.applicants import CORE_NUMBERS
 from loomstat.plans.credit.exploration import treatment_effect
@@ -90,6 +90,16 @@ def test_one_extreme_value_does_not_pass_for_separation():
     assert extreme.estimates == pytest.approx(plain.estimates)
 
 
+def test_models_that_share_their_passes_end_independently():
+    outcomes = [(0, 1)] * 2 + [(0, 0)] * 6 + [(1, 1)] * 6 + [(1, 0)] * 3
+    rows = table("x int, leak int, same int, y int", *((x, y, 4, y) for x, y in outcomes)).coalesce(1)
+    fits = logistic_glms(rows, "y", {"separable": ["leak"], "constant": ["same", "x"], "odds": ["x"], "prior": []})
+    assert fits["separable"].estimates is None and fits["constant"].estimates is None
+    assert fits["odds"].estimates == pytest.approx(np.log([2 / 6, 6]))
+    assert fits["odds"].std_errors[1] == pytest.approx(np.sqrt(1 / 2 + 1 / 6 + 1 / 6 + 1 / 3))
+    assert fits["prior"].estimates == pytest.approx([np.log(8 / 9)])
+
+
 def test_cutoff_study(spark, medium_dir, tmp_path):
     for row in logistic_cutoff_study(spark, medium_dir, str(tmp_path)).collect():
         _, _, p, y = fitted_logistic(medium_dir, LOGISTIC_MODELS[row.model])
