@@ -1,17 +1,24 @@
 """Top-k lists, ranks and running totals that never sort a whole group in one task."""
 
+import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstat.functions.columns import ColumnLike, column
+from loomstat.functions.columns import ColumnLike, column, kind_of
 from loomstat.functions.numbers import or_zero
 from loomstat.operators.joins import group_key
-from loomstat.workspace import materialize
+from loomstat.workspace import materialize, rereadable
 
 PIECE = ("_group", "_slice")
 
+# A sketch misses a rank by at most the number of rows divided by this.
+_SKETCH_ACCURACY = 10_000
+
 
 def top_k_per_group(
     df: DataFrame, by: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, rank: str = "rank"
@@ -103,3 +110,25 @@ def with_position(
 ) -> DataFrame:
     """Number each group's rows from 1 along ``order``; ``name_total`` is the size of the group."""
     return running_total(df, order, {name: F.lit(1)}, by)
+
+
+def cut_points(df: DataFrame, name: str, shares: Sequence[Fraction]) -> list:
+    """For each share, exactly the last value in that leading share of the sorted column; None if it holds no row.
+
+    Nulls come first. A sketch cuts numbers into zones, with a narrow one around each wanted rank. The zones are
+    counted and only those that hold a rank are sorted, so the sketch decides the cost but never the result. Values of
+    other types are all one zone.
+    """
+    values, bounds = rereadable(df.select(column(name).alias("value"))), []
+    if kind_of(values.schema["value"].dataType) == "number":
+        around = [min(max(share + miss / _SKETCH_ACCURACY, 0.0), 1.0) for share in shares for miss in (-2, 2)]
+        bounds = values.agg(F.percentile_approx("value", around, _SKETCH_ACCURACY)).first()[0] or []
+    zone = sum((F.when(F.col("value") > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    zoned = values.withColumn("zone", zone)
+    sizes = dict(zoned.groupBy("zone").count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(len(bounds) + 1)), initial=0))
+    ranks = [math.floor(min(share, 1) * before[-1]) for share in shares]
+    zones = [max(bisect_left(before, rank) - 1, 0) for rank in ranks]
+    ranked = with_position(zoned.where(F.col("zone").isin(zones)), ["value"], ["zone"])
+    places = (F.expr(f"zone = {number} AND position = {rank - before[number]}") for number, rank in zip(zones, ranks))
+    return list(ranked.agg(*(F.max(F.when(is_there, F.col("value"))) for is_there in places)).first())

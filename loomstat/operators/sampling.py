@@ -11,7 +11,7 @@ from loomstat.functions.hashing import DEFAULT_SEED, random_key, uniform
 from loomstat.functions.numbers import finite
 from loomstat.functions.times import from_micros, to_micros
 from loomstat.operators.joins import join_lookup
-from loomstat.operators.ordering import top_n, with_position
+from loomstat.operators.ordering import cut_points, top_n, with_position
 from loomstat.parallel import task_count
 from loomstat.workspace import materialize
 
@@ -57,13 +57,11 @@ def split_stratified(
 def split_ordered(df: DataFrame, order: str, train_share: float = 0.7, validation_share: float = 0.1) -> DataFrame:
     """Add ``split``: contiguous 'train', 'validation' and 'test' ranges of the unique column ``order``.
 
-    Only that column is sorted; the rows themselves are compared with the two cut points.
+    No row is shuffled: the two cut points are selected from that column, and the rows are compared with them.
     """
     key, train = column(order), Fraction(str(train_share))
-    ends = {"train": train, "validation": train + Fraction(str(validation_share))}
-    last_keys = F.struct(*(F.max(F.when(is_leading(end), key)).alias(name) for name, end in ends.items()))
-    cuts = with_position(df.select(key), [key]).agg(last_keys).first()[0]
-    split = F.when(key <= cuts["train"], "train").when(key <= cuts["validation"], "validation").otherwise("test")
+    last_train, last_validation = cut_points(df, order, [train, train + Fraction(str(validation_share))])
+    split = F.when(key <= last_train, "train").when(key <= last_validation, "validation").otherwise("test")
     return df.withColumn("split", split)
 
 

@@ -2,16 +2,18 @@
 
 import math
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loomstat.operators import sampling
+from loomstat.operators.ordering import cut_points
 from loomstat.plans.credit.exploration import class_rebalance, numeric_training_table
 from loomstat.plans.quality.profiles import synthetic_table
 from loomstat.plans.usage.activity import sample_eligible_users
-from tests.support import frame_of, rows_of, sample_frame
+from tests.support import frame_of, rows_of, sample_frame, table
 
 
 @pytest.fixture
@@ -39,6 +41,22 @@ def test_ordered_split_and_folds(labelled, either_size):
     assert folds == [index % 3 for size in (10, 90, 1) for index in range(size)]
 
 
+@pytest.mark.parametrize(
+    "dtype, values",
+    [
+        ("bigint", [n * n for n in range(20_000)]),
+        ("bigint", [None] * 40 + [2**62 + n // 3 for n in range(61)]),
+        ("string", list("thequickbrownfox")),
+        ("double", []),
+    ],
+)
+def test_cut_points_equal_those_of_a_full_sort(dtype, values):
+    shares = [Fraction(tenths, 10) for tenths in (0, 1, 7, 8, 10)]
+    ordered = [None] * (values.count(None) + 1) + sorted(value for value in values if value is not None)
+    found = cut_points(table(f"zone {dtype}", *zip(values)), "zone", shares)
+    assert found == [ordered[int(share * len(values))] for share in shares]
+
+
 def test_rebalanced_classes(spark, odd_dir, either_size):
     sizes = sample_frame(odd_dir, "credit_applicants").response.value_counts()
     drawn = frame_of(class_rebalance(spark, odd_dir), "copy_no")
