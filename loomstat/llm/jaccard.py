@@ -10,6 +10,8 @@ hold a link. Nothing on the way there loses one:
    popular prefix shingle, large cells are cut into blocks, and two blocks form a tile if their prefixes meet.
 4. A loose set has too many private shingles to be the smaller one of a link, like most pages of a shared template.
    Loose sets get cells of their own, and two of their blocks never form a tile.
+5. Near copies too many for one block would need a tile for every two of their blocks. Those that provably all link,
+   a clique, get a cell of their own, whose blocks form tiles only with the blocks of other sets.
 
 Each pair of sets lies in one tile at most. A tile reports each node's number of links and a spanning forest, never
 the pairs. Shingles are compared by 64-bit hashes.
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.columns import column
 from loomstat.functions.numbers import or_zero
+from loomstat.llm.cliques import find_cliques
 from loomstat.llm.expressions import WHITE_SPACE
 from loomstat.llm.ragged import Words, as_lists, as_structs, differs_from_previous, map_slices
 from loomstat.llm.signature_tree import SignatureTree, similar_pairs
@@ -139,30 +142,44 @@ class JaccardJoin:
         described = listed.where(length > 0).select("node", "size", is_loose.alias("is_loose"), prefix.alias("prefix"))
         return store(described).select("node", "size", "is_loose", F.explode("prefix").alias("shingle"))
 
-    def _placed(self, candidates: DataFrame) -> DataFrame:
-        """The ``block`` and the ``prefix`` of every node whose prefix meets another."""
+    def _homes(self, candidates: DataFrame) -> DataFrame:
+        """Every node whose ``prefix`` meets another, with the most popular shingle of that prefix as its ``home``."""
         postings = self._prefixes(candidates)
         popularity = store(postings.groupBy("shingle").count().where("count > 1"))
         meeting = join_counted(postings, popularity, ["shingle"]).groupBy("node", "size", "is_loose")
         listed = meeting.agg(F.collect_list(F.struct("count", "shingle")).alias("prefix"))
-        cell = F.xxhash64(F.array_max("prefix")["shingle"], "is_loose")
-        homes = store(listed.withColumns({"cell": cell, "prefix": F.col("prefix.shingle")}))
+        return store(listed.withColumns({"home": F.array_max("prefix")["shingle"], "prefix": F.col("prefix.shingle")}))
+
+    def _placed(self, homes: DataFrame, cliques: DataFrame) -> DataFrame:
+        """The ``block``, ``prefix`` and ``party`` of every node. The blocks of one party need no tile between them.
+
+        A clique is a party, all loose sets are the null party, and any other block is a party by itself.
+        """
+        clique = F.when(F.col("root").isNotNull(), F.xxhash64("root"))
+        cell = F.coalesce(clique, F.xxhash64("home", "is_loose"))
+        nodes = homes.join(cliques.hint("merge"), "node", "left").withColumn("cell", cell)
         # With blocks in proportion to the root of a cell's size, its tiles grow only in proportion to that size.
         n_blocks = F.greatest(
             F.sqrt(F.count("*")) / 4, F.count("*") / self.block_sets, F.sum("size") / self.block_shingles
         )
-        cells = store(homes.groupBy("cell").agg(F.count("*").alias("count"), F.ceil(n_blocks).alias("n_blocks")))
+        cells = store(nodes.groupBy("cell").agg(F.count("*").alias("count"), F.ceil(n_blocks).alias("n_blocks")))
         block = F.xxhash64("cell", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-        return store(join_counted(homes, cells, ["cell"]).select("node", "is_loose", "prefix", block.alias("block")))
+        party = F.when(~F.col("is_loose"), F.coalesce(clique, block)).alias("party")
+        return store(join_counted(nodes, cells, ["cell"]).select("node", "prefix", block.alias("block"), party))
 
     def _links(self, candidates: DataFrame) -> DataFrame:
-        """For each tile and linked ``node``: its ``n_links`` and the lowest node that it reaches, as ``root``."""
-        placed = self._placed(candidates)
-        members = candidates.join(placed.select("node", "block").hint("merge"), "node")
-        packed = members.groupBy("block").agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets"))
-        blocks = store(packed).hint("merge")
+        """For each tile or clique and linked ``node``: its ``n_links`` and the lowest node it reaches, as ``root``."""
+        homes = self._homes(candidates)
+        firm = homes.where("NOT is_loose").select("node", "home")
+        cliques = find_cliques(candidates, firm, self.min_percent, self.block_sets)
+        return self._tile_links(candidates, self._placed(homes, cliques)).unionByName(cliques.where("n_links > 0"))
+
+    def _tile_links(self, candidates: DataFrame, placed: DataFrame) -> DataFrame:
+        members = candidates.join(placed.drop("prefix").hint("merge"), "node").groupBy("block", "party")
+        packed = store(members.agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("sets")))
+        blocks = packed.drop("party").hint("merge")
         across = _meeting_blocks(placed).join(blocks, "block").join(blocks.toDF("other", "other_sets"), "other")
-        within = blocks.where(F.size("sets") > 1).select("sets", F.lit(None).alias("other_sets"))
+        within = packed.where("party = block AND size(sets) > 1").select("sets", F.lit(None).alias("other_sets"))
         min_percent = self.min_percent
 
         def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,13 +197,15 @@ def _first_key() -> Column:
 
 
 def _meeting_blocks(placed: DataFrame) -> DataFrame:
-    """Once each, every ``block`` and ``other`` block that have a prefix shingle in common and are not both loose."""
-    postings = placed.select("is_loose", "block", F.explode("prefix").alias("shingle")).distinct()
-    loose_last = F.sort_array(F.collect_list(F.struct("is_loose", "block"))).alias("blocks")
-    listed = postings.groupBy("shingle").agg(loose_last).where(F.size("blocks") > 1).select("blocks").distinct()
-    firsts = listed.select("blocks", F.posexplode("blocks").alias("index", "first")).where("NOT first.is_loose")
-    later = F.slice(F.col("blocks.block"), F.col("index") + 2, F.size("blocks"))
-    return firsts.select("first.block", F.explode(later).alias("other")).distinct()
+    """Once each, every ``block`` and ``other`` block of different parties that have a prefix shingle in common."""
+    postings = placed.select("party", "block", F.explode("prefix").alias("shingle"))
+    by_party = postings.groupBy("shingle", "party").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    in_order = F.sort_array(F.collect_list(F.struct("party", "blocks")))["blocks"].alias("parties")
+    listed = by_party.groupBy("shingle").agg(in_order).where(F.size("parties") > 1).select("parties").distinct()
+    firsts = listed.select("parties", F.posexplode("parties").alias("index", "ours"))
+    later = F.flatten(F.slice("parties", F.col("index") + 2, F.size("parties")))
+    met = firsts.select("ours", F.explode(later).alias("other"))
+    return met.select(F.explode("ours").alias("block"), "other").distinct()
 
 
 def _link_tile(ours: pa.StructArray, theirs: pa.StructArray | None, min_percent: int) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loomstat.llm import jaccard, signature_tree
+from loomstat.llm.cliques import find_cliques
 from loomstat.llm.jaccard import JaccardJoin
 from loomstat.llm.signature_tree import SignatureTree, similar_pairs
 from tests.llm.corpora import documents, has_clashing_columns, prose, random_words, with_clashing_columns
@@ -44,6 +45,14 @@ def edited(words, rng, n_edits):
     return " ".join(words[: len(words) - rng.randrange(4)])
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """Receives the table of block pairs that a join traverses."""
+    formed, meeting_blocks = [], jaccard._meeting_blocks
+    monkeypatch.setattr(jaccard, "_meeting_blocks", lambda placed: formed.append(meeting_blocks(placed)) or formed[0])
+    return formed
+
+
 @settings(deadline=None, max_examples=60)
 @given(TOKEN_SETS, TOKEN_SETS, st.sampled_from([1, 30, 50, 80, 100]))
 def test_traversal_finds_every_similar_pair_once(ours, theirs, percent):
@@ -88,14 +97,37 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole():
     assert rows_of(JaccardJoin().components(documents(texts)).drop("text_hash")) == expected
 
 
-def test_pages_of_one_template_are_compared_with_it_but_not_with_each_other(monkeypatch):
-    tiles, meeting_blocks, template = [], jaccard._meeting_blocks, prose("template", 104)
-    monkeypatch.setattr(jaccard, "_meeting_blocks", lambda placed: tiles.append(meeting_blocks(placed)) or tiles[0])
+def test_pages_of_one_template_are_compared_with_it_but_not_with_each_other(tiles):
+    template = prose("template", 104)
     pages = [template, *(f"{template} page{n} {prose(n, 19)}" for n in range(200))]
     found = JaccardJoin(block_sets=10).components(documents(pages))
     assert rows_of(found, "component_id", "n_links") == [(0, 1)] * 200 + [(0, 200)] and tiles[0].count() == 20
 
 
+def test_a_crowd_of_close_copies_is_counted_without_a_tile(tiles):
+    words = random_words("crowd", 150)
+    texts = [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(3000)]
+    found = JaccardJoin(block_sets=100).components(documents(texts + texts[:10]))
+    assert rows_of(found, "component_id", "n_links") == [(0, 3009)] * 3010 and tiles[0].isEmpty()
+
+
+def test_overlapping_crowds_and_their_fringes_equal_all_pairs():
+    rng, words = random.Random(2), random_words("crowds", 200)
+    starts = [0] * 150 + [8] * 100 + [20] * 80 + [60] * 60
+    texts = [edited(words[start : start + 130], rng, rng.choice([0, 1, 1, 1, 2, 3])) for start in starts]
+    found = JaccardJoin(block_sets=12).components(documents(texts))
+    assert rows_of(found.drop("text_hash")) == by_all_pairs(texts)
+
+
+def test_a_clique_ends_where_two_of_its_sets_could_fail_to_link():
+    core = list(range(90))
+    sets = [core, core, core, core[5:] + list(range(100, 105)), core[:-6] + list(range(200, 206))]
+    rows = [(node, len(shingles), node + 1, shingles) for node, shingles in enumerate(sets)]
+    nodes = table("node bigint, size bigint, copies bigint, shingles array<bigint>", *rows)
+    cliques = find_cliques(nodes, nodes.selectExpr("node", "40L AS home"), min_percent=80, crowd=4)
+    assert rows_of(cliques) == [(0, 0, 9), (1, 0, 8), (2, 0, 7), (3, 0, 6)]
+
+
 def test_one_row_stays_of_repeated_rows_and_null_ids():
     a, b, c, d = (prose(name, 30) for name in "abcd")
     rows = [(None, a), (7, a), (7, b), (3, c), (3, c), (5, c.upper()), (None, d), (9, None), (9, None)]
