@@ -1,8 +1,12 @@
 """Topics of a corpus by latent Dirichlet allocation, on MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.columns import column, computed_once
 from loomstat.functions.hashing import DEFAULT_SEED
+from loomstat.operators.batches import Passes, row_slices, to_matrix
 from loomstat.parallel import spread
 from loomstat.sizing import require_model_fits, small_table
 from loomstat.workspace import cached, materialize
@@ -38,8 +43,22 @@ class Topics:
         return small_table(self.documents.sparkSession, rows, _LEADING_SCHEMA)
 
     def log_perplexity(self) -> float | None:
-        """The model's estimate of the negative log-likelihood per term."""
-        return self.model and self.model.stages[-1].logPerplexity(self.model.transform(self.documents))
+        """The model's estimate of the negative log-likelihood per term: its variational bound (Hoffman et al., 2010).
+
+        A document costs only as much as its own terms. MLlib's estimate goes over the whole vocabulary for each one.
+        """
+        if self.model is None:
+            return None
+        lda = self.model.stages[-1]
+        topics, prior = lda.topicsMatrix().toArray().T, lda.estimatedDocConcentration().toArray()
+        log_topics = _expected_logs(topics).T.copy()
+        inferred = self.model.transform(self.documents).select(
+            F.unwrap_udt("features").alias("sparse"), vector_to_array(F.col("topicDistribution")).alias("shares")
+        )
+        passes = Passes.over(inferred.select("sparse.indices", "sparse.values", "shares"))
+        bound, n_terms = passes.sum_batches(lambda batch: _document_bounds(batch, log_topics, prior))
+        term_prior = np.full(len(self.terms), 1 / len(topics))
+        return float((_divergence(topics, term_prior) - bound) / n_terms)
 
     def shares(self) -> DataFrame:
         """Per document its keys and ``topic_shares``, which are null if it has no term of the vocabulary."""
@@ -51,6 +70,42 @@ class Topics:
         return inferred.withColumn("topic_shares", F.when(F.array_max("topic_shares") > 0, F.col("topic_shares")))
 
 
+def _document_bounds(batch: pa.RecordBatch, log_topics: np.ndarray, prior: np.ndarray) -> list[np.ndarray]:
+    """The documents' summed lower bounds on their log-likelihood, and their number of terms."""
+    rows = pc.list_parent_indices(batch["indices"]).to_numpy()
+    terms, counts = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+    sizes = np.bincount(rows, counts, batch.num_rows)[:, None]
+    # The shares are a document's Dirichlet parameters over their sum, which is the prior's plus one per term.
+    mixtures = np.where(sizes > 0, to_matrix(batch["shares"]) * (sizes + prior.sum()), prior)
+    log_mixtures = _expected_logs(mixtures)
+    likelihood = sum(
+        counts[part] @ np.logaddexp.reduce(log_mixtures[rows[part]] + log_topics[terms[part]], axis=1)
+        for part in row_slices(len(rows), len(prior))
+    )
+    return [likelihood - _divergence(mixtures, prior), sizes.sum()]
+
+
+def _divergence(dirichlets: np.ndarray, prior: np.ndarray) -> float:
+    """The summed Kullback-Leibler divergence of Dirichlet distributions, one per row, from ``prior``."""
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+    def log_beta(parameters: np.ndarray) -> np.ndarray:
+        return log_gamma(parameters).sum(axis=-1) - log_gamma(parameters.sum(axis=-1))
+
+    return ((dirichlets - prior) * _expected_logs(dirichlets)).sum() + (log_beta(prior) - log_beta(dirichlets)).sum()
+
+
+def _expected_logs(dirichlets: np.ndarray) -> np.ndarray:
+    return _digamma(dirichlets) - _digamma(dirichlets.sum(axis=1, keepdims=True))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The asymptotic series at x + 10, where it is good to 1e-10, carried back by the recurrence."""
+    far = x + 10
+    series = np.log(far) - 1 / (2 * far) - (1 / 12 - (1 / 120 - 1 / (252 * far**2)) / far**2) / far**2
+    return series - sum(1 / (x + step) for step in range(10))
+
+
 def find_topics(
     df: DataFrame,
     keys: Sequence[str],
