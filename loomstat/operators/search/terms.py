@@ -1,7 +1,7 @@
 """Exact cosine search over sparse term vectors."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,34 +13,39 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from loomstat.functions.hashing import random_key
 from loomstat.functions.numbers import TIE_DECIMALS
 from loomstat.functions.text import index_terms, sorted_list
+from loomstat.operators.batches import rebatch
 from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import top_k_per_group
+from loomstat.operators.search.neighbors import MAX_BROADCAST_QUERIES
 from loomstat.operators.text.extraction import CHUNK_SIZE, split_into_chunks
 from loomstat.operators.text.tfidf import fit_terms, tfidf
-from loomstat.parallel import spread, task_count
+from loomstat.parallel import task_count
+from loomstat.sizing import fits_in_memory
 from loomstat.workspace import materialize
 
 # Each side is copied once for every part of the other, which costs least when their parts are equally large.
 QUERIES_PER_BLOCK = 50_000
 DOCUMENTS_PER_SHARD = 50_000
 
+_DOCUMENTS_PER_SCAN = 10_000
+
 
 def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
     """Per query, the ``k`` documents with the highest dot product above 0: ``rank``, their ``keys`` and ``score``.
 
     Both tables hold ``term`` and ``weight``. Joining them on the term would give a row per query, document and
     common word. Instead, a document goes once to each block of queries that it shares a term with, and a task
-    scores one block against one shard of documents. Ties go to the lower keys.
+    scores one block against one shard of documents. A few queries are sent to the documents instead, which are then
+    scored where they lie. Ties go to the lower keys.
     """
     spark = queries.sparkSession
     entries = F.collect_list(F.struct("term", "weight")).alias("entries")
     asked = materialize(queries.groupBy(query_id).agg(entries))
-    n_blocks = max(math.ceil(asked.count() / QUERIES_PER_BLOCK), 1)
+    n_queries = asked.count()
+    n_blocks = max(math.ceil(n_queries / QUERIES_PER_BLOCK), 1)
     asked = asked.withColumn("block", F.pmod(random_key(query_id), F.lit(n_blocks)))
     wanted = asked.select("block", F.explode("entries.term").alias("term")).distinct()
-    offered = materialize(join_lookup(postings, wanted, ["term"]).groupBy(*keys, "block").agg(entries))
-    n_tiles = max(offered.count() / DOCUMENTS_PER_SHARD, 2 * spark.sparkContext.defaultParallelism)
-    n_shards, tasks = math.ceil(n_tiles / n_blocks), task_count(spark, n_tiles)
+    offered = join_lookup(postings, wanted, ["term"]).groupBy(*keys, "block").agg(entries)
 
     def tiles(df: DataFrame, ids: Sequence[str], shard: Column) -> GroupedData:
         placed = df.select(*ids, "block", shard.alias("shard"), "entries.term", "entries.weight")
@@ -52,11 +57,22 @@ def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Se
         found = {query_id: block[query_id].take(rows)} | {key: shard[key].take(documents) for key in keys}
         return pa.table(found | {"score": scores, "_key": -np.round(scores, TIE_DECIMALS)})
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in rebatch(batches, _DOCUMENTS_PER_SCAN):
+            yield from search(few, shard).to_batches()
+
     fields = [queries.schema[query_id], *(postings.schema[key] for key in keys)]
     schema = StructType([*fields, StructField("score", DoubleType()), StructField("_key", DoubleType())])
-    query_tiles = tiles(asked, [query_id], F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    document_tiles = tiles(offered, keys, F.pmod(random_key(*keys), F.lit(n_shards)).cast("int"))
-    found = query_tiles.cogroup(document_tiles).applyInArrow(search, schema)
+    if n_blocks == 1 and n_queries <= MAX_BROADCAST_QUERIES and fits_in_memory(asked):
+        few = asked.select(query_id, "entries.term", "entries.weight").toArrow()
+        found = offered.select(*keys, "entries.term", "entries.weight").mapInArrow(scan, schema)
+    else:
+        offered = materialize(offered)
+        n_tiles = max(offered.count() / DOCUMENTS_PER_SHARD, 2 * spark.sparkContext.defaultParallelism)
+        n_shards, tasks = math.ceil(n_tiles / n_blocks), task_count(spark, n_tiles)
+        query_tiles = tiles(asked, [query_id], F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+        document_tiles = tiles(offered, keys, F.pmod(random_key(*keys), F.lit(n_shards)).cast("int"))
+        found = query_tiles.cogroup(document_tiles).applyInArrow(search, schema)
     ranked = top_k_per_group(found, [query_id], ["_key", *keys], k)
     return ranked.select(query_id, "rank", *keys, "score")
 
@@ -96,7 +112,7 @@ def retrieve_passages(
     ``best_score``. A question that matches nothing gets an empty list, '' and null.
     """
     keys = ["doc_id", "chunk_no"]
-    passages = split_into_chunks(spread(documents.select("doc_id", "text")), ["doc_id"], "text", size)
+    passages = split_into_chunks(documents, ["doc_id"], "text", size)
     vocabulary = fit_terms(passages, index_terms("chunk"), max_terms=None)
     asked_terms = questions.select(F.explode(index_terms("text")).alias("term")).distinct()
     asked_vocabulary = join_lookup(vocabulary, asked_terms, ["term"], "left_semi")
