@@ -16,6 +16,7 @@ from loomstat.functions.text import sorted_list
 from loomstat.operators.batches import to_lists
 from loomstat.operators.joins import join_lookup
 from loomstat.operators.ordering import top_n, with_position
+from loomstat.operators.text.occurrences import POSITION, look_up_tokens
 from loomstat.parallel import spread
 from loomstat.sizing import fits_in_memory, small_table
 
@@ -37,17 +38,19 @@ def build_vocabulary(df: DataFrame, tokens: Column, reserved: Sequence[str], max
     )
 
 
-def translate_tokens(df: DataFrame, keys: Sequence[str], tokens: Column, table: DataFrame, result: Column) -> DataFrame:
+def translate_tokens(
+    df: DataFrame, keys: Sequence[str], tokens: Column, table: DataFrame, result: Column, rarity: str | None = None
+) -> DataFrame:
     """Per row of ``keys``, ``tokens`` with each replaced by ``result``, in order.
 
-    ``result`` sees the ``token`` and the columns of its row in ``table``, which are null if it has none.
+    ``result`` sees the ``token`` and the columns of its row in ``table``, which are null if it has none. With
+    ``rarity``, a number in the table that is lowest for the most frequent tokens, these are never shuffled one by one.
     """
-    occurrences = spread(df, *keys).select(*keys, F.posexplode_outer(tokens).alias("position", "token"))
-    translated = sorted_list(result, "position")
+    translated = sorted_list(result, POSITION)
     return (
-        join_lookup(occurrences, table, ["token"], "left")
+        look_up_tokens(df, keys, tokens, table, "token", "left", rarity)
         .groupBy(*keys)
-        .agg(F.slice(translated, 1, F.count("position").cast("int")).alias("tokens"))
+        .agg(F.slice(translated, 1, F.count(POSITION).cast("int")).alias("tokens"))
     )
 
 
@@ -56,7 +59,7 @@ def encode_sequences(
 ) -> DataFrame:
     """Per row of ``keys``, the ``token_ids`` of its tokens in order."""
     token_id = F.coalesce("token_id", F.lit(unknown_id))
-    encoded = translate_tokens(df, keys, tokens, vocabulary.select("token", "token_id"), token_id)
+    encoded = translate_tokens(df, keys, tokens, vocabulary.select("token", "token_id"), token_id, rarity="token_id")
     return encoded.withColumnRenamed("tokens", "token_ids")
 
 

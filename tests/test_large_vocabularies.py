@@ -5,6 +5,7 @@ import pytest
 from loomstat.functions.text import tokenize
 from loomstat.operators import joins
 from loomstat.operators.text.tfidf import fit_terms, tfidf
+from loomstat.operators.text.vocabulary import build_vocabulary, encode_sequences
 from loomstat.sizing import BROADCAST_SETTING
 from tests.support import assert_same_rows, session_settings, table
 
@@ -35,3 +36,12 @@ def test_term_weights_shuffle_only_the_rare_terms(spark, documents, shuffled_row
     with session_settings(spark, LOW_LIMIT):
         assert_same_rows(tfidf(*arguments).toArrow(), wanted)
     assert shuffled_rows == [303]
+
+
+def test_id_sequences_shuffle_only_the_rare_tokens(spark, documents, shuffled_rows):
+    known = build_vocabulary(documents.where("id < 290"), tokenize("text"), ["<unk>"])
+    arguments = documents, ["id"], tokenize("text"), known, 0
+    wanted = encode_sequences(*arguments).toArrow()
+    with session_settings(spark, LOW_LIMIT):
+        assert_same_rows(encode_sequences(*arguments).toArrow(), wanted)
+    assert 0 < sum(shuffled_rows) <= 303
