@@ -14,6 +14,8 @@ from loomstat.workspace import materialize
 
 _EDGE_SCHEMA = "low bigint, high bigint"
 _BATCH_EDGES = 1_000_000
+# Every iteration builds its tables of nodes anew and joins each only once, so all but tiny ones are shuffled.
+_BROADCAST_BYTES = 256 << 10
 
 
 def undirected_edges(df: DataFrame, source: str, target: str) -> DataFrame:
@@ -105,17 +107,18 @@ def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return root
 
 
-def _lowest_neighbours(links: DataFrame, as_end: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).toDF(as_end, "lowest")
+def _lowest_neighbours(links: DataFrame, as_end: str) -> Lookup:
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return Lookup(lowest.toDF(as_end, "lowest"), [as_end], _BROADCAST_BYTES)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    joined = join_lookup(links, _lowest_neighbours(links, "low"), ["low"], "left")
+    joined = _lowest_neighbours(links, "low").join(links, "left")
     return joined.select(F.coalesce("lowest", "low").alias("low"), "high")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    joined = join_lookup(links, _lowest_neighbours(links, "high"), ["high"])
+    joined = _lowest_neighbours(links, "high").join(links)
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(F.col("lowest").alias("low"), member.alias("high")).distinct()
 

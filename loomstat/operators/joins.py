@@ -1,5 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,13 @@ class Lookup:
     """A table with few rows per key, sized once so that it can be joined to several inputs.
 
     Below the broadcast limit it is broadcast. Above it, both sides are shuffled and the hot keys are salted.
+    ``max_bytes`` lowers that limit.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], max_bytes: float = math.inf):
         self._on = list(on)
         self._table = rereadable(table)
-        self.is_broadcast = fits_in_memory(self._table)
+        self.is_broadcast = fits_in_memory(self._table, max_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""

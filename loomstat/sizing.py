@@ -1,5 +1,6 @@
 """Size checks. Every broadcast and every fetch of data-dependent rows is decided here."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -36,12 +37,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_in_memory(df: DataFrame) -> bool:
+def fits_in_memory(df: DataFrame, max_bytes: float = math.inf) -> bool:
     """Whether ``df`` is below the broadcast limit. Its rows are measured, because estimates can be far too low.
 
-    Literal rows need no measuring: they already travel with every plan that uses them.
+    Literal rows need no measuring: they already travel with every plan that uses them. ``max_bytes`` lowers the limit.
     """
-    limit = broadcast_limit(df.sparkSession)
+    limit = min(broadcast_limit(df.sparkSession), max_bytes)
     if limit <= 0:
         return False
     if df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":

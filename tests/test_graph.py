@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from loomstat.operators import graph
-from tests.support import rows_of, session_settings, table
+from tests.support import plan_of, rows_of, session_settings, table
 
 
 def edges(*pairs):
@@ -44,3 +44,8 @@ def test_components_without_help_from_local_contraction(spark, as_if_huge):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         found = graph.connected_components(edges(*pairwise(nodes)), batch_edges=1)
     assert rows_of(found) == [(node, 0, 40, 1) for node in range(40)]
+
+
+@pytest.mark.parametrize("step", [graph._large_star, graph._small_star])
+def test_star_steps_do_not_broadcast_the_nodes_of_a_large_graph(spark, step):
+    assert "Broadcast" not in plan_of(step(spark.range(50_000).selectExpr("id AS low", "id + 1 AS high")))
