@@ -1,5 +1,7 @@
 """Continuing a table of prompts by random draws from an n-gram model."""
 
+import math
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,12 +9,15 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.columns import computed_once
 from loomstat.functions.hashing import DEFAULT_SEED, random_key
-from loomstat.operators.joins import Lookup
+from loomstat.operators.joins import Lookup, join_salted
 from loomstat.operators.ordering import running_total
 from loomstat.operators.text.ngrams import END
-from loomstat.workspace import materialize
+from loomstat.sizing import fits_in_memory
+from loomstat.workspace import cached, materialize, rereadable
 
 _TICKETS_PER_PAGE = 64
+_SUCCESSORS_PER_TASK = 500_000
+_PAGE = ["context", "page"]
 
 
 def complete_prompts(
@@ -33,16 +38,13 @@ def complete_prompts(
     tickets = grams.select("context", "token", (F.col("n") if weighted else F.lit(1)).alias("n"))
     ticketed = running_total(tickets, ["token"], {"end": F.col("n")}, ["context"]).drop("end_total")
     totals = Lookup(ticketed.groupBy("context").agg(F.sum("n").alias("n_tickets")), ["context"])
-    pages = Lookup(_ticket_pages(ticketed, totals), ["context", "page"])
+    pages = rereadable(_ticket_pages(ticketed, totals))
     walks = totals.join(prompts.withColumn("context", F.col("prompt")), "left")
-    stopped, draws = [], [f"_draw_{step}" for step in range(max_tokens)]
-    for step, draw in enumerate(draws):
-        if not pages.is_broadcast:
-            walks = materialize(walks)
-            stopped.append(walks.where("n_tickets IS NULL"))
-            walks = walks.where("n_tickets IS NOT NULL")
-        walks = _draw(walks, pages, random_key(id_column, F.lit(step), seed=seed), draw)
-    finished = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stopped, walks)
+    draws = {
+        f"_draw_{step}": F.pmod(random_key(id_column, F.lit(step), seed=seed), "n_tickets")
+        for step in range(max_tokens)
+    }
+    finished = (_walk_broadcast if fits_in_memory(pages) else _walk_partitioned)(walks, pages, draws)
     reason = F.when(F.array_contains("drawn", END), "end").when(F.size("drawn") == max_tokens, "limit")
     return finished.withColumn("drawn", computed_once(F.array_compact(F.array(*draws)))).select(
         *prompts.columns,
@@ -69,9 +71,34 @@ def _page_of(ticket: Column) -> Column:
     return F.call_function("div", ticket, F.lit(_TICKETS_PER_PAGE))
 
 
-def _draw(walks: DataFrame, pages: Lookup, randomness: Column, output: str) -> DataFrame:
-    ticket, successor = F.pmod(randomness, "n_tickets"), F.col("successor")
-    opened = pages.join(walks.withColumn("page", _page_of(ticket)), "left")
-    won = opened.where(ticket.isNull() | ticket.between(successor["first"], successor["last"]))
+def _walk_broadcast(walks: DataFrame, pages: DataFrame, draws: Mapping[str, Column]) -> DataFrame:
+    for draw, ticket in draws.items():
+        opened = walks.withColumn("page", _page_of(ticket)).join(F.broadcast(pages), _PAGE, "left")
+        walks = _advance(walks, opened.where(ticket.isNull() | _wins(ticket)), draw)
+    return walks
+
+
+def _walk_partitioned(walks: DataFrame, pages: DataFrame, draws: Mapping[str, Column]) -> DataFrame:
+    """The pages are shuffled and sorted once. Each step sends them the distinct tickets that were drawn."""
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, math.ceil(pages.count() / _SUCCESSORS_PER_TASK))
+    stopped, drawn = [], ["context", "_ticket"]
+    with cached(pages.repartition(tasks, *_PAGE).sortWithinPartitions(*_PAGE)) as filed:
+        # Only once the cache is filled does the optimiser know its partitioning and order.
+        filed.count()
+        for draw, ticket in draws.items():
+            walks = materialize(walks)
+            stopped.append(walks.where("n_tickets IS NULL"))
+            going = walks.where("n_tickets IS NOT NULL").withColumn("_ticket", ticket)
+            asked = going.select(*drawn).distinct().withColumn("page", _page_of(F.col("_ticket")))
+            won = asked.repartition(tasks, *_PAGE).join(filed.hint("merge"), _PAGE).where(_wins(F.col("_ticket")))
+            walks = _advance(walks, join_salted(going, won.select(*drawn, "successor"), drawn), draw)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stopped, materialize(walks))
+
+
+def _wins(ticket: Column) -> Column:
+    return ticket.between(F.col("successor.first"), F.col("successor.last"))
+
+
+def _advance(walks: DataFrame, won: DataFrame, output: str) -> DataFrame:
     kept = [name for name in walks.columns if name not in ("context", "n_tickets")]
-    return won.select(*kept, successor["token"].alias(output), "successor.context", "successor.n_tickets")
+    return won.select(*kept, F.col("successor.token").alias(output), "successor.context", "successor.n_tickets")
