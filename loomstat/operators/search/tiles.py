@@ -24,8 +24,11 @@ MAX_CELLS = 32_768
 TILE_ROWS = 8192
 
 _MIN_TILE_QUERIES = 64
+# Merging matches copies them several times, so it is done for this many queries at a time.
+_MERGED_QUERIES = 1024
 # A vector is shuffled once for each shard of the other side, so shards are as large as a task can comfortably hold.
 _SHARD_VALUES = 4 << 20
+_VALUES_PER_MATCH = 5
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,7 @@ def scan_corpus(queries: pa.Table, corpus: DataFrame, ranking: Ranking, schema:
 
 def search_tiles(queries: DataFrame, corpus: DataFrame, ranking: Ranking) -> DataFrame:
     """Compare every query with the candidates of its ``cell``, in tiles of a ``row`` and a ``col`` of shards."""
-    counts = _shard_counts(queries, corpus)
+    counts = _shard_counts(queries, corpus, ranking.k)
     shards = {axis: F.get(array_literal(own), "cell").cast("int") for axis, own in zip(("row", "col"), counts)}
     tasks = task_count(queries.sparkSession, counts[0] @ counts[1])
 
@@ -123,15 +126,25 @@ def search_tiles(queries: DataFrame, corpus: DataFrame, ranking: Ranking) -> Dat
     def search(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not tile_queries.num_rows or not candidates.num_rows:
             return pa.table({})
-        parts = (candidates.slice(start, TILE_ROWS) for start in range(0, candidates.num_rows, TILE_ROWS))
-        return reduce(ranking.merged, (ranking.best(tile_queries, part) for part in parts))
+        found = (
+            reduce(ranking.merged, (ranking.best(block, part) for part in _blocks(candidates, TILE_ROWS)))
+            for block in _blocks(tile_queries, _MERGED_QUERIES)
+        )
+        return pa.concat_tables(found)
 
     tiles = tiled(queries, "row", "col").cogroup(tiled(corpus, "col", "row"))
     return tiles.applyInArrow(search, found_schema(queries))
 
 
-def _shard_counts(queries: DataFrame, corpus: DataFrame) -> np.ndarray:
-    """Into how many parts each cell's queries (first row) and candidates (second row) are cut."""
+def _blocks(rows: pa.Table, size: int) -> Iterator[pa.Table]:
+    return (rows.slice(start, size) for start in range(0, rows.num_rows, size))
+
+
+def _shard_counts(queries: DataFrame, corpus: DataFrame, k: int) -> np.ndarray:
+    """Into how many parts each cell's queries (first row) and candidates (second row) are cut.
+
+    A query takes room for its ``k`` matches as well as for its vector.
+    """
     sides = queries.select(F.lit(0).alias("side"), "cell").union(corpus.select(F.lit(1), "cell"))
     counts = collect_bounded(sides.groupBy("side", "cell").count(), 2 * MAX_CELLS, "cells")
     sizes = np.ones((2, max((cell for _, cell, _ in counts), default=0) + 1))
@@ -139,5 +152,6 @@ def _shard_counts(queries: DataFrame, corpus: DataFrame) -> np.ndarray:
         sizes[side, cell] = count
     per_core = sizes[0].sum() / queries.sparkSession.sparkContext.defaultParallelism
     (dimensions,) = corpus.select(F.size("vector")).first() or [1]
-    shard_rows = max(_SHARD_VALUES // max(dimensions, 1), TILE_ROWS)
-    return np.ceil(sizes / [[min(max(per_core / 2, _MIN_TILE_QUERIES), shard_rows)], [shard_rows]])
+    widths = dimensions + k * _VALUES_PER_MATCH, max(dimensions, 1)
+    query_rows, candidate_rows = (max(_SHARD_VALUES // width, TILE_ROWS) for width in widths)
+    return np.ceil(sizes / [[min(max(per_core / 2, _MIN_TILE_QUERIES), query_rows)], [candidate_rows]])

@@ -125,3 +125,9 @@ def test_answers_come_from_the_retrieved_passages(spark, small_dir):
     assert all(answer in " ".join(context.split()) for answer, context in zip(answers.quote, contexts.context))
     echoed = frame_of(rag_answers(spark, small_dir, lambda: lambda prompts: prompts), "item_id")
     assert all(context in answer for answer, context in zip(echoed.answer, contexts.context))
+
+
+def test_a_tile_leaves_room_for_the_matches_of_its_queries(spark):
+    crowded = spark.range(1_000_000).selectExpr("id", "0 AS cell", "array(double(id), 0D) AS vector")
+    n_query_shards = tiles._shard_counts(crowded, crowded, 20)[0, 0]
+    assert 1_000_000 / n_query_shards * 20 * 5 <= tiles._SHARD_VALUES
