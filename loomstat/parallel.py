@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 
 # A file is read in row groups of about this size, so less than one per core leaves cores idle.
 _ROW_GROUP_BYTES = 128 << 20
+# Compressed input grows some twentyfold when a task splits it into terms or cells and groups them.
+_GROUPED_BYTES = 8 << 20
+# What a source reports that does not know its size, such as a database.
+_UNKNOWN_BYTES = (1 << 63) - 1
 _CONCURRENT_JOBS = 6
 
 
@@ -26,14 +30,24 @@ def task_count(spark: SparkSession, n_pieces: float = math.inf) -> int:
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Distribute ``df`` over all cores ahead of work that costs far more than reading it.
 
-    With ``keys`` the rows are partitioned by them, which later groupings on those keys reuse. Without, an input
-    that already fills the cluster is left alone.
+    With ``keys`` the rows are partitioned by them, which later groupings on those keys reuse; the more bytes of files
+    they stem from, the more partitions there are. Without, an input that already fills the cluster is left alone.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * _ROW_GROUP_BYTES:
-        return df.repartition(cores, *keys)
-    return df.repartition(task_count(spark), *keys) if keys else df
+    is_small = estimated_bytes(df) < cores * _ROW_GROUP_BYTES
+    if not keys:
+        return df.repartition(cores) if is_small else df
+    tasks = max(cores if is_small else task_count(spark), math.ceil(_file_bytes(df) / _GROUPED_BYTES))
+    return df.repartition(tasks, *keys)
+
+
+def _file_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` reads. Unlike the estimate of its result, joins do not inflate it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = (int(str(source.stats().sizeInBytes())) for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

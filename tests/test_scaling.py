@@ -133,3 +133,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_keyed_partitions_follow_the_size_of_the_files(spark, tmp_path):
+    spark.range(5_000_000).select(F.xxhash64("id").alias("id")).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    assert ", 5), REPARTITION_BY_NUM" in plan_of(spread(ids, "id"))
+    assert ", 5), REPARTITION_BY_NUM" in plan_of(spread(ids.join(spark.range(10**9), "id"), "id"))
