@@ -29,6 +29,8 @@ _MERGED_QUERIES = 1024
 # A vector is shuffled once for each shard of the other side, so shards are as large as a task can comfortably hold.
 _SHARD_VALUES = 4 << 20
 _VALUES_PER_MATCH = 5
+# Measuring more than this share of a block's pairs one by one costs more than a product in double precision.
+_MAX_SCREENED_SHARE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,11 @@ class Ranking:
         radii = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(points), np.inf)
         origin = others.mean(axis=0)
         centred = others - origin
+        screen = _Screen(points - origin, centred, self.widened(radii)) if np.isfinite(radii).all() else None
         found = []
         for part in row_slices(len(points), len(others)):
-            rows, cols = self._shortlist(points[part] - origin, centred, radii[part])
+            screened = screen and screen.pairs(part)
+            rows, cols = screened or self._shortlist(points[part] - origin, centred, radii[part])
             rows += part.start
             distance, score = self._measure(points, others, rows, cols)
             key = -score if self.is_cosine else score
@@ -87,6 +91,25 @@ class Ranking:
         return np.sqrt(radii**2 + 4 * TIE_TOLERANCE) if self.is_cosine else radii * (1 + 1e-12) + 2 * TIE_TOLERANCE
 
 
+class _Screen:
+    """Rules out candidates beyond the queries' radii by one product in single precision, allowing for its error."""
+
+    def __init__(self, points: np.ndarray, others: np.ndarray, radii: np.ndarray):
+        scale = max(np.abs(points).max(initial=0), np.abs(others).max(initial=0), radii.max())
+        points, others, radii = points / scale, others / scale, radii / scale
+        own, theirs, single = (points**2).sum(axis=1), (others**2).sum(axis=1), np.finfo(np.float32)
+        error = 2 * (points.shape[1] + 4) * (single.eps * (own + theirs.max()) + 4 * single.tiny)
+        self._points = np.column_stack([-2 * points, np.ones(len(points))]).astype(np.float32)
+        self._others = np.column_stack([others, theirs]).astype(np.float32)
+        self._limits = (radii**2 + error - own).astype(np.float32)[:, None]
+
+    def pairs(self, part: slice) -> tuple[np.ndarray, np.ndarray] | None:
+        """The pairs that are left for this part of the queries, or None if they are too many to be of use."""
+        is_near = self._points[part] @ self._others.T <= self._limits[part]
+        near = np.flatnonzero(is_near)
+        return np.divmod(near, len(self._others)) if len(near) <= _MAX_SCREENED_SHARE * is_near.size else None
+
+
 def best_matches(found: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best of the matches found in all tiles: ``id``, ``rank``, ``neighbor_id`` and ``score``."""
     return top_k_per_group(found, ["id"], ["key", "neighbor_id"], k).select("id", "rank", "neighbor_id", "score")

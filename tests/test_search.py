@@ -131,3 +131,15 @@ def test_a_tile_leaves_room_for_the_matches_of_its_queries(spark):
     crowded = spark.range(1_000_000).selectExpr("id", "0 AS cell", "array(double(id), 0D) AS vector")
     n_query_shards = tiles._shard_counts(crowded, crowded, 20)[0, 0]
     assert 1_000_000 / n_query_shards * 20 * 5 <= tiles._SHARD_VALUES
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e30])
+def test_single_precision_screening_loses_no_neighbour(monkeypatch, scale):
+    random = np.random.default_rng(1)
+    # Within each group of five, the distances are far below the resolution of single precision.
+    vectors = scale * (np.repeat(random.normal(size=(120, 8)), 5, axis=0) + 1e-6 * random.normal(size=(600, 8)))
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    corpus = points(vectors).toArrow()
+    monkeypatch.delattr(tiles.Ranking, "_shortlist")
+    found = tiles.Ranking(3, False, None).best(corpus.append_column("radius", [np.sort(distances)[:, 2]]), corpus)
+    assert found["neighbor_id"].to_pylist() == np.argsort(distances)[:, :3].ravel().tolist()
