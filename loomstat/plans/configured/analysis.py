@@ -31,8 +31,8 @@ from loomstat.operators.timeseries import resample_daily
 from loomstat.parallel import concurrently
 from loomstat.sizing import small_table
 from loomstat.sources.settings import Source, read_settings, require_known
-from loomstat.sources.sinks import sink_json
-from loomstat.workspace import materialize
+from loomstat.sources.sinks import sink_json, sink_parquet
+from loomstat.workspace import materialize, new_folder
 
 _ROW = "_row"
 _METRIC_SCHEMA = "metric string, subject string, value double"
@@ -113,7 +113,8 @@ class Study:
 
     def anomalies(self) -> Findings:
         """The tenth of the rows that an isolation forest sets apart most easily."""
-        flagged = isolation_forest(self.points).where("is_anomaly").selectExpr("id", "score AS anomaly_score")
+        scored = isolation_forest(self.points)
+        flagged = materialize(scored.where("is_anomaly").selectExpr("id", "score AS anomaly_score"))
         return Findings(self._listed([("anomalies", "*", flagged.count())]), per_row=flagged)
 
     def write_rows(self, findings: Sequence[Findings], path: str) -> None:
@@ -171,7 +172,8 @@ def _analyse(spark: SparkSession, dataset: Dataset, config: AnalysisConfig) -> D
     with named_step(f"{dataset.name}: load"):
         table = dataset.load(spark, [dataset.time, dataset.group, *dataset.numbers])
         numbers = dataset.numbers or columns_of_kind(table, "number", exclude=[dataset.group])
-        rows = materialize(table.withColumn(_ROW, F.monotonically_increasing_id()))
+        # Every analysis rereads a few of the columns, which Parquet serves without decoding the others.
+        rows = sink_parquet(table.withColumn(_ROW, F.monotonically_increasing_id()), new_folder(spark, "numbered-rows"))
         study = Study(dataset, rows, numbers, standardized_points(rows, _ROW, numbers))
     outcomes = concurrently(spark, [partial(run, name) for name in config.analyses if numbers])
     findings = {name: found for name, found in zip(config.analyses, outcomes) if found}
