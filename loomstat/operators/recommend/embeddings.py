@@ -2,8 +2,9 @@
 
 The best such vectors are the matrix's leading positive eigenvectors, each scaled by the root of its eigenvalue.
 They are found by subspace iteration (Halko et al., 2011), which only has to multiply by the matrix. That needs no
-pairs of items: vectors are summed from items to their users and back, less each item's own part. The likes are cut
-into a grid of tiles, so a user or an item with very many is spread over many tasks.
+pairs of items: vectors are summed from items to their users and back, less each item's own part. A task does both
+sums for a band of users and a block of the vectors' numbers, so the users' vectors are never shuffled. Narrow blocks
+leave room for wide bands, and an item's vector travels only once for each band that likes it.
 """
 
 import math
@@ -12,20 +13,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loomstat.errors import NotConvergedError
 from loomstat.functions.hashing import DEFAULT_SEED, random_key, uniform
-from loomstat.operators.batches import Passes, to_lists, to_matrix
+from loomstat.operators.batches import Passes, scatter_sum, to_lists, to_matrix
 from loomstat.operators.joins import join_lookup
-from loomstat.parallel import concurrently, spread, task_count
+from loomstat.parallel import spread, task_count
 from loomstat.sizing import small_table
 from loomstat.workspace import cached, materialize, rereadable
 
 _SCHEMA = "content_id bigint, vector array<double>"
-_BANDS = ("user_band", "item_band")
-_LIKES_PER_TILE = 200_000
+_LIKES_PER_BAND = 3_000_000
+_LIKES_PER_BUCKET = 50_000
+_PACKS_PER_BAND = 100
+_BLOCK_WIDTH = 10
 # A subspace that is wider than the result settles in fewer iterations.
 _WIDENING = 2
 _SETTLED_SHARE = 0.9
@@ -47,23 +51,20 @@ def factorize(pairs: DataFrame, rank: int = 50, max_iterations: int = 100, seed:
     n_likes = likes.count()
     if not n_likes:
         return Embeddings(small_table(spark, [], _SCHEMA), [])
-    n_tiles = max(math.ceil(n_likes / _LIKES_PER_TILE), spark.sparkContext.defaultParallelism)
-    bands = {f"{side}_band": F.pmod(random_key(side), F.lit(math.ceil(n_tiles**0.5))) for side in ("user", "item")}
+    banded = likes.withColumn("band", F.pmod(random_key("user"), F.lit(math.ceil(n_likes / _LIKES_PER_BAND))))
+    grid = _Grid(n_likes, _WIDENING * rank)
     positions = F.sequence(F.lit(1), F.lit(_WIDENING * rank))
     start = F.transform(positions, lambda position: uniform("id", position, seed=seed) - 0.5).cast("array<double>")
     explained = []
-    with cached(likes.withColumns(bands).repartition(task_count(spark, n_tiles), *_BANDS)) as tiles:
-        grid = _Grid(tiles, n_tiles)
-        users, items = concurrently(
-            spark,
-            [
-                lambda: materialize(grid.members("user", "item")),
-                lambda: materialize(spread(grid.members("item", "user")).withColumn("vector", start)),
-            ],
-        )
+    members = banded.groupBy(F.col("item").alias("id")).agg(
+        F.count("*").alias("n_likes"), F.collect_set("band").cast("array<bigint>").alias("bands")
+    )
+    items = materialize(spread(members).withColumn("vector", start))
+    with cached(grid.tiles(banded)) as tiles:
+        # Only once the cache is filled does the optimiser know its partitioning.
+        tiles.count()
         for iteration in range(max_iterations):
-            per_user = grid.sum_across(items, "item", users, "user").withColumnRenamed("total", "vector")
-            subspace = _Subspace(materialize(grid.sum_across(per_user, "user", items, "item")), rank)
+            subspace = _Subspace(materialize(grid.sum_through_users(items, tiles)), rank)
             # Among many similar eigenvalues a subspace looks settled before it holds the largest ones.
             is_improving = subspace.explained > (1 + _MIN_GAIN) * max(explained, default=0)
             explained.append(subspace.explained)
@@ -81,44 +82,59 @@ def _shared_likes(pairs: DataFrame) -> DataFrame:
     return materialize(join_lookup(likes, several, ["user"]))
 
 
-@dataclass(frozen=True)
 class _Grid:
-    """The likes, partitioned into tiles by a band of users and a band of items."""
-
-    tiles: DataFrame
-    n_tiles: int
-
-    def members(self, side: str, other: str) -> DataFrame:
-        """Every user or item as ``id``, with its number of likes and the tiles that it occurs in."""
-        return self.tiles.groupBy(F.col(side).alias("id"), F.col(f"{side}_band").alias("band")).agg(
-            F.count("*").alias("n_likes"), F.collect_set(f"{other}_band").cast("array<bigint>").alias("other_bands")
-        )
-
-    def sum_across(self, senders: DataFrame, side: str, receivers: DataFrame, other: str) -> DataFrame:
-        """Add to each receiver the ``total`` of the vectors of the senders that it is linked to."""
-
-        def tile_sums(likes: pa.Table, sent: pa.Table) -> pa.Table:
-            sent, likes = sent.sort_by("id"), likes.sort_by(side)
-            ids, rows = np.unique(likes[other], return_inverse=True)
-            columns = np.searchsorted(sent["id"], likes[side])
-            sums = [np.bincount(rows, axis[columns]) for axis in to_matrix(sent["vector"]).T.copy()]
-            return pa.table({"id": ids, "part": to_lists(np.stack(sums, axis=1))})
+    """The division of the work into tiles, each a ``band`` of users and a ``block`` of the vectors' numbers."""
+
+    def __init__(self, n_likes: int, width: int):
+        self._block_width = math.gcd(width, _BLOCK_WIDTH)
+        self._n_blocks = width // self._block_width
+        self._n_tiles = math.ceil(n_likes / _LIKES_PER_BAND) * self._n_blocks
+        self._n_buckets = math.ceil(n_likes / _LIKES_PER_BUCKET)
+
+    def tiles(self, likes: DataFrame) -> DataFrame:
+        """The likes of every ``tile``, packed into arrays."""
+        pack = F.pmod(random_key("user", "item"), F.lit(_PACKS_PER_BAND)).alias("pack")
+        packed = likes.groupBy("band", pack).agg(F.sort_array(F.collect_list(F.struct("user", "item"))).alias("likes"))
+        return self._dealt(packed, "pack", "likes.user", "likes.item")
+
+    def sum_through_users(self, items: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Add to each item the ``total``, over its users, of the vectors of all the items that they like."""
+        n_blocks, spark = self._n_blocks, items.sparkSession
+
+        def tile_sums(key: tuple, likes: pa.Table, sent: pa.Table) -> pa.Table:
+            likes, ids = likes.sort_by("pack"), sent["id"].combine_chunks()
+            users = pc.list_flatten(likes["user"]).combine_chunks().dictionary_encode().indices
+            liked = pc.index_in(pc.list_flatten(likes["item"]), ids)
+            users, liked = (indexes.to_numpy().astype(np.intp) for indexes in (users, liked))
+            sums = to_matrix(sent["part"]).T.copy()
+            for axis in sums:
+                axis[:] = np.bincount(liked, np.bincount(users, axis[liked])[users])
+            return pa.table({"id": ids, "tile": pa.repeat(key[0], len(ids)), "part": to_lists(sums.T)})
 
         def add_parts(parts: pa.Table, own: pa.Table) -> pa.Table:
-            parts, own = parts.sort_by("id"), own.sort_by("id")
-            totals = np.add.reduceat(to_matrix(parts["part"]), np.searchsorted(parts["id"], own["id"]))
+            parts, own = parts.sort_by("tile"), own.sort_by("id")
+            rows = np.searchsorted(own["id"], parts["id"]) * n_blocks + parts["tile"].to_numpy() % n_blocks
+            totals = scatter_sum(rows, to_matrix(parts["part"]), len(own) * n_blocks).reshape(len(own), -1)
             return own.drop_columns(["bucket"]).append_column("total", to_lists(totals))
 
-        routed = senders.select("id", "vector", "band", F.explode("other_bands"))
-        routed = routed.toDF("id", "vector", f"{side}_band", f"{other}_band")
-        tile_pairs = self.tiles.groupBy(*_BANDS).cogroup(self._grouped(routed, *_BANDS))
-        parts = tile_pairs.applyInArrow(tile_sums, "id bigint, part array<double>")
-        bucket = F.pmod(random_key("id", seed="bucket"), F.lit(4 * self.n_tiles))
-        received, own = (self._grouped(df.withColumn("bucket", bucket), "bucket") for df in (parts, receivers))
-        return received.cogroup(own).applyInArrow(add_parts, f"{receivers.schema.toDDL()}, total array<double>")
-
-    def _grouped(self, df: DataFrame, *keys: str) -> GroupedData:
-        return df.repartition(task_count(df.sparkSession, self.n_tiles), *keys).groupBy(*keys)
+        def in_buckets(df: DataFrame) -> GroupedData:
+            n_buckets = max(self._n_buckets, 4 * spark.sparkContext.defaultParallelism)
+            placed = df.withColumn("bucket", F.pmod(random_key("id", seed="bucket"), F.lit(n_buckets)))
+            return placed.repartition(task_count(spark, n_buckets / 4), "bucket").groupBy("bucket")
+
+        part = F.slice("vector", F.col("block") * self._block_width + 1, self._block_width).alias("part")
+        routed = self._dealt(items.withColumn("band", F.explode("bands")), "id", part)
+        tile_pairs = tiles.groupBy("tile").cogroup(routed.groupBy("tile"))
+        parts = tile_pairs.applyInArrow(tile_sums, "id bigint, tile int, part array<double>")
+        schema = f"{items.schema.toDDL()}, total array<double>"
+        return in_buckets(parts).cogroup(in_buckets(items)).applyInArrow(add_parts, schema)
+
+    def _dealt(self, df: DataFrame, *columns: Column | str) -> DataFrame:
+        """Every row once in each ``tile`` of its band."""
+        blocks = df.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._n_blocks - 1))))
+        tile = (F.col("band") * self._n_blocks + F.col("block")).cast("int").alias("tile")
+        # With spare partitions, few tiles share one.
+        return blocks.select(tile, *columns).repartition(4 * self._n_tiles, "tile")
 
 
 class _Subspace:
