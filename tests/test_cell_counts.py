@@ -4,6 +4,7 @@ import re
 
 from loomstat import parallel
 from loomstat.operators.profiling import cell_counts
+from loomstat.plans.quality.profiles import column_expectations
 from loomstat.sources.files import read_table
 from tests.support import plan_of
 
@@ -16,3 +17,9 @@ def test_a_larger_table_is_counted_by_more_tasks(spark, small_dir, medium_dir, m
     monkeypatch.setattr(parallel, "_GROUPED_BYTES", 10_000)
     few, many = (most_tasks(cell_counts(read_table(spark, at, "interactions"))) for at in (small_dir, medium_dir))
     assert many > 4 * few > 0
+
+
+def test_expectations_deal_the_rows_once_and_by_size(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(parallel, "_GROUPED_BYTES", 10_000)
+    checked = column_expectations(spark, medium_dir)
+    assert "RoundRobin" not in plan_of(checked) and most_tasks(checked) > 20
