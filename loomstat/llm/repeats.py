@@ -28,7 +28,7 @@ from loomstat.functions.text import or_empty
 from loomstat.llm import ragged
 from loomstat.llm.expressions import let, merged_spans, or_no_spans
 from loomstat.llm.suffix_array import repeated_starts
-from loomstat.llm.tables import attach, join_counted, row_key, sized, store
+from loomstat.llm.tables import attach, join_counted, row_key, store
 from loomstat.parallel import task_count
 
 _FRAGMENT_WINDOWS = 256 << 10
@@ -160,7 +160,8 @@ def _fetch(fragments: DataFrame, wanted: DataFrame) -> DataFrame:
     def cut_out(data: Column) -> Column:
         return F.zip_with("start", "length", lambda start, length: F.substring(data, start + 1, length))
 
-    joined = fragments.join(sized(store(listed)), ["key", "origin"]).withColumn("data", let(F.col("data"), cut_out))
+    # The wanted pieces grow with the corpus, so they are never broadcast.
+    joined = fragments.join(listed.hint("merge"), ["key", "origin"]).withColumn("data", let(F.col("data"), cut_out))
     fetched = joined.select("key", "origin", F.inline(F.arrays_zip(*fields, "data")))
     return store(fetched.selectExpr("anchor", "is_hot", "key", "origin + start AS start", "data"))
 

@@ -83,8 +83,9 @@ def join_counted(rows: DataFrame, counted: DataFrame, on: Sequence[str]) -> Data
     if n_keys <= _FEW_KEYS:
         return rows.join(F.broadcast(counted), list(on))
     limit = total / min(4 * task_count(rows.sparkSession), _MAX_HOT_KEYS)
-    hot, others = counted.where(F.col("count") > limit), counted.where(F.col("count") <= limit).hint("merge")
     if most <= limit:
-        return rows.join(others, list(on))
-    shuffled = rows.join(F.broadcast(hot.select(*on)), list(on), "left_anti").join(others, list(on))
-    return rows.join(F.broadcast(hot), list(on)).unionByName(shuffled)
+        return rows.join(counted.hint("merge"), list(on))
+    key = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in on))
+    is_hot = key.isin([hashed for (hashed,) in counted.where(F.col("count") > limit).select(key).collect()])
+    shuffled = rows.where(~is_hot).join(counted.where(~is_hot).hint("merge"), list(on))
+    return rows.join(F.broadcast(counted.where(is_hot)), list(on)).unionByName(shuffled)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from loomstat.llm.repeats import RepeatFinder
 from loomstat.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpora import documents, has_clashing_columns, prose, with_clashing_columns
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 
 def by_counting(texts, length):
@@ -66,3 +66,17 @@ def test_removal_leaves_whole_characters_nulls_and_other_columns():
     cut = RepeatFinder().remove(docs)
     assert cut.columns == docs.columns and has_clashing_columns(cut)
     assert rows_of(cut, "doc_id", "text") == [(None, ""), (None, ""), (1, "ab"), (1, "cd"), (4, None), (5, "kept")]
+
+
+def test_wanted_pieces_are_not_broadcast(monkeypatch):
+    # Made up: two texts that share a passage.
+    docs = table("doc_id bigint, text string", (1, "one shared passage here"), (2, "a shared passage there"))
+    checkpoint, plans = type(docs).checkpoint, []
+
+    def recorded(df):
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(docs), "checkpoint", recorded)
+    assert rows_of(RepeatFinder(12).remove(docs)) == [(1, "onehere"), (2, "athere")]
+    assert set(re.findall(r"(\w+Join) \[key#\d+, origin#", "".join(plans))) == {"SortMergeJoin"}
