@@ -26,6 +26,14 @@ def planted(spark):
     )
 
 
+@pytest.fixture(params=[True, False], ids=["classes", "values"])
+def noisy(spark, request):
+    """Rows whose answer follows two numbers only loosely, so that trees grow deep, and their training table."""
+    x, y, noise = (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(100)) for salt in range(3))
+    rows = spark.range(600).withColumns({"x": x, "y": y, "answer": F.floor((x + y + noise) / 100)})
+    return rows, TrainingTable.prepare(rows, "answer", ["x", "y"], classify=request.param)
+
+
 def test_a_tree_finds_the_planted_rule_and_prunes_the_noise(planted):
     tree = decision_tree(TrainingTable.prepare(planted, "answer", ["colour", "noise"]))
     assert rows_of(tree.rules(), "predicted", "n_rows", "purity") == [("no", 420, 1), ("yes", 180, 1)]
@@ -50,6 +58,18 @@ def test_a_regression_forest_follows_the_planted_value(planted):
     assert rows_of(forest.predict(valued, "guess").select("price", "guess").distinct()) == [(2, 2), (10, 10)]
 
 
+def test_a_forest_scores_alike_rows_together_without_changing_a_prediction(noisy):
+    rows, table = noisy
+    forest = random_forest(table, n_trees=5)
+    encoded = table.inputs.encode(rows).select("id", table.inputs.vector())
+    plain = forest.model.copy().setLeafCol("leaves").transform(encoded)
+    wanted = {row.id: row for row in plain.collect()}
+    scored = forest.predict(rows, "guess").select("id", "guess", F.spark_partition_id().alias("part")).collect()
+    assert sorted((row.id, row.guess) for row in scored) == rows_of(plain, "id", "prediction")
+    visited = [(row.part, *wanted[row.id].leaves[:3]) for row in scored]
+    assert visited == sorted(visited)
+
+
 def test_rules_partition_the_applicants(spark, medium_dir):
     applicants = sample_frame(medium_dir, "credit_applicants").dropna(subset=[*CORE_NUMBERS, "response"])
     rules = trees.tree_rules(spark, medium_dir).collect()
