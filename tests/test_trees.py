@@ -70,6 +70,15 @@ def test_a_forest_scores_alike_rows_together_without_changing_a_prediction(noisy
     assert visited == sorted(visited)
 
 
+def test_nodes_are_cached_only_where_they_fit_and_the_trees_stay_the_same(noisy, monkeypatch):
+    _, table = noisy
+    roomy = random_forest(table, n_trees=5).model
+    monkeypatch.setattr("loomstat.operators.models.forests.cache_bytes", lambda _: 600 * 5 * 4)
+    cramped = random_forest(table, n_trees=5).model
+    assert roomy.getCacheNodeIds() and not cramped.getCacheNodeIds()
+    assert roomy.toDebugString.splitlines()[1:] == cramped.toDebugString.splitlines()[1:]
+
+
 def test_rules_partition_the_applicants(spark, medium_dir):
     applicants = sample_frame(medium_dir, "credit_applicants").dropna(subset=[*CORE_NUMBERS, "response"])
     rules = trees.tree_rules(spark, medium_dir).collect()
