retrieve_context: find terms once and weigh only passages that can win

Symptom: retrieve_context scanned the documents five times and split them into terms three times to return five passages per question.
Evidence: On 0.51 GB it read 1,282,650 rows, shuffled 1,623 MB and used 1,668 CPU seconds a GB; the stage that weighed every passage took 524 task seconds and 722 MB in one task.
Fix: For few questions (up to 2,000 at five passages each), store each passage's terms once, count them in place, and rule out passages by exact bounds on their cosine before TF-IDF and the search. Repeated ids are never ruled out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1427 -> 581 s, shuffle 2.91 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.95 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 554 -> 213 MB; at 6 GB of input CPU 6849 -> 2314 s, shuffle 10.43 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 29.40 -> 11.81 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 822 -> 243 MB; with hot keys, at 1 GB of input CPU 479 -> 288 s, shuffle 0.48 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 940 -> 210 MB.

@@ -11,23 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from loomstat.functions.hashing import random_key
-from loomstat.functions.numbers import TIE_DECIMALS
+from loomstat.functions.numbers import TIE_DECIMALS, TIE_TOLERANCE
 from loomstat.functions.text import index_terms, sorted_list
 from loomstat.operators.batches import rebatch
-from loomstat.operators.joins import join_lookup
+from loomstat.operators.joins import Lookup, group_key, join_lookup
 from loomstat.operators.ordering import top_k_per_group
 from loomstat.operators.search.neighbors import MAX_BROADCAST_QUERIES
 from loomstat.operators.text.extraction import CHUNK_SIZE, split_into_chunks
 from loomstat.operators.text.tfidf import fit_terms, tfidf
 from loomstat.parallel import task_count
 from loomstat.sizing import fits_in_memory
-from loomstat.workspace import materialize
+from loomstat.sources.sinks import sink_parquet
+from loomstat.workspace import materialize, new_folder
 
 # Each side is copied once for every part of the other, which costs least when their parts are equally large.
 QUERIES_PER_BLOCK = 50_000
 DOCUMENTS_PER_SHARD = 50_000
 
 _DOCUMENTS_PER_SCAN = 10_000
+_PASSAGE_KEYS = ("doc_id", "chunk_no")
+# The most that a task holds to shortlist passages. These limits decide the cost but never the result.
+_MAX_QUESTION_BYTES = 4 << 20
+_MAX_COMMON_TERMS = 250_000
 
 
 def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
@@ -78,7 +83,18 @@ def term_search(queries: DataFrame, query_id: str, postings: DataFrame, keys: Se
 
 
 def _best_documents(block: pa.Table, shard: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term-at-a-time scoring: the row in ``block``, the row in ``shard`` and the score of each query's best."""
+    """The row in ``block``, the row in ``shard`` and the score of each query's best."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for row, scores in enumerate(_dot_products(block, shard, k)):
+        rounded = np.round(scores, TIE_DECIMALS)
+        leading = np.flatnonzero((rounded >= np.partition(rounded, -k)[-k]) & (scores > 0))
+        best = leading[np.argsort(-rounded[leading], kind="stable")[:k]]
+        found.append((np.full(len(best), row), best, scores[best]))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _dot_products(block: pa.Table, shard: pa.Table, min_length: int) -> Iterator[np.ndarray]:
+    """Term-at-a-time scoring: each query's products with the rows of ``shard``, padded with 0 to ``min_length``."""
     vocabulary = pc.unique(pc.list_flatten(block["term"]))
     (query_rows, query_terms, query_weights), (documents, terms, weights) = (
         (
@@ -91,16 +107,10 @@ def _best_documents(block: pa.Table, shard: pa.Table, k: int) -> tuple[np.ndarra
     by_term = np.argsort(terms, kind="stable")
     cuts = np.searchsorted(terms[by_term], np.arange(1, len(vocabulary)))
     documents, weights = np.split(documents[by_term], cuts), np.split(weights[by_term], cuts)
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for row, own in enumerate(np.split(np.arange(len(query_rows)), np.flatnonzero(np.diff(query_rows)) + 1)):
+    for own in np.split(np.arange(len(query_rows)), np.flatnonzero(np.diff(query_rows)) + 1):
         holders = np.concatenate([documents[term] for term in query_terms[own]])
         products = np.concatenate([weights[query_terms[entry]] * query_weights[entry] for entry in own])
-        scores = np.bincount(holders, products, k)
-        rounded = np.round(scores, TIE_DECIMALS)
-        leading = np.flatnonzero((rounded >= np.partition(rounded, -k)[-k]) & (scores > 0))
-        best = leading[np.argsort(-rounded[leading], kind="stable")[:k]]
-        found.append((np.full(len(best), row), best, scores[best]))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+        yield np.bincount(holders, products, min_length)
 
 
 def retrieve_passages(
@@ -111,13 +121,22 @@ def retrieve_passages(
     Every question gets its ``sources`` as 'doc_id:number', their texts joined into one ``context``, and the
     ``best_score``. A question that matches nothing gets an empty list, '' and null.
     """
-    keys = ["doc_id", "chunk_no"]
-    passages = split_into_chunks(documents, ["doc_id"], "text", size)
-    vocabulary = fit_terms(passages, index_terms("chunk"), max_terms=None)
-    asked_terms = questions.select(F.explode(index_terms("text")).alias("term")).distinct()
-    asked_vocabulary = join_lookup(vocabulary, asked_terms, ["term"], "left_semi")
+    keys, questions = _PASSAGE_KEYS, materialize(questions)
+    passages, terms = split_into_chunks(documents, ["doc_id"], "text", size), index_terms("chunk")
+    # With many questions, too many passages are among the best for one of them for a shortlist to pay.
+    are_few = 0 < questions.count() * k <= _DOCUMENTS_PER_SCAN and fits_in_memory(questions, _MAX_QUESTION_BYTES)
+    if are_few:
+        # Finding the terms costs far more than rereading them, and as one text they take the least room.
+        passages = materialize(passages.select(*keys, F.concat_ws(" ", terms).alias("terms")))
+        terms = F.split(F.nullif("terms", F.lit("")), " ")
+    vocabulary = fit_terms(passages, terms, max_terms=None, in_place=are_few)
+    asked_vocabulary = _used_by(questions, index_terms("text"), vocabulary)
     asked = tfidf(questions, [question_id], index_terms("text"), asked_vocabulary)
-    hits = term_search(asked, question_id, tfidf(passages, keys, index_terms("chunk"), vocabulary), keys, k)
+    if are_few:
+        asked = materialize(asked)
+        passages = _shortlist(passages, vocabulary, asked, question_id, asked_vocabulary, k)
+        vocabulary = _used_by(passages, terms, vocabulary)
+    hits = term_search(asked, question_id, tfidf(passages, keys, terms, vocabulary), keys, k)
     passage = F.substring("text", F.col("chunk_no") * size + 1, size)
     contexts = (
         join_lookup(documents.select("doc_id", "text"), hits, ["doc_id"])
@@ -130,3 +149,69 @@ def retrieve_passages(
     )
     answered = questions.join(contexts, question_id, "left").fillna("", ["context"])
     return answered.withColumn("sources", F.coalesce("sources", F.array()))
+
+
+def _used_by(texts: DataFrame, terms: Column, vocabulary: DataFrame) -> DataFrame:
+    used = texts.select(F.explode(terms).alias("term")).distinct()
+    return materialize(join_lookup(vocabulary, used, ["term"], "left_semi"))
+
+
+def _shortlist(
+    passages: DataFrame, vocabulary: DataFrame, asked: DataFrame, query_id: str, asked_vocabulary: DataFrame, k: int
+) -> DataFrame:
+    """The passages, with their space-separated ``terms``, less those that cannot be among a query's ``k`` best.
+
+    The idf of the asked and the common terms gives a passage's dot products, and bounds on its length. It is ruled out
+    for a query once ``k`` others are certain to have a higher cosine. The rest is stored as files, whose size sets the
+    number of tasks that weigh it.
+    """
+    entries = F.collect_list(F.struct("term", "weight")).alias("entries")
+    queries = asked.groupBy(query_id).agg(entries).select("entries.term", "entries.weight").toArrow()
+    if not queries.num_rows:
+        return passages.limit(0)
+    wanted = pc.unique(pc.list_flatten(queries["term"]))
+    n_postings, highest_idf = vocabulary.agg(F.sum("n_documents"), F.max("idf")).first()
+    common = vocabulary.where(F.col("n_documents") >= n_postings / _MAX_COMMON_TERMS).select("term", "idf").toArrow()
+    known = pa.concat_tables([common, asked_vocabulary.select("term", "idf").toArrow().cast(common.schema)])
+    idf_range = pc.max(common["idf"]).as_py() or 1.0, highest_idf
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        assured = np.zeros((queries.num_rows, k))
+        for shard in rebatch(batches, _DOCUMENTS_PER_SCAN):
+            vectors, shortest, longest = _partial_vectors(shard["terms"].combine_chunks(), wanted, known, idf_range)
+            is_kept = np.zeros(shard.num_rows, bool)
+            for row, products in enumerate(_dot_products(queries, vectors, shard.num_rows)):
+                assured[row] = np.partition(np.append(assured[row], products / longest), -k)[-k:]
+                is_kept |= products / shortest > max(assured[row].min() - 2 * TIE_TOLERANCE, 0)
+            yield from shard.filter(is_kept).to_batches()
+
+    # Passages that share their keys are weighed as one, for which the bounds of the parts do not hold.
+    keyed = passages.withColumn("_id", group_key(["doc_id"]))
+    repeated = Lookup(keyed.where("chunk_no = 0").groupBy("_id").count().where("count > 1"), ["_id"])
+    single, shared = (repeated.join(keyed.where("terms != ''"), how).drop("_id") for how in ("left_anti", "left_semi"))
+    first_copies = top_k_per_group(single.mapInArrow(screen, single.schema), ["terms"], _PASSAGE_KEYS, k)
+    # The shuffle has brought the best of many tasks together, so they now rule out most of each other.
+    kept = first_copies.drop("rank").mapInArrow(screen, single.schema)
+    return sink_parquet(kept.union(shared), new_folder(passages.sparkSession, "shortlist"))
+
+
+def _partial_vectors(
+    texts: pa.Array, wanted: pa.Array, known: pa.Table, idf_range: tuple[float, float]
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Per text, count times idf of its ``wanted`` terms, and the least and greatest length of its whole vector.
+
+    The idf of every term that is not ``known`` lies in ``idf_range``.
+    """
+    tokens = pc.split_pattern(texts, " ")
+    coded = tokens.flatten().dictionary_encode()
+    names = coded.dictionary
+    cells = pc.list_parent_indices(tokens).to_numpy() * len(names) + coded.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, terms = np.divmod(cells, len(names))
+    idf = known["idf"].take(pc.index_in(names, known["term"]))
+    least, greatest = (counts * idf.fill_null(bound).to_numpy()[terms] for bound in idf_range)
+    is_wanted = pc.is_in(names, wanted).to_numpy(zero_copy_only=False)[terms]
+    starts = np.searchsorted(rows[is_wanted], np.arange(len(texts) + 1))
+    entries = {"term": names.take(terms[is_wanted]), "weight": least[is_wanted]}
+    vectors = pa.table({name: pa.ListArray.from_arrays(starts, values) for name, values in entries.items()})
+    return vectors, np.sqrt(np.bincount(rows, least**2)), np.sqrt(np.bincount(rows, greatest**2))

@@ -14,6 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from loomstat.sizing import small_table
@@ -76,6 +77,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a counter of the rows that are read from it."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
