@@ -28,10 +28,10 @@ def isolation_forest(
     """Each point's isolation ``score`` (Liu et al., 2008); the highest ``contamination`` share ``is_anomaly``.
 
     Every tree is grown by a task from its own sample of the whole table. The forest, whose size is fixed by the
-    settings, then scores the points where they lie.
+    settings, then scores the points where they lie. Cached points keep their partitions.
     """
     points = rereadable(points)
-    n_rows, points = points.count(), spread(points)
+    n_rows, points = points.count(), points if points.is_cached else spread(points)
     sample_size = max(min(sample_size, n_rows), 1)
     depth = max(math.ceil(math.log2(sample_size)), 1)
     draws = points.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))

@@ -11,16 +11,18 @@
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.errors import named_step
 from loomstat.functions.columns import column, columns_of_kind
+from loomstat.operators.batches import passes_over
 from loomstat.operators.drift import ks_drift
 from loomstat.operators.features import standardized_points
 from loomstat.operators.frequencies import melt
@@ -28,7 +30,7 @@ from loomstat.operators.models.anomalies import isolation_forest
 from loomstat.operators.models.clustering import kmeans, pca
 from loomstat.operators.significance import t_test
 from loomstat.operators.timeseries import resample_daily
-from loomstat.parallel import concurrently
+from loomstat.parallel import concurrently, spread
 from loomstat.sizing import small_table
 from loomstat.sources.settings import Source, read_settings, require_known
 from loomstat.sources.sinks import sink_json, sink_parquet
@@ -51,21 +53,29 @@ class Dataset(Source):
 
 
 class Findings(NamedTuple):
-    """What an analysis gives: its metrics, further ones for the saved report, and values for single rows."""
+    """What an analysis gives: its metrics, further ones for the saved report, and values for single rows.
+
+    ``per_row`` holds such values by ``id``, and ``per_point`` computes them from a row's ``vector``.
+    """
 
     metrics: DataFrame
     details: DataFrame | None = None
     per_row: DataFrame | None = None
+    per_point: Sequence[Column] = ()
 
 
 @dataclass(frozen=True)
 class Study:
-    """A loaded dataset with its rows numbered, and those that have all ``numbers`` as standardised ``points``."""
+    """A loaded dataset with its rows numbered, and those that have all ``numbers`` as standardised ``points``.
+
+    ``complete`` has the same points, each beside its whole ``row``.
+    """
 
     dataset: Dataset
     rows: DataFrame
     numbers: Sequence[str]
     points: DataFrame
+    complete: DataFrame
 
     def time_series(self) -> Findings | None:
         """The measure's mean on every day from the first to the last."""
@@ -100,7 +110,7 @@ class Study:
         """The two leading principal components."""
         found = pca(self.points, len(self.numbers))
         ratios = [("variance_ratio", str(number), ratio) for number, ratio in enumerate(found.ratios, start=1)]
-        return Findings(self._listed(ratios), per_row=self.points.select("id", *found.scores()))
+        return Findings(self._listed(ratios), per_point=found.scores())
 
     def clusters(self) -> Findings:
         """Three k-means clusters, with their sizes and their centres in standardised units."""
@@ -109,7 +119,7 @@ class Study:
         for number, centre in enumerate(found.centres):
             details += [("cluster_centre", f"{number}|{name}", value) for name, value in zip(self.numbers, centre)]
         count = self._listed([("clusters", "*", len(found.sizes))])
-        return Findings(count, self._listed(details), found.members.select("id", "cluster"))
+        return Findings(count, self._listed(details), per_point=[found.label])
 
     def anomalies(self) -> Findings:
         """The tenth of the rows that an isolation forest sets apart most easily."""
@@ -120,9 +130,14 @@ class Study:
     def write_rows(self, findings: Sequence[Findings], path: str) -> None:
         """Write the rows that all these findings have values for, with all their columns and those values."""
         rows = self.rows
+        if computed := [value for found in findings for value in found.per_point]:
+            scored = self.complete.select("row", *computed)
+            added = scored.drop("row").columns
+            rows = scored.select(*(F.col("row")[name].alias(name) for name in rows.drop(*added).columns), *added)
         for found in findings:
-            values = found.per_row.withColumnRenamed("id", _ROW)
-            rows = rows.drop(*values.drop(_ROW).columns).join(values, _ROW)
+            if found.per_row is not None:
+                values = found.per_row.withColumnRenamed("id", _ROW)
+                rows = rows.drop(*values.drop(_ROW).columns).join(values, _ROW)
         rows.drop(_ROW).write.parquet(path)
 
     def _listed(self, metrics: list[tuple]) -> DataFrame:
@@ -174,8 +189,16 @@ def _analyse(spark: SparkSession, dataset: Dataset, config: AnalysisConfig) -> D
         numbers = dataset.numbers or columns_of_kind(table, "number", exclude=[dataset.group])
         # Every analysis rereads a few of the columns, which Parquet serves without decoding the others.
         rows = sink_parquet(table.withColumn(_ROW, F.monotonically_increasing_id()), new_folder(spark, "numbered-rows"))
-        study = Study(dataset, rows, numbers, standardized_points(rows, _ROW, numbers))
-    outcomes = concurrently(spark, [partial(run, name) for name in config.analyses if numbers])
+        complete = standardized_points(rows, _ROW, numbers, keep=[F.struct("*").alias("row")])
+    with ExitStack() as caches:
+        points = complete.drop("row")
+        if numbers and "clusters" in config.analyses:
+            # K-means needs the points cached, so the other analyses share that copy. Counting fills it just once.
+            with named_step(f"{dataset.name}: clusters"):
+                points = caches.enter_context(passes_over(spread(points))).rows
+                points.count()
+        study = Study(dataset, rows, numbers, points, complete)
+        outcomes = concurrently(spark, [partial(run, name) for name in config.analyses if numbers])
     findings = {name: found for name, found in zip(config.analyses, outcomes) if found}
     nothing = small_table(spark, [], _METRIC_SCHEMA)
     metrics = reduce(DataFrame.unionByName, [found.metrics for found in findings.values()], nothing)

@@ -7,11 +7,16 @@ import numpy as np
 import pytest
 
 from loomstat.errors import InputError, StepError
+from loomstat.operators.features import standardized_points
+from loomstat.operators.models.anomalies import isolation_forest
+from loomstat.operators.models.clustering import kmeans, pca
+from loomstat.plans.configured import analysis
 from loomstat.plans.configured.analysis import run_analyses
 from loomstat.plans.configured.features import build_features
 from loomstat.plans.configured.models import train_classifier
 from loomstat.plans.configured.texts import annotate_texts
-from tests.support import frame_of, report_rows, rows_of, sample_frame, table
+from loomstat.sources.sinks import sink_parquet
+from tests.support import assert_same_rows, counting_reads, frame_of, report_rows, rows_of, sample_frame, table
 
 
 @pytest.fixture
@@ -53,6 +58,53 @@ def test_analyses_of_a_table_without_ids(spark, tmp_path, configured):
     ) == 20
 
 
+def test_analyses_share_their_scans(spark, tmp_path, configured, monkeypatch):
+    counters = []
+
+    def counted(df, path):
+        stored, n_read = counting_reads(sink_parquet(df, path))
+        counters.append(n_read)
+        return stored
+
+    monkeypatch.setattr(analysis, "sink_parquet", counted)
+    rows = [(date(2024, 1, 1 + n % 3), "ab"[n % 2], float(n), float(n % 7)) for n in range(40)]
+    table("day date, arm string, x double, y double", *rows).write.parquet(f"{tmp_path}/in")
+    roles = {"time": "day", "group": "arm", "drift_from": "2024-01-02"}
+    dataset = {"name": "d", "path": tmp_path / "in", "file_type": "parquet", **roles}
+    run_analyses(spark, configured(datasets=[dataset], output_dir=tmp_path))
+    # One scan each for the scaling, the points, the series, the t test, both sides of drift and both written tables.
+    assert [n_read.value for n_read in counters] == [8 * 40]
+
+
+def test_written_rows_agree_with_the_operators_on_odd_rows(spark, tmp_path, configured):
+    rows = [(date(2024, 1, 1 + n % 2), float(n % 2), float(n * n % 11), n % 3, "r", "c") for n in range(20)] * 2
+    rows += [(None, x, 1.0, None, None, None) for x in (None, float("nan"), float("inf"), 0.0, 1.0)]
+    schema = "day date, `x.1` double, vector double, id int, row string, cluster string"
+    source = sink_parquet(table(schema, *rows).coalesce(1), f"{tmp_path}/in")
+    roles = {"time": "day", "drift_from": "2024-01-02", "numbers": ["x.1", "vector"]}
+    dataset = {"name": "d", "path": tmp_path / "in", "file_type": "parquet", **roles}
+    found = run_analyses(spark, configured(datasets=[dataset], output_dir=tmp_path))
+    assert rows_of(found.where("metric = 'drift' AND subject = 'x.1'"), "value") == [(1,)]
+
+    numbered = sink_parquet(source.selectExpr("*", "monotonically_increasing_id() AS n"), f"{tmp_path}/numbered")
+    points = standardized_points(numbered, "n", roles["numbers"])
+    placed = points.select("id", *pca(points, 2).scores()).join(kmeans(points).members.select("id", "cluster"), "id")
+    flagged = isolation_forest(points).where("is_anomaly").selectExpr("id", "score AS anomaly_score")
+    for name, kept, values in (("rows", numbered.drop("cluster"), placed), ("anomalies", numbered, flagged)):
+        wanted = kept.join(values.withColumnRenamed("id", "n"), "n").drop("n")
+        written = spark.read.parquet(f"{tmp_path}/d/{name}")
+        assert_same_rows(*(df.withColumnRenamed("x.1", "x").toArrow() for df in (written, wanted)))
+
+
+def test_analyses_of_a_table_without_complete_rows(spark, tmp_path, configured):
+    table("x double, y double", (None, 1.0)).write.parquet(f"{tmp_path}/in")
+    dataset = {"name": "d", "path": tmp_path / "in", "file_type": "parquet"}
+    found = run_analyses(spark, configured(datasets=[dataset], output_dir=tmp_path))
+    assert rows_of(found.dropna(), "metric", "value") == [("anomalies", 0), ("clusters", 0)]
+    written = spark.read.parquet(f"{tmp_path}/d/rows")
+    assert written.columns == ["x", "y", "pc1", "pc2", "cluster"] and written.isEmpty()
+
+
 def test_drift_against_a_second_table_and_missing_roles(spark, tmp_path, configured):
     (tmp_path / "old.csv").write_text("x\n1\n2\n3\n4\n")
     (tmp_path / "new.csv").write_text("x\n4\n5\n")
