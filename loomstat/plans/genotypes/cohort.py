@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from loomstat.operators import genotypes
 from loomstat.operators.joins import enrich_annotations
-from loomstat.parallel import concurrently
+from loomstat.parallel import concurrently, task_count
+from loomstat.session import with_defaults
 from loomstat.sources.files import read_table, scan_parquet
 from loomstat.sources.lines import scan_genotype_files
 from loomstat.sources.sinks import save_reports
@@ -27,7 +28,15 @@ def load_genotype_files(spark: SparkSession, path: str, output_dir: str) -> Data
 
     Invalid lines go to ``status=quarantined``, as they were written and with their sample and reason.
     """
-    lines = genotypes.parse_genotype_lines(scan_genotype_files(spark, path)).where("is_data")
+    for_many_files = {
+        # Spark would start a task to list each sample's folder, and count every file as 4 MB when it fills a task.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+        "spark.sql.files.openCostInBytes": "128k",
+        # With more writers than statuses, a task streams its lines out instead of holding them to sort by status.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
+    }
+    session = with_defaults(spark, for_many_files)
+    lines = genotypes.parse_genotype_lines(scan_genotype_files(session, path)).where("is_data")
     is_valid = F.col("reason").isNull()
     sorted_out = {
         "raw_line": F.when(~is_valid, F.col("raw_line")),

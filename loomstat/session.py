@@ -23,3 +23,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without ``master`` it is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("loomstat").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session for one job: it has the settings of ``spark``, which is left as it is, and else these ``defaults``."""
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

@@ -9,7 +9,8 @@ from loomstat.plans.genotypes.cohort import (
     load_genotype_files,
     trait_findings,
 )
-from tests.support import report_rows, rows_of, table
+from loomstat.session import with_defaults
+from tests.support import report_rows, rows_of, session_settings, table
 
 MARKERS = "marker_id int, category string, trait string, rsid string, allele string, weight double"
 
@@ -33,6 +34,32 @@ def test_every_data_line_is_loaded_or_quarantined(spark, tmp_path):
     ]
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    contents = ["", "\n# only a comment\n", *["rs1\t1\t5\tAG\nrs1\t1\t5\tAG\nrs2\t1"] * 118]
+    for sample, content in enumerate(contents):
+        (tmp_path / f"raw/sample_id={sample}").mkdir(parents=True)
+        (tmp_path / f"raw/sample_id={sample}/calls.txt").write_text(content)
+    context, settings = spark.sparkContext, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        calls = load_genotype_files(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(calls) == [(sample, "rs1", "1", 5, "AG") for sample in range(2, 120) for _ in range(2)]
+    assert sorted(pd.read_parquet(tmp_path / "out/status=quarantined").sample_id) == list(range(2, 120))
+    assert spark.conf.getAll == settings and calls.sparkSession is spark
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 30
+
+
+def test_settings_of_the_caller_win_over_the_defaults_of_a_job(spark):
+    chosen = {"spark.sql.files.openCostInBytes": "1m", "fs.example.endpoint": "nearby"}
+    defaults = {"spark.sql.files.openCostInBytes": "2m", "spark.sql.maxConcurrentOutputFileWriters": "3"}
+    with session_settings(spark, chosen):
+        assert with_defaults(spark, defaults).conf.getAll.items() >= (defaults | chosen).items()
+
+
 def test_trait_scores_worked_case(either_size):
     markers = table(MARKERS, (1, "c", "t", "rs1", "A", 1.0), (2, "c", "t", "rs2", "T", 0.8))
     read = [(1, 1, "rs1", "AA"), (1, 2, "rs2", "CC"), (2, 1, "rs2", "--"), (2, 2, "rs2", "TT"), (2, 3, "rs1", "AA")]
